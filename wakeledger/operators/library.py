@@ -31,18 +31,20 @@ def provider_ids() -> Column:
     )
 
 
-def flat_exchanges(entities: DataFrame) -> DataFrame:
+def flat_exchanges(entities: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per exchange of each current process.
 
     ``per_unit`` is the amount per unit of product. It is null unless the process has exactly one
-    reference exchange, with an amount other than zero.
+    reference exchange, with an amount other than zero. With ``keep_empty``, a process without
+    exchanges gets one blank row.
     """
     processes = current(entities, "processes", exchange_fields(), "doc.exchanges")
     products = F.expr("filter(exchanges, e -> e.isQuantitativeReference).amount")
+    unfold = F.posexplode_outer if keep_empty else F.posexplode
     listed = (
         processes.withColumn("products", products)
         .withColumn("output", F.when(F.size("products") == 1, F.get("products", 0)))
-        .select("entity_id", "repo", "output", F.posexplode("exchanges").alias("place", "e"))
+        .select("entity_id", "repo", "output", unfold("exchanges").alias("place", "e"))
     )
     return listed.selectExpr(
         "entity_id AS process_id",
@@ -122,3 +124,17 @@ def process_references(entities: DataFrame) -> DataFrame:
         .groupBy("process_id", "kind", "entity_id")
         .agg(F.count("*").alias("n_refs"))
     )
+
+
+def quality_scale(system: DataFrame) -> DataFrame:
+    """The indicators in one quality system's ``doc_json`` by position, with names and ``scores``.
+
+    Of indicators that claim the same position, the first listed counts.
+    """
+    parsed = F.from_json("doc_json", struct_of(fields_of("dq_systems", "indicators")))
+    return (
+        system.select(F.posexplode(parsed.indicators).alias("place", "entry"))
+        .groupBy(F.col("entry.position").alias("indicator"))
+        .agg(F.min_by("entry", "place").alias("entry"))
+        .selectExpr("indicator", "entry.name AS indicator_name", "entry.scores")
+    )

@@ -23,8 +23,12 @@ from wakeledger.operators.vessels import (
 from wakeledger.operators.voyages import kwh_rows, with_energy
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
+from wakeledger.sources.schemas import TABLES
 from wakeledger.vocabulary import ROUTE, SCENARIO, VESSEL
 
+# What ``with_places`` adds to a row, and ``sail`` expects on it.
+PLACE_FIGURES = [name for name in {**TABLES["routes"], **TABLES["origins"]} if name not in ROUTE]
+
 _RATE_TABLES = ("emission_factors", "pollutants", "crosswalk", "fuel_map", "entities")
 
 
@@ -47,6 +51,11 @@ class Model:
             model.exchange_rates = self.exchange_rates
         return model
 
+    def prepare(self, *lookups: str) -> None:
+        """Compute derived lookups now, so that they outlive the stream batch that first uses them."""
+        for name in lookups:
+            getattr(self, name)
+
     @cached_property
     def runs(self) -> DataFrame:
         """The complete runs."""

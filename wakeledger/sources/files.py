@@ -84,4 +84,5 @@ def discard(spark: SparkSession, path: str) -> None:
         raise ValueError(f"refusing to remove {path}: this application did not make it")
     system, location = _locate(spark, path)
     system.delete(location, True)
+    system.cancelDeleteOnExit(location)
     _own_folders.remove(path)

@@ -2,11 +2,18 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeledger.sources import files
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -21,8 +28,24 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh shared folder that lasts until the application ends."""
-    return files.new_folder(spark, f"{shared_root(spark)}/wakeledger-{label}-", temporary=True)
+    """A fresh shared folder that lasts until its ``scratch_scope``, or the application, ends."""
+    folder = files.new_folder(spark, f"{shared_root(spark)}/wakeledger-{label}-", temporary=True)
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block of code makes as soon as the block is left."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            if files.exists(spark, folder):
+                files.discard(spark, folder)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -34,3 +57,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once. The result has no lineage, and Spark knows its true size."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Submit an independent Spark action for each item at once, and return the results in order."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in started]
