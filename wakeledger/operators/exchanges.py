@@ -5,7 +5,7 @@ few. They leave one row of 24 rates per fuel and exchange. A scenario is then jo
 its fuel, and each pair is a finished exchange: nothing is grouped after the fan-out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeledger.functions.cells import weighted_kwh
@@ -99,13 +99,24 @@ def with_reference_slots(terms: DataFrame, emission_factors: DataFrame) -> DataF
     return terms.unionByName(slots, allowMissingColumns=True)
 
 
-def exchange_rates(terms: DataFrame, **variants: Corrections) -> DataFrame:
-    """Sum terms into one row per fuel and exchange, with a set of 24 rates for each variant."""
-    return pivot_rates(
-        terms,
-        ["fuel", *DESCRIPTORS],
-        F.bool_or(F.col("ef").isNull()).alias("has_null_factor"),
-        **{name: kg_per_kwh(chosen) * F.col("units_per_kg") for name, chosen in variants.items()},
+def units_per_kwh(corrections: Corrections) -> Column:
+    """The rate of a term, in the unit of its exchange."""
+    return kg_per_kwh(corrections) * F.col("units_per_kg")
+
+
+def exchange_rates(terms: DataFrame, corrections: Corrections) -> DataFrame:
+    """Sum terms into one row of 24 rates per fuel and exchange."""
+    has_null_factor = F.expr("bool_or(ef IS NULL) AS has_null_factor")
+    keys = ["fuel", *DESCRIPTORS]
+    return pivot_rates(terms, keys, has_null_factor, rate=units_per_kwh(corrections))
+
+
+def with_slots(rates: DataFrame) -> DataFrame:
+    """Number each fuel's ``n_slots`` exchanges: the product, the fuel, then emissions by name."""
+    order = (F.desc("is_reference"), F.desc("is_input"), "name", *DESCRIPTORS)
+    fuel = Window.partitionBy("fuel")
+    return rates.withColumns(
+        {"slot": F.row_number().over(fuel.orderBy(*order)), "n_slots": F.count("*").over(fuel)}
     )
 
 

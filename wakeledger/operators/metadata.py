@@ -11,8 +11,6 @@ from wakeledger.operators.scaling import broadcast_if_small
 from wakeledger.settings import Settings
 from wakeledger.vocabulary import SCENARIO
 
-ATTRIBUTES = ["process_name", *SCENARIO, "capacity_t", "utilization"]
-
 # Template tokens in the order of replacement. The ship description comes first because it may
 # hold tokens of its own.
 TOKENS = (
@@ -49,24 +47,24 @@ def template_group(templates: DataFrame, group: str) -> dict[str, str | None]:
     return {row.field_name: row.body for row in document_fields(rows)}
 
 
-def constant_attributes(exchanges: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per process, with each attribute on which its exchanges agree; null otherwise.
+def with_exchange_counts(scenarios: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ``n_exchanges``, the number of exchange rows that each scenario will have."""
+    sizes = rates.where("is_reference").selectExpr("fuel", "n_slots AS n_exchanges")
+    return scenarios.join(broadcast_if_small(sizes), "fuel", "left").fillna({"n_exchanges": 1})
+
+
+def constant_attributes(over: str = "") -> list[str]:
+    """SQL for each attribute on which a process's scenarios agree, and null for the others.
 
-    Every scenario has one reference row, which speaks for its texts. Vessel figures belong to the
-    other rows. Further aggregates over the exchanges can ride along.
+    The expressions are aggregates or, given an ``OVER`` clause, window functions. Vessel figures
+    count only for scenarios that have more exchanges than their reference row.
     """
-    is_reference = F.col("is_reference")
-    stated = exchanges.withColumns(
-        {
-            **{name: F.when(is_reference, F.col(name)) for name in ("process_name", *SCENARIO)},
-            **{name: F.when(~is_reference, F.col(name)) for name in ("capacity_t", "utilization")},
-        }
-    )
-    return stated.groupBy("process_id").agg(
-        *(F.expr(f"if(min({a}) = max({a}), min({a}), NULL) AS {a}") for a in ATTRIBUTES),
-        F.count_if(is_reference).alias("n_scenarios"),
-        *aggregates,
-    )
+    stated = {name: name for name in ("process_name", *SCENARIO)}
+    stated |= {name: f"if(n_exchanges > 1, {name}, NULL)" for name in ("capacity_t", "utilization")}
+    return [
+        f"if(min({value}) {over} = max({value}) {over}, min({value}) {over}, NULL) AS {name}"
+        for name, value in stated.items()
+    ]
 
 
 def _token_values(settings: Settings) -> dict[str, Column]:

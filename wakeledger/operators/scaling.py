@@ -51,10 +51,11 @@ def pin(lookup: DataFrame) -> DataFrame:
     lookup of a hundred rows. Up to ``PINNED_ROWS`` rows are kept in the plan itself; a larger
     result is written to the shared folder instead.
     """
-    head = lookup.limit(PINNED_ROWS + 1).toArrow()
-    if head.num_rows > PINNED_ROWS or head.nbytes > SMALL_LOOKUP_BYTES:
+    spark = lookup.sparkSession
+    head = lookup._jdf.takeAsList(PINNED_ROWS + 1)
+    if head.size() > PINNED_ROWS:
         return materialize(lookup, "lookup")
-    return lookup.sparkSession.createDataFrame(head, lookup.schema)
+    return DataFrame(spark._jsparkSession.createDataFrame(head, lookup._jdf.schema()), spark)
 
 
 def join_lookup(
@@ -81,9 +82,11 @@ def join_lookup(
     counted = facts if count_keys_in is None else count_keys_in
     hot = counted.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     ways = F.when(key_hash.isin(hot), shuffle_partitions(facts)).otherwise(1)
-    dealt = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), ways))
+    # The salt leads the join keys and includes their hash, so sorting rarely has to compare text.
+    dealt = facts.withColumn("salt", F.xxhash64(*keys, F.pmod(F.hash(*facts.columns), ways)))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    copied = copied.withColumn("salt", F.xxhash64(*keys, "salt"))
+    return dealt.join(copied, ["salt", *keys], how).drop("salt")
 
 
 def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:

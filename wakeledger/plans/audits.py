@@ -54,7 +54,8 @@ def missing_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """Each run's missing inputs, which would turn into zeros or defaults without notice."""
     model = Model(spark, source)
     checked = model.with_problems(model.with_places(model.inputs.runs.select("run_id", *SCENARIO)))
-    return checked.select("run_id", F.explode("problems").alias("problem"))
+    found = computed_once(checked.select("run_id", "problems"))
+    return found.select("run_id", F.explode("problems").alias("problem"))
 
 
 def implausible_inputs(spark: SparkSession, source: Source) -> DataFrame:

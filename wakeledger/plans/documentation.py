@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.operators.exchanges import DESCRIPTORS, describe_exchanges
 from wakeledger.operators.links import link_citations
 from wakeledger.operators.metadata import (
     TOKENS,
     constant_attributes,
     template_group,
+    with_exchange_counts,
     with_rendered_texts,
 )
-from wakeledger.operators.scaling import spread
+from wakeledger.operators.scaling import computed_once
 from wakeledger.operators.scenarios import with_identity
 from wakeledger.plans.model import Model
 from wakeledger.settings import DEFAULTS, Settings
@@ -27,12 +27,11 @@ def process_attributes(
     """
     model = Model(spark, source, settings)
     scenarios = with_identity(model.with_vessel(model.scenarios), settings.publishing)
-    # A scenario's exchanges agree on the attributes, so one beside the reference row is enough.
-    either_role = model.exchange_rates.select("fuel", *DESCRIPTORS).dropDuplicates(
-        ["fuel", "is_reference"]
+    return (
+        with_exchange_counts(scenarios, model.exchange_rates)
+        .groupBy("process_id")
+        .agg(*map(F.expr, constant_attributes()), F.count("*").alias("n_scenarios"))
     )
-    by_process = spread(scenarios, ["process_id"], model.scenarios)
-    return constant_attributes(describe_exchanges(by_process, either_role, settings.publishing))
 
 
 def process_metadata(
@@ -43,7 +42,8 @@ def process_metadata(
     attributes = process_attributes(spark, inputs, settings)
     bodies = template_group(inputs.templates, "text")
     rendered = with_rendered_texts(attributes, inputs.templates, bodies, settings)
-    return rendered.select("process_id", F.explode("texts").alias("field_name", "rendered"))
+    texts = computed_once(rendered.select("process_id", "texts"))
+    return texts.select("process_id", F.explode("texts").alias("field_name", "rendered"))
 
 
 def unresolved_tokens(

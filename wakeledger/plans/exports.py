@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeledger.functions.text import slug
-from wakeledger.operators.exchanges import EXCHANGE_COLUMNS, exchange_rows
+from wakeledger.operators.exchanges import EXCHANGE_COLUMNS
 from wakeledger.operators.scaling import spread
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
@@ -16,6 +16,7 @@ from wakeledger.sources.documents import read_nested, write_nested
 from wakeledger.sources.inputs import Source
 from wakeledger.sources.scratch import scratch_folder
 from wakeledger.sources.store import Manifest
+from wakeledger.vocabulary import SCENARIO
 
 
 def write_exchange_csv(model: Model, folder: str) -> DataFrame:
@@ -28,7 +29,7 @@ def write_exchange_csv(model: Model, folder: str) -> DataFrame:
     activities = spread(model.activities(model.scenarios), ["process_id"], model.scenarios)
     # The writer needs its rows ordered by folder; sorting scenarios spares it sorting exchanges.
     ordered = activities.withColumn("ship", name).sortWithinPartitions("ship")
-    rows = exchange_rows(ordered, model.exchange_rates, model.settings)
+    rows = model.fan_out(ordered)
     csv_writer(rows.select(*EXCHANGE_COLUMNS, "ship")).partitionBy("ship").save(folder)
 
     reader = model.spark.read.schema(rows.select(EXCHANGE_COLUMNS).schema).options(**DIALECT)
@@ -101,13 +102,14 @@ class ResumableExport:
     def documents(self, unit: str) -> DataFrame:
         model, manifest = self._release.model, self._manifest
         activities = model.spark.read.parquet(manifest.path(f"{manifest.state['scenarios']}/{unit}"))
-        return self._release.processes(model.fan_out(activities, activities))
+        return self._release.processes(spread(activities, ["process_id"], activities.select(SCENARIO)))
 
     def stage(self, unit: str, documents: DataFrame) -> str:
         """Write a unit's documents where no reader looks yet, and return that folder's name."""
         prefix = f"units/{unit.removeprefix('unit=')}/attempt-{self.attempt}-"
         folder = f"{self._manifest.new_folder(prefix)}/processes"
-        write_nested(documents, self._manifest.path(folder))
+        compression = self._release.model.settings.publishing.compression
+        write_nested(documents, self._manifest.path(folder), compression)
         return folder
 
     def write_unit(self, unit: str) -> None:

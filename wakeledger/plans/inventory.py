@@ -118,7 +118,7 @@ def fuel_links(spark: SparkSession, source: Source) -> DataFrame:
 
 def _unrounded_amounts(model: Model, energy: DataFrame, terms: DataFrame) -> DataFrame:
     corrections = model.settings.corrections
-    rates = pin(exchange_rates(terms, rate=corrections))
+    rates = pin(exchange_rates(terms, corrections))
     rated = energy.join(broadcast_if_small(rates), "fuel")
     return rated.withColumn("amount", amount_per_tkm(corrections))
 

@@ -115,12 +115,15 @@ class Model:
     def exchange_rates(self) -> DataFrame:
         """Every exchange of every fuel with its rates, and a slot for the reference row."""
         terms = exchanges.with_reference_slots(self.exchange_terms, self.inputs.emission_factors)
-        return pin(exchanges.exchange_rates(terms, rate=self.settings.corrections))
+        rates = exchanges.exchange_rates(terms.repartition("fuel"), self.settings.corrections)
+        return pin(exchanges.with_slots(rates))
 
     def with_places(self, rows: DataFrame) -> DataFrame:
         """Add the figures of the route and the origin port. A row without a match stays."""
-        routed = join_lookup(rows, self.inputs.routes, ROUTE)
-        return join_lookup(routed, self.inputs.origins, ["origin"], count_keys_in=rows)
+        # The scenarios have the runs' hot keys, and the runs can be scanned without a shuffle.
+        scanned = self.runs if rows is vars(self).get("scenarios") else rows
+        routed = join_lookup(rows, self.inputs.routes, ROUTE, count_keys_in=scanned)
+        return join_lookup(routed, self.inputs.origins, ["origin"], count_keys_in=scanned)
 
     def with_vessel(self, rows: DataFrame, fleet: DataFrame | None = None) -> DataFrame:
         """Add the vessel's power, its stay at the destination and the sailing assumptions.
@@ -199,14 +202,11 @@ class Model:
             *KWH,
         )
 
-    def fan_out(self, activities: DataFrame, sized_like: DataFrame) -> DataFrame:
-        """The exchange rows of some activities, with all their columns, partitioned by process."""
-        by_process = spread(activities, ["process_id"], sized_like)
-        return exchanges.exchange_rows(by_process, self.exchange_rates, self.settings)
-
-    def exchange_rows(self, scenarios: DataFrame) -> DataFrame:
-        return self.fan_out(self.activities(scenarios), scenarios)
+    def fan_out(self, activities: DataFrame) -> DataFrame:
+        """The exchange rows of some activities, with all their columns. Nothing is shuffled."""
+        return exchanges.exchange_rows(activities, self.exchange_rates, self.settings)
 
     def exchanges(self, scenarios: DataFrame) -> DataFrame:
         """The exchange table of some scenarios."""
-        return self.exchange_rows(scenarios).select(exchanges.EXCHANGE_COLUMNS)
+        activities = spread(self.activities(scenarios), ["process_id"], scenarios)
+        return self.fan_out(activities).select(exchanges.EXCHANGE_COLUMNS)

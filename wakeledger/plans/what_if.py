@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeledger.functions.cells import KWH, cells_of, summed_kwh, total_kwh, weighted_kwh
 from wakeledger.functions.roots import greatest_root
 from wakeledger.operators.emissions import co2_mass, pool_energy
-from wakeledger.operators.exchanges import amount_per_tkm
+from wakeledger.operators.exchanges import amount_per_tkm, units_per_kwh
 from wakeledger.operators.factors import kg_per_kwh, pivot_rates
 from wakeledger.operators.scaling import (
     broadcast_if_small,
@@ -91,7 +91,7 @@ def corrected_exchanges(
     rates = pivot_rates(
         model.exchange_terms,
         ["fuel", "flow_uuid"],
-        **{f"{v}_rate": kg_per_kwh(chosen) * F.col("units_per_kg") for v, chosen in variants.items()},
+        **{f"{v}_rate": units_per_kwh(chosen) for v, chosen in variants.items()},
     )
     energy = spread(model.energy(model.scenarios), SCENARIO, model.scenarios)
     return energy.join(broadcast_if_small(pin(rates)), "fuel").select(

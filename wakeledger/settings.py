@@ -43,7 +43,11 @@ class Corrections:
 
 @dataclass(frozen=True)
 class Publishing:
-    """How a release is labelled. Quality scores run from 1 (best) to 5 (worst)."""
+    """How a release is labelled and written.
+
+    Quality scores run from 1 (best) to 5 (worst). ``compression`` is Spark's name of the codec for
+    bulk files of process documents; ``none`` leaves them as plain text.
+    """
 
     year: int = 2023
     version: str = "01.00.000"
@@ -53,6 +57,7 @@ class Publishing:
     flow_context: str = f"Technosphere Flows / {SEA_FREIGHT_CATEGORY}"
     process_scores: tuple[int, ...] = (4, 2)
     flow_scores: tuple[int, ...] = (2, 3, 2, 2, 1)
+    compression: str = "gzip"
 
 
 @dataclass(frozen=True)
