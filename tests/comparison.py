@@ -17,18 +17,18 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """Rows sorted by their exact columns first, with instants as plain UTC times."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     plain = table.cast(pa.schema(zip(table.column_names, types)))
     order = sorted(plain.schema, key=lambda field: pa.types.is_floating(field.type))
     return plain.sort_by([(field.name, "ascending") for field in order])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding error only."""
-    got = _in_order(actual.toArrow())
-    wanted = _in_order(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    got, wanted = _in_order(actual), _in_order(expected)
     assert list(got.schema) == list(wanted.schema)
     assert got.num_rows == wanted.num_rows
     for name, left, right in zip(got.column_names, got.columns, wanted.columns):

@@ -13,18 +13,20 @@ _PACKAGE = Path(__file__).parent
 _FOLDERS = (_PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql")
 
 
-def definition(name: str, *more_folders: Path) -> str:
-    """The named statement, made self-contained with a ``WITH`` clause for all that it uses."""
-    paths = {path.stem: path for folder in (*_FOLDERS, *more_folders) for path in folder.glob("*.sql")}
-    parts: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        if part not in parts:
-            text = paths[part].read_text(encoding="utf-8")
-            for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.M))):
-                include(used)
-            parts[part] = text
-
-    include(name)
-    tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+def definitions(*more_folders: Path) -> dict[str, str]:
+    """Every statement by name, made self-contained with a ``WITH`` clause for all that it uses."""
+    texts = {
+        path.stem: path.read_text(encoding="utf-8")
+        for folder in (*_FOLDERS, *more_folders)
+        for path in sorted(folder.glob("*.sql"))
+    }
+
+    def parts(name: str) -> list[str]:
+        used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", texts[name], re.M)))
+        return list(dict.fromkeys([*(part for other in used for part in parts(other)), name]))
+
+    def statement(name: str) -> str:
+        tables = ",\n".join(f"{part} AS (\n{texts[part]})" for part in parts(name))
+        return f"WITH {tables}\nSELECT * FROM {name}"
+
+    return {name: statement(name) for name in texts}
