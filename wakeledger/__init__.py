@@ -3,5 +3,6 @@
 from wakeledger.plans.model import Model
 from wakeledger.settings import Corrections, Publishing, Sailing, Settings
 from wakeledger.sources.inputs import Inputs
+from wakeledger.sources.worksheets import read_worksheets
 
-__all__ = ["Corrections", "Inputs", "Model", "Publishing", "Sailing", "Settings"]
+__all__ = ["Corrections", "Inputs", "Model", "Publishing", "Sailing", "Settings", "read_worksheets"]

@@ -13,11 +13,11 @@ _PACKAGE = Path(__file__).parent
 _FOLDERS = (_PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql")
 
 
-def definitions(*more_folders: Path) -> dict[str, str]:
+def definitions() -> dict[str, str]:
     """Every statement by name, made self-contained with a ``WITH`` clause for all that it uses."""
     texts = {
         path.stem: path.read_text(encoding="utf-8")
-        for folder in (*_FOLDERS, *more_folders)
+        for folder in _FOLDERS
         for path in sorted(folder.glob("*.sql"))
     }
 

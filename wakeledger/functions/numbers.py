@@ -22,34 +22,28 @@ def is_finite(value: Column | str) -> Column:
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
 
 
-def round_significant(value: Column, figures: int) -> Column:
+def round_significant(column: str, figures: int) -> Column:
     """Round to significant figures, ties to even. Zero, null and non-finite values pass through.
 
     Amounts span twenty orders of magnitude, so a fixed number of decimals would erase the trace
     substances. Only non-negative powers of ten are used, because doubles hold those exactly.
     """
-    decimals = figures - 1.0 - F.floor(F.log10(F.abs(value)))
-    up = F.pow(10.0, F.greatest(decimals, F.lit(0.0)))
-    down = F.pow(10.0, F.greatest(-decimals, F.lit(0.0)))
-    return F.nanvl(F.rint(value * up / down) / up * down, value)
-
-
-def plain_decimal(value: Column) -> Column:
-    """The shortest text that reads back as the same double, with a point and no exponent."""
-    printed = value.cast("string")
-    return F.when(printed.contains("E"), _without_exponent(value)).otherwise(printed)
-
-
-def _without_exponent(value: Column) -> Column:
-    def spell_out(scientific: Column) -> Column:
-        digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
-        whole = F.substring_index(scientific, "e", -1).cast("int") + 1
-        padded = F.concat(
-            F.repeat(F.lit("0"), 1 - whole), digits, F.repeat(F.lit("0"), whole + 1 - F.length(digits))
-        )
-        return F.overlay(padded, F.lit("."), F.greatest(whole, F.lit(1)) + 1, 0)
-
-    size = F.abs(value)
-    attempts = F.array(*(F.format_string(f"%.{places}e", size) for places in (14, 15, 16)))
-    exact = F.filter(attempts, lambda text: text.cast("double") == size)
-    return F.concat(F.when(value < 0, "-").otherwise(""), F.get(F.transform(exact, spell_out), 0))
+    decimals = f"({figures - 1}D - floor(log10(abs({column}))))"
+    up, down = f"pow(10, greatest({decimals}, 0))", f"pow(10, greatest(-{decimals}, 0))"
+    return F.expr(f"nanvl(rint({column} * {up} / {down}) / {up} * {down}, {column})")
+
+
+def plain_decimal(value: str) -> Column:
+    """The shortest text that reads back as the same double, with a point and no exponent.
+
+    ``value`` is a column name or a SQL expression. Spark's own text is used where it has no
+    exponent; otherwise the digits are padded with zeros and the point is put in its place.
+    """
+    attempts = ", ".join(f"format_string('%.{places}e', abs({value}))" for places in (14, 15, 16))
+    exact = f"filter(array({attempts}), text -> double(text) = abs({value}))"
+    digits = "regexp_replace(text, '[.]|0*e.*', '')"
+    whole = "(int(substring_index(text, 'e', -1)) + 1)"
+    padded = f"repeat('0', 1 - {whole}) || {digits} || repeat('0', {whole} + 1 - length({digits}))"
+    pointed = f"overlay({padded} PLACING '.' FROM greatest({whole}, 1) + 1 FOR 0)"
+    spelled_out = f"if({value} < 0, '-', '') || transform({exact}, text -> {pointed})[0]"
+    return F.expr(f"if(contains(string({value}), 'E'), {spelled_out}, string({value}))")

@@ -155,7 +155,7 @@ def exchange_rows(scenarios: DataFrame, rates: DataFrame, settings: Settings) ->
     """
     described = describe_exchanges(scenarios, rates, settings.publishing)
     exact = described.withColumn("exact_amount", amount_per_tkm(settings.corrections))
-    rounded = round_significant(F.col("exact_amount"), settings.publishing.significant_figures)
+    rounded = round_significant("exact_amount", settings.publishing.significant_figures)
     return exact.withColumns(
         {
             "amount": F.when(F.col("is_reference"), 1.0).otherwise(rounded),

@@ -13,6 +13,7 @@ from wakeledger.functions.numbers import or_one, sum_or_zero
 from wakeledger.functions.text import strip_zone_tag, zone_tag
 from wakeledger.operators.scaling import broadcast_if_small
 from wakeledger.settings import Corrections
+from wakeledger.sources.schemas import factor_label
 from wakeledger.vocabulary import (
     ANCHORAGE,
     ENGINES,
@@ -33,13 +34,6 @@ LOW_LOAD_LEGS = (ANCHORAGE, MANEUVERING)
 GREENHOUSE_GASES = ("co2", "ch4", "n2o")
 
 
-def factor_label(column: str) -> str:
-    """The label that a factor column stands for: ``so2_noneca`` is ``SO2 nonECA``."""
-    pollutant, _, suffix = column.rpartition("_")
-    zone = {zone.lower(): zone for zone in ZONES}.get(suffix)
-    return f"{pollutant.upper()} {zone}" if pollutant and zone else column.upper()
-
-
 def _factor_columns(emission_factors: DataFrame) -> list[str]:
     return [name for name in emission_factors.columns if name not in ("engine", "fuel")]
 

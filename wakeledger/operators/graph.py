@@ -11,6 +11,7 @@ alone.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from wakeledger.functions.numbers import is_finite
 from wakeledger.operators.scaling import join_lookup
 from wakeledger.sources import files
-from wakeledger.sources.scratch import scratch_folder, write_table
+from wakeledger.sources.scratch import scratch_folder, together, write_table
 
 # Links are doubled only if that yields at most this many times the rows handled so far.
 DOUBLING_ALLOWANCE = 4
@@ -62,10 +63,20 @@ def _follow(links: DataFrame, values: DataFrame) -> DataFrame:
     return join_lookup(links, values.withColumnRenamed("node", "via"), ["via"], "inner")
 
 
-def _count_two_link_chains(links: DataFrame) -> float:
-    ends = links.selectExpr("stack(2, via, 1D, 0D, node, 0D, 1D) AS (middle, inward, outward)")
-    through = ends.groupBy("middle").agg(F.expr("sum(inward) * sum(outward) AS chains"))
-    return through.agg(F.sum("chains")).first()[0] or 0.0
+class _Links(_Table):
+    @cached_property
+    def n_two_link_chains(self) -> float:
+        ends = self.rows.selectExpr("stack(2, via, 1D, 0D, node, 0D, 1D) AS (middle, inward, onward)")
+        through = ends.groupBy("middle").agg(F.expr("sum(inward) * sum(onward) AS chains"))
+        return through.agg(F.sum("chains")).first()[0] or 0.0
+
+    def doubled(self, chain_weight: Column, max_chains: int) -> "_Links | None":
+        """Links that each stand for two of these, or None if there would be too many to join."""
+        if self.n_two_link_chains > max_chains:
+            return None
+        onward = self.rows.selectExpr("node", "via AS far_end", "weight AS onward")
+        chains = _follow(self.rows, onward).groupBy("node", F.col("far_end").alias("via"))
+        return _Links(chains.agg(chain_weight.alias("weight")))
 
 
 def _settle(
@@ -81,25 +92,27 @@ def _settle(
     ``chain_weight`` aggregates the ``weight`` and ``onward`` weight of all two-link chains between
     two nodes into the weight of one link.
     """
-    steps, state = _Table(links), _Table(start)
-    stride, handled, chains, doubled = 1, 0, None, False
-    for n_passes in count(1):
-        state = state.replaced_by(advance(state.rows, steps.rows, doubled), changed)
-        if not state.n_changed:
-            break
-        if n_passes == max_passes or stride >= LONGEST_CHAIN:
-            raise NoLimitError(f"{state.n_changed} values still change after {n_passes} passes")
+    spark = links.sparkSession
+    steps, state = together(spark, partial(_Links, links), partial(_Table, start))
+    stride, handled, doubled = 1, 0, False
+
+    def next_state() -> _Table:
+        return state.replaced_by(advance(state.rows, steps.rows, doubled), changed)
 
+    for n_passes in count(1):
         handled += state.size + steps.size
-        chains = _count_two_link_chains(steps.rows) if chains is None else chains
-        doubled = chains <= DOUBLING_ALLOWANCE * handled
+        state, longer = together(
+            spark, next_state, partial(steps.doubled, chain_weight, DOUBLING_ALLOWANCE * handled)
+        )
+        doubled = longer is not None
         if doubled:
-            onward = steps.rows.selectExpr("node", "via AS far_end", "weight AS onward")
-            pairs = _follow(steps.rows, onward).groupBy("node", F.col("far_end").alias("via"))
-            steps = steps.replaced_by(pairs.agg(chain_weight.alias("weight")))
-            stride, chains = 2 * stride, None
-    steps.discard()
-    return state.rows
+            steps.discard()
+            steps, stride = longer, 2 * stride
+        if not state.n_changed:
+            steps.discard()
+            return state.rows
+        if n_passes == max_passes or stride > LONGEST_CHAIN:
+            raise NoLimitError(f"{state.n_changed} values still change after {n_passes} passes")
 
 
 def least_costs(links: DataFrame, sources: DataFrame, per_source: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.operators.entities import current
+from wakeledger.operators.links import link_citations
 from wakeledger.sources.document_schemas import ID, fields_of, list_of, struct_of
 from wakeledger.vocabulary import ELEMENTARY_FLOW
 
@@ -126,11 +127,13 @@ def process_references(entities: DataFrame) -> DataFrame:
     )
 
 
-def quality_scale(system: DataFrame) -> DataFrame:
-    """The indicators in one quality system's ``doc_json`` by position, with names and ``scores``.
+def flow_quality_scale(templates: DataFrame, entities: DataFrame) -> DataFrame:
+    """The indicators of the cited flow quality system by position, with names and ``scores``.
 
     Of indicators that claim the same position, the first listed counts.
     """
+    cited = templates.where("field_group = 'dq_systems' AND field_name = 'flow_dq_system'")
+    system = link_citations(cited, entities.where("kind = 'dq_systems'"))
     parsed = F.from_json("doc_json", struct_of(fields_of("dq_systems", "indicators")))
     return (
         system.select(F.posexplode(parsed.indicators).alias("place", "entry"))

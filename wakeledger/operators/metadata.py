@@ -1,6 +1,7 @@
 """Process attributes, and the documentation that is filled in from them."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,28 +12,17 @@ from wakeledger.operators.scaling import broadcast_if_small
 from wakeledger.settings import Settings
 from wakeledger.vocabulary import SCENARIO
 
-# Template tokens in the order of replacement. The ship description comes first because it may
-# hold tokens of its own.
-TOKENS = (
-    "[SHIP DESCRIPTION]",
-    "[SHIP_TYPE]",
-    "[FUEL]",
-    "[PORT]",
-    "[DESTINATION]",
-    "[Capacity (metric tons)]",
-    "[Subtype]",
-    "[Utilization]",
-    "[ANCH_TIME]",
-    "[ORIGIN_MANEUV_SPEED]",
-    "[DEST_MANEUV_SPEED]",
-    "[SM_COASTAL]",
-    "[SM_OPEN]",
-    "[YEAR]",
-)
-
 MAX_DOCUMENT_FIELDS = 10_000
 
 
+class Prose(NamedTuple):
+    """The bodies of the templates by field name, for each group that holds prose."""
+
+    text: dict[str, str | None]
+    ship_description: dict[str, str | None]
+    review: dict[str, str | None]
+
+
 def document_fields(rows: DataFrame) -> list[Row]:
     """Fetch template rows that become fields of every document, and so shape the plan itself."""
     fetched = rows.limit(MAX_DOCUMENT_FIELDS + 1).collect()
@@ -41,10 +31,15 @@ def document_fields(rows: DataFrame) -> list[Row]:
     return sorted(fetched, key=lambda row: row.field_name)
 
 
-def template_group(templates: DataFrame, group: str) -> dict[str, str | None]:
-    """The bodies of one group of templates by field name."""
-    rows = templates.where(F.col("field_group") == group).select("field_name", "body")
-    return {row.field_name: row.body for row in document_fields(rows)}
+def load_prose(templates: DataFrame) -> Prose:
+    """Ship descriptions lose their trailing white space, since they go into the middle of a text."""
+    inserted = F.col("field_group") == "ship_description"
+    body = F.when(inserted, strip_trailing_space("body")).otherwise(F.col("body"))
+    groups = {group: {} for group in Prose._fields}
+    for row in document_fields(templates.withColumn("body", body)):
+        if row.field_group in groups:
+            groups[row.field_group][row.field_name] = row.body
+    return Prose(**groups)
 
 
 def with_exchange_counts(scenarios: DataFrame, rates: DataFrame) -> DataFrame:
@@ -67,54 +62,56 @@ def constant_attributes(over: str = "") -> list[str]:
     ]
 
 
-def _token_values(settings: Settings) -> dict[str, Column]:
-    def number(value: float) -> Column:
-        return F.lit(f"{value:.12g}")
+def _text_map(entries: Mapping[str, Column | str | None]) -> Column:
+    parts = (F.lit(part) for entry in entries.items() for part in entry)
+    return F.create_map(*parts).cast("map<string, string>")
+
 
+def token_values(prose: Prose, settings: Settings) -> dict[str, Column | str]:
+    """What each template token stands for: a process attribute or a fixed text.
+
+    Tokens are replaced in this order. The ship description comes first because it may hold tokens
+    of its own.
+    """
     sailing = settings.sailing
     return {
-        "[SHIP DESCRIPTION]": F.col("ship_description"),
+        "[SHIP DESCRIPTION]": _text_map(prose.ship_description)[slug("ship_type")],
         "[SHIP_TYPE]": title_case("ship_type"),
         "[FUEL]": F.col("fuel"),
         "[PORT]": F.col("origin"),
         "[DESTINATION]": F.col("destination"),
-        "[Capacity (metric tons)]": plain_decimal(F.col("capacity_t")),
+        "[Capacity (metric tons)]": plain_decimal("capacity_t"),
         "[Subtype]": F.col("subtype"),
-        "[Utilization]": plain_decimal(F.col("utilization") * 100),
-        "[ANCH_TIME]": number(sailing.anchorage_share * 100),
-        "[ORIGIN_MANEUV_SPEED]": number(sailing.origin_maneuver_speed),
-        "[DEST_MANEUV_SPEED]": number(sailing.dest_maneuver_speed),
-        "[SM_COASTAL]": number(sailing.coastal_margin),
-        "[SM_OPEN]": number(sailing.open_sea_margin),
-        "[YEAR]": number(settings.publishing.year),
+        "[Utilization]": plain_decimal("utilization * 100"),
+        "[ANCH_TIME]": f"{sailing.anchorage_share * 100:.12g}",
+        "[ORIGIN_MANEUV_SPEED]": f"{sailing.origin_maneuver_speed:.12g}",
+        "[DEST_MANEUV_SPEED]": f"{sailing.dest_maneuver_speed:.12g}",
+        "[SM_COASTAL]": f"{sailing.coastal_margin:.12g}",
+        "[SM_OPEN]": f"{sailing.open_sea_margin:.12g}",
+        "[YEAR]": str(settings.publishing.year),
     }
 
 
-def with_rendered_texts(
-    attributes: DataFrame, templates: DataFrame, bodies: Mapping[str, str | None], settings: Settings
-) -> DataFrame:
+def _render(text: Column | str | None, values: Mapping[str, Column | str]) -> Column | str | None:
+    """Replace the tokens in turn. A text stays a constant until a process's own value enters it."""
+    for token, value in values.items():
+        if isinstance(text, Column) or (text and token in text):
+            if isinstance(text, str) and isinstance(value, str):
+                text = text.replace(token, value)
+            else:
+                text = F.replace(F.lit(text), F.lit(token), F.lit(value))
+    return text
+
+
+def with_rendered_texts(attributes: DataFrame, prose: Prose, settings: Settings) -> DataFrame:
     """Add ``texts``, a map from field name to that field's body with its tokens replaced.
 
     A token without a value stays in the text, where ``unresolved_tokens`` finds it.
     """
-    descriptions = templates.where(F.col("field_group") == "ship_description").select(
-        F.col("field_name").alias("slug"), strip_trailing_space("body").alias("ship_description")
-    )
-    values = _token_values(settings)
-    described = (
-        attributes.withColumn("slug", slug("ship_type"))
-        .join(broadcast_if_small(descriptions), "slug", "left")
-        .withColumn("token_values", F.array(*(values[token] for token in TOKENS)))
-    )
-    rendered = "body"
-    for index, token in enumerate(TOKENS):
-        rendered = f"replace({rendered}, '{token}', coalesce(token_values[{index}], '{token}'))"
-    entries = (F.lit(part) for entry in bodies.items() for part in entry)
-    return (
-        described.withColumn("bodies", F.create_map(*entries).cast("map<string, string>"))
-        .withColumn(
-            "texts",
-            F.expr(f"transform_values(bodies, (_, body) -> if(contains(body, '['), {rendered}, body))"),
-        )
-        .select(*attributes.columns, "texts")
-    )
+    values, columns = token_values(prose, settings), {}
+    for index, (token, value) in enumerate(values.items()):
+        if isinstance(value, Column):
+            columns[f"token_{index}"] = F.coalesce(value, F.lit(token))
+            values[token] = F.col(f"token_{index}")
+    texts = _text_map({name: _render(body, values) for name, body in prose.text.items()})
+    return attributes.withColumns(columns).withColumn("texts", texts).drop(*columns)

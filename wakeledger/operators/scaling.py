@@ -1,9 +1,10 @@
 """Joins and partitioning that hold up when tables grow and keys are skewed.
 
-Every broadcast in the library goes through this module, behind a check of its size and with
-another way beyond it.
+Every broadcast hint in the library is given here, behind a check of its size and with another way
+beyond it.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wakeledger.sources.scratch import materialize
 
 SMALL_LOOKUP_BYTES = 4 << 20
-PINNED_ROWS = 50_000
+PINNED_ROWS = 20_000
 MAX_OPTIONS = 100_000
 FAN_OUT_TASK_BYTES = 1 << 20
 
@@ -21,22 +22,41 @@ HOT_KEY_SHARE = 0.001
 
 
 def estimated_bytes(table: DataFrame) -> int:
-    """Spark's own size estimate: exact for whole files, generous for joins. It runs no job."""
+    """The size that ``explain("cost")`` shows: exact for whole files, generous for joins."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def shuffle_partitions(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _setting(table: DataFrame, name: str) -> int:
+    """A numeric setting of the session. Sizes such as ``10MB`` come back in bytes."""
+    value = table.sparkSession.conf.get(f"spark.sql.{name}").strip().lower()
+    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value).groups()
+    return int(number) * 1024 ** " kmgtp".index(prefix)
+
+
+def _cores(table: DataFrame) -> int:
+    return table.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame) -> DataFrame:
-    """Share rows out evenly before each of them fans out to dozens of exchanges.
+    """Share rows out evenly before each of them fans out to dozens of others.
 
     Spark sizes partitions by the bytes that enter a stage, which are a tiny part of what leaves
     this one. So the cluster is always filled, and a large table gets all shuffle partitions.
     """
-    by_size = min(estimated_bytes(sized_like) // FAN_OUT_TASK_BYTES, shuffle_partitions(rows))
-    return rows.repartition(max(by_size, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+    by_size = estimated_bytes(sized_like) // FAN_OUT_TASK_BYTES
+    n_tasks = max(min(by_size, _setting(rows, "shuffle.partitions")), _cores(rows))
+    return rows.repartition(n_tasks, *keys)
+
+
+def fill_cluster(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a table out by a unique key if its own splits would leave most cores without work.
+
+    A table that has a full split for every core is not shuffled, and neither is a tiny one.
+    """
+    enough = _cores(scan) * _setting(scan, "files.openCostInBytes")
+    if FAN_OUT_TASK_BYTES // 2 < estimated_bytes(scan) < enough:
+        return scan.repartition(_cores(scan), key)
+    return scan
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -48,14 +68,13 @@ def pin(lookup: DataFrame) -> DataFrame:
     """Compute a derived lookup once, so that later size checks see its real size.
 
     Spark estimates a join as the product of its sides, and would shuffle the facts to meet a
-    lookup of a hundred rows. Up to ``PINNED_ROWS`` rows are kept in the plan itself; a larger
-    result is written to the shared folder instead.
+    lookup of a hundred rows. A small result is kept in the plan itself; any other is written to
+    the shared folder instead.
     """
-    spark = lookup.sparkSession
-    head = lookup._jdf.takeAsList(PINNED_ROWS + 1)
-    if head.size() > PINNED_ROWS:
+    head = lookup.limit(PINNED_ROWS + 1).toArrow()
+    if head.num_rows > PINNED_ROWS or head.nbytes > SMALL_LOOKUP_BYTES:
         return materialize(lookup, "lookup")
-    return DataFrame(spark._jsparkSession.createDataFrame(head, lookup._jdf.schema()), spark)
+    return lookup.sparkSession.createDataFrame(head, lookup.schema)
 
 
 def join_lookup(
@@ -74,14 +93,14 @@ def join_lookup(
     lookup rows.
     """
     keys = list(keys)
-    threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= threshold:
+    if estimated_bytes(lookup) <= _setting(facts, "autoBroadcastJoinThreshold"):
         return facts.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*keys)
     counted = facts if count_keys_in is None else count_keys_in
     hot = counted.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    ways = F.when(key_hash.isin(hot), shuffle_partitions(facts)).otherwise(1)
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot)) or 'NULL'})")
+    ways = F.when(is_hot, _setting(facts, "shuffle.partitions") * 4).otherwise(1)
     # The salt leads the join keys and includes their hash, so sorting rarely has to compare text.
     dealt = facts.withColumn("salt", F.xxhash64(*keys, F.pmod(F.hash(*facts.columns), ways)))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -103,11 +122,13 @@ def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(checked.scalar()))
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
+def computed_once(rows: DataFrame, *passed: str) -> DataFrame:
     """The same rows, with their columns evaluated here and nowhere else. Nothing is shuffled.
 
     Spark pastes whole formulas into the filters that follow them, and evaluates them again for
     each match of a join. A generator of exactly one row stops both. It also splits the generated
-    code into methods small enough for the JVM to compile. Select the needed columns first.
+    code into methods small enough for the JVM to compile. Select the needed columns first, and
+    name in ``passed`` those by which the rows should stay partitioned.
     """
-    return rows.selectExpr("inline(array(struct(*)))")
+    computed = ", ".join(f"`{name}`" for name in rows.columns if name not in passed)
+    return rows.selectExpr(*passed, f"inline(array(struct({computed})))")

@@ -29,9 +29,13 @@ def with_process_id(rows: DataFrame) -> DataFrame:
     return named.withColumn("process_id", name_uuid("process_name"))
 
 
-def with_identity(rows: DataFrame, publishing: Publishing) -> DataFrame:
-    """Add the process and its reference flow, as ``product_name`` and ``product_uuid``."""
-    named = with_process_id(rows).withColumn("product_name", reference_flow_name("process_name"))
-    return named.withColumn(
+def with_product(named: DataFrame, publishing: Publishing) -> DataFrame:
+    """Add the reference flow of a named process, as ``product_name`` and ``product_uuid``."""
+    return named.withColumn("product_name", reference_flow_name("process_name")).withColumn(
         "product_uuid", name_uuid("product_name", F.lit(publishing.flow_context))
     )
+
+
+def with_identity(rows: DataFrame, publishing: Publishing) -> DataFrame:
+    """Add the process and its reference flow."""
+    return with_product(with_process_id(rows), publishing)

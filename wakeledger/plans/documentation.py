@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from wakeledger.operators.links import link_citations
 from wakeledger.operators.metadata import (
-    TOKENS,
     constant_attributes,
-    template_group,
+    load_prose,
+    token_values,
     with_exchange_counts,
     with_rendered_texts,
 )
 from wakeledger.operators.scaling import computed_once
-from wakeledger.operators.scenarios import with_identity
+from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
@@ -26,7 +26,7 @@ def process_attributes(
     A process that merges two subtypes has no subtype, and one without emissions has no capacity.
     """
     model = Model(spark, source, settings)
-    scenarios = with_identity(model.with_vessel(model.scenarios), settings.publishing)
+    scenarios = with_process_id(model.with_vessel(model.scenarios))
     return (
         with_exchange_counts(scenarios, model.exchange_rates)
         .groupBy("process_id")
@@ -40,8 +40,7 @@ def process_metadata(
     """Each text template, filled in with each process's vessel, route, fuel and settings."""
     inputs = open_inputs(spark, source)
     attributes = process_attributes(spark, inputs, settings)
-    bodies = template_group(inputs.templates, "text")
-    rendered = with_rendered_texts(attributes, inputs.templates, bodies, settings)
+    rendered = with_rendered_texts(attributes, load_prose(inputs.templates), settings)
     texts = computed_once(rendered.select("process_id", "texts"))
     return texts.select("process_id", F.explode("texts").alias("field_name", "rendered"))
 
@@ -50,9 +49,11 @@ def unresolved_tokens(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The tokens that would be published unreplaced, by field, with the processes affected."""
-    present = ", ".join(f"if(contains(rendered, '{token}'), '{token}', NULL)" for token in TOKENS)
+    inputs = open_inputs(spark, source)
+    tokens = token_values(load_prose(inputs.templates), settings)
+    present = ", ".join(f"if(contains(rendered, '{token}'), '{token}', NULL)" for token in tokens)
     return (
-        process_metadata(spark, source, settings)
+        process_metadata(spark, inputs, settings)
         .where(F.col("rendered").contains("["))
         .withColumn("token", F.expr(f"explode(array({present}))"))
         .where(F.col("token").isNotNull())

@@ -1,11 +1,14 @@
 """Other ways to hand a release over: flat CSV, and a long export that can be resumed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeledger.functions.text import slug
 from wakeledger.operators.exchanges import EXCHANGE_COLUMNS
 from wakeledger.operators.scaling import spread
+from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
 from wakeledger.settings import DEFAULTS, Settings
@@ -14,7 +17,7 @@ from wakeledger.sources.csv import DIALECT, csv_writer
 from wakeledger.sources.document_schemas import EXCHANGE_COUNT
 from wakeledger.sources.documents import read_nested, write_nested
 from wakeledger.sources.inputs import Source
-from wakeledger.sources.scratch import scratch_folder
+from wakeledger.sources.scratch import scratch_folder, together
 from wakeledger.sources.store import Manifest
 from wakeledger.vocabulary import SCENARIO
 
@@ -26,7 +29,7 @@ def write_exchange_csv(model: Model, folder: str) -> DataFrame:
     apart on any file system. The type itself is in the files.
     """
     name = F.concat_ws("-", F.left(slug("ship_type"), F.lit(60)), F.hex(F.xxhash64("ship_type")))
-    activities = spread(model.activities(model.scenarios), ["process_id"], model.scenarios)
+    activities = model.spread_activities(model.scenarios)
     # The writer needs its rows ordered by folder; sorting scenarios spares it sorting exchanges.
     ordered = activities.withColumn("ship", name).sortWithinPartitions("ship")
     rows = model.fan_out(ordered)
@@ -72,17 +75,18 @@ class ResumableExport:
             raise ValueError(f"the export in {out} was started with other settings")
         self.attempt = state.get("attempts", 0) + 1
         if not state:
-            self._plan(n_units)
+            prepare = partial(self._release.prepare, "citations", "prose")
+            together(model.spark, partial(self._plan, n_units), prepare)
         elif not state["complete"]:
             self._manifest.commit(attempts=self.attempt)
 
     def _plan(self, n_units: int) -> None:
         model, manifest = self._release.model, self._manifest
         position = F.expr("bigint(conv(right(process_id, 12), 16, 10))")
-        low, high = self._release.identities.agg(F.min(position), F.max(position)).first()
+        low, high = with_process_id(model.runs).agg(F.min(position), F.max(position)).first()
         unit = F.width_bucket(position, F.lit(low), F.lit(high) + 1, n_units)
         folder = manifest.new_folder("scenarios-")
-        divided = self._release.activities.withColumn("unit", unit)
+        divided = self._release.located.withColumn("unit", unit)
         divided.write.mode("append").partitionBy("unit").parquet(manifest.path(folder))
         manifest.commit(
             settings=repr(model.settings),
@@ -101,8 +105,9 @@ class ResumableExport:
 
     def documents(self, unit: str) -> DataFrame:
         model, manifest = self._release.model, self._manifest
-        activities = model.spark.read.parquet(manifest.path(f"{manifest.state['scenarios']}/{unit}"))
-        return self._release.processes(spread(activities, ["process_id"], activities.select(SCENARIO)))
+        located = model.spark.read.parquet(manifest.path(f"{manifest.state['scenarios']}/{unit}"))
+        by_process = spread(located, ["process_id"], located.select(SCENARIO))
+        return self._release.processes(model.activities(by_process))
 
     def stage(self, unit: str, documents: DataFrame) -> str:
         """Write a unit's documents where no reader looks yet, and return that folder's name."""

@@ -1,17 +1,19 @@
 """Load hand-kept CSV files and exported JSON documents into typed tables."""
 
+from collections import ChainMap
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.operators.entities import version_summary, with_document
-from wakeledger.sources.document_schemas import fields_of, struct_of
+from wakeledger.operators.entities import newest, version_summary, with_document
+from wakeledger.sources.document_schemas import fields_of
 from wakeledger.sources.inputs import Source, open_inputs
 from wakeledger.sources.schemas import TABLES
-from wakeledger.sources.scratch import in_parallel, scratch_folder, write_table
-from wakeledger.vocabulary import ENTITY, KINDS
+from wakeledger.sources.scratch import in_parallel, materialize, scratch_folder, write_table
+from wakeledger.sources.worksheets import ECA_ORIGINS, read_worksheets
+from wakeledger.vocabulary import EXPORT, KINDS
 
 HAND_KEPT_TABLES = tuple(name for name in TABLES if name not in ("templates", "entities"))
 
@@ -25,23 +27,32 @@ _HEADLINES = {
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, exact distinct values, characters and totals for each column of some tables."""
+    """Rows, nulls, exact distinct values, characters and totals for each column of some tables.
+
+    Cells are unfolded into rows and equal ones are counted first, which takes one scan per table.
+    """
 
     def cell(name: str, data_type: str) -> str:
-        text = f"`{name}`" if data_type == "string" else "string(NULL)"
-        number = f"`{name}`" if data_type == "double" else "double(NULL)"
-        other = {"string": "NULL", "double": "NULL", "timestamp": f"unix_micros(`{name}`)"}
-        whole = other.get(data_type, f"`{name}`")
-        return f"struct('{name}' AS column_name, {text} AS text, {number} AS number, bigint({whole}) AS whole)"
+        slot = {"string": "text", "double": "number"}.get(data_type, "whole")
+        value = f"unix_micros(`{name}`)" if data_type == "timestamp" else f"`{name}`"
+        slots = {"text": "NULL", "number": "NULL", "whole": "NULL", slot: value}
+        typed = "string({text}) AS text, double({number}) AS number, bigint({whole}) AS whole"
+        return f"struct('{name}' AS column_name, {typed.format(**slots)})"
 
     def cells(name: str, table: DataFrame) -> DataFrame:
         listed = ", ".join(cell(*column) for column in table.dtypes)
-        return table.selectExpr(f"'{name}' AS table_name", f"inline(array({listed}))")
+        filled = table.selectExpr(f"inline(array({listed}))", "1 AS copies")
+        # One cell of no copies per column keeps an empty table in the profile.
+        headings = table.sparkSession.range(1, numPartitions=1).select(
+            F.explode(F.lit(table.columns)).alias("column_name"), F.lit(0).alias("copies")
+        )
+        both = filled.unionByName(headings, allowMissingColumns=True)
+        return both.withColumn("table_name", F.lit(name))
 
     values = reduce(DataFrame.unionByName, (cells(*entry) for entry in tables.items()))
     return (
-        values.groupBy(values.columns)
-        .agg(F.count("*").alias("copies"))
+        values.groupBy("table_name", "column_name", "text", "number", "whole")
+        .agg(F.sum("copies").alias("copies"))
         .withColumn("is_null", F.expr("text IS NULL AND number IS NULL AND whole IS NULL"))
         .groupBy("table_name", "column_name")
         .agg(
@@ -71,28 +82,40 @@ def load_csv_inputs(
     return column_profile(dict(zip(tables, loaded)))
 
 
+def load_worksheets(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    eca_origins: Sequence[str] = ECA_ORIGINS,
+) -> DataFrame:
+    """Convert a folder of analysts' worksheets to typed tables under ``out``, and profile them.
+
+    The worksheets do not say which origins lie in a control area, so ``eca_origins`` lists them.
+    """
+    return load_csv_inputs(spark, read_worksheets(spark, source, eca_origins), out)
+
+
 def scan_entities(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Sort an exported library into typed catalogs, and list its current entities.
 
-    Under ``out``, ``current`` gets each entity's latest readable text, ``catalog/<kind>`` its
-    fields in that kind's declared schema, and ``quarantine`` the unreadable rows with a reason.
+    Under ``out``, ``catalog/<kind>`` gets each entity's latest readable version in that kind's
+    declared schema, and ``quarantine`` the unreadable rows with a reason. Every text is read and
+    parsed once; each output then reads only its own columns of the result.
     """
     out = out or scratch_folder(spark, "entities")
-    entities = open_inputs(spark, source).entities
-    checked = with_document(entities, dict.fromkeys(_HEADLINES, "string"))
-    headlines = [F.col("doc")[field].alias(name) for field, name in _HEADLINES.items()]
+    declared = {kind: fields_of(kind) for kind in KINDS}
+    checked = with_document(open_inputs(spark, source).entities, ChainMap(*declared.values()))
+    evidence = F.expr("if(fault IS NULL, NULL, doc_json) AS doc_json")
+    parsed = materialize(checked.select(*EXPORT, "fault", evidence, "doc.*"), "parsed")
+    usable = parsed.where("fault IS NULL")
+
     outputs = {
-        "current": version_summary(checked.where("fault IS NULL").select(*entities.columns, *headlines)),
-        "quarantine": checked.where("fault IS NOT NULL").selectExpr(*entities.columns, "fault AS reason"),
+        f"catalog/{kind}": newest(usable.where(F.col("kind") == kind).select(*EXPORT, *fields))
+        for kind, fields in declared.items()
     }
-    current, _ = in_parallel(spark, lambda name: write_table(outputs[name], f"{out}/{name}"), outputs)
-
-    envelope = [*ENTITY, "repo", "exported_at"]
-
-    def write_catalog(kind: str) -> None:
-        parsed = F.from_json("doc_json", struct_of(fields_of(kind)))
-        rows = current.where(F.col("kind") == kind).select(*envelope, F.inline(F.array(parsed)))
-        rows.write.parquet(f"{out}/catalog/{kind}")
+    broken = parsed.where("fault IS NOT NULL")
+    outputs["quarantine"] = broken.selectExpr(*EXPORT, "doc_json", "fault AS reason")
+    in_parallel(spark, lambda name: outputs[name].write.parquet(f"{out}/{name}"), outputs)
 
-    in_parallel(spark, write_catalog, KINDS)
-    return current.select(*envelope, *_HEADLINES.values(), "n_versions")
+    current = version_summary(usable.select(*EXPORT, *_HEADLINES).withColumnsRenamed(_HEADLINES))
+    return current.select(*EXPORT, *_HEADLINES.values(), "n_versions")

@@ -61,7 +61,7 @@ def energy_inventory(
 ) -> DataFrame:
     """Hours, kW and kWh for each run, zone, leg and engine. Unknown energy counts as 0."""
     model = Model(spark, source, settings)
-    return energy_rows(model.with_energy(model.runs), "run_id")
+    return energy_rows(model.with_energy(model.spread_runs), "run_id")
 
 
 def factor_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,7 +78,7 @@ def emission_inventory(
     total. ``n_rows`` counts the rows of ``Model.emission_rows`` that the total stands for.
     """
     model = Model(spark, source, settings)
-    return model.with_masses(model.energy(model.runs)).select(
+    return model.with_masses(model.energy(model.spread_runs)).select(
         "run_id",
         "pollutant",
         "n_rows",

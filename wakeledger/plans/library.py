@@ -11,13 +11,12 @@ from wakeledger.operators.library import (
     exchange_fields,
     flat_exchanges,
     flat_flow_properties,
+    flow_quality_scale,
     flow_usage,
     is_weighed_emission,
     process_references,
     provider_ids,
-    quality_scale,
 )
-from wakeledger.operators.links import link_citations
 from wakeledger.operators.scaling import broadcast_if_small, computed_once, join_lookup, pin
 from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
@@ -52,9 +51,7 @@ def exchange_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("repo", F.expr("pos + 1 AS indicator"), F.expr("col AS score"))
         .agg(F.count("*").alias("n_exchanges"), F.count_distinct("entity_id").alias("n_processes"))
     )
-    cited = inputs.templates.where("field_group = 'dq_systems' AND field_name = 'flow_dq_system'")
-    systems = inputs.entities.where("kind = 'dq_systems'")
-    scale = pin(quality_scale(link_citations(cited, systems)))
+    scale = pin(flow_quality_scale(inputs.templates, inputs.entities))
     return counts.join(broadcast_if_small(scale), "indicator", "left").selectExpr(
         "repo",
         "indicator",

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from wakeledger.operators.entities import newest, readable
 from wakeledger.operators.exchanges import elementary_grams
-from wakeledger.operators.scaling import join_lookup
+from wakeledger.operators.scaling import join_lookup, pin
 from wakeledger.operators.scenarios import complete_runs, distinct_scenarios, with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.document_schemas import EXCHANGE_COUNT
-from wakeledger.sources.inputs import Source
-from wakeledger.sources.scratch import materialize, scratch_folder
+from wakeledger.sources.inputs import Inputs, Source, tables_in
+from wakeledger.sources.scratch import in_parallel, materialize, scratch_folder, together
 from wakeledger.sources.store import Store
 from wakeledger.vocabulary import ENTITY, ROUTE, SCENARIO, VESSEL
 
@@ -48,14 +48,25 @@ class ExchangeLedger:
     def __init__(self, spark: SparkSession, root: str):
         self._store = Store(spark, root, keys={"exchanges": ["process_id"]})
 
+    @property
+    def version(self) -> int:
+        return self._store.version
+
     def exchanges(self) -> DataFrame:
         return self._store.read("exchanges")
 
     def runs(self) -> DataFrame:
         return self._store.read("runs")
 
-    def add_runs(self, model: Model, runs: DataFrame) -> DataFrame:
-        """Merge runs in one commit, and return those that were complete and not yet registered."""
+    def changes(self, since: int) -> DataFrame:
+        """Each stored process, what happened to it since a version, and its grams then and now."""
+        totals = (F.count("*").alias("n_exchanges"), elementary_grams().alias("grams"))
+        return self._store.summarize("exchanges", *totals, since=since).selectExpr(
+            "process_id", "action", "now.n_exchanges", "before.grams AS old_g", "now.grams AS new_g"
+        )
+
+    def add_runs(self, model: Model, runs: DataFrame) -> None:
+        """Merge the runs that are complete and not yet registered, in one commit."""
         fresh = with_process_id(complete_runs(runs)).drop("process_name")
         if "runs" not in self._store:
             relevant = runs
@@ -63,48 +74,31 @@ class ExchangeLedger:
             registered = self.runs()
             fresh = materialize(fresh.join(registered, "run_id", "left_anti"), "new-runs")
             if fresh.isEmpty():
-                return fresh
+                return
             touched = fresh.select("process_id").distinct()
             earlier = join_lookup(registered, touched, ["process_id"], "left_semi")
             relevant = earlier.unionByName(fresh)
         self._store.write(
             {"runs": fresh, "exchanges": model.exchanges(distinct_scenarios(relevant))}
         )
-        return fresh
 
-    def revise(self, model: Model, revised: Mapping[str, DataFrame]) -> DataFrame:
-        """Recompute, in one commit, the processes that use a changed row; return their ids.
+    def revise(self, model: Model, revised: Mapping[str, DataFrame]) -> None:
+        """Recompute, in one commit, the processes that use a changed row.
 
         ``model`` holds the lookups behind the stored table, ``revised`` their new versions.
         """
         if not revised or revised.keys() - REVISABLE.keys():
             raise ValueError(f"revise one or more of {sorted(REVISABLE)}, not {sorted(revised)}")
-        counted = self.runs().groupBy(*SCENARIO, "process_id").agg(F.count("*").alias("n_runs"))
-        scenarios = materialize(counted, "scenarios")
+        runs = self.runs()
 
         def users(name: str) -> DataFrame:
             changed = changed_keys(model.inputs[name], revised[name], REVISABLE[name])
-            return join_lookup(scenarios, changed, REVISABLE[name], "left_semi")
+            return join_lookup(runs, pin(changed), REVISABLE[name], "left_semi")
 
-        affected = reduce(DataFrame.unionByName, map(users, revised)).select("process_id")
-        affected = materialize(affected.distinct(), "affected")
-        stale = join_lookup(scenarios, affected, ["process_id"], "left_semi").drop("process_id")
+        affected = reduce(DataFrame.unionByName, in_parallel(model.spark, users, revised))
+        affected = materialize(affected.select("process_id").distinct(), "affected")
+        stale = distinct_scenarios(join_lookup(runs, affected, ["process_id"], "left_semi"))
         self._store.write({"exchanges": model.revised(revised).exchanges(stale)})
-        return affected
-
-
-def _process_totals(exchanges: DataFrame) -> DataFrame:
-    return exchanges.groupBy("process_id").agg(
-        F.count("*").alias("n_exchanges"), elementary_grams().alias("elementary_g")
-    )
-
-
-def _presence(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key of either table, with ``in_old`` and ``in_new``."""
-    marked = old.selectExpr(*keys, "true AS is_old").union(new.selectExpr(*keys, "false"))
-    return marked.groupBy(*keys).agg(
-        F.expr("bool_or(is_old) AS in_old"), F.expr("bool_or(NOT is_old) AS in_new")
-    )
 
 
 def upsert_new_runs(
@@ -123,39 +117,32 @@ def upsert_new_runs(
     ledger = ExchangeLedger(spark, out or scratch_folder(spark, "ledger"))
     is_new = F.coalesce(F.col("submitted_at") >= since, F.lit(False))
     ledger.add_runs(model, model.inputs.runs.where(~is_new))
-    earlier = ledger.runs()
-    added = ledger.add_runs(model, model.inputs.runs.where(is_new))
-
-    actions = _presence(earlier, added, ["process_id"]).selectExpr(
-        "process_id", "if(in_new, if(in_old, 'updated', 'inserted'), 'unchanged') AS action"
-    )
-    return actions.join(_process_totals(ledger.exchanges()), "process_id")
+    before = ledger.version
+    ledger.add_runs(model, model.inputs.runs.where(is_new))
+    return ledger.changes(before).drop("old_g").withColumnRenamed("new_g", "elementary_g")
 
 
 def refresh_revised_lookups(
     spark: SparkSession,
     source: Source,
-    revised: Mapping[str, DataFrame],
+    revised: Mapping[str, DataFrame] | str,
     settings: Settings = DEFAULTS,
     out: str | None = None,
 ) -> DataFrame:
-    """Bring the stored exchanges of ``source`` in line with revised lookups, given by table name.
+    """Bring the stored exchanges of ``source`` in line with revised lookups.
 
-    Returns each affected process with the grams that it emitted before and after.
+    ``revised`` has the new tables by name, or is a folder that holds just those. Returns each
+    affected process with the grams that it emitted before and after.
     """
+    if isinstance(revised, str):
+        inputs = Inputs.from_folder(spark, revised)
+        revised = {name: inputs[name] for name in tables_in(spark, revised)}
     model = Model(spark, source, settings)
     ledger = ExchangeLedger(spark, out or scratch_folder(spark, "ledger"))
     ledger.add_runs(model, model.inputs.runs)
-    before = ledger.exchanges()
-    affected = ledger.revise(model, revised)
-
-    old, new = (
-        _process_totals(join_lookup(rows, affected, ["process_id"], "left_semi"))
-        for rows in (before, ledger.exchanges())
-    )
-    return new.join(old.selectExpr("process_id", "elementary_g AS old_g"), "process_id").selectExpr(
-        "process_id", "n_exchanges", "old_g", "elementary_g AS new_g"
-    )
+    before = ledger.version
+    ledger.revise(model, revised)
+    return ledger.changes(before).where("action = 'updated'").drop("action")
 
 
 def open_library(spark: SparkSession, root: str) -> Store:
@@ -173,15 +160,19 @@ def merge_into_library(
     """
     model = Model(spark, source, settings)
     library = open_library(spark, out or scratch_folder(spark, "library"))
-    if "documents" not in library:
-        versions = readable(model.inputs.entities, {"name": "string", **EXCHANGE_COUNT})
-        size = "bigint(coalesce(array_size(doc.exchanges), 0)) AS n_exchanges"
-        current = newest(versions).selectExpr(*ENTITY, "doc.name", size, "doc_json")
-        library.write({"documents": current})
-    before = library.read("documents")
-    library.write({"documents": Release(model, shared=True).documents()})
-
-    actions = _presence(before, library.last_written("documents"), ENTITY).selectExpr(
-        *ENTITY, "if(in_new, if(in_old, 'overwritten', 'inserted'), 'kept') AS action"
-    )
-    return actions.join(library.read("documents").drop("doc_json"), ENTITY)
+
+    def start_library() -> None:
+        if "documents" not in library:
+            versions = readable(model.inputs.entities, {"name": "string", **EXCHANGE_COUNT})
+            size = "bigint(coalesce(array_size(doc.exchanges), 0)) AS n_exchanges"
+            current = newest(versions).selectExpr(*ENTITY, "doc.name", size, "doc_json")
+            library.write({"documents": current})
+
+    documents, _ = together(spark, Release(model, shared=True).documents, start_library)
+    before = library.version
+    library.write({"documents": documents})
+
+    described = (F.max(name).alias(name) for name in ("name", "n_exchanges"))
+    listed = library.summarize("documents", *described, since=before)
+    renamed = {"updated": "overwritten", "unchanged": "kept"}
+    return listed.select(*ENTITY, "action", "now.*").replace(renamed, subset="action")

@@ -1,7 +1,7 @@
 """The emission model wired to one set of inputs and settings."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,20 @@ from wakeledger.functions.cells import KWH, weighted_kwh
 from wakeledger.operators import exchanges, factors
 from wakeledger.operators.emissions import emission_rows, with_co2_intensity
 from wakeledger.operators.links import link_fuels
-from wakeledger.operators.scaling import broadcast_if_small, computed_once, join_lookup, pin, spread
-from wakeledger.operators.scenarios import complete_runs, distinct_scenarios, with_identity
+from wakeledger.operators.scaling import (
+    broadcast_if_small,
+    computed_once,
+    fill_cluster,
+    join_lookup,
+    pin,
+    spread,
+)
+from wakeledger.operators.scenarios import (
+    complete_runs,
+    distinct_scenarios,
+    with_process_id,
+    with_product,
+)
 from wakeledger.operators.validation import lookup_problems
 from wakeledger.operators.vessels import (
     vessel_specs,
@@ -24,6 +36,7 @@ from wakeledger.operators.voyages import kwh_rows, with_energy
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
 from wakeledger.sources.schemas import TABLES
+from wakeledger.sources.scratch import in_parallel, together
 from wakeledger.vocabulary import ROUTE, SCENARIO, VESSEL
 
 # What ``with_places`` adds to a row, and ``sail`` expects on it.
@@ -52,15 +65,19 @@ class Model:
         return model
 
     def prepare(self, *lookups: str) -> None:
-        """Compute derived lookups now, so that they outlive the stream batch that first uses them."""
-        for name in lookups:
-            getattr(self, name)
+        """Compute some of the derived lookups now, side by side, instead of on first use."""
+        in_parallel(self.spark, partial(getattr, self), lookups)
 
     @cached_property
     def runs(self) -> DataFrame:
         """The complete runs."""
         return complete_runs(self.inputs.runs)
 
+    @cached_property
+    def spread_runs(self) -> DataFrame:
+        """The complete runs, for jobs that turn each of them into many rows."""
+        return fill_cluster(self.runs, "run_id")
+
     @cached_property
     def scenarios(self) -> DataFrame:
         """The distinct scenarios, with ``n_runs``."""
@@ -114,6 +131,7 @@ class Model:
     @cached_property
     def exchange_rates(self) -> DataFrame:
         """Every exchange of every fuel with its rates, and a slot for the reference row."""
+        self.prepare("elementary_terms", "fuel_links")
         terms = exchanges.with_reference_slots(self.exchange_terms, self.inputs.emission_factors)
         rates = exchanges.exchange_rates(terms.repartition("fuel"), self.settings.corrections)
         return pin(exchanges.with_slots(rates))
@@ -186,27 +204,30 @@ class Model:
         unfolded = kwh_rows(energy, *(name for name in energy.columns if name not in KWH))
         return emission_rows(unfolded, pin(self.cell_factors), self.settings.corrections)
 
-    def activities(self, scenarios: DataFrame) -> DataFrame:
-        """Scenarios with all that their exchanges need: identity, vessel figures and energy."""
-        identified = with_identity(self.with_energy(scenarios), self.settings.publishing)
-        return identified.select(
-            *SCENARIO,
-            "n_runs",
-            "process_id",
-            "process_name",
-            "product_uuid",
-            "product_name",
-            "capacity_t",
-            "utilization",
-            "tkm",
-            *KWH,
-        )
+    def locate(self, scenarios: DataFrame) -> DataFrame:
+        """Scenarios with their places and process: the narrow form to shuffle or store them in."""
+        return with_process_id(self.with_places(scenarios))
+
+    def activities(self, located: DataFrame) -> DataFrame:
+        """Located scenarios with all that their exchanges need: product, vessel and energy."""
+        sailed = with_product(with_energy(self.with_vessel(located)), self.settings.publishing)
+        identity = ("process_id", "process_name", "product_uuid", "product_name")
+        figures = ("n_runs", "capacity_t", "utilization", "tkm", *KWH)
+        return computed_once(sailed.select(*SCENARIO, *identity, *figures), "process_id")
 
     def fan_out(self, activities: DataFrame) -> DataFrame:
         """The exchange rows of some activities, with all their columns. Nothing is shuffled."""
         return exchanges.exchange_rows(activities, self.exchange_rates, self.settings)
 
+    def spread_activities(self, scenarios: DataFrame) -> DataFrame:
+        """The activities of some scenarios, shared out evenly. The rates are prepared meanwhile."""
+        activities, _ = together(
+            self.spark,
+            lambda: self.activities(spread(self.locate(scenarios), SCENARIO, scenarios)),
+            lambda: self.exchange_rates,
+        )
+        return activities
+
     def exchanges(self, scenarios: DataFrame) -> DataFrame:
         """The exchange table of some scenarios."""
-        activities = spread(self.activities(scenarios), ["process_id"], scenarios)
-        return self.fan_out(activities).select(exchanges.EXCHANGE_COLUMNS)
+        return self.fan_out(self.spread_activities(scenarios)).select(exchanges.EXCHANGE_COLUMNS)

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeledger.functions.dates import utc_date
+from wakeledger.functions.quality import parse_scores
+from wakeledger.operators.library import flow_quality_scale
 from wakeledger.operators.ranking import first_in_group
-from wakeledger.operators.scaling import join_lookup, pin
+from wakeledger.operators.scaling import broadcast_if_small, join_lookup, pin
 from wakeledger.operators.scenarios import is_complete, with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
+from wakeledger.sources.scratch import together
 from wakeledger.vocabulary import ROUTE, SCENARIO
 
 # A quantile's rank is off by at most the group's size over this number.
@@ -18,6 +21,9 @@ QUANTILE_ACCURACY = 2_000
 # Sketches have 2^16 registers, for a standard error of about 0.4%.
 SKETCH_BITS = 16
 
+# Standard deviations on either side of the mean that hold 95% of a normal distribution.
+Z_95 = 1.96
+
 
 def intensity_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
@@ -33,6 +39,48 @@ def intensity_quantiles(
     )
 
 
+def exchange_uncertainty(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A 95% range for each process's amount of each flow, from the quality scores behind it.
+
+    By the pedigree method an exchange is lognormal, and the squared logarithms of its scores'
+    uncertainty factors add up to its log variance. The exchanges of one flow are taken as
+    independent, and their sum as the lognormal of the same variance. There is no range where the
+    cited quality system gives no factors, or the amount is not positive.
+    """
+    model = Model(spark, source, settings)
+    exchanges, scale = together(
+        spark,
+        lambda: model.exchanges(model.scenarios).where("NOT is_reference"),
+        lambda: flow_quality_scale(model.inputs.templates, model.inputs.entities),
+    )
+    factor = F.expr("get(filter(scores, s -> s.position = score), 0).uncertainty")
+    spreads = (
+        model.exchange_rates.select("dqi")
+        .distinct()
+        .select("dqi", F.posexplode(parse_scores(F.col("dqi"))).alias("place", "score"))
+        .join(scale, F.expr("indicator = place + 1"))
+        .groupBy("dqi")
+        .agg(F.expm1(F.sum(F.log(factor) ** 2)).alias("relative_variance"))
+    )
+    flows = (
+        exchanges.join(broadcast_if_small(pin(spreads)), "dqi", "left")
+        .groupBy("process_id", "flow_uuid", "unit")
+        .agg(
+            F.expr("sum(amount) AS amount"),
+            F.expr("sum(amount * amount * relative_variance) AS variance"),
+            F.expr("bool_and(relative_variance IS NOT NULL) AS all_scored"),
+        )
+    )
+    spread = "if(all_scored AND amount > 0, exp(sqrt(log1p(variance / amount / amount))), NULL)"
+    return flows.withColumn("geometric_sd", F.expr(spread)).selectExpr(
+        "* EXCEPT (variance, all_scored)",
+        f"amount / pow(geometric_sd, {Z_95}) AS low",
+        f"amount * pow(geometric_sd, {Z_95}) AS high",
+    )
+
+
 def coverage_estimates(spark: SparkSession, source: Source) -> DataFrame:
     """About how many distinct routes and scenarios were requested, by UTC month and to date.
 

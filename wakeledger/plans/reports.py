@@ -139,7 +139,7 @@ def fleet_average_inventory(
 ) -> DataFrame:
     """Grams per tonne-km by ship type and fuel over all sound runs, weighted by transport work."""
     model = Model(spark, source, settings)
-    masses = model.with_masses(model.sound(model.runs, "ship_type", "fuel", "tkm", *KWH))
+    masses = model.with_masses(model.sound(model.spread_runs, "ship_type", "fuel", "tkm", *KWH))
     intensity = grams_per_tkm(F.col("mass_kg"))
     return masses.groupBy("ship_type", "fuel", "pollutant").agg(
         F.count("*").alias("n_runs"),

@@ -1,6 +1,7 @@
 """What-if studies: corrections to the method, other fuels, speeds, assumptions and rules."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +84,12 @@ def corrected_exchanges(
     spark: SparkSession,
     source: Source,
     settings: Settings = DEFAULTS,
-    corrections: Corrections = ALL_CORRECTIONS,
+    corrections: Sequence[str] = ALL_CORRECTIONS,
 ) -> DataFrame:
-    """Each scenario's unrounded amount of each flow, as configured and under ``corrections``."""
+    """Each scenario's unrounded amount of each flow, as configured and with named corrections."""
     model = Model(spark, source, settings)
-    variants = {"default": settings.corrections, "corrected": corrections}
+    corrected = replace(settings.corrections, **dict.fromkeys(corrections, True))
+    variants = {"default": settings.corrections, "corrected": corrected}
     rates = pivot_rates(
         model.exchange_terms,
         ["fuel", "flow_uuid"],

@@ -1,7 +1,7 @@
 """Everything that a user may tune, as frozen objects that can be loaded from a TOML file."""
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 # The industry classification under which sea freight is filed in life-cycle libraries.
 SEA_FREIGHT_CATEGORY = (
@@ -89,6 +89,4 @@ class Settings:
 
 
 DEFAULTS = Settings()
-ALL_CORRECTIONS = Corrections(
-    count_scenarios_once=True, apply_low_load=True, species_inherit_zone=True
-)
+ALL_CORRECTIONS = tuple(field.name for field in fields(Corrections))

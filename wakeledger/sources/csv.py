@@ -15,9 +15,14 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_STRICT = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 _WITHOUT_TIME_ZONE = r"\A\s*\d{4}-\d\d?-\d\d?([ T][\d:.]*)?\s*\z"
 
 
+def read_headings(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_STRICT).csv(path).columns
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -34,8 +39,7 @@ def read_csv(
     job that reads it. Cells may hold line breaks, so a file is read by one task: deliver a large
     table as many files.
     """
-    dialect = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    found = spark.read.options(**dialect).csv(path).columns
+    found = read_headings(spark, path)
     position = {heading.strip().lower(): index for index, heading in enumerate(found)}
     wanted = {name: (headings or {}).get(name, name) for name in columns}
     missing = [heading for heading in wanted.values() if heading.lower() not in position]
@@ -43,7 +47,7 @@ def read_csv(
         raise ValueError(f"{path} lacks the columns {missing}")
 
     as_text = StructType([StructField(heading, StringType()) for heading in found])
-    cells = spark.read.options(**dialect).schema(as_text).csv(path)
+    cells = spark.read.options(**_STRICT).schema(as_text).csv(path)
     cells = cells.toDF(*(f"cell_{index}" for index in range(len(found))))
     return cells.select(
         *(

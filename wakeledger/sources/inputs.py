@@ -1,13 +1,15 @@
 """The bundle of input tables that every job works on."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeledger.sources import files
+from wakeledger.sources.archives import read_archives
 from wakeledger.sources.csv import read_csv
+from wakeledger.sources.documents import read_library_folder
 from wakeledger.sources.schemas import TABLES, ddl
 
 
@@ -15,6 +17,15 @@ def _on_first_use(name: str) -> cached_property:
     return cached_property(lambda inputs: inputs._open_table(name))
 
 
+def _read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    parts = (
+        read(spark, f"{folder}/{repo}", repo).select(*TABLES["entities"])
+        for repo in files.list_names(spark, folder)
+        for read in (read_library_folder, read_archives)
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
 class Inputs:
     """The twelve input tables. Each is opened on first use, so a job needs only those it reads."""
 
@@ -39,7 +50,11 @@ class Inputs:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
-        """Take each table from ``<table>.parquet`` or, failing that, from ``<table>.csv``."""
+        """Take each table from ``<table>.parquet`` or, failing that, from ``<table>.csv``.
+
+        The entities may also be the exports themselves, under ``entities/<repository>/``: trees of
+        ``<kind>/<id>.json`` files, or zip archives of such trees.
+        """
 
         def open_table(name: str) -> DataFrame:
             parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
@@ -47,6 +62,8 @@ class Inputs:
                 return spark.read.schema(ddl(TABLES[name])).parquet(parquet)
             if files.exists(spark, csv):
                 return read_csv(spark, csv, TABLES[name])
+            if name == "entities" and files.list_names(spark, f"{folder}/entities"):
+                return _read_exports(spark, f"{folder}/entities")
             raise FileNotFoundError(f"found neither {parquet} nor {csv}")
 
         return cls(open_table)
@@ -72,6 +89,12 @@ class Inputs:
 Source = str | Inputs
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the input tables that a folder holds."""
+    stems = {name.partition(".")[0] for name in files.list_names(spark, folder)}
+    return [name for name in TABLES if name in stems]
+
+
 def open_inputs(spark: SparkSession, source: Source) -> Inputs:
     """Accept either a folder of tables or inputs that the caller has put together."""
     return source if isinstance(source, Inputs) else Inputs.from_folder(spark, str(source))

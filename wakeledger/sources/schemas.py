@@ -1,5 +1,9 @@
 """Declared schemas of the input tables. Nothing is ever inferred from the data."""
 
+from collections.abc import Mapping
+
+from wakeledger.vocabulary import ZONES
+
 # Emission factor columns, in grams per kWh. A suffix limits a factor to one zone.
 FACTOR_COLUMNS = (
     "nox",
@@ -108,6 +112,13 @@ TABLES: dict[str, dict[str, str]] = {
 }
 
 
-def ddl(columns: dict[str, str]) -> str:
+def factor_label(column: str) -> str:
+    """The label that a factor column stands for: ``so2_noneca`` is ``SO2 nonECA``."""
+    pollutant, _, suffix = column.rpartition("_")
+    zone = {zone.lower(): zone for zone in ZONES}.get(suffix)
+    return f"{pollutant.upper()} {zone}" if pollutant and zone else column.upper()
+
+
+def ddl(columns: Mapping[str, str]) -> str:
     """A mapping of names to types as a schema string."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

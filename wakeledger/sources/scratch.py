@@ -5,7 +5,8 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
-def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Submit an independent Spark action for each item at once, and return the results in order."""
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Start independent steps at once, so that small Spark jobs do not wait for one another.
+
+    Returns their results in order. Each step keeps the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
         return [future.result() for future in started]
+
+
+def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Like ``together``, for one action on each of some items."""
+    return together(spark, *(partial(action, item) for item in items))

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current while files arrive.
 
 Each ``keep_*`` function takes a streaming DataFrame and returns a writer, which the caller gives a
-trigger and starts. Each ``stream_*`` job backfills: it replays an existing table through the same
-writer and returns what was stored.
+trigger and starts. Each ``stream_*`` job drains that writer once and returns what is stored: it
+takes in the files that have arrived in its ``feed`` folder or, without one, backfills from the
+source's own table.
 """

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeledger.sources import files
+from wakeledger.sources.inputs import Source, open_inputs
 from wakeledger.sources.schemas import TABLES, ddl
-from wakeledger.sources.scratch import scratch_scope
+from wakeledger.sources.scratch import scratch_folder, scratch_scope
 from wakeledger.sources.store import Store
 
 Changes = Callable[[DataFrame, Store], Mapping[str, DataFrame]]
+Keep = Callable[[DataFrame, str], DataStreamWriter]
 
 
 def read_feed(
@@ -60,17 +62,12 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(
-    rows: DataFrame,
-    table: str,
-    out: str,
-    keep: Callable[[DataFrame], DataStreamWriter],
-    n_deliveries: int = 3,
-) -> Store:
+def replay(rows: DataFrame, table: str, out: str, keep: Keep, n_deliveries: int = 3) -> None:
     """Backfill a stream from a whole table, which arrives in deliveries of no particular order.
 
-    The stream is drained and stopped after each delivery, so a backfill that is interrupted, or
-    started again after it has finished, goes on from where it was.
+    The deliveries land in ``<out>/feed``, where later files may follow them. The stream is drained
+    and stopped after each one, so a backfill that is interrupted, or started again after it has
+    finished, goes on from where it was.
     """
     spark = rows.sparkSession
     waiting, feed = f"{out}/waiting", f"{out}/feed"
@@ -86,7 +83,18 @@ def replay(
     deliveries = files.list_names(spark, waiting)
     for name in deliveries:
         files.move(spark, f"{waiting}/{name}", f"{feed}/{name}")
-        drain(keep(read_feed(spark, feed, table)))
+        drain(keep(read_feed(spark, feed, table), out))
     if not deliveries:
-        drain(keep(read_feed(spark, feed, table)))
+        drain(keep(read_feed(spark, feed, table), out))
+
+
+def catch_up(
+    spark: SparkSession, source: Source, table: str, keep: Keep, out: str | None, feed: str | None
+) -> Store:
+    """Process what has arrived in ``feed`` or, without one, backfill from the source's table."""
+    out = out or scratch_folder(spark, "stream")
+    if feed:
+        drain(keep(read_feed(spark, feed, table), out))
+    else:
+        replay(open_inputs(spark, source)[table], table, out, keep)
     return stored_tables(spark, out)

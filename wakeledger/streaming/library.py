@@ -6,22 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wakeledger.operators.entities import newest, with_document
 from wakeledger.operators.scaling import join_lookup
-from wakeledger.sources.inputs import Source, open_inputs
-from wakeledger.sources.scratch import scratch_folder
+from wakeledger.sources.inputs import Source
 from wakeledger.sources.store import Store
-from wakeledger.streaming.feeds import replay, to_store
-from wakeledger.vocabulary import ENTITY
-
-_EXPORT = [*ENTITY, "repo", "exported_at"]
+from wakeledger.streaming.feeds import catch_up, to_store
+from wakeledger.vocabulary import ENTITY, EXPORT
 
 
 def _newer_than_stored(arrivals: DataFrame, batch: DataFrame, store: Store) -> DataFrame:
     """The arrivals that beat every stored export of their entity. No stored text is read."""
-    rivals = join_lookup(
-        store.history("catalog").select(_EXPORT), batch.select(ENTITY).distinct(), ENTITY, "left_semi"
-    )
+    stored, arriving = store.history("catalog").select(EXPORT), batch.select(ENTITY).distinct()
+    rivals = join_lookup(stored, arriving, ENTITY, "left_semi")
     holders = newest(rivals).toDF(*ENTITY, "held_by", "held_since")
-    wins = "held_since IS NULL OR exported_at > held_since OR exported_at = held_since AND repo < held_by"
+    wins = "coalesce(exported_at > held_since OR exported_at = held_since AND repo < held_by, true)"
     return arrivals.join(holders, ENTITY, "left").where(wins).select(arrivals.columns)
 
 
@@ -31,7 +27,7 @@ def keep_catalog(exports: DataFrame, out: str) -> DataStreamWriter:
     def changes(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
         checked = with_document(batch, {"name": "string", "version": "string"})
         usable = checked.where("fault IS NULL")
-        arrivals = newest(usable.select(*_EXPORT, "doc.name", "doc.version", "doc_json"))
+        arrivals = newest(usable.select(*EXPORT, "doc.name", "doc.version", "doc_json"))
         if "catalog" in store:
             arrivals = _newer_than_stored(arrivals, batch, store)
         broken = checked.where("fault IS NOT NULL")
@@ -41,8 +37,9 @@ def keep_catalog(exports: DataFrame, out: str) -> DataStreamWriter:
     return to_store(exports, out, {"catalog": ENTITY}, changes)
 
 
-def stream_library_sync(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Backfill the catalog of current entities from the exported files, and list it."""
-    entities, out = open_inputs(spark, source).entities, out or scratch_folder(spark, "stream")
-    store = replay(entities, "entities", out, lambda exports: keep_catalog(exports, out))
+def stream_library_sync(
+    spark: SparkSession, source: Source, out: str | None = None, feed: str | None = None
+) -> DataFrame:
+    """Bring the catalog of current entities up to date with a stream of exports, and list it."""
+    store = catch_up(spark, source, "entities", keep_catalog, out, feed)
     return store.read("catalog").drop("doc_json")

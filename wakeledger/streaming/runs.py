@@ -4,6 +4,8 @@ No watermark is set anywhere: a run counts however late it arrives. The streams
 therefore keep one small state row per scenario; use the RocksDB state store on a cluster.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,16 +17,17 @@ from wakeledger.operators.scaling import computed_once
 from wakeledger.operators.scenarios import distinct_scenarios, is_complete
 from wakeledger.plans.model import Model
 from wakeledger.settings import DEFAULTS, Settings
-from wakeledger.sources.inputs import Source, open_inputs
-from wakeledger.sources.scratch import materialize, scratch_folder
+from wakeledger.sources.inputs import Source
+from wakeledger.sources.scratch import materialize
 from wakeledger.sources.store import Store
-from wakeledger.streaming.feeds import replay, to_store
+from wakeledger.streaming.feeds import catch_up, to_store
 from wakeledger.vocabulary import SCENARIO
 
+_EXCHANGE_KEY = [*SCENARIO, "process_id"]
 _DAILY_KEY = ["submitted_on", "fuel", "pollutant"]
 
 
-def keep_exchanges(runs: DataFrame, model: Model, out: str) -> DataStreamWriter:
+def keep_exchanges(model: Model, runs: DataFrame, out: str) -> DataStreamWriter:
     """Keep the table ``exchanges`` equal to the exchange table of all runs so far.
 
     The stream counts each scenario's runs, and a changed count replaces that scenario's rows.
@@ -34,7 +37,7 @@ def keep_exchanges(runs: DataFrame, model: Model, out: str) -> DataStreamWriter:
     def changes(scenarios: DataFrame, _: Store) -> dict[str, DataFrame]:
         return {"exchanges": model.exchanges(materialize(scenarios, "changed-scenarios"))}
 
-    return to_store(distinct_scenarios(runs), out, {"exchanges": SCENARIO}, changes)
+    return to_store(distinct_scenarios(runs), out, {"exchanges": _EXCHANGE_KEY}, changes)
 
 
 def keep_scenario_register(runs: DataFrame, out: str) -> DataStreamWriter:
@@ -59,7 +62,7 @@ def keep_scenario_register(runs: DataFrame, out: str) -> DataStreamWriter:
     return to_store(register, out, {"scenarios": SCENARIO}, lambda batch, _: {"scenarios": batch})
 
 
-def keep_daily_emissions(runs: DataFrame, model: Model, out: str) -> DataStreamWriter:
+def keep_daily_emissions(model: Model, runs: DataFrame, out: str) -> DataStreamWriter:
     """Keep the table ``daily_emissions``: runs and mass by UTC day, fuel and pollutant."""
     model.prepare("pollutant_rates")
 
@@ -80,7 +83,7 @@ def keep_daily_emissions(runs: DataFrame, model: Model, out: str) -> DataStreamW
     return to_store(dated, out, {"daily_emissions": _DAILY_KEY}, changes)
 
 
-def keep_screened_runs(runs: DataFrame, model: Model, out: str) -> DataStreamWriter:
+def keep_screened_runs(model: Model, runs: DataFrame, out: str) -> DataStreamWriter:
     """Append each sound run to ``accepted``, with its intensity, and any other to ``quarantine``."""
 
     def changes(batch: DataFrame, _: Store) -> dict[str, DataFrame]:
@@ -96,46 +99,53 @@ def keep_screened_runs(runs: DataFrame, model: Model, out: str) -> DataStreamWri
 
 
 def stream_exchange_updates(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    out: str | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
-    """Backfill the stored exchange table from the runs, and summarize it by scenario."""
-    model, out = Model(spark, source, settings), out or scratch_folder(spark, "stream")
-    store = replay(model.inputs.runs, "runs", out, lambda runs: keep_exchanges(runs, model, out))
-    return (
-        store.read("exchanges")
-        .groupBy(*SCENARIO, "process_id")
-        .agg(
-            F.count("*").alias("n_exchanges"),
-            F.expr("max(amount) FILTER (WHERE is_input) AS fuel_amount"),
-            elementary_grams().alias("elementary_g"),
-        )
+    """Bring the stored exchange table up to date with a stream of runs, and total it by scenario."""
+    keep = partial(keep_exchanges, Model(spark, source, settings))
+    totals = catch_up(spark, source, "runs", keep, out, feed).summarize(
+        "exchanges",
+        F.count("*").alias("n_exchanges"),
+        F.expr("max(amount) FILTER (WHERE is_input) AS fuel_amount"),
+        elementary_grams().alias("elementary_g"),
     )
+    return totals.select(*_EXCHANGE_KEY, "now.*")
 
 
 def stream_distinct_scenarios(
-    spark: SparkSession, source: Source, out: str | None = None
+    spark: SparkSession, source: Source, out: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Backfill the register of distinct scenarios from the runs, and return it."""
-    runs, out = open_inputs(spark, source).runs, out or scratch_folder(spark, "stream")
-    return replay(runs, "runs", out, lambda feed: keep_scenario_register(feed, out)).read("scenarios")
+    """Reduce a stream of runs to the register of distinct scenarios, and return the register."""
+    return catch_up(spark, source, "runs", keep_scenario_register, out, feed).read("scenarios")
 
 
 def stream_daily_emissions(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    out: str | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
-    """Backfill the daily totals of fuel and pollutants from the runs, and return them."""
-    model, out = Model(spark, source, settings), out or scratch_folder(spark, "stream")
-    store = replay(
-        model.inputs.runs, "runs", out, lambda runs: keep_daily_emissions(runs, model, out)
-    )
-    return store.read("daily_emissions")
+    """Add a stream of runs to the daily totals of fuel and pollutants, and return the totals."""
+    keep = partial(keep_daily_emissions, Model(spark, source, settings))
+    return catch_up(spark, source, "runs", keep, out, feed).read("daily_emissions")
 
 
 def stream_run_screening(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    out: str | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
-    """Screen all runs as a stream, and return the verdict on each from the two stored tables."""
-    model, out = Model(spark, source, settings), out or scratch_folder(spark, "stream")
-    store = replay(model.inputs.runs, "runs", out, lambda runs: keep_screened_runs(runs, model, out))
-    accepted = store.read("accepted").selectExpr("run_id", "true AS accepted", "g_per_tkm", "problems")
-    return accepted.union(store.read("quarantine").selectExpr("run_id", "false", "NULL", "problems"))
+    """Screen a stream of runs, and return the verdict on each from the two stored tables."""
+    keep = partial(keep_screened_runs, Model(spark, source, settings))
+    store = catch_up(spark, source, "runs", keep, out, feed)
+    accepted = store.read("accepted").withColumn("accepted", F.lit(True))
+    held = store.read("quarantine").withColumn("accepted", F.lit(False))
+    verdicts = accepted.unionByName(held, allowMissingColumns=True)
+    return verdicts.select("run_id", "accepted", "g_per_tkm", "problems")

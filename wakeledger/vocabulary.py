@@ -22,3 +22,4 @@ ROUTE = ["destination", "origin"]
 VESSEL = ["ship_type", "subtype"]
 SCENARIO = [*ROUTE, "fuel", *VESSEL]
 ENTITY = ["kind", "entity_id"]
+EXPORT = [*ENTITY, "repo", "exported_at"]
