@@ -33,13 +33,19 @@ SCENARIO_FIELDS = {
 }
 
 
+def write_rows(path: Path, table: str, rows: list) -> None:
+    """Write rows of an input table, as tuples in column order or as dicts, to a Parquet file."""
+    columns = TABLES[table]
+    named = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in columns.items())
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(named, schema), path)
+
+
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
-    """Write rows, as tuples in column order or as dicts, to Parquet. Other tables are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in TABLES.items():
-        rows = [r if isinstance(r, dict) else dict(zip(columns, r)) for r in tables.get(name, [])]
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in columns.items())
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    """Write a folder of input tables. Those that are not given are empty."""
+    for name in TABLES:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wakeledger.definitions import definitions
 from wakeledger.sources.schemas import TABLES
 
 RELATIVE_TOLERANCE = 1e-9
@@ -17,6 +18,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def defined_rows(name: str, folder: str) -> list[dict]:
+    """The rows of a SQL definition, for checks that are written in plain Python."""
+    return run_sql(definitions()[name], folder).to_pylist()
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """Rows sorted by their exact columns first, with instants as plain UTC times."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

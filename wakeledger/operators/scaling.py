@@ -7,7 +7,7 @@ beyond it.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.sources.scratch import materialize
@@ -37,7 +37,7 @@ def _cores(table: DataFrame) -> int:
     return table.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, key: Column | str, sized_like: DataFrame) -> DataFrame:
     """Share rows out evenly before each of them fans out to dozens of others.
 
     Spark sizes partitions by the bytes that enter a stage, which are a tiny part of what leaves
@@ -45,7 +45,7 @@ def spread(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame) -> DataF
     """
     by_size = estimated_bytes(sized_like) // FAN_OUT_TASK_BYTES
     n_tasks = max(min(by_size, _setting(rows, "shuffle.partitions")), _cores(rows))
-    return rows.repartition(n_tasks, *keys)
+    return rows.repartition(n_tasks, key)
 
 
 def fill_cluster(scan: DataFrame, key: str) -> DataFrame:

@@ -23,6 +23,14 @@ def distinct_scenarios(runs: DataFrame) -> DataFrame:
     return runs.where(is_complete()).groupBy(SCENARIO).agg(F.count("*").alias("n_runs"))
 
 
+def scenario_hash() -> Column:
+    """A key to spread scenarios by.
+
+    Their own fields will not do: Spark would keep the few, large partitions of the grouping.
+    """
+    return F.xxhash64(*SCENARIO)
+
+
 def with_process_id(rows: DataFrame) -> DataFrame:
     """Add ``process_name`` and ``process_id``. Subtypes and case variants share an id."""
     named = rows.withColumn("process_name", process_name())

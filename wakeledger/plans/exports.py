@@ -74,11 +74,12 @@ class ResumableExport:
         if state.get("settings", repr(model.settings)) != repr(model.settings):
             raise ValueError(f"the export in {out} was started with other settings")
         self.attempt = state.get("attempts", 0) + 1
+        prepare = partial(self._release.prepare, "citations", "prose")
         if not state:
-            prepare = partial(self._release.prepare, "citations", "prose")
             together(model.spark, partial(self._plan, n_units), prepare)
         elif not state["complete"]:
             self._manifest.commit(attempts=self.attempt)
+            prepare()
 
     def _plan(self, n_units: int) -> None:
         model, manifest = self._release.model, self._manifest
@@ -106,7 +107,7 @@ class ResumableExport:
     def documents(self, unit: str) -> DataFrame:
         model, manifest = self._release.model, self._manifest
         located = model.spark.read.parquet(manifest.path(f"{manifest.state['scenarios']}/{unit}"))
-        by_process = spread(located, ["process_id"], located.select(SCENARIO))
+        by_process = spread(located, "process_id", located.select(SCENARIO))
         return self._release.processes(model.activities(by_process))
 
     def stage(self, unit: str, documents: DataFrame) -> str:

@@ -7,7 +7,7 @@ from wakeledger.functions.cells import cells_of, weighted_kwh
 from wakeledger.operators.emissions import short_tons
 from wakeledger.operators.exchanges import amount_per_tkm, exchange_rates
 from wakeledger.operators.links import link_fuels
-from wakeledger.operators.scaling import broadcast_if_small, pin, spread
+from wakeledger.operators.scaling import broadcast_if_small, pin
 from wakeledger.operators.scenarios import with_identity
 from wakeledger.operators.vessels import (
     power_rows,
@@ -25,6 +25,7 @@ from wakeledger.operators.voyages import (
 from wakeledger.plans.model import Model
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
+from wakeledger.sources.scratch import together
 from wakeledger.vocabulary import ECA, MAIN, SCENARIO, TRANSIT, VESSEL
 
 
@@ -118,8 +119,7 @@ def fuel_links(spark: SparkSession, source: Source) -> DataFrame:
 
 def _unrounded_amounts(model: Model, energy: DataFrame, terms: DataFrame) -> DataFrame:
     corrections = model.settings.corrections
-    rates = pin(exchange_rates(terms, corrections))
-    rated = energy.join(broadcast_if_small(rates), "fuel")
+    rated = energy.join(broadcast_if_small(pin(exchange_rates(terms, corrections))), "fuel")
     return rated.withColumn("amount", amount_per_tkm(corrections))
 
 
@@ -128,16 +128,16 @@ def elementary_exchanges(
 ) -> DataFrame:
     """Each scenario's emissions as scored standard flows, in unrounded grams per tonne-km."""
     model = Model(spark, source, settings)
-    energy = spread(model.energy(model.scenarios), SCENARIO, model.scenarios)
-    amounts = _unrounded_amounts(model, energy, model.elementary_terms)
+    amounts = _unrounded_amounts(model, model.scenario_energy, model.elementary_terms)
     return amounts.select(*SCENARIO, "flow_uuid", "name", "context", "description", "dqi", "amount")
 
 
 def fuel_inputs(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each scenario's unrounded fuel use per tonne-km, as an input of the linked product."""
     model = Model(spark, source, settings)
-    amounts = _unrounded_amounts(model, model.energy(model.scenarios), model.fuel_terms)
-    return amounts.select(*SCENARIO, "flow_uuid", "name", "context", "unit", "provider_id", "amount")
+    energy, terms = together(spark, lambda: model.energy(model.scenarios), lambda: model.fuel_terms)
+    link = ("flow_uuid", "name", "context", "unit", "provider_id")
+    return _unrounded_amounts(model, energy, terms).select(*SCENARIO, *link, "amount")
 
 
 def exchange_table(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

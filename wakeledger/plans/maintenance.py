@@ -18,7 +18,7 @@ from wakeledger.sources.document_schemas import EXCHANGE_COUNT
 from wakeledger.sources.inputs import Inputs, Source, tables_in
 from wakeledger.sources.scratch import in_parallel, materialize, scratch_folder, together
 from wakeledger.sources.store import Store
-from wakeledger.vocabulary import ENTITY, ROUTE, SCENARIO, VESSEL
+from wakeledger.vocabulary import ENTITY, ROUTE, VESSEL
 
 # The lookups that can be revised, with the scenario fields by which their rows are found.
 REVISABLE = {

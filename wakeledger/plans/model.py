@@ -21,6 +21,7 @@ from wakeledger.operators.scaling import (
 from wakeledger.operators.scenarios import (
     complete_runs,
     distinct_scenarios,
+    scenario_hash,
     with_process_id,
     with_product,
 )
@@ -186,6 +187,13 @@ class Model:
         """The rows with just their energy and transport work, ready to be joined to rates."""
         return computed_once(self.with_energy(rows).select(*rows.columns, "tkm", *KWH))
 
+    @cached_property
+    def scenario_energy(self) -> DataFrame:
+        """The energy of the distinct scenarios, shared out to be joined to many rates each."""
+        placed = spread(self.with_places(self.scenarios), scenario_hash(), self.scenarios)
+        sailed = with_energy(self.with_vessel(placed))
+        return computed_once(sailed.select(*self.scenarios.columns, "tkm", *KWH))
+
     def sound(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         """Some columns of ``with_intensity``, for the sound rows only."""
         scored = computed_once(self.with_intensity(rows).select(*columns, "sound"))
@@ -223,7 +231,7 @@ class Model:
         """The activities of some scenarios, shared out evenly. The rates are prepared meanwhile."""
         activities, _ = together(
             self.spark,
-            lambda: self.activities(spread(self.locate(scenarios), SCENARIO, scenarios)),
+            lambda: self.activities(spread(self.locate(scenarios), scenario_hash(), scenarios)),
             lambda: self.exchange_rates,
         )
         return activities

@@ -10,6 +10,7 @@ from wakeledger.operators.ranking import first_in_group
 from wakeledger.operators.scaling import broadcast_if_small, join_lookup, pin
 from wakeledger.operators.scenarios import is_complete, with_process_id
 from wakeledger.plans.model import Model
+from wakeledger.plans.release import Release
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
 from wakeledger.sources.scratch import together
@@ -52,7 +53,7 @@ def exchange_uncertainty(
     model = Model(spark, source, settings)
     exchanges, scale = together(
         spark,
-        lambda: model.exchanges(model.scenarios).where("NOT is_reference"),
+        lambda: model.fan_out(Release(model).prepare("by_process").by_process),
         lambda: flow_quality_scale(model.inputs.templates, model.inputs.entities),
     )
     factor = F.expr("get(filter(scores, s -> s.position = score), 0).uncertainty")
@@ -65,7 +66,8 @@ def exchange_uncertainty(
         .agg(F.expm1(F.sum(F.log(factor) ** 2)).alias("relative_variance"))
     )
     flows = (
-        exchanges.join(broadcast_if_small(pin(spreads)), "dqi", "left")
+        exchanges.where("NOT is_reference")
+        .join(broadcast_if_small(pin(spreads)), "dqi", "left")
         .groupBy("process_id", "flow_uuid", "unit")
         .agg(
             F.expr("sum(amount) AS amount"),

@@ -88,6 +88,7 @@ def corrected_exchanges(
 ) -> DataFrame:
     """Each scenario's unrounded amount of each flow, as configured and with named corrections."""
     model = Model(spark, source, settings)
+    model.prepare("exchange_terms", "scenario_energy")
     corrected = replace(settings.corrections, **dict.fromkeys(corrections, True))
     variants = {"default": settings.corrections, "corrected": corrected}
     rates = pivot_rates(
@@ -95,12 +96,11 @@ def corrected_exchanges(
         ["fuel", "flow_uuid"],
         **{f"{v}_rate": units_per_kwh(chosen) for v, chosen in variants.items()},
     )
-    energy = spread(model.energy(model.scenarios), SCENARIO, model.scenarios)
-    return energy.join(broadcast_if_small(pin(rates)), "fuel").select(
-        *SCENARIO,
-        "flow_uuid",
-        *(amount_per_tkm(chosen, f"{v}_rate").alias(f"{v}_amount") for v, chosen in variants.items()),
+    amounts = (
+        amount_per_tkm(chosen, f"{v}_rate").alias(f"{v}_amount") for v, chosen in variants.items()
     )
+    rated = model.scenario_energy.join(broadcast_if_small(pin(rates)), "fuel")
+    return rated.select(*SCENARIO, "flow_uuid", *amounts)
 
 
 def scenario_grid(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -122,7 +122,7 @@ def scenario_grid(spark: SparkSession, source: Source, settings: Settings = DEFA
         .agg(F.collect_set(option).alias("requested"))
     )
     routes = join_lookup(inputs.routes, inputs.origins, ["origin"])
-    routes = spread(routes, ROUTE, inputs.routes).join(requests, ROUTE, "left")
+    routes = spread(routes.join(requests, ROUTE, "left"), F.xxhash64(*ROUTE), inputs.routes)
     grid = for_each_option(for_each_option(routes, vessels), fuels)
     listed = F.coalesce(F.array_contains("requested", option), F.lit(False))
     return model.sail(grid).select(*SCENARIO, listed.alias("listed"), "co2_kg", "g_per_tkm", "sound")
