@@ -14,7 +14,7 @@ from tests.builders import name_id
 from wakeledger.functions import text
 from wakeledger.functions.dates import utc_date
 from wakeledger.functions.identifiers import name_uuid, reference_flow_name
-from wakeledger.functions.numbers import plain_decimal, round_significant
+from wakeledger.functions.numbers import or_zero, plain_decimal, round_significant
 from wakeledger.functions.quality import downgrade, format_scores, parse_scores
 from wakeledger.functions.roots import greatest_root
 from wakeledger.settings import Publishing
@@ -110,8 +110,8 @@ def test_greatest_root_agrees_with_the_roots_of_the_polynomial(evaluate):
         if c4 + c3 + c1 + c0 <= 0:
             return 1.0
         roots = np.roots([c4, c3, 0, c1, c0])
-        return max((r.real for r in roots if not r.imag and 0.5 <= r.real <= 1), default=None)
+        return max((r.real for r in roots if not r.imag and 0.5 <= r.real <= 1), default=0.0)
 
     names = ("c4", "c3", "c1", "c0")
-    found = evaluate(greatest_root(*names, 0.5), **dict(zip(names, quartics.T)))
+    found = evaluate(or_zero(greatest_root(*names, 0.5)), **dict(zip(names, quartics.T)))
     assert found == pytest.approx([brute_force(*quartic) for quartic in quartics], rel=1e-8)

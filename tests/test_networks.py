@@ -1,6 +1,7 @@
 """The chain-following jobs, against linear algebra and Dijkstra's algorithm in plain Python."""
 
 import heapq
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -84,15 +85,14 @@ def test_well_to_wake_adds_the_suppliers_burden(spark, request, tables):
     masses = defined_rows("emission_inventory", folder)
     burned = {row["run_id"]: row["mass_kg"] for row in masses if row["pollutant"] == "BSFC"}
 
-    def total(run: dict) -> float | None:
-        if run["fuel"] in per_kg:
-            return run["g_per_tkm"] + 1000 * per_kg[run["fuel"]] * burned[run["run_id"]] / run["tkm"]
-        return None
+    def total(run: dict) -> float:
+        supply_kg = per_kg.get(run["fuel"], math.nan) * burned[run["run_id"]]
+        return run["g_per_tkm"] + 1000 * supply_kg / run["tkm"]
 
     found = networks.well_to_wake_intensity(spark, folder).select("run_id", "total_g")
     expected = {run["run_id"]: total(run) for run in defined_rows("sound_runs", folder)}
-    assert dict(found.collect()) == approx(expected, rel=1e-9)
-    assert any(per_kg.values()) and None in expected.values()
+    assert dict(found.fillna(math.nan, "total_g").collect()) == approx(expected, 1e-9, nan_ok=True)
+    assert any(per_kg.values()) and any(map(math.isnan, expected.values()))
 
 
 @TABLES

@@ -191,7 +191,7 @@ def test_exported_csv_keeps_every_value(spark, awkward_folder, tmp_path):
                 written[*(row[name] for name in texts), float(row["amount"])] += 1
                 assert types_by_folder.setdefault(path.parent, row["ship_type"]) == row["ship_type"]
     table = inventory.exchange_table(spark, awkward_folder).select(*texts, "amount")
-    assert written == Counter(map(tuple, table.collect()))
+    assert written == Counter(map(tuple, table.fillna("").collect()))
     assert len(types_by_folder) == len(set(types_by_folder.values()))
 
 

@@ -23,7 +23,7 @@ from wakeledger.sources import files
 from wakeledger.sources.scratch import scratch_folder, together, write_table
 
 # Links are doubled only if that yields at most this many times the rows handled so far.
-DOUBLING_ALLOWANCE = 4
+DOUBLING_ALLOWANCE = 2
 
 # A sum has settled when a pass adds less than this fraction of it.
 TOLERANCE = 1e-13

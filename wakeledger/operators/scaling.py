@@ -4,6 +4,7 @@ Every broadcast hint in the library is given here, behind a check of its size an
 beyond it.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -17,8 +18,10 @@ PINNED_ROWS = 20_000
 MAX_OPTIONS = 100_000
 FAN_OUT_TASK_BYTES = 1 << 20
 
-# A key is hot from this share of the rows on, which bounds their number to its inverse.
-HOT_KEY_SHARE = 0.001
+# A key can be hot from one in this many rows on. It is cut into pieces of a fraction of an even
+# partition each.
+MAX_HOT_KEYS = 2_000
+PIECES_PER_PARTITION = 8
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -44,8 +47,8 @@ def spread(rows: DataFrame, key: Column | str, sized_like: DataFrame) -> DataFra
     this one. So the cluster is always filled, and a large table gets all shuffle partitions.
     """
     by_size = estimated_bytes(sized_like) // FAN_OUT_TASK_BYTES
-    n_tasks = max(min(by_size, _setting(rows, "shuffle.partitions")), _cores(rows))
-    return rows.repartition(n_tasks, key)
+    waves = math.ceil(min(by_size + 1, _setting(rows, "shuffle.partitions")) / _cores(rows))
+    return rows.repartition(waves * _cores(rows), key)
 
 
 def fill_cluster(scan: DataFrame, key: str) -> DataFrame:
@@ -77,6 +80,19 @@ def pin(lookup: DataFrame) -> DataFrame:
     return lookup.sparkSession.createDataFrame(head, lookup.schema)
 
 
+def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The hashes of the keys that would overload a partition, each with its number of pieces.
+
+    One pass with a heavy-hitters sketch finds them. Pieces go by a key's share of the rows, so all
+    hot keys together have no more than a few per shuffle partition.
+    """
+    commonest = F.expr(f"approx_top_k({key_hash}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
+    n_rows, found = rows.agg(F.count("*"), commonest).first()
+    piece = n_rows / (PIECES_PER_PARTITION * _setting(rows, "shuffle.partitions"))
+    least = max(piece, n_rows / MAX_HOT_KEYS, 1)
+    return {key: math.ceil(count / piece) for key, count in found if count > least}
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -87,23 +103,25 @@ def join_lookup(
     """Join facts to a table that grows with the data, however skewed the facts' keys are.
 
     The lookup is broadcast while it is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-    that, the facts of each hot key are dealt out over all shuffle partitions, and only the lookup
-    rows of those keys are copied to meet them. ``count_keys_in`` may name a table with the same
-    hot keys that is cheaper to scan than the facts. ``how`` is any join that keeps no unmatched
-    lookup rows.
+    that, the facts of each hot key are dealt out in pieces, and only the lookup rows of those keys
+    are copied to meet them. ``count_keys_in`` may name a table with the same hot keys that is
+    cheaper to scan than the facts. ``how`` is any join that keeps no unmatched lookup rows.
     """
     keys = list(keys)
     if estimated_bytes(lookup) <= _setting(facts, "autoBroadcastJoinThreshold"):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    counted = facts if count_keys_in is None else count_keys_in
-    hot = counted.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot)) or 'NULL'})")
-    ways = F.when(is_hot, _setting(facts, "shuffle.partitions") * 4).otherwise(1)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = _hot_keys(facts if count_keys_in is None else count_keys_in, key_hash)
+    if not hot:
+        return facts.join(lookup, keys, how)
+
+    by_key = ", ".join(f"{key}, {n_pieces}" for key, n_pieces in hot.items())
+    is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})"
+    pieces = F.expr(f"if({is_hot}, map({by_key})[{key_hash}], 1)")
     # The salt leads the join keys and includes their hash, so sorting rarely has to compare text.
-    dealt = facts.withColumn("salt", F.xxhash64(*keys, F.pmod(F.hash(*facts.columns), ways)))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    dealt = facts.withColumn("salt", F.xxhash64(*keys, F.pmod(F.hash(*facts.columns), pieces)))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     copied = copied.withColumn("salt", F.xxhash64(*keys, "salt"))
     return dealt.join(copied, ["salt", *keys], how).drop("salt")
 

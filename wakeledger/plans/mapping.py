@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeledger.functions.text import below_top_category, plain_form
+from wakeledger.functions.text import below_top_category, plain_form, strip_zone_tag
 from wakeledger.operators.entities import current
 from wakeledger.operators.exchanges import crosswalk_entries, emitted_cells
 from wakeledger.operators.ranking import first_in_group
@@ -12,14 +12,18 @@ from wakeledger.plans.model import Model
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.document_schemas import fields_of
 from wakeledger.sources.inputs import Source
-from wakeledger.sources.scratch import materialize
+from wakeledger.sources.scratch import materialize, together
 from wakeledger.vocabulary import ELEMENTARY_FLOW, PRODUCT_FLOW
 
 GAP = ["source_kind", "source_name", "source_context"]
 
-# A score is the similarity of the names, less these shares of it for a flow whose context or
-# repository the existing mappings never use.
-CONTEXT_WEIGHT, REPO_WEIGHT = 0.2, 0.1
+# What the existing mappings teach: given the first, how usual the second is. A flow that is never
+# the usual choice loses the stated share of its score.
+HABITS = (
+    ("source_context", "flow_context", 0.1),
+    ("leg", "flow_context", 0.1),
+    ("source_kind", "repo", 0.1),
+)
 
 # A name that matches only without its qualifier, as in "Gas oil, at terminal", counts a bit less.
 UNQUALIFIED_WEIGHT = 0.95
@@ -32,22 +36,28 @@ def _trigrams(name: str) -> Column:
 
 
 def _registry_number(code: str) -> Column:
-    """A CAS number without dashes and leading zeros, as a name's only token; null for other codes."""
+    """A CAS number without dashes and leading zeros, as a single token; null for other codes."""
     digits = F.regexp_extract(F.translate(code, "-", ""), r"\A0*([1-9]\d{4,})\z", 1)
     return F.when(digits != "", F.array(F.concat(F.lit("CAS "), digits)))
 
 
+def _formula(text: str) -> Column:
+    """A chemical formula as a single token: one that differs slightly is another substance."""
+    return F.array(F.concat(F.lit("formula "), text))
+
+
 def _library_flows(entities: DataFrame) -> DataFrame:
-    fields = fields_of("flows", "name", "category", "flowType", "cas", "synonyms")
-    serves = f"CASE doc.flowType WHEN '{ELEMENTARY_FLOW}' THEN 'pollutant' WHEN '{PRODUCT_FLOW}' THEN 'fuel' END"
+    flow_type = F.col("doc.flowType")
+    serves = F.when(flow_type == ELEMENTARY_FLOW, "pollutant").when(flow_type == PRODUCT_FLOW, "fuel")
     flows = current(
         entities,
         "flows",
-        fields,
-        F.expr(serves).alias("source_kind"),
+        fields_of("flows", "name", "category", "flowType", "cas", "formula", "synonyms"),
+        serves.alias("source_kind"),
         F.col("doc.name").alias("flow_name"),
         below_top_category(F.col("doc.category")).alias("flow_context"),
         "doc.cas",
+        "doc.formula",
         "doc.synonyms",
     )
     return materialize(flows.withColumnRenamed("entity_id", "flow_uuid"), "flows")
@@ -67,30 +77,33 @@ def _stated_mappings(model: Model) -> DataFrame:
         "name AS target_name",
     )
     burned = model.inputs.emission_factors.select("fuel").distinct()
-    fuels = burned.join(model.fuel_links, "fuel", "full")
-    return pin(pollutants.union(fuels.selectExpr("'fuel'", "fuel", "''", "true", "flow_uuid", "name")))
+    fuels = burned.join(model.fuel_links, "fuel", "full").selectExpr(
+        "'fuel'", "fuel", "''", "true", "flow_uuid", "name"
+    )
+    return pin(pollutants.union(fuels))
 
 
 def _clues(gaps: DataFrame, stated: DataFrame, pollutants: DataFrame) -> DataFrame:
-    """What to search for: a source's name, the names given to its look-alikes, and its CAS number."""
+    """What to search for: a source's own names, those given to its look-alikes, and its codes."""
     sources = gaps.select("source_kind", "source_name", plain_form("source_name").alias("plain"))
-    own = sources.select("source_kind", "plain", _trigrams("source_name").alias("tokens"))
-    taught = stated.select("source_kind", plain_form("source_name"), _trigrams("target_name"))
-    coded = pollutants.select(
-        F.lit("pollutant"), plain_form("pollutant"), _registry_number("pollutant_code")
+    own = F.array(_trigrams("source_name"), _formula("source_name"), _trigrams("target_name"))
+    listed = F.array(_trigrams("pollutant"), _registry_number("pollutant_code"))
+    species = plain_form(strip_zone_tag(F.col("pollutant")))
+    known = (
+        stated.select("source_kind", plain_form("source_name"), F.explode(own))
+        .union(pollutants.select(F.lit("pollutant"), species, F.explode(listed)))
+        .toDF("source_kind", "plain", "tokens")
     )
-    clues = sources.distinct().join(own.union(taught).union(coded).distinct(), ["source_kind", "plain"])
-    return clues.selectExpr(
-        "source_kind",
-        "source_name",
-        "xxhash64(tokens) AS clue",
-        "size(tokens) AS clue_size",
-        "explode(tokens) AS token",
+    return (
+        sources.distinct()
+        .join(known.distinct(), ["source_kind", "plain"])
+        .withColumns({"clue": F.xxhash64("tokens"), "clue_size": F.size("tokens")})
+        .selectExpr("* EXCEPT (plain, tokens)", "explode(tokens) AS token")
     )
 
 
 def _similarities(flows: DataFrame, clues: DataFrame) -> DataFrame:
-    """The best Dice similarity between a source's clues and a flow's names, where they share a token."""
+    """The best Dice similarity between a source's clues and the labels of a flow that shares any."""
     details = ["flow_uuid", "flow_name", "flow_context", "repo"]
     names = f"""concat(
         array(
@@ -100,11 +113,15 @@ def _similarities(flows: DataFrame, clues: DataFrame) -> DataFrame:
         transform(split(coalesce(synonyms, ''), ';'), s -> struct(s AS text, 1D AS weight))
     )"""
     named = flows.selectExpr("*", f"inline({names})").withColumn("tokens", _trigrams("text"))
-    numbered = flows.withColumns({"weight": F.lit(1.0), "tokens": _registry_number("cas")})
-    labels = named.unionByName(numbered, allowMissingColumns=True).repartition("flow_uuid")
-    labels = labels.groupBy("source_kind", *details, "tokens").agg(F.max("weight").alias("weight"))
-    tokens = labels.selectExpr(
-        "* EXCEPT (tokens)", "xxhash64(tokens) AS label", "size(tokens) AS size", "explode(tokens) AS token"
+    codes = F.explode(F.array(_registry_number("cas"), _formula("formula")))
+    coded = flows.withColumn("weight", F.lit(1.0)).withColumn("tokens", codes)
+    tokens = (
+        named.unionByName(coded, allowMissingColumns=True)
+        .repartition("flow_uuid")
+        .groupBy("source_kind", *details, "tokens")
+        .agg(F.max("weight").alias("weight"))
+        .withColumns({"label": F.xxhash64("tokens"), "size": F.size("tokens")})
+        .selectExpr("* EXCEPT (tokens)", "explode(tokens) AS token")
     )
     return (
         tokens.join(broadcast_if_small(clues), ["source_kind", "token"])
@@ -115,11 +132,17 @@ def _similarities(flows: DataFrame, clues: DataFrame) -> DataFrame:
     )
 
 
-def _habit(mapped: DataFrame, given: list[str], choice: str, name: str) -> DataFrame:
-    """How often the existing mappings make each choice, relative to the commonest."""
-    counts = mapped.groupBy(*given, choice).count()
-    relative = F.col("count") / F.max("count").over(Window.partitionBy(given))
-    return broadcast_if_small(counts.select(*given, choice, relative.alias(name)))
+def _with_score(candidates: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Add ``score``: the similarity, marked down where the existing mappings choose otherwise."""
+    leg = F.substring_index("source_context", "/", -1)
+    candidates, mapped = candidates.withColumn("leg", leg), mapped.withColumn("leg", leg)
+    trust = F.lit(1.0)
+    for given, choice, share in HABITS:
+        usual = F.col("count") / F.max("count").over(Window.partitionBy(given))
+        habit = mapped.groupBy(given, choice).count().select(given, choice, usual.alias(f"by_{given}"))
+        candidates = candidates.join(broadcast_if_small(habit), [given, choice], "left")
+        trust -= share * (1 - F.coalesce(f"by_{given}", F.lit(0.0)))
+    return candidates.withColumn("score", F.col("similarity") * trust)
 
 
 def suggest_flow_mappings(
@@ -132,27 +155,23 @@ def suggest_flow_mappings(
     """The likeliest library flows for each unmapped pollutant and context, and each unmapped fuel.
 
     A source is unmapped if it leads to no current flow. It is compared with all flows' names,
-    synonyms and CAS numbers. The existing mappings teach its other names, the context that its leg
-    is usually filed under, and the repositories in use. A source that nothing resembles keeps one
-    row without a flow: it needs a new one.
+    synonyms, formulas and CAS numbers. The existing mappings teach its other names, the context
+    that its leg is usually filed under, and the repositories in use. A source that nothing
+    resembles keeps one row without a flow: it needs a new one.
     """
     model = Model(spark, source, settings)
-    flows, stated = _library_flows(model.inputs.entities), _stated_mappings(model)
+    flows, stated = together(
+        spark, lambda: _library_flows(model.inputs.entities), lambda: _stated_mappings(model)
+    )
     mapped = pin(flows.drop("source_kind").join(broadcast_if_small(stated), "flow_uuid"))
     gaps = pin(stated.where("needed").select(GAP).distinct().join(mapped, GAP, "left_anti"))
 
     alike = _similarities(flows, pin(_clues(gaps, stated, model.inputs.pollutants)))
-    place, home = ["source_kind", "source_context"], ["source_kind"]
-    scored = (
-        alike.where(F.col("similarity") >= min_similarity)
-        .join(broadcast_if_small(gaps), ["source_kind", "source_name"])
-        .join(_habit(mapped, place, "flow_context", "context_fit"), [*place, "flow_context"], "left")
-        .join(_habit(mapped, home, "repo", "repo_fit"), [*home, "repo"], "left")
-        .fillna(0.0, ["context_fit", "repo_fit"])
+    candidates = alike.where(F.col("similarity") >= min_similarity).join(
+        broadcast_if_small(gaps), ["source_kind", "source_name"]
     )
-    doubt = CONTEXT_WEIGHT * (1 - F.col("context_fit")) + REPO_WEIGHT * (1 - F.col("repo_fit"))
-    scored = scored.withColumn("score", F.col("similarity") * (1 - doubt))
-    best = first_in_group(scored, GAP, [F.desc("score"), "flow_uuid"], per_source, "rank")
+    order = [F.desc("score"), "flow_uuid"]
+    best = first_in_group(_with_score(candidates, mapped), GAP, order, per_source, "rank")
     return gaps.join(best, GAP, "left").select(
         *GAP, "rank", "flow_uuid", "flow_name", "flow_context", "repo", "similarity", "score"
     )
