@@ -1,6 +1,7 @@
 """Tables in which nearly every row is a special case. All of it is made up for the tests."""
 
 import json
+from functools import partial
 from itertools import product as combinations
 
 from tests.builders import (
@@ -79,9 +80,17 @@ def _entities() -> list[tuple]:
         {"name": "Without scores", "position": 3},
     ]
     volume = measure("Volume", "m3", 1.0, isRefFlowProperty=True)
+    mass = partial(measure, "Mass", "kg")
+    grid = {"name": "Flow grid", "indicators": indicators, "source": {"@id": "oil"}}
+    refining = (product(2.0), emits("co2", 700.0, "g"), buys("power", 0.4))
+    notes = {
+        "validUntil": "2014-12-31",
+        "dataDocumentor": {"name": "No id"},
+        "sources": [{"@id": "handbook"}, {"@id": "pamphlet"}, {"@id": "pamphlet"}],
+    }
     spread_out = json.dumps({"@id": "gas", "name": "Gaz réfrigéré"}, indent=2).replace("\n", "\r\n")
     # Deliberately damaged exports.
-    broken = [None, "", " \n", "<html>502</html>", '{"@id": "oil", "name": "Cut', '{"@id": "other"}']
+    broken = [None, "", " \n", "<html>502</html>", '{"@id": "oil", "name": "Cut', '{"@id": "tar"}']
     broken += ['{"@id": "oil"} trailing', "{'@id': 'oil'}", '[{"@id": "oil"}]', "null"]
     return [
         *one_voyage()["entities"],
@@ -89,16 +98,16 @@ def _entities() -> list[tuple]:
         ("lost", "flows", "main", day(1), '{"@id": "lost"'),
         ("gas", "flows", "main", day(1), spread_out),
         ("gas", "flows", "main", day(1), spread_out),
-        entity("flows", "oil", on=9, name="Oil, at depot", flowProperties=[volume, measure("Mass", "kg", 950.0)]),
+        entity("flows", "oil", on=9, name="Oil, at depot", flowProperties=[volume, mass(950.0)]),
         entity("flows", "oil", repo="mirror", on=9, name="Loses the tie"),
         entity("flows", "a-namesake", repo="mirror", name="Oil, at depot"),
         entity("flows", "a-renamed", name="Oil, at depot"),
         entity("flows", "a-renamed", on=2, name="Tar"),
         entity("flows", "a-moved", name="Oil, at depot"),
         entity("flows", "a-moved", repo="mirror", on=2, name="Oil, at depot"),
-        entity("flows", "ester-1", name="Ester", flowProperties=[measure("Mass", "kg", 0.0), volume]),
+        entity("flows", "ester-1", name="Ester", flowProperties=[mass(0.0), volume]),
         entity("flows", "ester-2", name="Ester", category="Fuels", flowProperties=[{}, volume]),
-        entity("flows", "goods", flowProperties=[measure("Mass", "kg", None), measure("Dry", "kg", 2.0)]),
+        entity("flows", "goods", flowProperties=[mass(None), measure("Dry", "kg", 2.0)]),
         substance("co2", "CO2"),
         substance(name_id("CO2", "emission/air", "kg"), " co2 "),
         substance("nox", "Nitrogen oxides"),
@@ -106,18 +115,16 @@ def _entities() -> list[tuple]:
         substance("benzene", "Benzene", "No path"),
         entity("sources", "a-handbook", repo="mirror", name="Handbook", version="2"),
         entity("sources", "oil", name="Shares an id with a flow"),
-        entity("dq_systems", "grid", on=1, name="Flow grid", indicators=indicators, source={"@id": "oil"}),
-        process("refining", product(2.0), emits("co2", 700.0, "g"), buys("power", 0.4), name="Refining", on=3),
+        entity("dq_systems", "grid", on=1, **grid),
+        process("refining", *refining, name="Refining", on=3),
         process("power", product(), emits("co2", 0.9), buys("refining", 0.1), buys("power", 0.05)),
         process("mill", product(), buys("power"), buys("power"), buys("gone"), buys("idle"), None),
         process("idle", product(0.0), emits("nox", 1.0), buys(process_id(), None)),
         process("twins", product(), product(), emits("lost", 1.0, dqEntry="(2;n.a.)"), buys("old")),
         entity("processes", "bare", location={"@id": "atlantis"}),
-        process("old", product(), buys("old", 0.1), name="Transport, by raft", processDocumentation={
-            "validUntil": "2014-12-31",
-            "dataDocumentor": {"name": "No id"},
-            "sources": [{"@id": "handbook"}, {"@id": "pamphlet"}, {"@id": "pamphlet"}],
-        }),
+        process(
+            "old", product(), buys("old", 0.1), name="Transport, raft", processDocumentation=notes
+        ),
         process(
             process_id(),
             product(),

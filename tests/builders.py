@@ -120,7 +120,9 @@ def process(entity_id: str, *exchanges: dict | None, **fields) -> tuple:
     return entity("processes", entity_id, exchanges=list(exchanges), **fields)
 
 
-def mapped(pollutant: str, flow_id: str | None, name: str | None = None, contexts=CONTEXTS, **changes):
+def mapped(
+    pollutant: str, flow_id: str | None, name: str | None = None, contexts=CONTEXTS, **changes
+) -> list[dict]:
     entry = {
         "source_name": pollutant,
         "source_unit": "kg",
@@ -184,7 +186,11 @@ def one_voyage() -> dict[str, list]:
         ],
         "templates": [
             ("description", "text", "[SHIP_TYPE] on [FUEL], [YEAR]."),
-            ("technology_description", "text", "[SHIP DESCRIPTION] [Subtype], [Utilization]% full."),
+            (
+                "technology_description",
+                "text",
+                "[SHIP DESCRIPTION] [Subtype], [Utilization]% full.",
+            ),
             ("box_ship", "ship_description", "A [SHIP_TYPE] carries boxes. \n"),
             ("desk_check", "review", "Checked the [SHIP_TYPE] model."),
             ("source_1", "sources", "Handbook"),

@@ -24,7 +24,8 @@ def test_publishing_from_csv_files_with_settings(spark, tmp_path):
 
     (path,) = tmp_path.glob(f"out/*/processes/{process_id()}.json")
     document = json.loads(path.read_bytes())
-    assert (document["description"], document["dqEntry"]) == ("Box Ship on Heavy oil, 2031.", "(1;1)")
+    assert document["description"] == "Box Ship on Heavy oil, 2031."
+    assert document["dqEntry"] == "(1;1)"
     assert spark.read.parquet(f"{tmp_path}/result").count() == 12
 
 

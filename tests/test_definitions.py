@@ -19,7 +19,8 @@ def results(request, spark):
     def compute(name, folder):
         return JOBS[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(

@@ -49,8 +49,9 @@ def test_coverage_is_close_to_the_exact_counts(spark, request, tables):
 
 def test_capacity_model_beats_the_median(spark, sample_folder):
     rows = estimation.impute_vessel_capacity(spark, sample_folder).collect()
-    known = run_sql("SELECT capacity_t FROM vessels WHERE capacity_t > 0", sample_folder)[0].to_pylist()
-    errors = [abs(math.log(median(known[:i] + known[i + 1 :]) / own)) for i, own in enumerate(known)]
+    vessels = run_sql("SELECT * FROM vessels WHERE capacity_t > 0", sample_folder)
+    known = vessels["capacity_t"].to_pylist()
+    errors = [abs(math.log(median(known[:i] + known[i + 1 :]) / t)) for i, t in enumerate(known)]
     assert rows and all(0 < row.predicted_t < math.inf for row in rows)
     assert rows[0].baseline_error == approx(median(errors))
     assert rows[0].model_error < rows[0].baseline_error / 2
@@ -69,7 +70,8 @@ def test_left_out_residuals_equal_those_of_a_refit(spark):
     table = spark.createDataFrame(rows, "id int, kind string, u double, v double, y double")
 
     def fit(target):
-        return by_key(predict_within_groups(table, ["id"], "kind", target, [table.u, table.v]), "id")
+        fitted = predict_within_groups(table, ["id"], "kind", target, [table.u, table.v])
+        return by_key(fitted, "id")
 
     full = fit(table.y)
     for hidden in (0, 2, 6):

@@ -52,7 +52,8 @@ def test_only_processes_that_use_a_revised_row_are_replaced(spark, tmp_path):
     origins.write.parquet(f"{tmp_path}/revised/origins.parquet")
     Inputs.from_folder(spark, source).routes.write.parquet(f"{tmp_path}/revised/routes.parquet")
 
-    (affected,) = maintenance.refresh_revised_lookups(spark, source, f"{tmp_path}/revised").collect()
+    refreshed = maintenance.refresh_revised_lookups(spark, source, f"{tmp_path}/revised")
+    (affected,) = refreshed.collect()
     assert affected.process_id == process_id()
     assert affected.new_g > affected.old_g
 

@@ -65,7 +65,8 @@ def test_a_loop_without_a_limit_fails_the_job(spark, tmp_path, gain):
 
 def test_long_chains_are_followed_to_their_end(spark, tmp_path):
     chain = [process(f"p{n}", product(), buys(f"p{n + 1}", 0.5)) for n in range(200)]
-    folder = write_tables(tmp_path, {"entities": [*chain, process("p200", product(), emits("x", 1))]})
+    chain.append(process("p200", product(), emits("x", 1)))
+    folder = write_tables(tmp_path, {"entities": chain})
     assert upstream_totals(spark, folder) == {(f"p{n}", "x"): 0.5 ** (200 - n) for n in range(201)}
     closure = by_key(networks.provider_closure(spark, folder), "process_id")
     assert all(closure[f"p{n}"][2:] == (200 - n, 200 - n, False) for n in range(201))
@@ -75,10 +76,10 @@ def test_long_chains_are_followed_to_their_end(spark, tmp_path):
 def test_well_to_wake_adds_the_suppliers_burden(spark, request, tables):
     folder = request.getfixturevalue(tables)
     totals = solved_totals(folder)
-    targets = run_sql("SELECT DISTINCT target_uuid FROM crosswalk WHERE source_name = 'CO2'", folder)
+    targets = run_sql("SELECT target_uuid FROM crosswalk WHERE source_name = 'CO2'", folder)
     per_kg = {
         link["fuel"]: link["conversion_factor"]
-        * sum(totals.get((link["provider_id"], flow), 0) for flow in targets[0].to_pylist())
+        * sum(totals.get((link["provider_id"], flow), 0) for flow in set(targets[0].to_pylist()))
         for link in defined_rows("fuel_links", folder)
         if link["flow_uuid"] and link["provider_id"]
     }

@@ -74,12 +74,13 @@ def test_a_process_document_in_full(spark, tmp_path):
         "technologyDescription": "A Box Ship carries boxes. Large, 65.0% full.",
     }
     assert [exchange["internalId"] for exchange in document["exchanges"]] == list(range(1, 9))
+    oil = {"@type": "Flow", "@id": "oil", "name": "Oil, at depot", "flowType": "PRODUCT_FLOW"}
     assert document["exchanges"][1] == {
         "internalId": 2,
         "amount": 0.001389,
         "isInput": True,
         "isQuantitativeReference": False,
-        "flow": {"@type": "Flow", "@id": "oil", "name": "Oil, at depot", "flowType": "PRODUCT_FLOW"},
+        "flow": oil,
         "unit": {"name": "kg"},
         "defaultProvider": {"@type": "Process", "@id": "refining"},
         "dqEntry": "(3;3;2;2;1)",
@@ -146,7 +147,7 @@ def test_a_package_refers_to_nothing_outside_itself(spark, sample_folder, tmp_pa
         with zipfile.ZipFile(path) as archive:
             packed = {name: json.loads(archive.read(name)) for name in archive.namelist()}
         assert packed.pop("olca-schema.json") == {"version": 2}
-        documents |= {(document["@type"], document["@id"]): document for document in packed.values()}
+        documents |= {(entry["@type"], entry["@id"]): entry for entry in packed.values()}
         for part in parts_of(packed):
             if isinstance(part, dict) and "@id" in part and part["@type"] != "FlowProperty":
                 assert (part["@type"], part["@id"]) in documents
@@ -157,6 +158,8 @@ def test_a_package_refers_to_nothing_outside_itself(spark, sample_folder, tmp_pa
             measures = documents["Flow", exchange["flow"]["@id"]]["flowProperties"]
             units = {m["flowProperty"]["@id"]: m["flowProperty"]["refUnit"] for m in measures}
             assert units[exchange["flowProperty"]["@id"]] == exchange["unit"]["name"]
+    measures = [p for p in parts_of(documents) if isinstance(p, dict) and "refUnit" in p]
+    assert len({m["@id"] for m in measures}) == len({m["refUnit"] for m in measures})
     assert len(listed) == len(documents)
     assert not any(row.n_unresolved for row in listed)
 
@@ -166,7 +169,8 @@ def test_a_package_mixes_the_scenarios_of_a_process_evenly(spark, tmp_path):
     tables["runs"].append(run(2, subtype="Twice"))
     tables["vessels"].append(("Box Ship", "Twice", *tables["vessels"][0][2:-1], 240000.0))
     tables["service_loads"] += [("Box Ship", "Twice", *row[2:]) for row in tables["service_loads"]]
-    packaging.importable_release(spark, write_tables(tmp_path / "in", tables), out=f"{tmp_path}/out")
+    source = write_tables(tmp_path / "in", tables)
+    packaging.importable_release(spark, source, out=f"{tmp_path}/out")
 
     (path,) = (tmp_path / "out").glob("*/2-processes-*.zip")
     document = json.loads(zipfile.Path(path, f"processes/{process_id()}.json").read_bytes())
@@ -176,9 +180,10 @@ def test_a_package_mixes_the_scenarios_of_a_process_evenly(spark, tmp_path):
 
 def test_the_reference_check_counts_what_is_absent(spark):
     rows = [process("mill", product(), buys("mill"), buys("gone")), entity("flows", "gone")]
-    documents = spark.createDataFrame(rows, ddl(TABLES["entities"])).withColumn("archive", F.lit("a"))
-    checked = packaging.check_references(documents).select("entity_id", "n_refs", "n_unresolved")
-    assert set(checked.collect()) == {("mill", 3, 2), ("gone", 0, 0)}
+    documents = spark.createDataFrame(rows, ddl(TABLES["entities"]))
+    checked = packaging.check_references(documents.withColumn("archive", F.lit("all.zip")))
+    counts = checked.select("entity_id", "n_refs", "n_unresolved")
+    assert set(counts.collect()) == {("mill", 3, 2), ("gone", 0, 0)}
 
 
 def test_exported_csv_keeps_every_value(spark, awkward_folder, tmp_path):
@@ -195,7 +200,7 @@ def test_exported_csv_keeps_every_value(spark, awkward_folder, tmp_path):
     assert len(types_by_folder) == len(set(types_by_folder.values()))
 
 
-def test_a_stopped_export_is_finished_without_redoing_work(spark, awkward_folder, published, tmp_path):
+def test_a_stopped_export_redoes_no_work(spark, awkward_folder, published, tmp_path):
     out = str(tmp_path)
     stopped = exports.ResumableExport(Model(spark, awkward_folder), out, n_units=3)
     finished, interrupted, _ = stopped.pending

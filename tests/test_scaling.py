@@ -87,9 +87,14 @@ def test_too_many_options_are_refused_rather_than_cut(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
-    [("co2_intensity", 0), ("energy_inventory", 0), ("emission_inventory", 0), ("exchange_table", 2)],
+    [
+        ("co2_intensity", 0),
+        ("energy_inventory", 0),
+        ("emission_inventory", 0),
+        ("exchange_table", 2),
+    ],
 )
-def test_runs_are_shuffled_only_before_they_fan_out(spark, sample_folder, plan_of, name, n_shuffles):
+def test_nothing_is_shuffled_after_the_fan_out(spark, sample_folder, plan_of, name, n_shuffles):
     plan = plan_of(JOBS[name](spark, sample_folder))
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|SinglePartition", plan)
     above_the_runs = plan.partition("FileScan")[0]

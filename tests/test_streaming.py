@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, run_sql
 from wakeledger.definitions import definitions
 from wakeledger.jobs import JOBS
 from wakeledger.plans import inventory
-from wakeledger.streaming import library, runs
+from wakeledger.streaming import feeds, library, runs
 from wakeledger.streaming.feeds import stored_tables
 
 
@@ -56,6 +56,19 @@ def test_late_and_broken_exports_replace_nothing(spark, tmp_path):
     assert quarantine.select("doc_json", "reason").collect() == [("{", "malformed")]
 
 
+def test_a_long_stream_folds_its_layers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "FOLDED_LAYERS", 2)
+    for number in range(5):
+        rows = [run(number), run(10 + number, origin=f"Port {number}")]
+        write_rows(tmp_path / "feed" / f"{number}.parquet", "runs", rows)
+    stream = feeds.read_feed(spark, f"{tmp_path}/feed", "runs", max_files_per_batch=1)
+    feeds.drain(runs.keep_scenario_register(stream, f"{tmp_path}/out"))
+
+    store = stored_tables(spark, f"{tmp_path}/out")
+    assert sorted(row.n_runs for row in store.read("scenarios").collect()) == [1, 1, 1, 1, 1, 5]
+    assert store.history("scenarios").select("layer").distinct().count() == 2
+
+
 def test_a_backfill_can_be_started_again_and_quarantines_whole_runs(spark, tmp_path):
     source = voyage_folder(tmp_path / "in", runs=[run(1), run(2, fuel=None)])
     for _ in range(2):
@@ -63,4 +76,5 @@ def test_a_backfill_can_be_started_again_and_quarantines_whole_runs(spark, tmp_p
     store = stored_tables(spark, f"{tmp_path}/out")
     assert [row.run_id for row in store.read("accepted").collect()] == [1]
     (held,) = store.read("quarantine").collect()
-    assert (held.run_id, held.origin, held.fuel, held.problems) == (2, "Southport", None, "incomplete")
+    assert held[:4] == (2, "Northport", "Southport", None)
+    assert held.problems == "incomplete"

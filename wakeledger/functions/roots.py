@@ -16,7 +16,8 @@ def greatest_root(c4: str, c3: str, c1: str, c0: str, lowest: float) -> Column:
     height = f"((({c4} * s + {c3}) * s * s + {c1}) * s + {c0})"
     slope = f"((4 * {c4} * s + 3 * {c3}) * s * s + {c1})"
     least_bend = f"6 * s * least(0D, {c3} + 2 * {c4} * s, {c3} + 2 * {c4} * {lowest}D)"
-    step = f"try_divide(2 * {height}, {slope} + sqrt(pow({slope}, 2) - 2 * {least_bend} * {height}))"
+    discriminant = f"pow({slope}, 2) - 2 * {least_bend} * {height}"
+    step = f"try_divide(2 * {height}, {slope} + sqrt({discriminant}))"
     # A finished search holds minus its answer, which makes the remaining steps free.
     walk = f"""aggregate(
         sequence(1, {_MAX_STEPS}),

@@ -66,4 +66,4 @@ def with_groups(points: DataFrame, k: int, restarts: int = 4) -> DataFrame:
         centres.append(worst.point)
 
     to_means = _distances([means[group] for group in range(len(means))])
-    return grouped.select(*points.columns, "group_id", F.get(to_means, "group_id").alias("sq_distance"))
+    return grouped.drop("distances").withColumn("sq_distance", F.get(to_means, "group_id"))

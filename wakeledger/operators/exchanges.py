@@ -47,7 +47,7 @@ def crosswalk_entries(crosswalk: DataFrame) -> DataFrame:
 
 
 def emitted_cells(cells: DataFrame, settings: Settings) -> DataFrame:
-    """The cell factors other than fuel use, with the ``source_context`` that the crosswalk knows."""
+    """The cell factors other than fuel use, with their ``source_context`` for the crosswalk."""
     emitted = cells.where(F.col("pollutant") != settings.fuel_pollutant)
     return emitted.withColumn("source_context", context_path("zone", "leg"))
 
@@ -159,7 +159,7 @@ def exchange_rows(scenarios: DataFrame, rates: DataFrame, settings: Settings) ->
     return exact.withColumns(
         {
             "amount": F.when(F.col("is_reference"), 1.0).otherwise(rounded),
-            "is_undefined": F.expr("NOT is_reference AND (has_null_factor OR coalesce(tkm, 0) = 0)"),
+            "is_undefined": F.expr("NOT is_reference AND (has_null_factor OR nvl(tkm, 0) = 0)"),
         }
     )
 

@@ -66,8 +66,8 @@ def _follow(links: DataFrame, values: DataFrame) -> DataFrame:
 class _Links(_Table):
     @cached_property
     def n_two_link_chains(self) -> float:
-        ends = self.rows.selectExpr("stack(2, via, 1D, 0D, node, 0D, 1D) AS (middle, inward, onward)")
-        through = ends.groupBy("middle").agg(F.expr("sum(inward) * sum(onward) AS chains"))
+        ends = self.rows.selectExpr("stack(2, via, 1D, 0D, node, 0D, 1D) AS (middle, n_in, n_out)")
+        through = ends.groupBy("middle").agg(F.expr("sum(n_in) * sum(n_out) AS chains"))
         return through.agg(F.sum("chains")).first()[0] or 0.0
 
     def doubled(self, chain_weight: Column, max_chains: int) -> "_Links | None":

@@ -14,8 +14,9 @@ from wakeledger.operators.scaling import broadcast_if_small
 
 _HOLDOUT_BUCKETS = 1000
 
-# Just enough shrinkage to keep constant or collinear features solvable.
-_RIDGE = 1e-6
+# Just enough shrinkage to keep constant or collinear features solvable: on standardized features,
+# and on plain sums of squares within groups.
+_RIDGE, _GROUP_RIDGE = 1e-6, 1e-2
 
 
 def is_held_out(rows: DataFrame, keys: Sequence[str], share: float = 0.2) -> Column:
@@ -65,7 +66,8 @@ def predict_within_groups(
     available = " + ".join(f"if(x{i} IS NULL, 0, {1 << i})" for i in axes)
     subsets = f"filter(sequence(0, {(1 << len(xs)) - 1}), s -> (s & ({available})) = s)"
     views = (
-        rows.select(*keys, F.col(group).alias("grp"), target.alias("y"), *map(Column.alias, features, xs))
+        rows.withColumns({"grp": F.col(group), "y": target, **dict(zip(xs, features))})
+        .select(*keys, "grp", "y", *xs)
         .withColumn("subset", F.expr(f"explode({subsets})"))
         .withColumns({f"x{i}": F.expr(f"if(getbit(subset, {i}) = 1, x{i}, 0D)") for i in axes})
     )
@@ -110,9 +112,10 @@ def _solve_subsets(centred: DataFrame, xs: Sequence[str]) -> DataFrame:
     )
     fits = {"subset": [], "n": [], "offset": [], "slopes": [], "inverse": []}
     for row in moments.collect():
-        inverse = np.linalg.inv(np.array(row.xx) + 1e-2 * np.eye(len(xs)))
+        inverse = np.linalg.inv(np.array(row.xx) + _GROUP_RIDGE * np.eye(len(xs)))
         slopes = inverse @ row.xy
-        fit = (row.subset, row.n, row.mean_y - slopes @ row.mean_x, slopes.tolist(), inverse.tolist())
+        offset = row.mean_y - slopes @ row.mean_x
+        fit = (row.subset, row.n, offset, slopes.tolist(), inverse.tolist())
         for column, value in zip(fits.values(), fit):
             column.append(value)
     return centred.sparkSession.createDataFrame(

@@ -106,7 +106,9 @@ def process_references(entities: DataFrame) -> DataFrame:
     fields = {
         **exchange_fields("flow", "defaultProvider"),
         "location": struct_of(ID),
-        "processDocumentation": struct_of({"dataDocumentor": struct_of(ID), "sources": list_of(ID)}),
+        "processDocumentation": struct_of(
+            {"dataDocumentor": struct_of(ID), "sources": list_of(ID)}
+        ),
     }
     targets = F.expr(
         """map(

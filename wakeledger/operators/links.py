@@ -61,7 +61,8 @@ def link_citations(templates: DataFrame, entities: DataFrame) -> DataFrame:
     candidates = current_among(
         entities, ids, {"@type": "string", "name": "string", "version": "string"}
     ).withColumn("body", F.when(by_id, F.col("entity_id")).otherwise(F.col("doc.name")))
-    details = F.expr("struct(entity_id, doc.`@type` AS entity_type, doc.name, doc.version, doc_json)")
+    entity_type = F.col("doc")["@type"].alias("entity_type")
+    details = F.struct("entity_id", entity_type, "doc.name", "doc.version", "doc_json")
     chosen = candidates.groupBy("kind", "body").agg(
         F.count("*").alias("n_matches"), F.min_by(details, "entity_id").alias("entity")
     )

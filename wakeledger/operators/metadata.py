@@ -32,7 +32,7 @@ def document_fields(rows: DataFrame) -> list[Row]:
 
 
 def load_prose(templates: DataFrame) -> Prose:
-    """Ship descriptions lose their trailing white space, since they go into the middle of a text."""
+    """Fetch the prose. Ship descriptions go inside other texts, so they lose trailing space."""
     inserted = F.col("field_group") == "ship_description"
     body = F.when(inserted, strip_trailing_space("body")).otherwise(F.col("body"))
     groups = {group: {} for group in Prose._fields}

@@ -52,7 +52,7 @@ def _hours_at(role: str, zone: str, leg: str) -> str:
 
 
 def with_durations(rows: DataFrame) -> DataFrame:
-    """Add the ``DURATIONS``. Maneuvering is part of the passage; anchorage and ports come on top."""
+    """Add the ``DURATIONS``. Maneuvering is part of the passage; anchorage and ports are extra."""
     passage = with_formulas(
         rows,
         {

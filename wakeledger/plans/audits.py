@@ -173,7 +173,7 @@ def process_id_collisions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _mapped_emissions(model: Model, pools: DataFrame) -> DataFrame:
-    """Emission rows with the number of their crosswalk entries and the total factor of the usable."""
+    """Emission rows with their number of crosswalk entries, and the usable ones' total factor."""
     usable = F.when(F.col("flow_uuid").isNotNull(), F.col("conversion_factor"))
     entries = (
         crosswalk_entries(model.inputs.crosswalk)

@@ -23,7 +23,8 @@ def _median_of_others(known: DataFrame) -> Column:
     if n < 2:
         return F.lit(None).cast("double")
     ranks = (n // 2, n // 2 + 1, (n + 1) // 2, (n + 1) // 2 + 1)
-    middle = known.agg(F.percentile("capacity_t", [(rank - 1) / (n - 1) for rank in ranks])).first()[0]
+    shares = [(rank - 1) / (n - 1) for rank in ranks]
+    middle = known.agg(F.percentile("capacity_t", shares)).first()[0]
     # Leaving out a row at or below a rank moves the next value down to that rank.
     low, high = (
         F.when(F.col("capacity_t") > (at + above) / 2, at).otherwise(above)
@@ -46,10 +47,9 @@ def impute_vessel_capacity(
     known = vessels.where("capacity_t > 0")
     sizes = [F.log(name) for name in _SIZE_FEATURES]
     fit = pin(predict_within_groups(vessels, VESSEL, "ship_type", F.log("capacity_t"), sizes))
-    errors = known.join(fit, VESSEL).agg(
-        F.median(F.abs("left_out")).alias("model_error"),
-        F.median(F.abs(F.log(_median_of_others(known) / F.col("capacity_t")))).alias("baseline_error"),
-    )
+    residuals = (F.col("left_out"), F.log(_median_of_others(known) / F.col("capacity_t")))
+    errors = (F.median(F.abs(residual)) for residual in residuals)
+    model_error, baseline_error = known.join(fit, VESSEL).agg(*errors).first()
 
     unknown = model.fleet.where("capacity_t IS NULL").drop("capacity_t")
     predicted = fit.select(*VESSEL, F.exp("fitted").alias("capacity_t"))
@@ -60,7 +60,8 @@ def impute_vessel_capacity(
         *VESSEL,
         F.col("capacity_t").alias("predicted_t"),
         "g_per_tkm",
-        *(F.lit(error).cast("double").alias(name) for name, error in errors.first().asDict().items()),
+        F.lit(model_error).cast("double").alias("model_error"),
+        F.lit(baseline_error).cast("double").alias("baseline_error"),
     )
 
 
@@ -106,7 +107,8 @@ def intensity_surrogate(
     be on both sides.
     """
     model = Model(spark, source, settings)
-    measures, categories = ("distance_nm", "installed_kw", "max_speed_kn", "capacity_t"), ("ship_type", "fuel")
+    measures = ("distance_nm", "installed_kw", "max_speed_kn", "capacity_t")
+    categories = ("ship_type", "fuel")
     runs = model.sound(model.runs, "run_id", *ROUTE, *categories, *measures, "g_per_tkm")
     runs = materialize(runs, "intensities")
     features = {
@@ -121,7 +123,7 @@ def intensity_surrogate(
 
 
 def representative_routes(spark: SparkSession, source: Source, n_groups: int = 8) -> DataFrame:
-    """Group routes by length, control-area share and maneuvering, and pick each group's most typical."""
+    """Group routes by length, ECA share and maneuvering, and pick each group's most typical."""
     routes = open_inputs(spark, source).routes.dropna(subset=_MANEUVERS)
     routes = routes.where("distance_nm > 0 AND eca_share BETWEEN 0 AND 1")
     features = [F.log("distance_nm"), *map(F.col, ("eca_share", *_MANEUVERS))]

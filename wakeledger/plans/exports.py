@@ -42,7 +42,7 @@ def write_exchange_csv(model: Model, folder: str) -> DataFrame:
 def export_exchange_csv(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None
 ) -> DataFrame:
-    """Export the exchange table for spreadsheets, and total what the files hold by type and flow."""
+    """Export the exchange table for spreadsheets, and total the files by ship type and flow."""
     folder = f"{out or scratch_folder(spark, 'csv')}/exchanges"
     written = write_exchange_csv(Model(spark, source, settings), folder)
     keys = ["ship_type", "flow_uuid"]

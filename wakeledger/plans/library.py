@@ -112,7 +112,7 @@ def flow_id_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def crosswalk_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each crosswalk target is ``missing``, ``renamed``, ``moved`` or ``ok`` in the library."""
+    """Whether each crosswalk target is missing, renamed, moved or ok in the library."""
     inputs = open_inputs(spark, source)
     targets = inputs.crosswalk.dropna(subset="target_uuid")
     ids = targets.selectExpr("'flows' AS kind", "target_uuid AS entity_id")
@@ -124,7 +124,8 @@ def crosswalk_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def differs(field: str) -> Column:
-        return F.expr(f"bool_or(target_{field} IS NOT NULL AND NOT target_{field} <=> library_{field})")
+        stated = F.col(f"target_{field}")
+        return F.bool_or(stated.isNotNull() & ~stated.eqNullSafe(F.col(f"library_{field}")))
 
     status = (
         F.when(F.count("found") == 0, "missing")

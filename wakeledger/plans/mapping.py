@@ -47,8 +47,8 @@ def _formula(text: str) -> Column:
 
 
 def _library_flows(entities: DataFrame) -> DataFrame:
-    flow_type = F.col("doc.flowType")
-    serves = F.when(flow_type == ELEMENTARY_FLOW, "pollutant").when(flow_type == PRODUCT_FLOW, "fuel")
+    kind = F.col("doc.flowType")
+    serves = F.when(kind == ELEMENTARY_FLOW, "pollutant").when(kind == PRODUCT_FLOW, "fuel")
     flows = current(
         entities,
         "flows",
@@ -103,7 +103,7 @@ def _clues(gaps: DataFrame, stated: DataFrame, pollutants: DataFrame) -> DataFra
 
 
 def _similarities(flows: DataFrame, clues: DataFrame) -> DataFrame:
-    """The best Dice similarity between a source's clues and the labels of a flow that shares any."""
+    """The best Dice similarity between a source's clues and a flow's labels, where they overlap."""
     details = ["flow_uuid", "flow_name", "flow_context", "repo"]
     names = f"""concat(
         array(
@@ -139,7 +139,8 @@ def _with_score(candidates: DataFrame, mapped: DataFrame) -> DataFrame:
     trust = F.lit(1.0)
     for given, choice, share in HABITS:
         usual = F.col("count") / F.max("count").over(Window.partitionBy(given))
-        habit = mapped.groupBy(given, choice).count().select(given, choice, usual.alias(f"by_{given}"))
+        counts = mapped.groupBy(given, choice).count()
+        habit = counts.select(given, choice, usual.alias(f"by_{given}"))
         candidates = candidates.join(broadcast_if_small(habit), [given, choice], "left")
         trust -= share * (1 - F.coalesce(f"by_{given}", F.lit(0.0)))
     return candidates.withColumn("score", F.col("similarity") * trust)

@@ -103,7 +103,8 @@ def well_to_wake_intensity(
     """
     model = Model(spark, source, settings)
     links, direct = supply_system(model.inputs.entities)
-    co2_flows = model.inputs.crosswalk.where("source_name = 'CO2'").selectExpr("target_uuid AS item")
+    crosswalk = model.inputs.crosswalk
+    co2_flows = crosswalk.where("source_name = 'CO2'").selectExpr("target_uuid AS item")
     co2 = direct.join(broadcast_if_small(co2_flows), "item", "left_semi")
     burdens = chain_sums(links, co2.withColumn("item", F.lit("CO2")))
 

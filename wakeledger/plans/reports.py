@@ -48,8 +48,10 @@ def cleanest_options(
     return ranked.where(F.col("place") <= places)
 
 
-def emission_rollup(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each pollutant by ship type, fuel, zone, leg and engine, with subtotals at every ``depth``."""
+def emission_rollup(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each pollutant by ship type, fuel, zone, leg and engine, with subtotals at every depth."""
     model = Model(spark, source, settings)
     levels = ["ship_type", "fuel", "zone", "leg", "engine"]
     rows = model.emission_rows(pool_energy(model.with_energy(model.runs), "ship_type"))
@@ -93,7 +95,9 @@ def near_shore_share(
     """Each route's emissions by leg over its sound runs, and the share released near shore."""
     model = Model(spark, source, settings)
     pools = pool_energy(model.sound(model.runs, *ROUTE, "fuel", *KWH), *ROUTE)
-    by_leg = (F.sum(weighted_kwh(cells=cells_of(leg=leg))).alias(column_name(leg, "kg")) for leg in LEGS)
+    by_leg = (
+        F.sum(weighted_kwh(cells=cells_of(leg=leg))).alias(column_name(leg, "kg")) for leg in LEGS
+    )
     ashore = "(anchorage_kg + maneuvering_kg + port_kg)"
     return (
         model.with_masses(pools.repartition(*ROUTE))
@@ -107,7 +111,7 @@ def near_shore_share(
 def greenhouse_gas_intensity(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """CO2, methane and nitrous oxide per tonne-km for each sound scenario, and their CO2 equivalent.
+    """Each sound scenario's CO2, methane and nitrous oxide per tonne-km, and their CO2 equivalent.
 
     ``fully_covered`` is false if an engine lacks a factor for one of the gases.
     """

@@ -40,7 +40,7 @@ VARIED_ASSUMPTIONS = (
 
 
 def _runs_with_rates(model: Model, affected: str, **rates) -> DataFrame:
-    """Each run with uncorrected and further rates of the pollutants that have an affected factor."""
+    """Each run with plain and further rates of the pollutants that have an affected factor."""
     pivoted = pivot_rates(
         model.cell_factors,
         ["fuel", "pollutant"],
@@ -124,8 +124,8 @@ def scenario_grid(spark: SparkSession, source: Source, settings: Settings = DEFA
     routes = join_lookup(inputs.routes, inputs.origins, ["origin"])
     routes = spread(routes.join(requests, ROUTE, "left"), F.xxhash64(*ROUTE), inputs.routes)
     grid = for_each_option(for_each_option(routes, vessels), fuels)
-    listed = F.coalesce(F.array_contains("requested", option), F.lit(False))
-    return model.sail(grid).select(*SCENARIO, listed.alias("listed"), "co2_kg", "g_per_tkm", "sound")
+    listed = F.coalesce(F.array_contains("requested", option), F.lit(False)).alias("listed")
+    return model.sail(grid).select(*SCENARIO, listed, "co2_kg", "g_per_tkm", "sound")
 
 
 def fuel_switch_effects(
@@ -196,8 +196,8 @@ def speed_for_co2_target(
     """The mildest slowdown that brings each sound run's CO2 to ``target_share``; null if none does.
 
     At a fraction ``s`` of the usual speed, transit lasts ``total_h / s`` less the maneuvering, the
-    main engine's power goes with ``s^3`` and the wait at anchor with ``1 / s``. So CO2 need not fall
-    steadily, and ``s`` times its excess over the target is a quartic in ``s``.
+    main engine's power goes with ``s^3`` and the wait at anchor with ``1 / s``. So CO2 need not
+    fall steadily, and ``s`` times its excess over the target is a quartic in ``s``.
     """
     model = Model(spark, source, settings)
     runs = model.sound(

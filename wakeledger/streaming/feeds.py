@@ -13,6 +13,10 @@ from wakeledger.sources.schemas import TABLES, ddl
 from wakeledger.sources.scratch import scratch_folder, scratch_scope
 from wakeledger.sources.store import Store
 
+# Every so many batches are folded into one layer, every so many of those again, and so on. A
+# stream thus keeps few layers however long it runs, and rewrites each row only a few times.
+FOLDED_LAYERS = 16
+
 Changes = Callable[[DataFrame, Store], Mapping[str, DataFrame]]
 Keep = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -40,10 +44,10 @@ def to_store(
     checkpoint, Spark offers the batch again, and it is recognised and skipped.
     """
     spark, checkpoint = stream.sparkSession, f"{out}/checkpoint"
+    store = Store(spark, f"{out}/tables", keys)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
-        store = Store(spark, f"{out}/tables", keys)
         if store.progress.keys() - {stream_id}:
             raise RuntimeError(f"the tables in {out} were filled from another checkpoint")
         if batch_id <= store.progress.get(stream_id, -1):
@@ -52,6 +56,10 @@ def to_store(
             return
         with scratch_scope(spark):
             store.write(changes(batch, store), {stream_id: batch_id})
+            n_batches = batch_id + 1
+            while n_batches % FOLDED_LAYERS == 0:
+                store.compact(newest=FOLDED_LAYERS)
+                n_batches //= FOLDED_LAYERS
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(commit)

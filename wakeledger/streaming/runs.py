@@ -84,7 +84,7 @@ def keep_daily_emissions(model: Model, runs: DataFrame, out: str) -> DataStreamW
 
 
 def keep_screened_runs(model: Model, runs: DataFrame, out: str) -> DataStreamWriter:
-    """Append each sound run to ``accepted``, with its intensity, and any other to ``quarantine``."""
+    """Append sound runs to ``accepted``, with their intensity, and the rest to ``quarantine``."""
 
     def changes(batch: DataFrame, _: Store) -> dict[str, DataFrame]:
         scored = model.sail(model.with_problems(model.with_places(batch)))
@@ -105,7 +105,7 @@ def stream_exchange_updates(
     out: str | None = None,
     feed: str | None = None,
 ) -> DataFrame:
-    """Bring the stored exchange table up to date with a stream of runs, and total it by scenario."""
+    """Keep the stored exchange table current with a stream of runs, and total it by scenario."""
     keep = partial(keep_exchanges, Model(spark, source, settings))
     totals = catch_up(spark, source, "runs", keep, out, feed).summarize(
         "exchanges",
