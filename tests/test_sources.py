@@ -45,10 +45,10 @@ Anchorage (kW)
         Box Ship,"5,000 boxes",0,450,450,450
     """,
     "exhaust": """Engine,Fuel,CO2,NOX,PM10 nonECA,PM10 ECA,PM25 nonECA,PM25 ECA,BSFC,CO,N2O,\
-SO2 nonECA,SO2 ECA,HC,VOC,CH4
-        Main,Heavy oil,607.2,,,,,,,,,,,,0.632,
-        Auxiliary,Heavy oil,607.2,,,,,,,,,,,,0.421,
-        Boiler,Heavy oil,607.2,,,,,,,,,,,,0.105,
+SO2 nonECA,SO2 ECA,HC,VOC,CH4,Soot 0.1
+        Main,Heavy oil,607.2,,,,,,,,,,,,0.632,,607.2
+        Auxiliary,Heavy oil,607.2,,,,,,,,,,,,0.421,,607.2
+        Boiler,Heavy oil,607.2,,,,,,,,,,,,0.105,,607.2
     """,
     "species": "Pollutant,Pollutant Code,Basis,Fraction\nBenzene,071432,VOC,4.739E-03",
     "idling": "Pollutant,Propulsion Engine Load Factor (less than 2%)\nCO2,3",
@@ -123,6 +123,7 @@ def test_worksheets_are_recognised_by_their_headings(spark, tmp_path):
         masses = by_key(inventory.emission_inventory(spark, source), "run_id", "pollutant")
         per_tkm = [masses[1, name].mass_kg * 1000 / 1037049624 for name in ("CO2", "Benzene")]
         assert per_tkm == approx([4.25347628, 2.02887776e-5])
+    assert masses[1, "Soot 0.1"].mass_kg == masses[1, "CO2"].mass_kg
 
 
 def test_a_missing_or_doubled_worksheet_is_an_error(spark, tmp_path):

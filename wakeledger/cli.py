@@ -21,6 +21,10 @@ from wakeledger.sources.worksheets import read_worksheets
 # Prefixes of a source that is not a folder of tables, as in "catalog:shipping".
 _OPENERS = {"catalog": Inputs.from_catalog, "worksheets": read_worksheets}
 
+# The streams' state grows with the scenarios, so it belongs on disk rather than in memory.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _HELP = {
     "settings": "a TOML file with the settings that differ from the defaults",
     "out": "the folder that the job writes to; without it, nothing is kept",
@@ -76,6 +80,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, source, result = JOBS[options.pop("job")], options.pop("source"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"wakeledger {job.__name__}").getOrCreate()
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ON_DISK)
 
     prefix, _, place = source.partition(":")
     if prefix in _OPENERS and place:

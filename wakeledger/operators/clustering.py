@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.operators.scaling import computed_once
 from wakeledger.sources.scratch import in_parallel
 
 Point = Sequence[float]
@@ -23,14 +24,13 @@ def standardized(rows: DataFrame, features: Sequence[Column]) -> Column:
 
 def _distances(centres: Sequence[Point]) -> Column:
     def squared(centre: Point) -> str:
-        gaps = (f"(point[{axis}] - {float(at)}D)" for axis, at in enumerate(centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return " + ".join(f"pow(get(point, {i}) - {float(at)}D, 2)" for i, at in enumerate(centre))
 
     return F.expr(f"array({', '.join(map(squared, centres))})")
 
 
 def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    measured = points.withColumn("distances", _distances(centres))
+    measured = computed_once(points.withColumn("distances", _distances(centres)))
     nearest = "int(array_position(distances, array_min(distances))) - 1"
     return measured.withColumn("group_id", F.expr(nearest))
 

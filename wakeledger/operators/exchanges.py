@@ -42,6 +42,7 @@ def crosswalk_entries(crosswalk: DataFrame) -> DataFrame:
         F.col("target_uuid").alias("flow_uuid"),
         F.coalesce("target_name", "source_name").alias("name"),
         F.coalesce("target_context", "source_context").alias("context"),
+        F.coalesce("target_unit", "source_unit").alias("unit"),
         or_one("conversion_factor").alias("conversion_factor"),
     )
 
@@ -52,17 +53,25 @@ def emitted_cells(cells: DataFrame, settings: Settings) -> DataFrame:
     return emitted.withColumn("source_context", context_path("zone", "leg"))
 
 
+def mapped_cells(cells: DataFrame, crosswalk: DataFrame, settings: Settings) -> DataFrame:
+    """Map the emitted cell factors to standard flows, once per matching crosswalk row.
+
+    A factor without a match stays as it is, with a null ``flow_uuid``.
+    """
+    entries = broadcast_if_small(crosswalk_entries(crosswalk))
+    matched = emitted_cells(cells, settings).join(entries, ["pollutant", "source_context"], "left")
+    own = {"name": "pollutant", "context": "source_context", "unit": "'kg'", "conversion_factor": 1}
+    return matched.withColumns({key: F.expr(f"nvl({key}, {value})") for key, value in own.items()})
+
+
 def elementary_terms(cells: DataFrame, crosswalk: DataFrame, settings: Settings) -> DataFrame:
-    """Map cell factors to standard flows in grams, once per matching crosswalk row.
+    """The cell factors that get a flow id, as scored terms in grams.
 
-    Factors that get no flow id drop out. Derived species score worse than measured factors.
+    Derived species score worse than measured factors.
     """
     scores = settings.publishing.flow_scores
     derived = format_scores(downgrade(scores, RELIABILITY, TIMELINESS))
-    entries = crosswalk_entries(crosswalk).where(F.col("flow_uuid").isNotNull())
-    mapped = emitted_cells(cells, settings).join(
-        broadcast_if_small(entries), ["pollutant", "source_context"]
-    )
+    mapped = mapped_cells(cells, crosswalk, settings).where("flow_uuid IS NOT NULL")
     return mapped.withColumns(
         {
             "description": F.col("zone_tag"),

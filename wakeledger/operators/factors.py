@@ -40,7 +40,8 @@ def _factor_columns(emission_factors: DataFrame) -> list[str]:
 
 def unpivot_factors(emission_factors: DataFrame) -> DataFrame:
     """One row per engine, fuel and label. Empty cells stay, with a null ``ef``."""
-    cells = [F.col(name).alias(factor_label(name)) for name in _factor_columns(emission_factors)]
+    names = _factor_columns(emission_factors)
+    cells = [F.col(f"`{name}`").alias(factor_label(name)) for name in names]
     return emission_factors.unpivot(["engine", "fuel"], cells, "label", "ef")
 
 

@@ -19,6 +19,12 @@ _EXCHANGE = {
     "dqEntry": "string",
 }
 
+REFERRING_FIELDS = {
+    "exchanges": list_of({"flow": struct_of(ID), "defaultProvider": struct_of(ID)}),
+    "location": struct_of(ID),
+    "processDocumentation": struct_of({"dataDocumentor": struct_of(ID), "sources": list_of(ID)}),
+}
+
 
 def exchange_fields(*names: str) -> dict[str, str]:
     """The schema of a process's exchange list, cut down to the named fields if there are any."""
@@ -101,31 +107,16 @@ def flow_usage(entities: DataFrame) -> DataFrame:
     )
 
 
-def process_references(entities: DataFrame) -> DataFrame:
-    """How often each current process refers to each ``kind`` and ``entity_id``."""
-    fields = {
-        **exchange_fields("flow", "defaultProvider"),
-        "location": struct_of(ID),
-        "processDocumentation": struct_of(
-            {"dataDocumentor": struct_of(ID), "sources": list_of(ID)}
-        ),
-    }
-    targets = F.expr(
+def referred_ids() -> Column:
+    """The ids that a process, parsed with ``REFERRING_FIELDS``, refers to: a list for each kind."""
+    return F.expr(
         """map(
             'flows', doc.exchanges.flow.`@id`,
             'processes', doc.exchanges.defaultProvider.`@id`,
             'locations', array(doc.location.`@id`),
             'actors', array(doc.processDocumentation.dataDocumentor.`@id`),
             'sources', doc.processDocumentation.sources.`@id`
-        ) AS targets"""
-    )
-    return (
-        current(entities, "processes", fields, targets)
-        .selectExpr("entity_id AS process_id", "explode(targets) AS (kind, ids)")
-        .selectExpr("process_id", "kind", "explode(ids) AS entity_id")
-        .where(F.col("entity_id").isNotNull())
-        .groupBy("process_id", "kind", "entity_id")
-        .agg(F.count("*").alias("n_refs"))
+        )"""
     )
 
 

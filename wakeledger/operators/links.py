@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.functions.numbers import or_one
-from wakeledger.operators.entities import current_among, ids_once_named
+from wakeledger.operators.entities import current_among, ids_once_named, newest, readable
 from wakeledger.operators.scaling import broadcast_if_small
+from wakeledger.vocabulary import EXPORT
 
-# Template groups whose body is an entity's name. A location is cited by its id instead.
-_CITED_BY_NAME = ("sources", "actors", "dq_systems")
+# Template groups whose body is the name of an entity of that kind or, for a location, its id.
+_CITABLE = ("sources", "actors", "dq_systems", "locations")
 _CITED_BY_ID = "locations"
 
 
@@ -51,20 +52,24 @@ def link_citations(templates: DataFrame, entities: DataFrame) -> DataFrame:
     ``n_matches`` counts the candidates in all repositories, of which the least id wins. A
     citation without a match stays, with nulls.
     """
-    cited = templates.where(F.col("field_group").isin(*_CITED_BY_NAME, _CITED_BY_ID)).selectExpr(
+    cited = templates.where(F.col("field_group").isin(*_CITABLE)).selectExpr(
         "field_group AS kind", "field_name", "body"
     )
-    by_id = F.col("kind") == _CITED_BY_ID
-    ids = ids_once_named(entities, cited.where(~by_id).selectExpr("kind", "body AS name")).union(
-        cited.where(by_id).select("kind", "body")
-    )
-    candidates = current_among(
-        entities, ids, {"@type": "string", "name": "string", "version": "string"}
-    ).withColumn("body", F.when(by_id, F.col("entity_id")).otherwise(F.col("doc.name")))
+    citable = entities.where(F.col("kind").isin(*_CITABLE))
+    key = F.when(F.col("kind") == _CITED_BY_ID, F.col("entity_id")).otherwise(F.col("doc.name"))
+    wanted = cited.select("kind", "body", F.lit(True).alias("is_cited")).distinct()
     entity_type = F.col("doc")["@type"].alias("entity_type")
     details = F.struct("entity_id", entity_type, "doc.name", "doc.version", "doc_json")
+    # All versions compete to be current, but only the cited ones take their text along.
+    versions = (
+        readable(citable, {"@type": "string", "name": "string", "version": "string"})
+        .withColumn("body", key)
+        .join(broadcast_if_small(wanted), ["kind", "body"], "left")
+        .select(*EXPORT, "body", F.when(F.col("is_cited"), details).alias("entity"))
+    )
+    candidates = newest(versions).where("entity IS NOT NULL")
     chosen = candidates.groupBy("kind", "body").agg(
-        F.count("*").alias("n_matches"), F.min_by(details, "entity_id").alias("entity")
+        F.count("*").alias("n_matches"), F.min_by("entity", "entity_id").alias("entity")
     )
     return cited.join(chosen, ["kind", "body"], "left").selectExpr(
         "kind", "field_name", "coalesce(n_matches, 0) AS n_matches", "entity.*"

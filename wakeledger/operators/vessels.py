@@ -52,6 +52,7 @@ def vessel_specs(vessels: DataFrame) -> DataFrame:
 
 def with_type_figures(rows: DataFrame, ship_types: DataFrame) -> DataFrame:
     """Add the ``speed_ratio`` and ``utilization`` of each row's ship type."""
+    # Grouping tells Spark that the key is unique, so it knows that the join adds no rows.
     figures = ship_types.groupBy("ship_type").agg(
         F.expr("max(speed_ratio) AS speed_ratio"), F.expr("max(utilization) AS utilization")
     )

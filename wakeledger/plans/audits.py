@@ -5,12 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.functions.cells import cells_of, total_kwh, weighted_kwh
+from wakeledger.functions.cells import cells_of, total_kwh
 from wakeledger.functions.numbers import sum_or_zero
 from wakeledger.functions.text import plain_form
 from wakeledger.operators.emissions import pool_energy
 from wakeledger.operators.exchanges import crosswalk_entries
-from wakeledger.operators.factors import kg_per_kwh, pivot_rates
 from wakeledger.operators.ranking import exact_medians
 from wakeledger.operators.scaling import broadcast_if_small, computed_once, join_lookup, pin
 from wakeledger.operators.scenarios import with_process_id
@@ -228,30 +227,19 @@ def carbon_balance(spark: SparkSession, source: Source, settings: Settings = DEF
     A ``balance`` other than 1 means that the engines disagree on the fuel's carbon content.
     """
     model = Model(spark, source, settings)
-    rate, pollutant = kg_per_kwh(settings.corrections), F.col("pollutant")
-    rates = pivot_rates(
-        model.cell_factors,
-        ["fuel"],
-        burned=F.when(pollutant == settings.fuel_pollutant, rate),
-        exhaust=F.when(pollutant == "CO2", rate),
-    )
     expected = model.inputs.emission_factors.where(F.col("engine") == MAIN).selectExpr(
         "fuel", "try_divide(co2, bsfc) AS expected_ratio"
     )
-    fuels = broadcast_if_small(pin(rates.join(expected, "fuel", "left")))
-    masses = model.energy(model.runs).join(fuels, "fuel")
-    masses = masses.select(
-        "run_id",
-        "fuel",
-        weighted_kwh("burned").alias("fuel_kg"),
-        weighted_kwh("exhaust").alias("co2_kg"),
-        "expected_ratio",
-    )
+    energy = model.energy(model.runs)
     return (
-        computed_once(masses)
+        model.with_masses_of(energy, fuel_kg=settings.fuel_pollutant, co2_kg="CO2")
         .where("fuel_kg > 0")
+        .join(broadcast_if_small(expected), "fuel", "left")
         .selectExpr(
-            "* EXCEPT (expected_ratio)",
+            "run_id",
+            "fuel",
+            "fuel_kg",
+            "co2_kg",
             "co2_kg / fuel_kg AS co2_per_fuel",
             "expected_ratio",
             "try_divide(co2_kg / fuel_kg, expected_ratio) AS balance",

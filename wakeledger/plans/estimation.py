@@ -76,9 +76,8 @@ def impute_eca_share(spark: SparkSession, source: Source) -> DataFrame:
     routes = join_lookup(inputs.routes.where("distance_nm > 0"), inputs.origins, ["origin"])
     labelled = F.expr("coalesce(eca_share BETWEEN 0 AND 1, false)")
     held_out = is_held_out(inputs.routes.where("distance_nm > 0").where(labelled), ROUTE)
-    routes = routes.withColumn(
-        "role", F.when(~labelled, "fill").when(held_out, "test").otherwise("train")
-    )
+    role = F.when(~labelled, "fill").when(held_out, "test").otherwise("train")
+    routes = materialize(routes.withColumn("role", role), "routes")
 
     training = routes.where("role = 'train'")
     usual = training.agg(*(or_zero(F.avg(n)).alias(n) for n in ("eca_share", *_MANEUVERS))).first()
@@ -128,7 +127,7 @@ def representative_routes(spark: SparkSession, source: Source, n_groups: int = 8
     routes = routes.where("distance_nm > 0 AND eca_share BETWEEN 0 AND 1")
     features = [F.log("distance_nm"), *map(F.col, ("eca_share", *_MANEUVERS))]
     points = routes.select(*ROUTE, standardized(routes, features).alias("point"))
-    grouped = with_groups(points, n_groups)
+    grouped = with_groups(materialize(points, "points"), n_groups)
     central = grouped.groupBy("group_id").agg(F.min(F.struct("sq_distance", *ROUTE)).alias("best"))
     return grouped.join(broadcast_if_small(pin(central)), "group_id").selectExpr(
         *ROUTE,

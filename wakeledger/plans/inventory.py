@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.cells import cells_of, weighted_kwh
 from wakeledger.operators.emissions import short_tons
-from wakeledger.operators.exchanges import amount_per_tkm, exchange_rates
+from wakeledger.operators.exchanges import amount_per_tkm, exchange_rates, mapped_cells
+from wakeledger.operators.factors import kg_per_kwh, pivot_rates
 from wakeledger.operators.links import link_fuels
 from wakeledger.operators.scaling import broadcast_if_small, pin
 from wakeledger.operators.scenarios import with_identity
@@ -91,6 +92,26 @@ def emission_inventory(
     )
 
 
+def mapped_emissions(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each run's emissions as standard flows, in total and per tonne-km, unmapped ones included.
+
+    An emission that the crosswalk misses keeps its own name and context, and has no ``flow_uuid``.
+    """
+    model = Model(spark, source, settings)
+    flow = ["flow_uuid", "name", "context", "unit"]
+    rates = pivot_rates(
+        mapped_cells(model.cell_factors, model.inputs.crosswalk, settings),
+        ["fuel", *flow],
+        rate=kg_per_kwh(settings.corrections) * F.col("conversion_factor"),
+    )
+    rated = model.energy(model.spread_runs).join(broadcast_if_small(pin(rates)), "fuel")
+    return rated.withColumn("amount", weighted_kwh()).selectExpr(
+        "run_id", *flow, "amount", "try_divide(amount, tkm) AS per_tkm"
+    )
+
+
 def co2_intensity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Grams of CO2 per tonne-kilometre for each complete run.
 

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from wakeledger.functions.identifiers import TRANSPORT_PREFIX, name_uuid
 from wakeledger.functions.quality import parse_scores
 from wakeledger.functions.text import below_top_category
-from wakeledger.operators.entities import current, current_among, with_document
+from wakeledger.operators.entities import current, current_among, newest, with_document
 from wakeledger.operators.library import (
+    REFERRING_FIELDS,
     exchange_fields,
     flat_exchanges,
     flat_flow_properties,
     flow_quality_scale,
     flow_usage,
     is_weighed_emission,
-    process_references,
     provider_ids,
+    referred_ids,
 )
 from wakeledger.operators.scaling import broadcast_if_small, computed_once, join_lookup, pin
 from wakeledger.operators.scenarios import with_process_id
@@ -24,7 +25,7 @@ from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.document_schemas import fields_of
 from wakeledger.sources.inputs import Source, open_inputs
 from wakeledger.sources.scratch import materialize
-from wakeledger.vocabulary import ELEMENTARY_FLOW, ENTITY
+from wakeledger.vocabulary import ELEMENTARY_FLOW, ENTITY, EXPORT
 
 
 def library_exchanges(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,18 +66,24 @@ def exchange_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def dangling_references(spark: SparkSession, source: Source) -> DataFrame:
     """References of current processes whose target is ``absent`` or only ever ``unreadable``."""
-    entities = open_inputs(spark, source).entities
-    targets = with_document(entities, {}).groupBy(ENTITY)
-    targets = materialize(targets.agg(F.expr("bool_or(fault IS NULL) AS usable")), "targets")
-    references = materialize(process_references(entities), "references")
+    checked = with_document(open_inputs(spark, source).entities, REFERRING_FIELDS)
+    parsed = materialize(checked.select(*EXPORT, "fault", referred_ids().alias("ids")), "parsed")
+    targets = parsed.groupBy(ENTITY).agg(F.expr("bool_or(fault IS NULL) AS usable"))
+
+    def mentions(processes: DataFrame) -> DataFrame:
+        by_kind = processes.selectExpr("entity_id AS process_id", "explode(ids) AS (kind, ids)")
+        return by_kind.selectExpr("process_id", "kind", "explode(array_compact(ids)) AS entity_id")
+
+    versions = parsed.where("kind = 'processes' AND fault IS NULL").drop("kind")
+    references = mentions(newest(versions)).groupBy("process_id", *ENTITY).count()
     return (
-        join_lookup(references, targets, ENTITY)
+        join_lookup(references, targets, ENTITY, count_keys_in=mentions(versions))
         .where("usable IS NOT TRUE")
         .selectExpr(
             "process_id",
             "kind AS target_kind",
             "entity_id AS target_id",
-            "n_refs",
+            "count AS n_refs",
             "if(usable IS NULL, 'absent', 'unreadable') AS reason",
         )
     )

@@ -204,6 +204,14 @@ class Model:
         rated = energy.join(broadcast_if_small(self.pollutant_rates), "fuel")
         return rated.withColumn("mass_kg", weighted_kwh())
 
+    def with_masses_of(self, energy: DataFrame, **pollutants: str) -> DataFrame:
+        """Trade the energy of each row for the kilograms of some pollutants, as named columns."""
+        for name, pollutant in pollutants.items():
+            rates = self.pollutant_rates.where(F.col("pollutant") == pollutant)
+            rated = energy.join(broadcast_if_small(rates), "fuel")
+            energy = rated.select(*energy.columns, weighted_kwh().alias(name))
+        return computed_once(energy.drop(*KWH))
+
     def emission_rows(self, energy: DataFrame) -> DataFrame:
         """The finest grain: a mass for each row of fuel and energy, zone, leg, engine and factor.
 

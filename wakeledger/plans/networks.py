@@ -17,7 +17,7 @@ from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
-from wakeledger.sources.scratch import materialize
+from wakeledger.sources.scratch import materialize, together
 from wakeledger.vocabulary import KM_PER_NAUTICAL_MILE, ROUTE
 
 
@@ -106,18 +106,22 @@ def well_to_wake_intensity(
     crosswalk = model.inputs.crosswalk
     co2_flows = crosswalk.where("source_name = 'CO2'").selectExpr("target_uuid AS item")
     co2 = direct.join(broadcast_if_small(co2_flows), "item", "left_semi")
-    burdens = chain_sums(links, co2.withColumn("item", F.lit("CO2")))
+    exhaust = F.expr("g_per_tkm AS exhaust_g")
+    burdens, runs, _ = together(
+        spark,
+        lambda: chain_sums(links, co2.withColumn("item", F.lit("CO2"))),
+        lambda: model.sound(model.runs, "run_id", "fuel", exhaust, "tkm", *KWH),
+        lambda: model.prepare("fuel_links", "pollutant_rates"),
+    )
 
     supplied = model.fuel_links.dropna(subset=["flow_uuid", "provider_id"])
     fuels = supplied.join(burdens, F.expr("provider_id = node"), "left").selectExpr(
         "fuel", "coalesce(total, 0) * conversion_factor AS supply_per_kg"
     )
-    runs = model.sound(model.runs, "run_id", "fuel", F.expr("g_per_tkm AS exhaust_g"), "tkm", *KWH)
     return (
-        model.with_masses(runs)
-        .where(F.col("pollutant") == settings.fuel_pollutant)
+        model.with_masses_of(runs, fuel_kg=settings.fuel_pollutant)
         .join(broadcast_if_small(pin(fuels)), "fuel", "left")
-        .selectExpr("run_id", "exhaust_g", "1000 * supply_per_kg * mass_kg / tkm AS supply_g")
+        .selectExpr("run_id", "exhaust_g", "1000 * supply_per_kg * fuel_kg / tkm AS supply_g")
         .withColumn("total_g", F.expr("exhaust_g + supply_g"))
     )
 

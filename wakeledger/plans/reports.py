@@ -118,18 +118,8 @@ def greenhouse_gas_intensity(
     model = Model(spark, source, settings)
     covered = F.expr("has_greenhouse_factors AS fully_covered")
     scenarios = model.sound(model.scenarios, *SCENARIO, covered, "tkm", *KWH)
-    pollutant, grams = F.col("pollutant"), grams_per_tkm(F.col("mass_kg"))
-    gases = (
-        model.with_masses(scenarios)
-        .where(pollutant.isin(*map(str.upper, GREENHOUSE_GASES)))
-        .groupBy(*SCENARIO, "fully_covered")
-        .agg(
-            *(
-                sum_or_zero(F.when(pollutant == gas.upper(), grams)).alias(f"{gas}_g")
-                for gas in GREENHOUSE_GASES
-            )
-        )
-    )
+    masses = model.with_masses_of(scenarios, **{gas: gas.upper() for gas in GREENHOUSE_GASES})
+    gases = masses.withColumns({f"{gas}_g": grams_per_tkm(F.col(gas)) for gas in GREENHOUSE_GASES})
     equivalent = (
         F.col("co2_g") + settings.ch4_weight * F.col("ch4_g") + settings.n2o_weight * F.col("n2o_g")
     )

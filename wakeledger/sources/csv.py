@@ -37,7 +37,8 @@ def read_csv(
 
     A missing column raises ``ValueError`` at once. A ragged row or an unreadable value fails the
     job that reads it. Cells may hold line breaks, so a file is read by one task: deliver a large
-    table as many files.
+    table as many files. Spark's parser drops NUL characters between quotes, and gives line breaks
+    there as ``\\n`` if they match the file's own.
     """
     found = read_headings(spark, path)
     position = {heading.strip().lower(): index for index, heading in enumerate(found)}

@@ -113,7 +113,12 @@ TABLES: dict[str, dict[str, str]] = {
 
 
 def factor_label(column: str) -> str:
-    """The label that a factor column stands for: ``so2_noneca`` is ``SO2 nonECA``."""
+    """The label that a factor column stands for: ``so2_noneca`` is ``SO2 nonECA``.
+
+    A name that has capitals is a label already.
+    """
+    if not column.islower():
+        return column
     pollutant, _, suffix = column.rpartition("_")
     zone = {zone.lower(): zone for zone in ZONES}.get(suffix)
     return f"{pollutant.upper()} {zone}" if pollutant and zone else column.upper()

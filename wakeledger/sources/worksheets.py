@@ -2,6 +2,7 @@
 
 A worksheet is recognised by its headings, so files may be called anything. The exception are the
 two load sheets, which look alike: their file names must contain ``auxiliary`` and ``boiler``.
+Further headings are ignored, except among the emission factors, where each is one more pollutant.
 """
 
 from collections.abc import Sequence
@@ -112,7 +113,7 @@ class _Folder:
         names = [name for name in files.list_names(spark, path) if name.lower().endswith(".csv")]
         found = in_parallel(spark, lambda name: read_headings(spark, f"{path}/{name}"), names)
         self._headings = {
-            name: {heading.strip().lower() for heading in headings}
+            name: {heading.strip().lower(): heading.strip() for heading in headings}
             for name, headings in zip(names, found)
         }
 
@@ -121,7 +122,7 @@ class _Folder:
         matches = [
             name
             for name, headings in self._headings.items()
-            if wanted <= headings and named.lower() in name.lower()
+            if wanted <= headings.keys() and named.lower() in name.lower()
         ]
         if len(matches) != 1:
             raise ValueError(
@@ -129,6 +130,9 @@ class _Folder:
                 f" {list(sheet.values())}, but has {matches or 'none'}"
             )
         columns = {column: TABLES[table][column] for column in sheet}
+        if table == "emission_factors":
+            headings = self._headings[matches[0]]
+            columns |= {label: "double" for key, label in headings.items() if key not in wanted}
         return read_csv(self._spark, f"{self._path}/{matches[0]}", columns, sheet)
 
 
@@ -162,6 +166,10 @@ def read_worksheets(
         return reduce(lambda left, right: left.join(right, first.columns[0], "full"), rest, first)
 
     def open_table(name: str) -> DataFrame:
-        return assemble(name).select(*TABLES[name]) if name in SHEETS else others[name]
+        if name not in SHEETS:
+            return others[name]
+        table = assemble(name)
+        further = (f"`{column}`" for column in table.columns if column not in TABLES[name])
+        return table.select(*TABLES[name], *further)
 
     return Inputs(open_table)
