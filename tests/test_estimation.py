@@ -145,10 +145,13 @@ def test_route_groups_are_about_as_tight_as_the_best_of_many_fits(spark, larger_
     assert list(chosen.sq_distance) == list(table.groupby("group_id").sq_distance.min())
 
 
-def test_few_distinct_routes_make_few_groups(spark, tmp_path):
-    routes = [("North", f"Port {n}", 100.0 * (1 + n % 3), 0.5, 1.0, 2.0) for n in range(12)]
+@pytest.mark.parametrize("n_points", [0, 1, 3, 8, 9])
+def test_few_distinct_routes_make_as_many_groups_as_they_can(spark, tmp_path, n_points):
+    lengths = [100.0 * (1 + n) for n in range(n_points)] * 4
+    routes = [("North", f"Port {n}", length, 0.5, 1.0, 2.0) for n, length in enumerate(lengths)]
     rows = estimation.representative_routes(spark, write_tables(tmp_path, {"routes": routes}))
-    assert sorted(row.group_id for row in rows.where("is_representative").collect()) == [0, 1, 2]
+    groups = sorted(row.group_id for row in rows.where("is_representative").collect())
+    assert groups == list(range(min(n_points, 8)))
 
 
 def test_suggestions_recover_mappings_that_were_taken_away(spark, sample_folder):

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import configured
 from tests.comparison import assert_same_rows, run_sql
+from wakeledger import Model
 from wakeledger.definitions import definitions
 from wakeledger.jobs import JOBS
 from wakeledger.operators import scaling
+from wakeledger.operators.documents import gathering_in_order
 from wakeledger.operators.ranking import exact_medians
+from wakeledger.plans.release import Release
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -101,3 +104,12 @@ def test_nothing_is_shuffled_after_the_fan_out(spark, sample_folder, plan_of, na
     assert above_the_runs.count("Exchange") == n_shuffles
     assert "Aggregate" not in above_the_runs.partition("Exchange")[0]
     assert "submitted_at" not in plan and "max_draft_m" not in plan
+
+
+def test_documents_are_gathered_without_sorting_their_exchanges(spark, sample_folder, plan_of):
+    before = spark.conf.getAll
+    with gathering_in_order(spark):
+        plan = plan_of(Release(Model(spark, sample_folder)).processes())
+    after_the_fan_out = plan.partition("BroadcastHashJoin")[0]
+    assert re.findall(r"\w*Aggregate|Sort |Exchange ", after_the_fan_out) == ["SortAggregate"]
+    assert spark.conf.getAll == before

@@ -12,6 +12,7 @@ from tests.builders import by_key
 from tests.comparison import assert_same_rows
 from wakeledger import Inputs, read_worksheets
 from wakeledger.plans import ingest, inventory
+from wakeledger.session import together
 from wakeledger.sources import files, scratch
 from wakeledger.sources.archives import write_archives
 from wakeledger.sources.csv import csv_writer, read_csv
@@ -166,7 +167,7 @@ def test_only_folders_of_this_application_can_be_discarded(spark, tmp_path):
     with pytest.raises(ValueError, match="did not make it"):
         files.discard(spark, str(tmp_path))
     with scratch.scratch_scope(spark):
-        (folder,) = scratch.together(spark, lambda: scratch.scratch_folder(spark, "test"))
+        (folder,) = together(spark, lambda: scratch.scratch_folder(spark, "test"))
         assert files.exists(spark, folder)
     assert tmp_path.exists() and not files.exists(spark, folder)
 

@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from wakeledger.jobs import JOBS
+from wakeledger.session import preferring
 from wakeledger.settings import Settings
 from wakeledger.sources import files
 from wakeledger.sources.inputs import Inputs
@@ -80,8 +81,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, source, result = JOBS[options.pop("job")], options.pop("source"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"wakeledger {job.__name__}").getOrCreate()
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ON_DISK)
 
     prefix, _, place = source.partition(":")
     if prefix in _OPENERS and place:
@@ -89,7 +88,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "settings" in options:
         options["settings"] = Settings.from_toml(files.read_text(spark, options["settings"]))
 
-    table = job(spark, source, **options)
+    with preferring(spark, _STATE_STORE, _ON_DISK):
+        table = job(spark, source, **options)
     if result:
         table.write.parquet(result)
     else:

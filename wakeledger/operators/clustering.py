@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.operators.scaling import computed_once
-from wakeledger.sources.scratch import in_parallel
+from wakeledger.session import in_parallel
 
 Point = Sequence[float]
 
@@ -47,7 +47,8 @@ def with_groups(points: DataFrame, k: int, restarts: int = 4) -> DataFrame:
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
 
     def fit(seed: int) -> tuple[float, list[Point]]:
-        model = KMeans(k=k, seed=seed, maxIter=20, tol=0.01).fit(vectors)
+        # The block solver fails when there are fewer distinct points than centres.
+        model = KMeans(k=k, seed=seed, maxIter=20, tol=0.01, solver="row").fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     _, centres = min(in_parallel(points.sparkSession, fit, range(restarts)))

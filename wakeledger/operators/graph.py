@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.numbers import is_finite
 from wakeledger.operators.scaling import join_lookup
+from wakeledger.session import together
 from wakeledger.sources import files
-from wakeledger.sources.scratch import scratch_folder, together, write_table
+from wakeledger.sources.scratch import scratch_folder, write_table
 
 # Links are doubled only if that yields at most this many times the rows handled so far.
 DOUBLING_ALLOWANCE = 2

@@ -11,16 +11,19 @@ from wakeledger.operators.scaling import spread
 from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
+from wakeledger.session import preferring, together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources import files
 from wakeledger.sources.csv import DIALECT, csv_writer
 from wakeledger.sources.document_schemas import EXCHANGE_COUNT
-from wakeledger.sources.documents import read_nested, write_nested
+from wakeledger.sources.documents import read_nested
 from wakeledger.sources.inputs import Source
-from wakeledger.sources.scratch import scratch_folder, together
+from wakeledger.sources.scratch import scratch_folder
 from wakeledger.sources.store import Manifest
 from wakeledger.vocabulary import SCENARIO
 
+OPEN_FILES_PER_TASK = 40
+
 
 def write_exchange_csv(model: Model, folder: str) -> DataFrame:
     """Write the exchange table as CSV, one folder per ship type, and return a scan of the files.
@@ -29,11 +32,10 @@ def write_exchange_csv(model: Model, folder: str) -> DataFrame:
     apart on any file system. The type itself is in the files.
     """
     name = F.concat_ws("-", F.left(slug("ship_type"), F.lit(60)), F.hex(F.xxhash64("ship_type")))
-    activities = model.spread_activities(model.scenarios)
-    # The writer needs its rows ordered by folder; sorting scenarios spares it sorting exchanges.
-    ordered = activities.withColumn("ship", name).sortWithinPartitions("ship")
-    rows = model.fan_out(ordered)
-    csv_writer(rows.select(*EXCHANGE_COLUMNS, "ship")).partitionBy("ship").save(folder)
+    rows = model.fan_out(model.spread_activities(model.scenarios).withColumn("ship", name))
+    # With a file open for each ship type, a task need not sort its exchanges by folder.
+    with preferring(model.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK):
+        csv_writer(rows.select(*EXCHANGE_COLUMNS, "ship")).partitionBy("ship").save(folder)
 
     reader = model.spark.read.schema(rows.select(EXCHANGE_COLUMNS).schema).options(**DIALECT)
     return reader.csv(folder, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
@@ -114,8 +116,7 @@ class ResumableExport:
         """Write a unit's documents where no reader looks yet, and return that folder's name."""
         prefix = f"units/{unit.removeprefix('unit=')}/attempt-{self.attempt}-"
         folder = f"{self._manifest.new_folder(prefix)}/processes"
-        compression = self._release.model.settings.publishing.compression
-        write_nested(documents, self._manifest.path(folder), compression)
+        self._release.write_processes(documents, self._manifest.path(folder))
         return folder
 
     def write_unit(self, unit: str) -> None:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeledger.operators.entities import newest, version_summary, with_document
+from wakeledger.session import in_parallel
 from wakeledger.sources.document_schemas import fields_of
 from wakeledger.sources.inputs import Source, open_inputs
 from wakeledger.sources.schemas import TABLES
-from wakeledger.sources.scratch import in_parallel, materialize, scratch_folder, write_table
+from wakeledger.sources.scratch import materialize, scratch_folder, write_table
 from wakeledger.sources.worksheets import ECA_ORIGINS, read_worksheets
 from wakeledger.vocabulary import EXPORT, KINDS
 

@@ -24,9 +24,9 @@ from wakeledger.operators.voyages import (
     zone_hour_rows,
 )
 from wakeledger.plans.model import Model
+from wakeledger.session import together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
-from wakeledger.sources.scratch import together
 from wakeledger.vocabulary import ECA, MAIN, SCENARIO, TRANSIT, VESSEL
 
 

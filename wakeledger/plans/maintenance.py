@@ -7,16 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeledger.operators.documents import gathering_in_order
 from wakeledger.operators.entities import newest, readable
 from wakeledger.operators.exchanges import elementary_grams
 from wakeledger.operators.scaling import join_lookup, pin
 from wakeledger.operators.scenarios import complete_runs, distinct_scenarios, with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
+from wakeledger.session import in_parallel, together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.document_schemas import EXCHANGE_COUNT
 from wakeledger.sources.inputs import Inputs, Source, tables_in
-from wakeledger.sources.scratch import in_parallel, materialize, scratch_folder, together
+from wakeledger.sources.scratch import materialize, scratch_folder
 from wakeledger.sources.store import Store
 from wakeledger.vocabulary import ENTITY, ROUTE, VESSEL
 
@@ -170,7 +172,8 @@ def merge_into_library(
 
     documents, _ = together(spark, Release(model, shared=True).documents, start_library)
     before = library.version
-    library.write({"documents": documents})
+    with gathering_in_order(spark):
+        library.write({"documents": documents})
 
     described = (F.max(name).alias(name) for name in ("name", "n_exchanges"))
     listed = library.summarize("documents", *described, since=before)

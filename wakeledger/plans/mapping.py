@@ -9,10 +9,11 @@ from wakeledger.operators.exchanges import crosswalk_entries, emitted_cells
 from wakeledger.operators.ranking import first_in_group
 from wakeledger.operators.scaling import broadcast_if_small, pin
 from wakeledger.plans.model import Model
+from wakeledger.session import together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.document_schemas import fields_of
 from wakeledger.sources.inputs import Source
-from wakeledger.sources.scratch import materialize, together
+from wakeledger.sources.scratch import materialize
 from wakeledger.vocabulary import ELEMENTARY_FLOW, PRODUCT_FLOW
 
 GAP = ["source_kind", "source_name", "source_context"]

@@ -34,10 +34,10 @@ from wakeledger.operators.vessels import (
     with_type_figures,
 )
 from wakeledger.operators.voyages import kwh_rows, with_energy
+from wakeledger.session import in_parallel, together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
 from wakeledger.sources.schemas import TABLES
-from wakeledger.sources.scratch import in_parallel, together
 from wakeledger.vocabulary import ROUTE, SCENARIO, VESSEL
 
 # What ``with_places`` adds to a row, and ``sail`` expects on it.

@@ -15,9 +15,10 @@ from wakeledger.operators.library import (
 from wakeledger.operators.scaling import broadcast_if_small, computed_once, join_lookup, pin
 from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
+from wakeledger.session import together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
-from wakeledger.sources.scratch import materialize, together
+from wakeledger.sources.scratch import materialize
 from wakeledger.vocabulary import KM_PER_NAUTICAL_MILE, ROUTE
 
 

@@ -11,9 +11,9 @@ from wakeledger.operators.scaling import broadcast_if_small, join_lookup, pin
 from wakeledger.operators.scenarios import is_complete, with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
+from wakeledger.session import together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
-from wakeledger.sources.scratch import together
 from wakeledger.vocabulary import ROUTE, SCENARIO
 
 # A quantile's rank is off by at most the group's size over this number.

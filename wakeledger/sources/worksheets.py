@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeledger.session import in_parallel
 from wakeledger.sources import files
 from wakeledger.sources.csv import read_csv, read_headings
 from wakeledger.sources.inputs import Inputs
 from wakeledger.sources.schemas import FACTOR_COLUMNS, TABLES, factor_label
-from wakeledger.sources.scratch import in_parallel
 from wakeledger.vocabulary import SERVICE_ENGINES
 
 # The world regions whose ports lie inside an emission control area.
