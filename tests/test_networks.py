@@ -2,6 +2,7 @@
 
 import heapq
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ from pytest import approx
 
 from tests.builders import buys, by_key, emits, process, product, write_tables
 from tests.comparison import defined_rows, run_sql
-from wakeledger.operators.graph import NoLimitError
+from wakeledger.operators import graph
 from wakeledger.plans import networks
 
 TABLES = pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
@@ -33,6 +34,40 @@ def solved_totals(folder: str) -> dict[tuple[str, str], float]:
     return {(processes[p], flows[f]): totals[p, f] for p, f in zip(*totals.nonzero())}
 
 
+def dijkstra(links: dict[object, dict], start) -> dict:
+    least, queue = {}, [(0, start)]
+    while queue:
+        cost, node = heapq.heappop(queue)
+        if node not in least:
+            least[node] = cost
+            for other, weight in links[node].items():
+                heapq.heappush(queue, (cost + weight, other))
+    return least
+
+
+@pytest.mark.parametrize("allowance", [0, 0.3, 1000])
+def test_results_do_not_depend_on_when_links_are_doubled(spark, monkeypatch, allowance):
+    monkeypatch.setattr(graph, "DOUBLING_ALLOWANCE", allowance)
+    draw, onward, matrix = random.Random(4), defaultdict(dict), np.zeros((40, 40))
+    for _ in range(70):
+        node, via = draw.randrange(40), draw.randrange(40)
+        onward[via][node] = matrix[node, via] = draw.randint(1, 4)
+    rows = [(node, via, weight) for via, nodes in onward.items() for node, weight in nodes.items()]
+    links = spark.createDataFrame(rows, "node bigint, via bigint, weight bigint")
+    starts = spark.range(3).toDF("node")
+
+    nearest = graph.least_costs(links, starts.selectExpr("node", "node AS source", "0L AS cost"))
+    offers = [(n, source, c) for source in range(3) for n, c in dijkstra(onward, source).items()]
+    best = {offer[0]: offer for offer in sorted(offers, key=lambda o: o[::-1], reverse=True)}
+    assert by_key(nearest, "node") == best and len(best) > 20
+
+    weak = links.withColumn("weight", links.weight / -40)
+    sums = graph.chain_sums(weak, starts.selectExpr("node", "0 AS item", "1D AS direct"))
+    exact = np.linalg.solve(np.eye(40) + matrix / 40, np.arange(40) < 3)
+    totals = dict(sums.select("node", "total").collect())
+    assert totals == approx({node: exact[node] for node in best}, rel=1e-9, abs=0)
+
+
 def upstream_totals(spark, folder: str) -> dict[tuple[str, str], float]:
     rows = by_key(networks.upstream_inventory(spark, folder), "process_id", "flow_uuid")
     return {key: row.total_kg for key, row in rows.items()}
@@ -59,7 +94,7 @@ def test_a_loop_that_loses_very_little_still_settles(spark, tmp_path):
 
 @pytest.mark.parametrize("gain", [1.0, 1.5, -1.0])
 def test_a_loop_without_a_limit_fails_the_job(spark, tmp_path, gain):
-    with pytest.raises(NoLimitError):
+    with pytest.raises(graph.NoLimitError):
         networks.upstream_inventory(spark, loop(tmp_path, gain))
 
 
@@ -109,14 +144,7 @@ def test_itineraries_are_the_cheapest(spark, request, tables):
     traffic = Counter(run["origin"] for run in defined_rows("complete_runs", folder))
     start = min(traffic, key=lambda port: (-traffic[port], port))
 
-    least, queue = {}, [(0.0, start)]
-    while queue:
-        cost, port = heapq.heappop(queue)
-        if port not in least:
-            least[port] = cost
-            for other, weight in links[port].items():
-                heapq.heappush(queue, (cost + weight, other))
-
+    least = dijkstra(links, start)
     found = by_key(networks.lowest_carbon_itinerary(spark, folder), "port")
     assert {port: row.kg_per_tonne for port, row in found.items()} == approx(least, rel=1e-9)
     assert found.pop(start).previous_port is None

@@ -113,3 +113,14 @@ def test_documents_are_gathered_without_sorting_their_exchanges(spark, sample_fo
     after_the_fan_out = plan.partition("BroadcastHashJoin")[0]
     assert re.findall(r"\w*Aggregate|Sort |Exchange ", after_the_fan_out) == ["SortAggregate"]
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    "name", ["co2_intensity", "energy_inventory", "emission_inventory", "exchange_table"]
+)
+def test_generated_code_is_short_enough_to_be_compiled(spark, sample_folder, capsys, name):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        JOBS[name](spark, sample_folder).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets longer methods, which is many times slower.
+    assert max(map(int, sizes)) < 8000

@@ -52,10 +52,11 @@ def constant_attributes(over: str = "") -> list[str]:
     """SQL for each attribute on which a process's scenarios agree, and null for the others.
 
     The expressions are aggregates or, given an ``OVER`` clause, window functions. Vessel figures
-    count only for scenarios that have more exchanges than their reference row.
+    count only for known vessels, in scenarios that have more exchanges than their reference row.
     """
     stated = {name: name for name in ("process_name", *SCENARIO)}
-    stated |= {name: f"if(n_exchanges > 1, {name}, NULL)" for name in ("capacity_t", "utilization")}
+    for name in ("capacity_t", "utilization"):
+        stated[name] = f"if(known_vessel AND n_exchanges > 1, {name}, NULL)"
     return [
         f"if(min({value}) {over} = max({value}) {over}, min({value}) {over}, NULL) AS {name}"
         for name, value in stated.items()

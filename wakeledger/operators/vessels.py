@@ -33,8 +33,7 @@ _SPEED = {
 }
 _MARGIN = {TRANSIT: "open_sea_margin", ANCHORAGE: "coastal_margin", MANEUVERING: "coastal_margin"}
 
-SERVICE_POWER = [column_name("kw", leg, engine) for leg, engine in product(LEGS, SERVICE_ENGINES)]
-POWER = [column_name("kw", leg, engine) for leg, engine in product(LEGS, ENGINES)]
+_SPECS = ("installed_kw", "max_speed_kn", "capacity_t")
 
 
 def with_assumptions(rows: DataFrame, sailing: Sailing) -> DataFrame:
@@ -43,50 +42,38 @@ def with_assumptions(rows: DataFrame, sailing: Sailing) -> DataFrame:
     return with_formulas(rows, {name: f"{float(value)}D" for name, value in absent.items()})
 
 
-def vessel_specs(vessels: DataFrame) -> DataFrame:
-    """The figures of each vessel that the model uses, with ``known_vessel`` to mark a match."""
-    return vessels.selectExpr(
-        *VESSEL, "true AS known_vessel", "installed_kw", "max_speed_kn", "capacity_t"
-    )
-
+def vessel_figures(vessels: DataFrame, service_loads: DataFrame) -> DataFrame:
+    """One row per vessel of either table, with its size and service power ``kw_<leg>_<engine>``.
 
-def with_type_figures(rows: DataFrame, ship_types: DataFrame) -> DataFrame:
-    """Add the ``speed_ratio`` and ``utilization`` of each row's ship type."""
-    # Grouping tells Spark that the key is unique, so it knows that the join adds no rows.
-    figures = ship_types.groupBy("ship_type").agg(
-        F.expr("max(speed_ratio) AS speed_ratio"), F.expr("max(utilization) AS utilization")
-    )
-    return rows.join(broadcast_if_small(figures), "ship_type", "left")
-
-
-def with_service_power(rows: DataFrame, service_loads: DataFrame) -> DataFrame:
-    """Add the auxiliary and boiler power of each row's vessel, as ``kw_<leg>_<engine>``."""
-    loads = service_loads.groupBy(VESSEL).agg(
-        *(
-            F.expr(
-                f"max({leg.lower()}_kw) FILTER (WHERE engine = '{engine}')"
-                f" AS {column_name('kw', leg, engine)}"
-            )
-            for leg, engine in product(LEGS, SERVICE_ENGINES)
-        )
-    )
-    return rows.join(broadcast_if_small(loads), VESSEL, "left")
+    A vessel that only the load table names is no ``known_vessel``, and gets no power.
+    """
+    loads = {
+        column_name("kw", leg, engine): f"max(if(engine = '{engine}', {leg.lower()}_kw, NULL))"
+        for leg, engine in product(LEGS, SERVICE_ENGINES)
+    }
+    specs = vessels.select(*VESSEL, *_SPECS, F.lit(True).alias("known_vessel"))
+    columns = {
+        **{name: f"max({name})" for name in ("known_vessel", *_SPECS)},
+        **{name: f"if(max(known_vessel), {load}, NULL)" for name, load in loads.items()},
+        "has_service_loads": " AND ".join(f"{load} IS NOT NULL" for load in loads.values()),
+    }
+    both = specs.unionByName(service_loads, allowMissingColumns=True)
+    return both.groupBy(VESSEL).agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
 
 
 def with_main_power(vessels: DataFrame) -> DataFrame:
-    """Add ``speed_<leg>``, ``load_<leg>``, ``kw_<leg>_main`` and ``has_all_power``.
+    """Add ``speed_<leg>``, ``load_<leg>`` and ``kw_<leg>_main``.
 
     By the propeller law, the load is the cube of the speed as a fraction of top speed. In port the
     main engine is off.
     """
-    columns = {column_name("kw", PORT, MAIN): "0D"}
+    columns = {column_name("kw", PORT, MAIN): "if(known_vessel, 0D, NULL)"}
     for leg, speed in _SPEED.items():
         load = f"pow(try_divide({speed}, max_speed_kn), 3)"
         columns[column_name("speed", leg)] = speed
         columns[column_name("load", leg)] = load
         columns[column_name("kw", leg, MAIN)] = f"installed_kw * {load} * {_MARGIN[leg]}"
-    known = " AND ".join(f"{name} IS NOT NULL" for name in POWER)
-    return with_formulas(with_formulas(vessels, columns), {"has_all_power": known})
+    return with_formulas(vessels, columns)
 
 
 def power_rows(powered: DataFrame) -> DataFrame:

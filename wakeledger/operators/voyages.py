@@ -9,12 +9,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeledger.functions.cells import CELLS, Cell, column_name, with_formulas
+from wakeledger.functions.cells import CELLS, KWH, Cell, column_name, with_formulas
 from wakeledger.vocabulary import (
     ANCHORAGE,
     ECA,
     KM_PER_NAUTICAL_MILE,
     LEGS,
+    MAIN,
     MANEUVERING,
     PORT,
     TRANSIT,
@@ -45,6 +46,8 @@ _STAYS = {
 # The share of each place that lies inside a control area. All destinations do.
 _ECA_SHARE = {ORIGIN: "if(in_eca, 1D, 0D)", SEA: "eca_share", DESTINATION: "1D"}
 
+_ENERGY = "coalesce({} * {}, 0D)"
+
 
 def _hours_at(role: str, zone: str, leg: str) -> str:
     share = _ECA_SHARE[role] if zone == ECA else f"(1 - {_ECA_SHARE[role]})"
@@ -110,10 +113,7 @@ def with_kwh(zoned: DataFrame) -> DataFrame:
 
     ``tkm`` is the transport work in tonne-kilometres. A ship of unknown utilization sails full.
     """
-    formulas = {
-        column_name("kwh", *cell): "coalesce({} * {}, 0D)".format(*_hours_and_power(cell))
-        for cell in CELLS
-    }
+    formulas = {name: _ENERGY.format(*_hours_and_power(cell)) for name, cell in zip(KWH, CELLS)}
     work = f"distance_nm * {KM_PER_NAUTICAL_MILE}D * capacity_t * coalesce(utilization, 1D)"
     return with_formulas(zoned, {**formulas, "tkm": work})
 
@@ -126,7 +126,8 @@ def with_energy(rows: DataFrame) -> DataFrame:
 def is_fully_modelled() -> Column:
     """Whether every power and every duration is known and no duration is negative."""
     shortest = ", ".join(f"coalesce({name}, -1D)" for name in ZONE_HOURS)
-    return F.expr(f"has_all_power IS TRUE AND least({shortest}) >= 0")
+    main = " + ".join(column_name("kw", leg, MAIN) for leg in LEGS)
+    return F.expr(f"has_service_loads IS TRUE AND {main} IS NOT NULL AND least({shortest}) >= 0")
 
 
 def zone_hour_rows(zoned: DataFrame, *keep: str) -> DataFrame:
@@ -142,15 +143,14 @@ def _labels(cell: Cell) -> str:
     return ", ".join(f"'{value}' AS {name}" for name, value in cell._asdict().items())
 
 
-def energy_rows(energy: DataFrame, *keep: str) -> DataFrame:
+def energy_rows(zoned: DataFrame, *keep: str) -> DataFrame:
     """Unfold each voyage into 24 rows of zone, leg, engine, hours, kW and kWh."""
     entries = ", ".join(
-        "struct({}, {} AS hours, {} AS kw, {} AS kwh)".format(
-            _labels(cell), *_hours_and_power(cell), column_name("kwh", *cell)
-        )
+        "struct({}, {} AS hours, {} AS kw)".format(_labels(cell), *_hours_and_power(cell))
         for cell in CELLS
     )
-    return energy.selectExpr(*keep, f"inline(array({entries}))")
+    cells = zoned.selectExpr(*keep, f"inline(array({entries}))")
+    return with_formulas(cells, {"kwh": _ENERGY.format("hours", "kw")})
 
 
 def kwh_rows(energy: DataFrame, *keep: str) -> DataFrame:

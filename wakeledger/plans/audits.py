@@ -13,6 +13,7 @@ from wakeledger.operators.exchanges import crosswalk_entries
 from wakeledger.operators.ranking import exact_medians
 from wakeledger.operators.scaling import broadcast_if_small, computed_once, join_lookup, pin
 from wakeledger.operators.scenarios import with_process_id
+from wakeledger.operators.validation import lookup_problems
 from wakeledger.plans.model import Model
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
@@ -52,8 +53,8 @@ PLAUSIBLE = {
 def missing_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """Each run's missing inputs, which would turn into zeros or defaults without notice."""
     model = Model(spark, source)
-    checked = model.with_problems(model.with_places(model.inputs.runs.select("run_id", *SCENARIO)))
-    found = computed_once(checked.select("run_id", "problems"))
+    checked = model.with_intensity(model.inputs.runs.select("run_id", *SCENARIO))
+    found = computed_once(checked.select("run_id", lookup_problems().alias("problems")))
     return found.select("run_id", F.explode("problems").alias("problem"))
 
 

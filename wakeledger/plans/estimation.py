@@ -42,8 +42,8 @@ def impute_vessel_capacity(
     ship type. ``model_error`` is the median absolute log error when each known capacity is
     predicted without itself; ``baseline_error`` is the same for the median of the other vessels.
     """
-    model = Model(spark, source, settings)
-    vessels = model.inputs.vessels
+    inputs = open_inputs(spark, source)
+    vessels = inputs.vessels
     known = vessels.where("capacity_t > 0")
     sizes = [F.log(name) for name in _SIZE_FEATURES]
     fit = pin(predict_within_groups(vessels, VESSEL, "ship_type", F.log("capacity_t"), sizes))
@@ -51,11 +51,12 @@ def impute_vessel_capacity(
     errors = (F.median(F.abs(residual)) for residual in residuals)
     model_error, baseline_error = known.join(fit, VESSEL).agg(*errors).first()
 
-    unknown = model.fleet.where("capacity_t IS NULL").drop("capacity_t")
+    unknown = vessels.where("capacity_t IS NULL").drop("capacity_t")
     predicted = fit.select(*VESSEL, F.exp("fitted").alias("capacity_t"))
-    fleet = pin(unknown.join(predicted, VESSEL, "left"))
-    runs = model.runs.join(broadcast_if_small(fleet), VESSEL, "left_semi")
-    return model.sail(model.with_places(runs), fleet).select(
+    filled = pin(unknown.join(predicted, VESSEL, "left"))
+    model = Model(spark, inputs.replace(vessels=filled), settings)
+    runs = model.runs.join(broadcast_if_small(filled), VESSEL, "left_semi")
+    return model.with_intensity(runs).select(
         "run_id",
         *VESSEL,
         F.col("capacity_t").alias("predicted_t"),

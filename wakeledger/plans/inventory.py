@@ -10,12 +10,7 @@ from wakeledger.operators.factors import kg_per_kwh, pivot_rates
 from wakeledger.operators.links import link_fuels
 from wakeledger.operators.scaling import broadcast_if_small, pin
 from wakeledger.operators.scenarios import with_identity
-from wakeledger.operators.vessels import (
-    power_rows,
-    vessels_in_use,
-    with_assumptions,
-    with_main_power,
-)
+from wakeledger.operators.vessels import power_rows, vessels_in_use
 from wakeledger.operators.voyages import (
     DURATIONS,
     energy_rows,
@@ -43,7 +38,7 @@ def fleet_in_use(spark: SparkSession, source: Source) -> DataFrame:
 def engine_power(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vessel's power by engine and leg, with the main engine's speed and load."""
     model = Model(spark, source, settings)
-    return power_rows(with_main_power(with_assumptions(model.fleet, settings.sailing)))
+    return power_rows(model.with_vessel(model.inputs.vessels.select(VESSEL)))
 
 
 def voyage_hours(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,14 +25,7 @@ from wakeledger.operators.scenarios import (
     with_process_id,
     with_product,
 )
-from wakeledger.operators.validation import lookup_problems
-from wakeledger.operators.vessels import (
-    vessel_specs,
-    with_assumptions,
-    with_main_power,
-    with_service_power,
-    with_type_figures,
-)
+from wakeledger.operators.vessels import vessel_figures, with_assumptions, with_main_power
 from wakeledger.operators.voyages import kwh_rows, with_energy
 from wakeledger.session import in_parallel, together
 from wakeledger.settings import DEFAULTS, Settings
@@ -86,9 +79,7 @@ class Model:
 
     @cached_property
     def fleet(self) -> DataFrame:
-        """The vessels with their service loads and the figures of their ship types."""
-        typed = with_type_figures(vessel_specs(self.inputs.vessels), self.inputs.ship_types)
-        return with_service_power(typed, self.inputs.service_loads)
+        return vessel_figures(self.inputs.vessels, self.inputs.service_loads)
 
     @cached_property
     def factors(self) -> DataFrame:
@@ -144,33 +135,20 @@ class Model:
         routed = join_lookup(rows, self.inputs.routes, ROUTE, count_keys_in=scanned)
         return join_lookup(routed, self.inputs.origins, ["origin"], count_keys_in=scanned)
 
-    def with_vessel(self, rows: DataFrame, fleet: DataFrame | None = None) -> DataFrame:
-        """Add the vessel's power, its stay at the destination and the sailing assumptions.
+    def with_vessel(self, rows: DataFrame) -> DataFrame:
+        """Add the figures of the vessel and its type, the sailing assumptions, and all power.
 
-        A what-if job passes a changed ``fleet``, which may hold several variants of a vessel.
+        A what-if job brings assumptions of its own as columns, or a ``speed_factor`` for transit.
         """
-        sailing = self.settings.sailing
-        fleet = self.fleet if fleet is None else fleet
-        assumed = with_assumptions(fleet, sailing)
-        powered = with_main_power(assumed).drop(*set(assumed.columns) - set(fleet.columns))
-        stays = self.inputs.ship_types.select("ship_type", "dest_dwell_hours")
-        found = rows.join(broadcast_if_small(powered), VESSEL, "left")
-        return with_assumptions(found.join(broadcast_if_small(stays), "ship_type", "left"), sailing)
+        found = rows.join(broadcast_if_small(self.fleet), VESSEL, "left")
+        found = found.join(broadcast_if_small(self.inputs.ship_types), "ship_type", "left")
+        if "speed_factor" in rows.columns:
+            found = found.withColumn("speed_ratio", F.expr("speed_ratio * speed_factor"))
+        return with_main_power(with_assumptions(found, self.settings.sailing))
 
     def with_lookups(self, rows: DataFrame) -> DataFrame:
         return self.with_vessel(self.with_places(rows))
 
-    def with_problems(self, placed: DataFrame) -> DataFrame:
-        """Add ``problems``, the inputs that each row of ``with_places`` lacks."""
-        inputs = self.inputs
-        found = (
-            with_service_power(placed, inputs.service_loads)
-            .join(broadcast_if_small(vessel_specs(inputs.vessels)), VESSEL, "left")
-            .join(broadcast_if_small(inputs.ship_types), "ship_type", "left")
-            .join(broadcast_if_small(self.fuel_profiles), "fuel", "left")
-        )
-        return found.select(*placed.columns, lookup_problems().alias("problems"))
-
     def with_energy(self, rows: DataFrame) -> DataFrame:
         """Add the lookups, hours, energy by cell and transport work."""
         return with_energy(self.with_lookups(rows))
@@ -179,9 +157,9 @@ class Model:
         """Add all that ``with_energy`` does, CO2, its intensity and whether that is sound."""
         return self.sail(self.with_places(rows))
 
-    def sail(self, placed: DataFrame, fleet: DataFrame | None = None) -> DataFrame:
+    def sail(self, placed: DataFrame) -> DataFrame:
         """Like ``with_intensity``, for rows that carry their route and origin already."""
-        return with_co2_intensity(with_energy(self.with_vessel(placed, fleet)), self.fuel_profiles)
+        return with_co2_intensity(with_energy(self.with_vessel(placed)), self.fuel_profiles)
 
     def energy(self, rows: DataFrame) -> DataFrame:
         """The rows with just their energy and transport work, ready to be joined to rates."""
@@ -228,7 +206,7 @@ class Model:
         """Located scenarios with all that their exchanges need: product, vessel and energy."""
         sailed = with_product(with_energy(self.with_vessel(located)), self.settings.publishing)
         identity = ("process_id", "process_name", "product_uuid", "product_name")
-        figures = ("n_runs", "capacity_t", "utilization", "tkm", *KWH)
+        figures = ("n_runs", "known_vessel", "capacity_t", "utilization", "tkm", *KWH)
         return computed_once(sailed.select(*SCENARIO, *identity, *figures), "process_id")
 
     def fan_out(self, activities: DataFrame) -> DataFrame:

@@ -174,10 +174,9 @@ def slow_steaming_sweep(
 ) -> DataFrame:
     """Each sound run again at lower transit speeds: the trade between voyage time and CO2."""
     model = Model(spark, source, settings)
-    fleet = model.fleet.withColumn("speed_pct", F.explode(F.lit(list(speeds_pct))))
-    slowed = fleet.withColumn("speed_ratio", F.expr("speed_ratio * (speed_pct / 100)"))
     runs = model.sound(model.runs, "run_id", "fuel", *VESSEL, *PLACE_FIGURES)
-    return model.sail(runs, slowed).select(
+    slowed = runs.withColumn("speed_pct", F.explode(F.lit(list(speeds_pct))))
+    return model.sail(slowed.withColumn("speed_factor", F.col("speed_pct") / 100)).select(
         "run_id",
         "speed_pct",
         F.expr(" + ".join(ZONE_HOURS)).alias("voyage_h"),
@@ -248,10 +247,9 @@ def parameter_sensitivity(
         return f"struct('{parameter}' AS parameter, {change_pct} AS change_pct, {assumed})"
 
     variants = (variant(*choice) for choice in product(VARIED_ASSUMPTIONS, changes_pct))
-    fleet = model.fleet.selectExpr("*", f"inline(array({', '.join(variants)}))")
     runs = model.sound(model.runs, "fuel", *VESSEL, *PLACE_FIGURES, F.expr("co2_kg AS base_kg"))
     return (
-        model.sail(runs, fleet)
+        model.sail(runs.selectExpr("*", f"inline(array({', '.join(variants)}))"))
         .groupBy("ship_type", "fuel", "parameter", "change_pct")
         .agg(F.sum("base_kg").alias("base_kg"), F.sum("co2_kg").alias("varied_kg"))
         .withColumn("ratio", F.try_divide("varied_kg", "base_kg"))

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from wakeledger.functions.dates import utc_date
 from wakeledger.operators.emissions import pool_energy
 from wakeledger.operators.exchanges import elementary_grams
-from wakeledger.operators.scaling import computed_once
 from wakeledger.operators.scenarios import distinct_scenarios, is_complete
+from wakeledger.operators.validation import lookup_problems
 from wakeledger.plans.model import Model
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source
@@ -87,9 +87,9 @@ def keep_screened_runs(model: Model, runs: DataFrame, out: str) -> DataStreamWri
     """Append sound runs to ``accepted``, with their intensity, and the rest to ``quarantine``."""
 
     def changes(batch: DataFrame, _: Store) -> dict[str, DataFrame]:
-        scored = model.sail(model.with_problems(model.with_places(batch)))
-        problems = F.array_join("problems", ";").alias("problems")
-        judged = computed_once(scored.select(*batch.columns, problems, "g_per_tkm", "sound"))
+        problems = F.array_join(lookup_problems(), ";").alias("problems")
+        scored = model.with_intensity(batch).select(*batch.columns, problems, "g_per_tkm", "sound")
+        judged = materialize(scored, "screened")
         return {
             "accepted": judged.where("sound").drop("sound"),
             "quarantine": judged.where("NOT sound").drop("sound", "g_per_tkm"),
