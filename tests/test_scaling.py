@@ -48,6 +48,15 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, large_tables, how):
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_small_batch_picks_its_rows_from_a_large_lookup(spark, plan_of, how):
+    facts = spark.range(9).selectExpr("nullif(id div 2 * 2000000, 0) AS key", "id")
+    lookup = spark.range(5_000_000).selectExpr("id AS key", "-id AS value")
+    joined = scaling.join_lookup(facts, lookup, ["key"], how)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(joined))
+    assert_same_rows(joined, facts.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_key_with_a_third_of_the_rows_is_dealt_out(spark, large_tables, hot_key):
     facts = spark.range(90_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id")

@@ -98,21 +98,28 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    count_keys_in: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a table that grows with the data, however skewed the facts' keys are.
 
-    The lookup is broadcast while it is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-    that, the facts of each hot key are dealt out in pieces, and only the lookup rows of those keys
-    are copied to meet them. ``count_keys_in`` may name a table with the same hot keys that is
-    cheaper to scan than the facts. ``how`` is any join that keeps no unmatched lookup rows.
+    The lookup is broadcast while it is within ``spark.sql.autoBroadcastJoinThreshold``. If only the
+    facts are, as in a stream's batch, their keys pick the lookup rows before any is shuffled.
+    Otherwise the facts of each hot key are dealt out in pieces, and only the lookup rows of those
+    keys are copied to meet them.
+
+    ``keys_from`` may name a table that is cheaper to scan than the facts and has all their keys,
+    at least as often. ``how`` is any join that keeps no unmatched lookup rows.
     """
-    keys = list(keys)
-    if estimated_bytes(lookup) <= _setting(facts, "autoBroadcastJoinThreshold"):
+    keys, keyed = list(keys), facts if keys_from is None else keys_from
+    threshold = _setting(facts, "autoBroadcastJoinThreshold")
+    if estimated_bytes(lookup) <= threshold:
         return facts.join(F.broadcast(lookup), keys, how)
+    if how != "inner" and estimated_bytes(keyed) <= threshold:
+        needed = lookup.join(F.broadcast(keyed.select(keys).distinct()), keys, "left_semi")
+        return facts.join(needed, keys, how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _hot_keys(facts if count_keys_in is None else count_keys_in, key_hash)
+    hot = _hot_keys(keyed, key_hash)
     if not hot:
         return facts.join(lookup, keys, how)
 

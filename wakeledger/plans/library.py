@@ -77,7 +77,7 @@ def dangling_references(spark: SparkSession, source: Source) -> DataFrame:
     versions = parsed.where("kind = 'processes' AND fault IS NULL").drop("kind")
     references = mentions(newest(versions)).groupBy("process_id", *ENTITY).count()
     return (
-        join_lookup(references, targets, ENTITY, count_keys_in=mentions(versions))
+        join_lookup(references, targets, ENTITY, keys_from=mentions(versions))
         .where("usable IS NOT TRUE")
         .selectExpr(
             "process_id",

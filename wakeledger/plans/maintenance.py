@@ -69,16 +69,15 @@ class ExchangeLedger:
 
     def add_runs(self, model: Model, runs: DataFrame) -> None:
         """Merge the runs that are complete and not yet registered, in one commit."""
-        fresh = with_process_id(complete_runs(runs)).drop("process_name")
-        if "runs" not in self._store:
-            relevant = runs
-        else:
-            registered = self.runs()
-            fresh = materialize(fresh.join(registered, "run_id", "left_anti"), "new-runs")
+        fresh = relevant = with_process_id(complete_runs(runs)).drop("process_name")
+        if "runs" in self._store:
+            delivered = materialize(fresh, "delivered")
+            touched = delivered.select("process_id").distinct()
+            earlier = join_lookup(self.runs(), touched, ["process_id"], "left_semi")
+            earlier = materialize(earlier, "earlier")
+            fresh = delivered.join(earlier, "run_id", "left_anti")
             if fresh.isEmpty():
                 return
-            touched = fresh.select("process_id").distinct()
-            earlier = join_lookup(registered, touched, ["process_id"], "left_semi")
             relevant = earlier.unionByName(fresh)
         self._store.write(
             {"runs": fresh, "exchanges": model.exchanges(distinct_scenarios(relevant))}

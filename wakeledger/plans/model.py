@@ -130,10 +130,10 @@ class Model:
 
     def with_places(self, rows: DataFrame) -> DataFrame:
         """Add the figures of the route and the origin port. A row without a match stays."""
-        # The scenarios have the runs' hot keys, and the runs can be scanned without a shuffle.
+        # The scenarios have the keys of the runs, and the runs can be scanned without a shuffle.
         scanned = self.runs if rows is vars(self).get("scenarios") else rows
-        routed = join_lookup(rows, self.inputs.routes, ROUTE, count_keys_in=scanned)
-        return join_lookup(routed, self.inputs.origins, ["origin"], count_keys_in=scanned)
+        routed = join_lookup(rows, self.inputs.routes, ROUTE, keys_from=scanned)
+        return join_lookup(routed, self.inputs.origins, ["origin"], keys_from=scanned)
 
     def with_vessel(self, rows: DataFrame) -> DataFrame:
         """Add the figures of the vessel and its type, the sailing assumptions, and all power.

@@ -117,7 +117,7 @@ def frequent_origins(spark: SparkSession, source: Source, min_percent: float = 1
     totals = pin(runs.groupBy("ship_type").agg(F.count("*").alias("n_type_runs")))
     pairs = runs.groupBy("ship_type", "origin").agg(F.count("*").alias("approx_runs"))
     return (
-        join_lookup(pairs, totals, ["ship_type"], "inner", count_keys_in=runs)
+        join_lookup(pairs, totals, ["ship_type"], "inner", keys_from=runs)
         .where(F.col("approx_runs") * 100 >= F.col("n_type_runs") * min_percent)
         .select("ship_type", "origin", "n_type_runs", "approx_runs")
     )
