@@ -22,7 +22,7 @@ from tests.builders import (
     voyage_folder,
     write_tables,
 )
-from wakeledger import Model, Publishing, Settings
+from wakeledger import Model, Publishing, Settings, publish_dataset, published_folder
 from wakeledger.plans import exports, inventory, packaging, release
 from wakeledger.sources.schemas import TABLES, ddl
 
@@ -52,8 +52,8 @@ def snapshot(folder: Path) -> dict[Path, int]:
 @pytest.fixture(scope="module")
 def published(spark, awkward_folder, tmp_path_factory):
     out = tmp_path_factory.mktemp("published")
-    release.publish_dataset(spark, awkward_folder, out=str(out))
-    return Path(release.published_folder(spark, str(out)))
+    publish_dataset(spark, awkward_folder, out=str(out))
+    return Path(published_folder(spark, str(out)))
 
 
 def test_a_process_document_in_full(spark, tmp_path):
@@ -107,23 +107,27 @@ def test_a_release_is_whole(spark, published):
 def test_publishing_the_same_rows_in_another_order_changes_nothing(spark, published, tmp_path):
     before = snapshot(published.parent)
     reordered = write_tables(tmp_path, {name: rows[::-1] for name, rows in awkward_rows().items()})
-    release.publish_dataset(spark, reordered, out=str(published.parent))
+    publish_dataset(spark, reordered, out=str(published.parent))
     assert snapshot(published.parent) == before
 
 
-def test_a_new_release_supersedes_the_old_and_leaves_it_in_place(spark, tmp_path):
-    out = f"{tmp_path}/out"
-    release.publish_dataset(spark, voyage_folder(tmp_path / "old"), out=out)
-    old = release.published_folder(spark, out)
-    changed = voyage_folder(tmp_path / "new", runs=[run(1, origin="Eastport")])
-    listed = release.publish_dataset(spark, changed, out=out).where("kind = 'processes'")
-    assert [row.entity_id for row in listed.collect()] == [process_id(origin="Eastport")]
-    assert ("processes", process_id()) in read_documents(old)
+@pytest.mark.parametrize("file_per_document", [False, True])
+def test_a_changed_amount_makes_a_new_release_beside_the_old(spark, tmp_path, file_per_document):
+    def publish(dwell_hours: float) -> str:
+        source = voyage_folder(tmp_path / f"{dwell_hours}", origins=[("Southport", dwell_hours)])
+        publish_dataset(spark, source, out=f"{tmp_path}/out", file_per_document=file_per_document)
+        return published_folder(spark, f"{tmp_path}/out")
+
+    def fuel_used(folder: str) -> float:
+        return read_documents(folder)["processes", process_id()]["exchanges"][1]["amount"]
+
+    old, new = publish(18.2), publish(500.0)
+    assert fuel_used(new) > fuel_used(old) == 0.001389
 
 
 def test_one_file_per_document_holds_the_same_documents(spark, awkward_folder, published, tmp_path):
-    release.publish_dataset(spark, awkward_folder, out=str(tmp_path), file_per_document=True)
-    folder = Path(release.published_folder(spark, str(tmp_path)))
+    publish_dataset(spark, awkward_folder, out=str(tmp_path), file_per_document=True)
+    folder = Path(published_folder(spark, str(tmp_path)))
     single = {(p.parent.name, p.stem): json.loads(p.read_bytes()) for p in folder.glob("*/*.json")}
     assert single == read_documents(published)
 
@@ -143,7 +147,7 @@ def test_one_unused_library_flow_blocks_every_replacement(spark, tmp_path, caplo
 def test_a_package_refers_to_nothing_outside_itself(spark, sample_folder, tmp_path):
     listed = packaging.importable_release(spark, sample_folder, out=str(tmp_path)).collect()
     documents = {}
-    for path in sorted(Path(release.published_folder(spark, str(tmp_path))).glob("*.zip")):
+    for path in sorted(Path(published_folder(spark, str(tmp_path))).glob("*.zip")):
         with zipfile.ZipFile(path) as archive:
             packed = {name: json.loads(archive.read(name)) for name in archive.namelist()}
         assert packed.pop("olca-schema.json") == {"version": 2}

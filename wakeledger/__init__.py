@@ -1,8 +1,19 @@
 """Sea-freight emission inventories and life-cycle datasets on Apache Spark."""
 
 from wakeledger.plans.model import Model
+from wakeledger.plans.publishing import publish_dataset, published_folder
 from wakeledger.settings import Corrections, Publishing, Sailing, Settings
 from wakeledger.sources.inputs import Inputs
 from wakeledger.sources.worksheets import read_worksheets
 
-__all__ = ["Corrections", "Inputs", "Model", "Publishing", "Sailing", "Settings", "read_worksheets"]
+__all__ = [
+    "Corrections",
+    "Inputs",
+    "Model",
+    "Publishing",
+    "Sailing",
+    "Settings",
+    "publish_dataset",
+    "published_folder",
+    "read_worksheets",
+]

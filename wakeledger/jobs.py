@@ -18,6 +18,7 @@ from wakeledger.plans import (
     networks,
     packaging,
     planning,
+    publishing,
     release,
     reports,
     what_if,
@@ -26,6 +27,7 @@ from wakeledger.streaming import library as library_streams
 from wakeledger.streaming import runs as run_streams
 
 _MODULES = (
+    publishing,
     ingest,
     inventory,
     documentation,

@@ -1,15 +1,14 @@
 """The emission model wired to one set of inputs and settings."""
 
 from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.functions.cells import KWH, weighted_kwh
-from wakeledger.operators import exchanges, factors
+from wakeledger.operators import exchanges
 from wakeledger.operators.emissions import emission_rows, with_co2_intensity
-from wakeledger.operators.links import link_fuels
 from wakeledger.operators.scaling import (
     broadcast_if_small,
     computed_once,
@@ -25,11 +24,10 @@ from wakeledger.operators.scenarios import (
     with_process_id,
     with_product,
 )
-from wakeledger.operators.vessels import vessel_figures, with_assumptions, with_main_power
+from wakeledger.operators.vessels import with_assumptions, with_main_power
 from wakeledger.operators.voyages import kwh_rows, with_energy
-from wakeledger.session import in_parallel, together
-from wakeledger.settings import DEFAULTS, Settings
-from wakeledger.sources.inputs import Source, open_inputs
+from wakeledger.plans.lookups import Lookups
+from wakeledger.session import together
 from wakeledger.sources.schemas import TABLES
 from wakeledger.vocabulary import ROUTE, SCENARIO, VESSEL
 
@@ -39,18 +37,13 @@ PLACE_FIGURES = [name for name in {**TABLES["routes"], **TABLES["origins"]} if n
 _RATE_TABLES = ("emission_factors", "pollutants", "crosswalk", "fuel_map", "entities")
 
 
-class Model:
+class Model(Lookups):
     """The stages from runs to exchanges, as DataFrames.
 
     Methods take rows with the five scenario fields, which may be runs, distinct scenarios or
-    hypothetical voyages, and add columns to them. Derived lookups are computed once per model.
+    hypothetical voyages, and add columns to them.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS):
-        self.spark = spark
-        self.inputs = open_inputs(spark, source)
-        self.settings = settings
-
     def revised(self, tables: Mapping[str, DataFrame]) -> "Model":
         """A model over the same inputs with some tables swapped, reusing unaffected rates."""
         model = Model(self.spark, self.inputs.replace(**tables), self.settings)
@@ -58,10 +51,6 @@ class Model:
             model.exchange_rates = self.exchange_rates
         return model
 
-    def prepare(self, *lookups: str) -> None:
-        """Compute some of the derived lookups now, side by side, instead of on first use."""
-        in_parallel(self.spark, partial(getattr, self), lookups)
-
     @cached_property
     def runs(self) -> DataFrame:
         """The complete runs."""
@@ -77,57 +66,6 @@ class Model:
         """The distinct scenarios, with ``n_runs``."""
         return distinct_scenarios(self.inputs.runs)
 
-    @cached_property
-    def fleet(self) -> DataFrame:
-        return vessel_figures(self.inputs.vessels, self.inputs.service_loads)
-
-    @cached_property
-    def factors(self) -> DataFrame:
-        return factors.long_factors(self.inputs.emission_factors, self.inputs.pollutants)
-
-    @cached_property
-    def cell_factors(self) -> DataFrame:
-        return factors.cell_factors(self.factors)
-
-    @cached_property
-    def fuel_profiles(self) -> DataFrame:
-        return factors.fuel_profiles(self.inputs.emission_factors)
-
-    @cached_property
-    def pollutant_rates(self) -> DataFrame:
-        """Kilograms per kWh by fuel and pollutant; ``n_rows`` counts the factors behind them."""
-        rates = factors.pivot_rates(
-            self.cell_factors,
-            ["fuel", "pollutant"],
-            F.count("*").alias("n_rows"),
-            rate=factors.kg_per_kwh(self.settings.corrections),
-        )
-        return pin(rates)
-
-    @cached_property
-    def fuel_links(self) -> DataFrame:
-        return pin(link_fuels(self.inputs.fuel_map, self.inputs.entities))
-
-    @cached_property
-    def elementary_terms(self) -> DataFrame:
-        return exchanges.elementary_terms(self.cell_factors, self.inputs.crosswalk, self.settings)
-
-    @cached_property
-    def fuel_terms(self) -> DataFrame:
-        return exchanges.fuel_terms(self.cell_factors, self.fuel_links, self.settings)
-
-    @cached_property
-    def exchange_terms(self) -> DataFrame:
-        return self.elementary_terms.unionByName(self.fuel_terms, allowMissingColumns=True)
-
-    @cached_property
-    def exchange_rates(self) -> DataFrame:
-        """Every exchange of every fuel with its rates, and a slot for the reference row."""
-        self.prepare("elementary_terms", "fuel_links")
-        terms = exchanges.with_reference_slots(self.exchange_terms, self.inputs.emission_factors)
-        rates = exchanges.exchange_rates(terms.repartition("fuel"), self.settings.corrections)
-        return pin(exchanges.with_slots(rates))
-
     def with_places(self, rows: DataFrame) -> DataFrame:
         """Add the figures of the route and the origin port. A row without a match stays."""
         # The scenarios have the keys of the runs, and the runs can be scanned without a shuffle.
