@@ -107,6 +107,23 @@ def test_long_chains_are_followed_to_their_end(spark, tmp_path):
     assert all(closure[f"p{n}"][2:] == (200 - n, 200 - n, False) for n in range(201))
 
 
+def test_the_links_around_a_hub_are_not_joined_with_each_other(spark, tmp_path, monkeypatch):
+    sizes, write_links = [], graph.write_table
+
+    def recording(rows, path):
+        written = write_links(rows, path)
+        if "via" in rows.columns:
+            sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(graph, "write_table", recording)
+    spokes = [process(f"p{n}", buys("hub")) for n in range(100)]
+    hub = process("hub", *(buys(f"p{n}") for n in range(100)))
+    closure = networks.provider_closure(spark, write_tables(tmp_path, {"entities": [hub, *spokes]}))
+    assert {row[2:] for row in closure.collect()} == {(100, 1, True), (100, 2, True)}
+    assert sizes == [200]
+
+
 @TABLES
 def test_well_to_wake_adds_the_suppliers_burden(spark, request, tables):
     folder = request.getfixturevalue(tables)

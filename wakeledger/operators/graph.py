@@ -23,14 +23,16 @@ from wakeledger.session import together
 from wakeledger.sources import files
 from wakeledger.sources.scratch import scratch_folder, write_table
 
-# Links are doubled only if that yields at most this many times the rows handled so far.
+# Links are doubled only if that yields at most this many times the links followed so far. A pass
+# costs in proportion to its links, so none can cost much more than all the earlier ones together.
 DOUBLING_ALLOWANCE = 2
 
 # A sum has settled when a pass adds less than this fraction of it.
 TOLERANCE = 1e-13
 
-# A sum that still moves after chains of this length is taken to have no limit.
+# A sum that still moves after chains of this length, or this many passes, is given up on.
 LONGEST_CHAIN = 2**30
+MAX_PASSES = 500
 
 
 class NoLimitError(ArithmeticError):
@@ -95,15 +97,15 @@ def _settle(
     """
     spark = links.sparkSession
     steps, state = together(spark, partial(_Links, links), partial(_Table, start))
-    stride, handled, doubled = 1, 0, False
+    stride, followed, doubled = 1, 0, False
 
     def next_state() -> _Table:
         return state.replaced_by(advance(state.rows, steps.rows, doubled), changed)
 
     for n_passes in count(1):
-        handled += state.size + steps.size
+        followed += steps.size
         state, longer = together(
-            spark, next_state, partial(steps.doubled, chain_weight, DOUBLING_ALLOWANCE * handled)
+            spark, next_state, partial(steps.doubled, chain_weight, DOUBLING_ALLOWANCE * followed)
         )
         doubled = longer is not None
         if doubled:
@@ -147,19 +149,22 @@ def least_costs(links: DataFrame, sources: DataFrame, per_source: bool = False)
     return settled.select("node", "source", "cost")
 
 
-def chain_sums(links: DataFrame, direct: DataFrame, max_passes: int = 500) -> DataFrame:
+def chain_sums(links: DataFrame, direct: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Solve ``total = direct + sum of weight * total of via`` for each ``node`` and ``item``.
 
     The total is the limit over chains of every length. Repeated links and repeated direct rows add
-    up. Raises ``NoLimitError`` if a total grows or swings for ever.
+    up. Raises ``NoLimitError`` if a total grows, swings or still moves after ``max_passes``.
     """
 
+    def matters(term: str) -> Column:
+        return F.expr(f"abs({term}) > {TOLERANCE} * abs(total)")
+
     def advance(state: DataFrame, steps: DataFrame, just_doubled: bool) -> DataFrame:
         latest = "sent + received" if just_doubled else "received"
         own = state.selectExpr(
             "node", "item", "direct", "total", f"{latest} AS sent", "0D AS received"
         )
-        arrivals = _follow(steps, own.where("sent != 0").select("node", "item", "sent"))
+        arrivals = _follow(steps, own.where(matters("sent")).select("node", "item", "sent"))
         added = arrivals.selectExpr("node", "item", "0D", "weight * sent", "0D", "weight * sent")
         sums = (F.expr(f"sum({name}) AS {name}") for name in own.columns[2:])
         return own.union(added).groupBy("node", "item").agg(*sums)
@@ -169,7 +174,7 @@ def chain_sums(links: DataFrame, direct: DataFrame, max_passes: int = 500) -> Da
         links,
         start.selectExpr("*", "direct AS total", "0D AS sent", "direct AS received"),
         advance,
-        F.expr(f"abs(received) > {TOLERANCE} * abs(total)"),
+        matters("received"),
         F.expr("sum(weight * onward)"),
         max_passes,
     ).select("node", "item", "direct", "total")

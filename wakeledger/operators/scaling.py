@@ -102,7 +102,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join facts to a table that grows with the data, however skewed the facts' keys are.
 
-    The lookup is broadcast while it is within ``spark.sql.autoBroadcastJoinThreshold``. If only the
+    Spark broadcasts a lookup that is within ``spark.sql.autoBroadcastJoinThreshold``. If only the
     facts are, as in a stream's batch, their keys pick the lookup rows before any is shuffled.
     Otherwise the facts of each hot key are dealt out in pieces, and only the lookup rows of those
     keys are copied to meet them.
@@ -113,8 +113,8 @@ def join_lookup(
     keys, keyed = list(keys), facts if keys_from is None else keys_from
     threshold = _setting(facts, "autoBroadcastJoinThreshold")
     if estimated_bytes(lookup) <= threshold:
-        return facts.join(F.broadcast(lookup), keys, how)
-    if how != "inner" and estimated_bytes(keyed) <= threshold:
+        return facts.join(lookup, keys, how)
+    if estimated_bytes(keyed) <= threshold:
         needed = lookup.join(F.broadcast(keyed.select(keys).distinct()), keys, "left_semi")
         return facts.join(needed, keys, how)
 

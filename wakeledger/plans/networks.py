@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.cells import KWH
 from wakeledger.operators.entities import current
-from wakeledger.operators.graph import chain_sums, least_costs
+from wakeledger.operators.graph import MAX_PASSES, chain_sums, least_costs
 from wakeledger.operators.library import (
     exchange_fields,
     flat_exchanges,
@@ -84,12 +84,14 @@ def supply_system(entities: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links, direct
 
 
-def upstream_inventory(spark: SparkSession, source: Source) -> DataFrame:
+def upstream_inventory(
+    spark: SparkSession, source: Source, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Each process's cradle-to-gate emissions per unit of product, loops included.
 
     Raises ``NoLimitError`` if a loop consumes as much as it makes, or more.
     """
-    totals = chain_sums(*supply_system(open_inputs(spark, source).entities))
+    totals = chain_sums(*supply_system(open_inputs(spark, source).entities), max_passes)
     return totals.where("total != 0").selectExpr(
         "node AS process_id", "item AS flow_uuid", "direct AS direct_kg", "total AS total_kg"
     )

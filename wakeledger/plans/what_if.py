@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.functions.cells import KWH, cells_of, summed_kwh, total_kwh, weighted_kwh
+from wakeledger.functions.cells import cells_of, summed_kwh, total_kwh, weighted_kwh
 from wakeledger.functions.roots import greatest_root
 from wakeledger.operators.emissions import co2_mass, pool_energy
 from wakeledger.operators.exchanges import amount_per_tkm, units_per_kwh
@@ -138,15 +138,13 @@ def fuel_switch_effects(
     """
     model = Model(spark, source, settings)
     voyages = (
-        model.sound(model.runs, *SCENARIO, *KWH)
-        .groupBy(*ROUTE, *VESSEL)
-        .agg(
-            F.expr("sort_array(collect_set(fuel)) AS fuels"),
-            *(F.expr(f"max({name}) AS {name}") for name in KWH),
-        )
+        model.sound(model.runs, *SCENARIO, *PLACE_FIGURES)
+        .groupBy(*ROUTE, *VESSEL, *PLACE_FIGURES)
+        .agg(F.expr("sort_array(collect_set(fuel)) AS fuels"))
+        .where("size(fuels) > 1")
     )
     switches = (
-        voyages.where("size(fuels) > 1")
+        with_energy(model.with_vessel(voyages))
         .groupBy("ship_type", "fuels")
         .agg(F.count("*").alias("n_voyages"), *summed_kwh())
         .withColumn("from_fuel", F.explode("fuels"))
