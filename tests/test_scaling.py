@@ -68,7 +68,8 @@ def test_a_key_with_a_third_of_the_rows_is_dealt_out(spark, large_tables, hot_ke
 
 
 @pytest.mark.parametrize(
-    "name", ["co2_intensity", "process_documents", "flow_catalog", "provider_closure"]
+    "name",
+    ["co2_intensity", "emission_rollup", "process_documents", "flow_catalog", "provider_closure"],
 )
 def test_jobs_need_no_broadcast(spark, awkward_folder, large_tables, plan_of, name):
     result = JOBS[name](spark, awkward_folder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeledger.functions.cells import cells_of, column_name, column_names, summed_kwh
 from wakeledger.functions.text import context_path
 from wakeledger.operators.factors import kg_per_kwh
-from wakeledger.operators.scaling import broadcast_if_small
+from wakeledger.operators.scaling import join_small
 from wakeledger.operators.voyages import is_fully_modelled
 from wakeledger.settings import Corrections
 from wakeledger.vocabulary import ENGINES, SHORT_TONS_PER_KG
@@ -37,7 +37,7 @@ def with_co2_intensity(energy: DataFrame, fuel_profiles: DataFrame) -> DataFrame
     A voyage is sound when its figure rests on no missing power or duration and no negative time,
     and both its CO2 and its transport work are positive.
     """
-    fuelled = energy.join(broadcast_if_small(fuel_profiles), "fuel", "left")
+    fuelled = join_small(energy, fuel_profiles, ["fuel"], "left")
     return fuelled.withColumn("co2_kg", co2_mass()).withColumns(
         {
             "g_per_tkm": grams_per_tkm(F.col("co2_kg")),
@@ -56,7 +56,7 @@ def pool_energy(energy: DataFrame, *keys: Column | str) -> DataFrame:
 
 def emission_rows(kwh_rows: DataFrame, cells: DataFrame, corrections: Corrections) -> DataFrame:
     """Pair rows of fuel, zone, leg, engine and kWh with each factor that applies to them."""
-    paired = kwh_rows.join(broadcast_if_small(cells), ["fuel", "zone", "leg", "engine"])
+    paired = join_small(kwh_rows, cells, ["fuel", "zone", "leg", "engine"])
     mass = kg_per_kwh(corrections) * F.col("kwh")
     return paired.withColumns(
         {"context": context_path("zone", "leg"), "mass_kg": mass, "short_tons": short_tons(mass)}

@@ -14,7 +14,7 @@ from wakeledger.functions.numbers import or_one, or_zero, round_significant
 from wakeledger.functions.quality import RELIABILITY, TIMELINESS, downgrade, format_scores
 from wakeledger.functions.text import context_path
 from wakeledger.operators.factors import kg_per_kwh, pivot_rates
-from wakeledger.operators.scaling import broadcast_if_small
+from wakeledger.operators.scaling import broadcast_if_small, join_small
 from wakeledger.settings import Corrections, Publishing, Settings
 from wakeledger.vocabulary import ELEMENTARY_FLOW, PRODUCT_FLOW, SCENARIO, SECONDARY, TONNE_KM
 
@@ -152,7 +152,7 @@ def describe_exchanges(scenarios: DataFrame, rates: DataFrame, publishing: Publi
         "is_input": False,
         "dqi": "",
     }
-    return scenarios.join(broadcast_if_small(rates), "fuel", "left").withColumns(
+    return join_small(scenarios, rates, ["fuel"], "left").withColumns(
         {name: F.when(is_reference, own).otherwise(F.col(name)) for name, own in reference.items()}
     )
 

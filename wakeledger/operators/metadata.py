@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.numbers import plain_decimal
 from wakeledger.functions.text import slug, strip_trailing_space, title_case
-from wakeledger.operators.scaling import broadcast_if_small
+from wakeledger.operators.scaling import join_small
 from wakeledger.settings import Settings
 from wakeledger.vocabulary import SCENARIO
 
@@ -45,7 +45,7 @@ def load_prose(templates: DataFrame) -> Prose:
 def with_exchange_counts(scenarios: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``n_exchanges``, the number of exchange rows that each scenario will have."""
     sizes = rates.where("is_reference").selectExpr("fuel", "n_slots AS n_exchanges")
-    return scenarios.join(broadcast_if_small(sizes), "fuel", "left").fillna({"n_exchanges": 1})
+    return join_small(scenarios, sizes, ["fuel"], "left").fillna({"n_exchanges": 1})
 
 
 def constant_attributes(over: str = "") -> list[str]:

@@ -126,13 +126,24 @@ def join_lookup(
     by_key = ", ".join(f"{key}, {n_pieces}" for key, n_pieces in hot.items())
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})"
     pieces = F.expr(f"if({is_hot}, map({by_key})[{key_hash}], 1)")
+    # A float sum can differ when a task is repeated, and must not move its row to another piece.
+    exact = (name for name, data_type in facts.dtypes if data_type != "double")
     # The salt leads the join keys and includes their hash, so sorting rarely has to compare text.
-    dealt = facts.withColumn("salt", F.xxhash64(*keys, F.pmod(F.hash(*facts.columns), pieces)))
+    dealt = facts.withColumn("salt", F.xxhash64(*keys, F.pmod(F.hash(*exact), pieces)))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     copied = copied.withColumn("salt", F.xxhash64(*keys, "salt"))
     return dealt.join(copied, ["salt", *keys], how).drop("salt")
 
 
+def join_small(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts to a hand-kept lookup: by broadcast while it is small, else as ``join_lookup``."""
+    if estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return join_lookup(facts, lookup, keys, how)
+
+
 def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:
     """Repeat each row, where it lies, for every row of a short list of options.
 

@@ -8,7 +8,7 @@ from wakeledger.operators.emissions import short_tons
 from wakeledger.operators.exchanges import amount_per_tkm, exchange_rates, mapped_cells
 from wakeledger.operators.factors import kg_per_kwh, pivot_rates
 from wakeledger.operators.links import link_fuels
-from wakeledger.operators.scaling import broadcast_if_small, pin
+from wakeledger.operators.scaling import join_small, pin
 from wakeledger.operators.scenarios import with_identity
 from wakeledger.operators.vessels import power_rows, vessels_in_use
 from wakeledger.operators.voyages import (
@@ -101,7 +101,7 @@ def mapped_emissions(
         ["fuel", *flow],
         rate=kg_per_kwh(settings.corrections) * F.col("conversion_factor"),
     )
-    rated = model.energy(model.spread_runs).join(broadcast_if_small(pin(rates)), "fuel")
+    rated = join_small(model.energy(model.spread_runs), pin(rates), ["fuel"])
     return rated.withColumn("amount", weighted_kwh()).selectExpr(
         "run_id", *flow, "amount", "try_divide(amount, tkm) AS per_tkm"
     )
@@ -135,7 +135,7 @@ def fuel_links(spark: SparkSession, source: Source) -> DataFrame:
 
 def _unrounded_amounts(model: Model, energy: DataFrame, terms: DataFrame) -> DataFrame:
     corrections = model.settings.corrections
-    rated = energy.join(broadcast_if_small(pin(exchange_rates(terms, corrections))), "fuel")
+    rated = join_small(energy, pin(exchange_rates(terms, corrections)), ["fuel"])
     return rated.withColumn("amount", amount_per_tkm(corrections))
 
 

@@ -10,10 +10,10 @@ from wakeledger.functions.cells import KWH, weighted_kwh
 from wakeledger.operators import exchanges
 from wakeledger.operators.emissions import emission_rows, with_co2_intensity
 from wakeledger.operators.scaling import (
-    broadcast_if_small,
     computed_once,
     fill_cluster,
     join_lookup,
+    join_small,
     pin,
     spread,
 )
@@ -78,8 +78,8 @@ class Model(Lookups):
 
         A what-if job brings assumptions of its own as columns, or a ``speed_factor`` for transit.
         """
-        found = rows.join(broadcast_if_small(self.fleet), VESSEL, "left")
-        found = found.join(broadcast_if_small(self.inputs.ship_types), "ship_type", "left")
+        found = join_small(rows, self.fleet, VESSEL, "left")
+        found = join_small(found, self.inputs.ship_types, ["ship_type"], "left")
         if "speed_factor" in rows.columns:
             found = found.withColumn("speed_ratio", F.expr("speed_ratio * speed_factor"))
         return with_main_power(with_assumptions(found, self.settings.sailing))
@@ -117,14 +117,14 @@ class Model(Lookups):
 
     def with_masses(self, energy: DataFrame) -> DataFrame:
         """Repeat rows of fuel and energy for each pollutant of the fuel, with its ``mass_kg``."""
-        rated = energy.join(broadcast_if_small(self.pollutant_rates), "fuel")
+        rated = join_small(energy, self.pollutant_rates, ["fuel"])
         return rated.withColumn("mass_kg", weighted_kwh())
 
     def with_masses_of(self, energy: DataFrame, **pollutants: str) -> DataFrame:
         """Trade the energy of each row for the kilograms of some pollutants, as named columns."""
         for name, pollutant in pollutants.items():
             rates = self.pollutant_rates.where(F.col("pollutant") == pollutant)
-            rated = energy.join(broadcast_if_small(rates), "fuel")
+            rated = join_small(energy, rates, ["fuel"])
             energy = rated.select(*energy.columns, weighted_kwh().alias(name))
         return computed_once(energy.drop(*KWH))
 

@@ -17,6 +17,7 @@ from wakeledger.operators.scaling import (
     computed_once,
     for_each_option,
     join_lookup,
+    join_small,
     pin,
     spread,
 )
@@ -48,7 +49,7 @@ def _runs_with_rates(model: Model, affected: str, **rates) -> DataFrame:
         rate=kg_per_kwh(Corrections()),
         **rates,
     )
-    return model.energy(model.runs).join(broadcast_if_small(pin(pivoted.where("affected"))), "fuel")
+    return join_small(model.energy(model.runs), pin(pivoted.where("affected")), ["fuel"])
 
 
 def low_load_emissions(
@@ -99,7 +100,7 @@ def corrected_exchanges(
     amounts = (
         amount_per_tkm(chosen, f"{v}_rate").alias(f"{v}_amount") for v, chosen in variants.items()
     )
-    rated = model.scenario_energy.join(broadcast_if_small(pin(rates)), "fuel")
+    rated = join_small(model.scenario_energy, pin(rates), ["fuel"])
     return rated.select(*SCENARIO, "flow_uuid", *amounts)
 
 
