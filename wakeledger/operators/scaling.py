@@ -86,11 +86,15 @@ def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
     One pass with a heavy-hitters sketch finds them. Pieces go by a key's share of the rows, so all
     hot keys together have no more than a few per shuffle partition.
     """
+    n_pieces = PIECES_PER_PARTITION * _setting(rows, "shuffle.partitions")
     commonest = F.expr(f"approx_top_k({key_hash}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    n_rows, found = rows.agg(F.count("*"), commonest).first()
-    piece = n_rows / (PIECES_PER_PARTITION * _setting(rows, "shuffle.partitions"))
-    least = max(piece, n_rows / MAX_HOT_KEYS, 1)
-    return {key: math.ceil(count / piece) for key, count in found if count > least}
+    hot = (
+        rows.agg(F.count("*").alias("n_rows"), commonest.alias("commonest"))
+        .selectExpr("n_rows", "inline(commonest) AS (key, copies)")
+        .where(f"copies > greatest(n_rows / {min(n_pieces, MAX_HOT_KEYS)}, 1)")
+        .selectExpr("key", f"ceil(copies / n_rows * {n_pieces})")
+    )
+    return dict(hot.collect())
 
 
 def join_lookup(
