@@ -11,7 +11,7 @@ from wakeledger.operators.scaling import spread
 from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
-from wakeledger.session import preferring, together
+from wakeledger.session import together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources import files
 from wakeledger.sources.csv import DIALECT, csv_writer
@@ -22,20 +22,17 @@ from wakeledger.sources.scratch import scratch_folder
 from wakeledger.sources.store import Manifest
 from wakeledger.vocabulary import SCENARIO
 
-OPEN_FILES_PER_TASK = 40
-
 
 def write_exchange_csv(model: Model, folder: str) -> DataFrame:
     """Write the exchange table as CSV, one folder per ship type, and return a scan of the files.
 
     A folder's name is the type's slug and a hash of its exact spelling, so that look-alikes stay
-    apart on any file system. The type itself is in the files.
+    apart on any file system. The type itself is in the files. Each task sorts its rows by folder,
+    unless the session sets ``spark.sql.maxConcurrentOutputFileWriters``.
     """
     name = F.concat_ws("-", F.left(slug("ship_type"), F.lit(60)), F.hex(F.xxhash64("ship_type")))
     rows = model.fan_out(model.spread_activities(model.scenarios).withColumn("ship", name))
-    # With a file open for each ship type, a task need not sort its exchanges by folder.
-    with preferring(model.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK):
-        csv_writer(rows.select(*EXCHANGE_COLUMNS, "ship")).partitionBy("ship").save(folder)
+    csv_writer(rows.select(*EXCHANGE_COLUMNS, "ship")).partitionBy("ship").save(folder)
 
     reader = model.spark.read.schema(rows.select(EXCHANGE_COLUMNS).schema).options(**DIALECT)
     return reader.csv(folder, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)

@@ -28,7 +28,10 @@ def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
 
 @contextmanager
 def preferring(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
-    """Give a Spark setting a value within a block, unless the user has chosen one."""
+    """Give a Spark setting a value within a block, unless the user has chosen one.
+
+    Other threads see the value come and go, so it must be one that a running query can do without.
+    """
     if spark.conf.get(setting, None) is not None:
         yield
         return
