@@ -26,6 +26,12 @@ def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
     return together(spark, *(partial(action, item) for item in items))
 
 
+def prefer(spark: SparkSession, setting: str, value: str | int | bool) -> None:
+    """Give a Spark setting a value for the rest of the session, unless it has one already."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 @contextmanager
 def preferring(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
     """Give a Spark setting a value within a block, unless the user has chosen one.
