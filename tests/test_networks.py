@@ -9,9 +9,19 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.builders import buys, by_key, emits, process, product, write_tables
+from tests.builders import (
+    buys,
+    by_key,
+    emits,
+    one_voyage,
+    process,
+    product,
+    voyage_folder,
+    write_tables,
+)
 from tests.comparison import defined_rows, run_sql
-from wakeledger.operators import graph
+from wakeledger.operators import elimination, graph
+from wakeledger.operators.reach import reach_of_each
 from wakeledger.plans import networks
 
 TABLES = pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
@@ -62,11 +72,82 @@ def test_results_do_not_depend_on_when_links_are_doubled(spark, monkeypatch, all
     assert by_key(nearest, "node") == best and len(best) > 20
 
     weak = links.withColumn("weight", links.weight / -40)
-    sums = graph.chain_sums(weak, starts.selectExpr("node", "0 AS item", "1D AS direct"))
+    sums = graph.sums_by_length(weak, starts.selectExpr("node", "0 AS item", "1D AS direct"))
     exact = np.linalg.solve(np.eye(40) + matrix / 40, np.arange(40) < 3)
     totals = dict(sums.select("node", "total").collect())
     assert totals == approx({node: exact[node] for node in best}, rel=1e-9, abs=0)
 
+    hops = {node: dict.fromkeys(matrix[node].nonzero()[0].tolist(), 1) for node in range(40)}
+    reach = {node: dijkstra(hops, node) for node in hops}
+    assert set(reach_of_each(links).collect()) == {
+        (n, len(own.keys() - {n}), len(reach[n]) - 1, max(reach[n].values()), in_loop)
+        for n, own in hops.items()
+        if own
+        for in_loop in [any(n in reach[via] for via in own)]
+    }
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The number of rows of each table that the passes write."""
+    sizes, write_table = [], graph.write_table
+
+    def recording(rows, path):
+        table = write_table(rows, path)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(graph, "write_table", recording)
+    return sizes
+
+
+def two_way_hub(spark, n_spokes: int, gain: float):
+    both_ways = f"stack(2, 0L, id, {gain / n_spokes}D, id, 0L, 1D) AS (node, via, weight)"
+    return spark.range(1, n_spokes + 1).selectExpr(both_ways)
+
+
+def totals_from_first_node(links) -> dict[int, float]:
+    direct = links.sparkSession.range(1).selectExpr("id AS node", "0 AS item", "1D AS direct")
+    return dict(elimination.chain_sums(links, direct).select("node", "total").collect())
+
+
+def as_links(spark, matrix):
+    rows = [(int(i), int(j), float(weight)) for (i, j), weight in np.ndenumerate(matrix) if weight]
+    return spark.createDataFrame(rows, "node bigint, via bigint, weight double")
+
+
+@pytest.mark.parametrize(("gain", "total"), [(0.9, 10), (0.999, 1000), (-0.999, 1 / 1.999)])
+def test_a_loop_through_a_large_hub_is_solved_in_few_passes(spark, written, gain, total):
+    totals = totals_from_first_node(two_way_hub(spark, 2_500, gain))
+    assert totals == approx(dict.fromkeys(range(2_501), total), rel=1e-9)
+    assert len(written) <= 12 and max(written) <= 5_001
+
+
+@pytest.mark.parametrize("gain", [1.0, 1.5, -1.0])
+def test_a_large_hub_without_a_limit_is_refused_at_once(spark, written, gain):
+    with pytest.raises(graph.NoLimitError):
+        totals_from_first_node(two_way_hub(spark, 2_500, gain))
+    assert len(written) <= 12
+
+
+def test_a_tangle_too_dense_to_eliminate_is_added_up(spark):
+    matrix = np.zeros((16, 16))
+    matrix[1:13, 1:13] = np.random.default_rng(0).random((12, 12)) / 30
+    matrix[1, 0] = matrix[13, 2] = matrix[14, 13] = matrix[3, 15] = matrix[15, 4] = 0.5
+    exact = np.linalg.solve(np.eye(16) - matrix, np.eye(16)[0])
+    assert totals_from_first_node(as_links(spark, matrix)) == approx(dict(enumerate(exact)), 1e-9)
+
+
+def test_credits_decide_whether_a_strong_loop_has_a_limit(spark):
+    damped = totals_from_first_node(as_links(spark, [[0.6, 0.6], [-0.6, 0.6]]))
+    assert damped == approx({0: 0.4 / 0.52, 1: -0.6 / 0.52}, rel=1e-9)
+    with pytest.raises(graph.NoLimitError):
+        totals_from_first_node(as_links(spark, [[0.5, 1.0], [-1.0, 1.2]]))
+
+
+def test_a_loop_that_carries_nothing_may_gain(spark):
+    assert totals_from_first_node(as_links(spark, [[0, 1, 0], [0, 0, 2], [0, 2, 0]])) == {0: 1}
+
 
 def upstream_totals(spark, folder: str) -> dict[tuple[str, str], float]:
     rows = by_key(networks.upstream_inventory(spark, folder), "process_id", "flow_uuid")
@@ -107,21 +188,23 @@ def test_long_chains_are_followed_to_their_end(spark, tmp_path):
     assert all(closure[f"p{n}"][2:] == (200 - n, 200 - n, False) for n in range(201))
 
 
-def test_the_links_around_a_hub_are_not_joined_with_each_other(spark, tmp_path, monkeypatch):
-    sizes, write_links = [], graph.write_table
+def test_the_closure_round_a_hub_holds_no_row_per_pair(spark, written):
+    closure = reach_of_each(two_way_hub(spark, 20_000, 1.0)).drop("node")
+    hub, spoke = (20_000, 20_000, 1, True), (1, 20_000, 2, True)
+    assert Counter(closure.collect()) == {hub: 1, spoke: 20_000}
+    assert sum(written) <= 40_000 + 2 * 20_001
 
-    def recording(rows, path):
-        written = write_links(rows, path)
-        if "via" in rows.columns:
-            sizes.append(written.count())
-        return written
 
-    monkeypatch.setattr(graph, "write_table", recording)
-    spokes = [process(f"p{n}", buys("hub")) for n in range(100)]
-    hub = process("hub", *(buys(f"p{n}") for n in range(100)))
-    closure = networks.provider_closure(spark, write_tables(tmp_path, {"entities": [hub, *spokes]}))
-    assert {row[2:] for row in closure.collect()} == {(100, 1, True), (100, 2, True)}
-    assert sizes == [200]
+def test_well_to_wake_depends_only_on_its_providers_chains(spark, tmp_path):
+    runaway = process("runaway", product(), emits("co2", 1.0), buys("runaway", 2.0))
+    entities = [*one_voyage()["entities"], runaway]
+    folder = voyage_folder(tmp_path / "apart", entities=entities)
+    # Half a kilogram for each of the 0.001389 kg of fuel per tonne-kilometre.
+    assert networks.well_to_wake_intensity(spark, folder).first().supply_g == approx(0.6946, 1e-3)
+
+    entities.append(process("refining", product(), buys("runaway"), name="Refining", on=1))
+    with pytest.raises(graph.NoLimitError):
+        networks.well_to_wake_intensity(spark, voyage_folder(tmp_path / "fed", entities=entities))
 
 
 @TABLES

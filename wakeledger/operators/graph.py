@@ -10,9 +10,8 @@ links. Sparse graphs then need a logarithmic number of passes, while the links a
 alone.
 """
 
-from collections.abc import Callable
-from functools import cached_property, partial
-from itertools import count
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -30,30 +29,33 @@ DOUBLING_ALLOWANCE = 2
 # A sum has settled when a pass adds less than this fraction of it.
 TOLERANCE = 1e-13
 
-# A sum that still moves after chains of this length, or this many passes, is given up on.
-LONGEST_CHAIN = 2**30
-MAX_PASSES = 500
+# Rounding hides the difference between a loop that loses less than this and one that loses nothing.
+LEAST_LOSS = 1e-12
 
 
 class NoLimitError(ArithmeticError):
     """A sum over ever longer chains does not settle, as when a loop uses up all that it makes."""
 
 
-class _Table:
-    """Rows written to the shared folder, with counts that were taken on the way."""
+class Table:
+    """Rows written to the shared folder, with their ``size`` and ``counts`` taken on the way."""
 
-    def __init__(self, rows: DataFrame, changed: Column | None = None):
+    def __init__(self, rows: DataFrame, **counted: Column):
         seen = Observation()
-        counts = (
-            F.count(F.lit(1)).alias("size"),
-            F.count_if(F.lit(True) if changed is None else changed).alias("n_changed"),
-        )
+        counts = (F.count_if(test).alias(name) for name, test in counted.items())
+        watched = rows.observe(seen, F.count(F.lit(1)).alias("size"), *counts)
         self._folder = scratch_folder(rows.sparkSession, "graph")
-        self.rows = write_table(rows.observe(seen, *counts), f"{self._folder}/rows")
-        self.size, self.n_changed = seen.get["size"], seen.get["n_changed"]
+        self.rows = write_table(watched, f"{self._folder}/rows")
+        self.size, self.counts = seen.get["size"], seen.get
+
+    @staticmethod
+    def scan(tables: Sequence["Table"]) -> DataFrame:
+        """The rows of some tables of one schema, in a single scan."""
+        reader = tables[0].rows.sparkSession.read.schema(tables[0].rows.schema)
+        return reader.parquet(*(f"{table._folder}/rows" for table in tables))
 
-    def replaced_by(self, rows: DataFrame, changed: Column | None = None) -> "_Table":
-        successor = _Table(rows, changed)
+    def replaced_by(self, rows: DataFrame, **counted: Column) -> "Table":
+        successor = Table(rows, **counted)
         self.discard()
         return successor
 
@@ -61,130 +63,121 @@ class _Table:
         files.discard(self.rows.sparkSession, self._folder)
 
 
-def _follow(links: DataFrame, values: DataFrame) -> DataFrame:
+def follow(links: DataFrame, values: DataFrame) -> DataFrame:
     """Hand each node's values to the nodes that link to it."""
     return join_lookup(links, values.withColumnRenamed("node", "via"), ["via"], "inner")
 
 
-class _Links(_Table):
-    @cached_property
-    def n_two_link_chains(self) -> float:
-        ends = self.rows.selectExpr("stack(2, via, 1D, 0D, node, 0D, 1D) AS (middle, n_in, n_out)")
-        through = ends.groupBy("middle").agg(F.expr("sum(n_in) * sum(n_out) AS chains"))
-        return through.agg(F.sum("chains")).first()[0] or 0.0
-
-    def doubled(self, chain_weight: Column, max_chains: int) -> "_Links | None":
-        """Links that each stand for two of these, or None if there would be too many to join."""
-        if self.n_two_link_chains > max_chains:
-            return None
-        onward = self.rows.selectExpr("node", "via AS far_end", "weight AS onward")
-        chains = _follow(self.rows, onward).groupBy("node", F.col("far_end").alias("via"))
-        return _Links(chains.agg(chain_weight.alias("weight")))
-
-
-def _settle(
-    links: DataFrame,
-    start: DataFrame,
-    advance: Callable[[DataFrame, DataFrame, bool], DataFrame],
-    changed: Column,
-    chain_weight: Column,
-    max_passes: int | None = None,
-) -> DataFrame:
-    """Apply ``advance(state, links, just_doubled)`` until no row has ``changed``.
+class Steps:
+    """Links that each stand for all chains of exactly ``stride`` of the given links.
 
     ``chain_weight`` aggregates the ``weight`` and ``onward`` weight of all two-link chains between
     two nodes into the weight of one link.
     """
-    spark = links.sparkSession
-    steps, state = together(spark, partial(_Links, links), partial(_Table, start))
-    stride, followed, doubled = 1, 0, False
 
-    def next_state() -> _Table:
-        return state.replaced_by(advance(state.rows, steps.rows, doubled), changed)
+    def __init__(self, links: DataFrame, chain_weight: Column):
+        self._table, self._chain_weight = Table(links), chain_weight
+        self._n_followed, self._n_chains = 0, None
+        self.stride, self.just_doubled = 1, False
+
+    def take(self, one_pass: Callable[[DataFrame], Table]) -> Table:
+        """Run a pass over the links, and meanwhile double them for the next if that is cheap."""
+        links = self._table.rows
+        self._n_followed += self._table.size
+        result, longer = together(links.sparkSession, partial(one_pass, links), self._doubled)
+        self.just_doubled = longer is not None
+        if self.just_doubled:
+            self._table.discard()
+            self._table, self._n_chains, self.stride = longer, None, 2 * self.stride
+        return result
+
+    def _doubled(self) -> Table | None:
+        links = self._table.rows
+        if self._n_chains is None:
+            ends = links.selectExpr("stack(2, via, 1D, 0D, node, 0D, 1D) AS (middle, n_in, n_out)")
+            through = ends.groupBy("middle").agg(F.expr("sum(n_in) * sum(n_out) AS chains"))
+            self._n_chains = through.agg(F.sum("chains")).first()[0] or 0
+        if self._n_chains > DOUBLING_ALLOWANCE * self._n_followed:
+            return None
+        onward = links.selectExpr("node", "via AS far_end", "weight AS onward")
+        chains = follow(links, onward).groupBy("node", F.col("far_end").alias("via"))
+        return Table(chains.agg(self._chain_weight.alias("weight")))
 
-    for n_passes in count(1):
-        followed += steps.size
-        state, longer = together(
-            spark, next_state, partial(steps.doubled, chain_weight, DOUBLING_ALLOWANCE * followed)
-        )
-        doubled = longer is not None
-        if doubled:
-            steps.discard()
-            steps, stride = longer, 2 * stride
-        if not state.n_changed:
-            steps.discard()
-            return state.rows
-        if n_passes == max_passes or stride > LONGEST_CHAIN:
-            raise NoLimitError(f"{state.n_changed} values still change after {n_passes} passes")
-
-
-def least_costs(links: DataFrame, sources: DataFrame, per_source: bool = False) -> DataFrame:
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._table.discard()
+
+
+def least_costs(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The least ``cost`` of each ``node`` that reaches a ``source``, over positive weights.
 
     ``sources`` has the starting ``node``, ``source`` and ``cost``. A node gets one row with its
-    nearest source, the least one on ties, or with ``per_source`` a row for each that it reaches.
+    nearest source, the least one on ties.
     """
-    keys = ["node", "source"] if per_source else ["node"]
-    offer = "cost" if per_source else "struct(cost, source)"
 
     def keep_best(offers: DataFrame) -> DataFrame:
-        best = offers.groupBy(keys).agg(
-            F.expr(f"min({offer}) AS best"),
-            F.expr(f"min({offer}) FILTER (WHERE known) AS former"),
+        best = offers.groupBy("node").agg(
+            F.expr("min(struct(cost, source)) AS best"),
+            F.expr("min(struct(cost, source)) FILTER (WHERE known) AS former"),
             F.expr("bool_or(sent) AS sent"),
         )
-        chosen = "best AS cost" if per_source else "best.*"
-        return best.selectExpr(*keys, chosen, "sent", "NOT (best <=> former) AS improved")
-
-    def advance(state: DataFrame, steps: DataFrame, just_doubled: bool) -> DataFrame:
-        frontier = "improved OR sent" if just_doubled else "improved"
-        known = state.selectExpr("node", "source", "cost", "true AS known", f"{frontier} AS sent")
-        arrivals = _follow(steps, state.where(frontier))
-        return keep_best(
-            known.union(arrivals.selectExpr("node", "source", "cost + weight", "false", "false"))
+        return best.selectExpr("node", "best.*", "sent", "NOT (best <=> former) AS improved")
+
+    def advance(chains: DataFrame) -> Table:
+        frontier = "improved OR sent" if steps.just_doubled else "improved"
+        known = state.rows.selectExpr(
+            "node", "source", "cost", "true AS known", f"{frontier} AS sent"
         )
+        arrivals = follow(chains, state.rows.where(frontier))
+        arrivals = arrivals.selectExpr("node", "source", "cost + weight", "false", "false")
+        return state.replaced_by(keep_best(known.union(arrivals)), changed=F.col("improved"))
 
     start = keep_best(sources.selectExpr("*", "false AS known", "false AS sent"))
-    settled = _settle(links, start, advance, F.col("improved"), F.expr("min(weight + onward)"))
-    return settled.select("node", "source", "cost")
+    state = Table(start, changed=F.col("improved"))
+    with Steps(links, F.expr("min(weight + onward)")) as steps:
+        while state.counts["changed"]:
+            state = steps.take(advance)
+    return state.rows.select("node", "source", "cost")
 
 
-def chain_sums(links: DataFrame, direct: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Solve ``total = direct + sum of weight * total of via`` for each ``node`` and ``item``.
+def sums_by_length(links: DataFrame, direct: DataFrame) -> DataFrame:
+    """Add up each ``node``'s ``total`` of each ``item`` over ever longer chains, until it settles.
 
-    The total is the limit over chains of every length. Repeated links and repeated direct rows add
-    up. Raises ``NoLimitError`` if a total grows, swings or still moves after ``max_passes``.
+    Raises ``NoLimitError`` on evidence alone: a total overflows, swings, or still moves after
+    chains so long that the least measurable loss would have left nothing of it.
     """
 
     def matters(term: str) -> Column:
         return F.expr(f"abs({term}) > {TOLERANCE} * abs(total)")
 
-    def advance(state: DataFrame, steps: DataFrame, just_doubled: bool) -> DataFrame:
-        latest = "sent + received" if just_doubled else "received"
-        own = state.selectExpr(
+    def advance(chains: DataFrame) -> Table:
+        latest = "sent + received" if steps.just_doubled else "received"
+        own = state.rows.selectExpr(
             "node", "item", "direct", "total", f"{latest} AS sent", "0D AS received"
         )
-        arrivals = _follow(steps, own.where(matters("sent")).select("node", "item", "sent"))
+        arrivals = follow(chains, own.where(matters("sent")).select("node", "item", "sent"))
         added = arrivals.selectExpr("node", "item", "0D", "weight * sent", "0D", "weight * sent")
         sums = (F.expr(f"sum({name}) AS {name}") for name in own.columns[2:])
-        return own.union(added).groupBy("node", "item").agg(*sums)
+        return state.replaced_by(own.union(added).groupBy("node", "item").agg(*sums), **watched)
 
+    watched = {"moving": matters("received"), "overflowed": ~is_finite("total")}
     start = direct.groupBy("node", "item").agg(F.sum("direct").alias("direct"))
-    totals = _settle(
-        links,
-        start.selectExpr("*", "direct AS total", "0D AS sent", "direct AS received"),
-        advance,
-        matters("received"),
-        F.expr("sum(weight * onward)"),
-        max_passes,
-    ).select("node", "item", "direct", "total")
-    _check_balance(links, totals)
-    return totals
+    start = start.selectExpr("*", "direct AS total", "0D AS sent", "direct AS received")
+    state = Table(start, **watched)
+    with Steps(links, F.expr("sum(weight * onward)")) as steps:
+        while state.counts["moving"] and not state.counts["overflowed"]:
+            if (1 - LEAST_LOSS) ** steps.stride < TOLERANCE**4:
+                raise NoLimitError(f"{state.counts['moving']} totals lie on loops without loss")
+            state = steps.take(advance)
+    _check_balance(links, state.rows)
+    return state.rows.select("node", "item", "total")
 
 
 def _check_balance(links: DataFrame, totals: DataFrame) -> None:
     """Catch totals that only seem settled: overflowed ones, and swings that cancel in pairs."""
-    supplied = _follow(links, totals.drop("direct")).selectExpr("node", "item", "weight * total")
+    supplied = follow(links, totals).selectExpr("node", "item", "weight * total")
     own = totals.selectExpr("node", "item", "explode(array(direct, -total)) AS term")
     balance = (
         own.union(supplied)

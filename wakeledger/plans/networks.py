@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeledger.functions.cells import KWH
+from wakeledger.operators.elimination import chain_sums
 from wakeledger.operators.entities import current
-from wakeledger.operators.graph import MAX_PASSES, chain_sums, least_costs
+from wakeledger.operators.graph import least_costs
 from wakeledger.operators.library import (
     exchange_fields,
     flat_exchanges,
     is_weighed_emission,
     provider_ids,
 )
-from wakeledger.operators.scaling import broadcast_if_small, computed_once, join_lookup, pin
+from wakeledger.operators.reach import reach_of_each
+from wakeledger.operators.scaling import (
+    broadcast_if_small,
+    computed_once,
+    join_lookup,
+    join_small,
+    pin,
+)
 from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.session import together
@@ -35,20 +43,9 @@ def _provider_graph(entities: DataFrame) -> tuple[DataFrame, DataFrame]:
 def provider_closure(spark: SparkSession, source: Source) -> DataFrame:
     """How many processes each one depends on, how deep that goes, and whether it is on a loop."""
     processes, links = _provider_graph(open_inputs(spark, source).entities)
-    first_hops = links.selectExpr("node", "via AS source", "weight AS cost")
-    reach = (
-        least_costs(links, first_hops, per_source=True)
-        .groupBy("node")
-        .agg(
-            F.expr("count_if(source != node AND cost = 1) AS n_direct"),
-            F.expr("count_if(source != node) AS n_upstream"),
-            F.expr("max(cost) FILTER (WHERE source != node) AS depth"),
-            F.expr("bool_or(source = node) AS in_loop"),
-        )
-    )
     return (
         processes.select("node")
-        .join(reach, "node", "left")
+        .join(reach_of_each(links), "node", "left")
         .withColumnRenamed("node", "process_id")
         .fillna({"n_direct": 0, "n_upstream": 0, "depth": 0, "in_loop": False})
     )
@@ -84,17 +81,35 @@ def supply_system(entities: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links, direct
 
 
-def upstream_inventory(
-    spark: SparkSession, source: Source, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def upstream_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Each process's cradle-to-gate emissions per unit of product, loops included.
 
     Raises ``NoLimitError`` if a loop consumes as much as it makes, or more.
     """
-    totals = chain_sums(*supply_system(open_inputs(spark, source).entities), max_passes)
-    return totals.where("total != 0").selectExpr(
-        "node AS process_id", "item AS flow_uuid", "direct AS direct_kg", "total AS total_kg"
+    links, direct = supply_system(open_inputs(spark, source).entities)
+    own = direct.groupBy("node", "item").agg(F.sum("direct").alias("direct"))
+    totals = chain_sums(links, direct).where("total != 0").join(own, ["node", "item"], "left")
+    return totals.selectExpr(
+        "node AS process_id",
+        "item AS flow_uuid",
+        "nvl(direct, 0) AS direct_kg",
+        "total AS total_kg",
+    )
+
+
+def _fuel_burdens(model: Model) -> DataFrame:
+    """The CO2 ``total`` of the fuels' providers. Only their own supply chains are solved."""
+    (links, direct), providers = together(
+        model.spark,
+        lambda: supply_system(model.inputs.entities),
+        lambda: model.fuel_links.dropna(subset=["flow_uuid", "provider_id"]),
     )
+    demand = links.selectExpr("via AS node", "node AS via", "1 AS weight").distinct()
+    starts = providers.selectExpr("provider_id AS node", "0 AS source", "0 AS cost")
+    needed = least_costs(demand, starts).select("node")
+    flows = model.inputs.crosswalk.where("source_name = 'CO2'").selectExpr("target_uuid AS item")
+    co2 = join_small(direct, flows, ["item"], "left_semi").withColumn("item", F.lit("CO2"))
+    return chain_sums(*(join_lookup(rows, needed, ["node"], "left_semi") for rows in (links, co2)))
 
 
 def well_to_wake_intensity(
@@ -105,16 +120,12 @@ def well_to_wake_intensity(
     Where the fuel has no known supplier, the supply and the total are null, not understated.
     """
     model = Model(spark, source, settings)
-    links, direct = supply_system(model.inputs.entities)
-    crosswalk = model.inputs.crosswalk
-    co2_flows = crosswalk.where("source_name = 'CO2'").selectExpr("target_uuid AS item")
-    co2 = direct.join(broadcast_if_small(co2_flows), "item", "left_semi")
     exhaust = F.expr("g_per_tkm AS exhaust_g")
     burdens, runs, _ = together(
         spark,
-        lambda: chain_sums(links, co2.withColumn("item", F.lit("CO2"))),
+        lambda: _fuel_burdens(model),
         lambda: model.sound(model.runs, "run_id", "fuel", exhaust, "tkm", *KWH),
-        lambda: model.prepare("fuel_links", "pollutant_rates"),
+        lambda: model.pollutant_rates,
     )
 
     supplied = model.fuel_links.dropna(subset=["flow_uuid", "provider_id"])
