@@ -115,3 +115,11 @@ def test_greatest_root_agrees_with_the_roots_of_the_polynomial(evaluate):
     names = ("c4", "c3", "c1", "c0")
     found = evaluate(or_zero(greatest_root(*names, 0.5)), **dict(zip(names, quartics.T)))
     assert found == pytest.approx([brute_force(*quartic) for quartic in quartics], rel=1e-8)
+
+
+def test_greatest_root_tells_a_shallow_dip_from_a_near_miss(evaluate):
+    """``s^3 - 3 (3/4)^2 s + 2 (3/4)^3`` touches zero at 3/4."""
+    lifts = [2 * 0.75**3 - 2.25e-12, 2 * 0.75**3 + 1e-12]
+    cubic = {"c4": [0.0] * 2, "c3": [1.0] * 2, "c1": [-3 * 0.75**2] * 2, "c0": lifts}
+    found = evaluate(greatest_root(*cubic, 0.5), **cubic)
+    assert found == [pytest.approx(0.750001, abs=1e-9), None]

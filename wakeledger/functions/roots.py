@@ -1,33 +1,31 @@
 """Root finding inside a row."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_STEPS = 40
+# One stride for each bit of a double.
+_STRIDES = ", ".join(f"{0.5**bit}D" for bit in range(1, sys.float_info.mant_dig + 1))
+
+
+def _last_where(test: str, start: str, end: str) -> str:
+    """SQL that bisects for the end of the stretch from ``start`` where a test of ``{s}`` holds."""
+    holds = f"s + stride <= {end} AND {test.format(s='(s + stride)')}"
+    return f"aggregate(array({_STRIDES}), {start}, (s, stride) -> if({holds}, s + stride, s))"
 
 
 def greatest_root(c4: str, c3: str, c1: str, c0: str, lowest: float) -> Column:
     """The greatest ``s`` from ``lowest`` to 1 where ``c4 s^4 + c3 s^3 + c1 s + c0 <= 0``, or null.
 
-    The coefficients are column names, and ``lowest`` is positive. The search walks down from 1.
-    Each step goes to the first zero of a parabola that stays below the curve, so it cannot pass a
-    root, and near one it closes in as fast as Newton's method.
+    The coefficients are column names, and ``lowest`` is positive. The curve changes its bend once
+    at most, so it has at most one dip, which is found from the slope. If it is at or below zero in
+    the dip, or else at ``lowest``, it crosses zero only once from there on. Both searches are exact
+    to the last bit.
     """
-    height = f"((({c4} * s + {c3}) * s * s + {c1}) * s + {c0})"
-    slope = f"((4 * {c4} * s + 3 * {c3}) * s * s + {c1})"
-    least_bend = f"6 * s * least(0D, {c3} + 2 * {c4} * s, {c3} + 2 * {c4} * {lowest}D)"
-    discriminant = f"pow({slope}, 2) - 2 * {least_bend} * {height}"
-    step = f"try_divide(2 * {height}, {slope} + sqrt({discriminant}))"
-    # A finished search holds minus its answer, which makes the remaining steps free.
-    walk = f"""aggregate(
-        sequence(1, {_MAX_STEPS}),
-        1D,
-        (s, _) -> CASE
-            WHEN s IS NULL OR s < 0 THEN s
-            WHEN s < {lowest}D THEN NULL
-            WHEN {height} <= 1e-14 * (abs({c3}) + abs({c1}) + abs({c0})) THEN -s
-            ELSE greatest(s - {step}, 0D)
-        END,
-        s -> if(abs(s) >= {lowest}D, abs(s), NULL)
-    )"""
-    return F.expr(walk)
+    falling = f"(4 * {c4} * {{s}} + 3 * {c3}) * {{s}} * {{s}} + {c1} <= 0"
+    below = f"(({c4} * {{s}} + {c3}) * {{s}} * {{s}} + {c1}) * {{s}} + {c0} <= 0"
+    turn = f"least(greatest(-{c3} / (2 * {c4}), {lowest}D), 1D)"
+    dip = _last_where(falling, f"if({c4} > 0, {turn}, {lowest}D)", f"if({c4} < 0, {turn}, 1D)")
+    start = f"get(filter(array(1D, {dip}, {lowest}D), s -> {below.format(s='s')}), 0)"
+    return F.expr(_last_where(below, start, "1D"))

@@ -12,6 +12,10 @@ from wakeledger.session import in_parallel
 
 Point = Sequence[float]
 
+# A fit runs until no centre moves by more than this. Each step lowers the cost, so it always ends.
+SETTLED = 1e-4
+_UNLIMITED = 2**31 - 1
+
 
 def standardized(rows: DataFrame, features: Sequence[Column]) -> Column:
     """The features as an array, each with mean 0 and standard deviation 1, or 0 if constant."""
@@ -38,8 +42,8 @@ def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
 def with_groups(points: DataFrame, k: int, restarts: int = 4) -> DataFrame:
     """Add ``group_id``, from 0, and ``sq_distance`` from the array ``point`` to its group's mean.
 
-    The best of several k-means fits is used. There are ``k`` groups unless there are fewer distinct
-    points: a centre that is left without points is moved to the point that is served worst.
+    The best of several converged k-means fits is used. There are ``k`` groups unless there are
+    fewer distinct points: a centre left without points is moved to the point that is served worst.
     """
     if points.isEmpty():
         return points.withColumns({"group_id": F.lit(0), "sq_distance": F.lit(0.0)})
@@ -48,7 +52,7 @@ def with_groups(points: DataFrame, k: int, restarts: int = 4) -> DataFrame:
 
     def fit(seed: int) -> tuple[float, list[Point]]:
         # The block solver fails when there are fewer distinct points than centres.
-        model = KMeans(k=k, seed=seed, maxIter=20, tol=0.01, solver="row").fit(vectors)
+        model = KMeans(k=k, seed=seed, maxIter=_UNLIMITED, tol=SETTLED, solver="row").fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     _, centres = min(in_parallel(points.sparkSession, fit, range(restarts)))

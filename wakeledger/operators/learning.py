@@ -6,7 +6,7 @@ from itertools import accumulate, product
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import RFormula
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +32,17 @@ def is_held_out(rows: DataFrame, keys: Sequence[str], share: float = 0.2) -> Col
 
 
 def with_linear_fit(
-    rows: DataFrame, target: Column, features: Mapping[str, Column], is_training: Column
+    rows: DataFrame,
+    target: Column,
+    features: Mapping[str, Column],
+    is_training: Column,
+    is_share: bool = False,
 ) -> DataFrame:
     """Fit a target on the training rows by least squares, and add each row's ``fitted`` value.
 
     Features must not be null. Text features are categories, and one that no training row has adds
-    nothing to the fit. Without training rows ``fitted`` is null.
+    nothing to the fit. Without training rows ``fitted`` is null. A target that ``is_share``, from 0
+    to 1 inclusive, gets a complementary log-log link instead: a power law that levels off at 1.
     """
     terms = {f"term_{name}": feature for name, feature in features.items()}
     table = rows.withColumns({**terms, "target": F.when(is_training, target)})
@@ -46,7 +51,11 @@ def with_linear_fit(
 
     formula = RFormula(formula=f"target ~ {' + '.join(terms)}", handleInvalid="keep")
     encoder = formula.fit(table.dropna(subset="target"))
-    regression = LinearRegression(predictionCol="fitted", solver="normal", regParam=_RIDGE)
+    if is_share:
+        regression = GeneralizedLinearRegression(family="binomial", link="cloglog")
+    else:
+        regression = LinearRegression(solver="normal")
+    regression.setPredictionCol("fitted").setRegParam(_RIDGE)
     model = regression.fit(encoder.transform(table.dropna(subset="target")))
     return model.transform(encoder.transform(table)).select(*rows.columns, "fitted")
 

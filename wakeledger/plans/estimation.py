@@ -70,8 +70,7 @@ def impute_eca_share(spark: SparkSession, source: Source) -> DataFrame:
     """Fill the control-area shares that are missing or out of range, with a holdout to judge by.
 
     A route spends a fairly fixed distance inside control areas, a longer one if its origin lies in
-    one. So the share is modelled as a power law in the route's length, up to 1. Routes wholly
-    inside or outside say little about that distance, and are left out of the fit.
+    one. So the share is modelled as a power law in the route's length that levels off at 1.
     """
     inputs = open_inputs(spark, source)
     routes = join_lookup(inputs.routes.where("distance_nm > 0"), inputs.origins, ["origin"])
@@ -87,9 +86,9 @@ def impute_eca_share(spark: SparkSession, source: Source) -> DataFrame:
         "in_eca": F.expr("if(in_eca, 1D, 0D)"),
         **{name: F.asinh(F.coalesce(name, F.lit(usual[name]))) for name in _MANEUVERS},
     }
-    partly_inside = F.expr("role = 'train' AND eca_share > 0 AND eca_share < 1")
-    fitted = with_linear_fit(routes, F.log("eca_share"), features, partly_inside)
-    predicted = F.least(F.coalesce(F.exp("fitted"), F.lit(usual.eca_share)), F.lit(1.0))
+    is_training = F.col("role") == "train"
+    fitted = with_linear_fit(routes, F.col("eca_share"), features, is_training, is_share=True)
+    predicted = F.coalesce("fitted", F.lit(usual.eca_share))
     return fitted.select(
         *ROUTE,
         "role",
