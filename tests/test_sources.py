@@ -1,6 +1,8 @@
 """Reading and writing: CSV, worksheets, folders and archives of documents, and scratch space."""
 
+import csv
 import json
+import random
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pytest import approx
 
-from tests.builders import by_key
+from tests.builders import by_key, configured
 from tests.comparison import assert_same_rows
 from wakeledger import Inputs, read_worksheets
 from wakeledger.plans import ingest, inventory
@@ -77,7 +79,7 @@ def test_csv_as_a_spreadsheet_saves_it(spark, tmp_path):
         " 34.6,007,,FALSE,2024-03-01T12:00:00+02:00\r\n"
         ",,,,\r\n"
     )
-    rows = read_csv(spark, csv_file(tmp_path, text), COLUMNS).toArrow().to_pylist()
+    rows = read_csv(spark, csv_file(tmp_path, text), COLUMNS).toArrow().sort_by("name").to_pylist()
     assert [tuple(row.values()) for row in rows] == [
         (' Port "A", quay\n2 ', 7.24e-9, True, datetime(2024, 3, 1, 10, 0, 0, 1, UTC)),
         ("007", 34.6, False, datetime(2024, 3, 1, 10, tzinfo=UTC)),
@@ -91,7 +93,13 @@ def test_csv_as_a_spreadsheet_saves_it(spark, tmp_path):
     [
         ("name,share,flag\na,1,TRUE\n", "lacks the columns"),
         ("name,share,flag,at\na,half,TRUE,\n", "cannot read 'half' as double"),
+        ("name,share,flag,at\na,1d,TRUE,\n", "cannot read '1d' as double"),
+        ("name,share,flag,at\na,NaN,TRUE,\n", "cannot read 'NaN' as double"),
+        ("name,share,flag,at\na,1e999,TRUE,\n", "cannot read '1e999' as double"),
+        ("name,share,flag,at\na,1,TRUE,12:00\n", "cannot read '12:00' as timestamp"),
         ("name,share,flag,at\na,1,TRUE,,surplus\n", "MALFORMED"),
+        ('name,share,flag,at\n"a\nb",1,TRUE,,surplus\n', "MALFORMED"),
+        ('name,share,flag,at\n"never closed,1,TRUE,\nb,1,TRUE,\n', "MALFORMED"),
     ],
 )
 def test_unreadable_csv_stops_the_job(spark, tmp_path, text, complaint):
@@ -99,6 +107,41 @@ def test_unreadable_csv_stops_the_job(spark, tmp_path, text, complaint):
         read_csv(spark, csv_file(tmp_path, text), COLUMNS).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [[], ["\n", "\r\n", "\r", "\n\n"]])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, line_end, breaks):
+    draw = random.Random(0)
+    rows = [(f"{n}{''.join(draw.choices([*'a\", é', *breaks], k=6))}", n) for n in range(3_000)]
+    rows.insert(1_500, ("".join(["longer than a block", *breaks]) * 1_000, -1))
+    with open(tmp_path / "table.csv", "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_STRINGS)
+        writer.writerows([("name", "share"), *rows])
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "4k"}
+    small_blocks["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    with configured(spark, small_blocks):
+        table = read_csv(spark, f"{tmp_path}/table.csv", {"name": "string", "share": "int"})
+        found = table.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == sorted(rows)
+    assert len({row.task for row in found}) >= 8
+
+
+def test_files_of_one_table_must_share_their_headings(spark, tmp_path):
+    csv_file(tmp_path, 'name,note\n"a\nb",c\n', "first")
+    csv_file(tmp_path, "note,name\nc,a\n", "second")
+    with pytest.raises(Exception, match="other headings"):
+        read_csv(spark, str(tmp_path), {"name": "string"}).collect()
+
+
+def test_runs_keep_their_ids_from_one_delivery_to_the_next(spark, tmp_path):
+    def ids(name: str, *origins: str) -> set:
+        lines = [f"North,{origin},Gas,Ferry,Small" for origin in origins]
+        csv_file(tmp_path / name, "\n".join([WORKSHEETS["list"].splitlines()[0], *lines]))
+        return set(read_worksheets(spark, f"{tmp_path}/{name}").runs.collect())
+
+    first, second = ids("first", "A", "B", "B"), ids("second", "C", "B", "B", "B", "A")
+    assert first < second and len({row.run_id for row in second}) == 5
+
+
 def test_tables_survive_a_round_trip_through_csv(spark, awkward_folder, tmp_path):
     tables, loaded = (Inputs.from_folder(spark, f) for f in (awkward_folder, f"{tmp_path}/out"))
     for name in ingest.HAND_KEPT_TABLES:
@@ -115,16 +158,18 @@ def test_tables_survive_a_round_trip_through_csv(spark, awkward_folder, tmp_path
 def test_worksheets_are_recognised_by_their_headings(spark, tmp_path):
     for name, text in WORKSHEETS.items():
         csv_file(tmp_path / "in", "\n".join(line.lstrip() for line in text.splitlines()), name)
-    ingest.load_worksheets(spark, f"{tmp_path}/in", f"{tmp_path}/out", eca_origins=["Inner"])
+    ingest.load_worksheets(spark, f"{tmp_path}/in", f"{tmp_path}/out", eca_origins=["Inner", "Far"])
 
     tables = Inputs.from_folder(spark, f"{tmp_path}/out")
-    assert set(tables.origins.collect()) == {("South", 18.2, None), ("Inner", None, True)}
+    assert set(tables.origins.collect()) == {("South", 18.2, False), ("Inner", None, True)}
     assert tables.ship_types.count() == tables.pollutants.count() == 2
     for source in (tables, read_worksheets(spark, f"{tmp_path}/in")):
-        masses = by_key(inventory.emission_inventory(spark, source), "run_id", "pollutant")
-        per_tkm = [masses[1, name].mass_kg * 1000 / 1037049624 for name in ("CO2", "Benzene")]
+        sailed = source.runs.where("origin = 'South'").select("run_id")
+        emitted = inventory.emission_inventory(spark, source)
+        masses = by_key(emitted.join(sailed, "run_id"), "pollutant")
+        per_tkm = [masses[name].mass_kg * 1000 / 1037049624 for name in ("CO2", "Benzene")]
         assert per_tkm == approx([4.25347628, 2.02887776e-5])
-    assert masses[1, "Soot 0.1"].mass_kg == masses[1, "CO2"].mass_kg
+    assert masses["Soot 0.1"].mass_kg == masses["CO2"].mass_kg
 
 
 def test_a_missing_or_doubled_worksheet_is_an_error(spark, tmp_path):

@@ -11,12 +11,11 @@ from wakeledger.operators.entities import newest, version_summary, with_document
 from wakeledger.session import in_parallel
 from wakeledger.sources.document_schemas import fields_of
 from wakeledger.sources.inputs import Source, open_inputs
-from wakeledger.sources.schemas import TABLES
 from wakeledger.sources.scratch import materialize, scratch_folder, write_table
-from wakeledger.sources.worksheets import ECA_ORIGINS, read_worksheets
+from wakeledger.sources.worksheets import ECA_ORIGINS, SHEETS, read_worksheets
 from wakeledger.vocabulary import EXPORT, KINDS
 
-HAND_KEPT_TABLES = tuple(name for name in TABLES if name not in ("templates", "entities"))
+HAND_KEPT_TABLES = tuple(SHEETS)
 
 _HEADLINES = {
     "@type": "entity_type",
@@ -91,7 +90,7 @@ def load_worksheets(
 ) -> DataFrame:
     """Convert a folder of analysts' worksheets to typed tables under ``out``, and profile them.
 
-    The worksheets do not say which origins lie in a control area, so ``eca_origins`` lists them.
+    Unless the worksheets say which origins lie in a control area, ``eca_origins`` lists them.
     """
     return load_csv_inputs(spark, read_worksheets(spark, source, eca_origins), out)
 

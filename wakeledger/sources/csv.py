@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wakeledger.functions.numbers import is_finite
+from wakeledger.session import together
+from wakeledger.sources.scratch import materialize
+
 # Inner quotes are doubled, and spaces around text belong to the value.
 DIALECT = {
     "header": True,
@@ -15,12 +19,88 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_STRICT = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+LIST_SEPARATOR = ";"
+
+_STRICT = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False}
 _WITHOUT_TIME_ZONE = r"\A\s*\d{4}-\d\d?-\d\d?([ T][\d:.]*)?\s*\z"
 
+# Spark's casts also take "1d", "NaN" or a bare hour, which in a hand-kept table are slips.
+_SPELLINGS = {
+    "double": r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z",
+    "timestamp": r"\A\s*\d{4}-\d\d?-\d\d?",
+}
+
+# 1 for a line that opens a quoted cell and leaves it open, or closes one of an earlier line.
+_TOGGLES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+
 
 def read_headings(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**_STRICT).csv(path).columns
+    return spark.read.options(**_STRICT).csv(path, multiLine=True).columns
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of CSV files into a ``record`` each, with its ``number`` in its file from 1.
+
+    A line starts a record if an even number of quotes precede it. Tasks count them in their own
+    blocks of a file, and one row per block carries the counts on, so no task needs a whole file.
+    """
+    lines = lines.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        f"{_TOGGLES} AS toggles",
+        "value",
+    )
+    in_block = "OVER (PARTITION BY file, block ORDER BY line)"
+    lines = lines.selectExpr("*", f"(sum(toggles) {in_block} - toggles) % 2 AS parity")
+    # Which parity lies outside quotes depends on the earlier blocks, so both are counted.
+    starts = f"array(sum(1 - parity) {in_block}, sum(parity) {in_block}) AS starts"
+    lines = materialize(lines.selectExpr("*", starts), "lines")
+
+    in_file = "OVER (PARTITION BY file ORDER BY block)"
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.sum("toggles").alias("toggles"), F.max("starts").alias("starts"))
+        .selectExpr("*", f"int((sum(toggles) {in_file} - toggles) % 2) AS outside")
+        .selectExpr(
+            "file",
+            "block",
+            "outside",
+            f"sum(starts[outside]) {in_file} - starts[outside] AS before",
+        )
+    )
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')")
+    return (
+        lines.join(blocks, ["file", "block"])
+        .groupBy("file", F.expr("before + starts[outside] AS number"))
+        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+    )
+
+
+def _cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The headings, and all rows as text in the columns ``cell_0``, ``cell_1`` and so on."""
+    lines = spark.read.text(path, lineSep="\n")
+    headings, one_line_each = together(
+        spark,
+        lambda: read_headings(spark, path),
+        lines.where(F.expr(f"{_TOGGLES} = 1") | F.col("value").rlike(r'"[^\r]*\r(?!\z)')).isEmpty,
+    )
+    names = [f"cell_{index}" for index in range(len(headings))]
+    if one_line_each:
+        as_text = StructType([StructField(heading, StringType()) for heading in headings])
+        return headings, spark.read.options(**_STRICT).schema(as_text).csv(path).toDF(*names)
+
+    options = {name: str(value) for name, value in {**_STRICT, "header": False}.items()}
+    cells = F.from_csv("record", ", ".join(f"{name} string" for name in names), options)
+    parsed = _records(lines).where("record != ''").select("file", "number", cells.alias("cells"))
+    given = (F.coalesce(f"cells.{name}", F.lit(heading)) for name, heading in zip(names, headings))
+    complaint = F.raise_error(F.concat("file", F.lit(" has other headings than the first file")))
+    is_data = (
+        F.when(F.col("number") > 1, True)
+        .when(F.array(*map(F.lower, given)) == F.lit(list(map(str.lower, headings))), False)
+        .otherwise(complaint)
+    )
+    return headings, parsed.where(is_data).select("cells.*")
 
 
 def read_csv(
@@ -33,23 +113,19 @@ def read_csv(
 
     Columns are found by heading, in any order and regardless of case; ``headings`` gives those
     that differ from the column's name. Further columns are ignored. Blank cells become null,
-    text is kept as it is, and times without a zone are UTC.
+    text is kept as it is, lists are split at semicolons, and times without a zone are UTC.
 
     A missing column raises ``ValueError`` at once. A ragged row or an unreadable value fails the
-    job that reads it. Cells may hold line breaks, so a file is read by one task: deliver a large
-    table as many files. Spark's parser drops NUL characters between quotes, and gives line breaks
-    there as ``\\n`` if they match the file's own.
+    job that reads it. A large file is read by many tasks, even if its cells hold line breaks.
+    Spark's parser drops NUL characters between quotes.
     """
-    found = read_headings(spark, path)
+    found, cells = _cells(spark, path)
     position = {heading.strip().lower(): index for index, heading in enumerate(found)}
     wanted = {name: (headings or {}).get(name, name) for name in columns}
     missing = [heading for heading in wanted.values() if heading.lower() not in position]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
 
-    as_text = StructType([StructField(heading, StringType()) for heading in found])
-    cells = spark.read.options(**_STRICT).schema(as_text).csv(path)
-    cells = cells.toDF(*(f"cell_{index}" for index in range(len(found))))
     return cells.select(
         *(
             _typed(cells[position[heading.lower()]], columns[name], f"{path}, column {heading}")
@@ -62,16 +138,24 @@ def read_csv(
 def _typed(cell: Column, data_type: str, place: str) -> Column:
     if data_type == "string":
         return cell
+    if data_type == "array<string>":
+        return F.split(cell, LIST_SEPARATOR)
     value = cell.try_cast(data_type)
     if data_type == "timestamp":
         in_utc = F.concat(cell.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
         value = F.when(cell.rlike(_WITHOUT_TIME_ZONE), in_utc).otherwise(cell).try_cast(data_type)
+    if data_type in _SPELLINGS:
+        value = F.when(cell.rlike(_SPELLINGS[data_type]), value)
+    if data_type == "double":
+        value = F.when(is_finite(cell.try_cast(data_type)), value)
     complaint = F.concat(F.lit(f"{place}: cannot read '"), cell, F.lit(f"' as {data_type}"))
     return F.when(F.trim(cell) != "", F.coalesce(value, F.raise_error(complaint)))
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A CSV writer whose files ``read_csv`` turns back into the same values."""
+    lists = (name for name, data_type in rows.dtypes if data_type == "array<string>")
+    rows = rows.withColumns({name: F.array_join(name, LIST_SEPARATOR) for name in lists})
     return rows.write.format("csv").options(
         **DIALECT, emptyValue="", timeZone="UTC", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     )

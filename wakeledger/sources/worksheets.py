@@ -16,7 +16,7 @@ from wakeledger.sources import files
 from wakeledger.sources.csv import read_csv, read_headings
 from wakeledger.sources.inputs import Inputs
 from wakeledger.sources.schemas import FACTOR_COLUMNS, TABLES, factor_label
-from wakeledger.vocabulary import SERVICE_ENGINES
+from wakeledger.vocabulary import SCENARIO, SERVICE_ENGINES
 
 # The world regions whose ports lie inside an emission control area.
 ECA_ORIGINS = ("Europe", "Eastern Canada", "Western Canada", "Gulf of Mexico", "Western Mexico")
@@ -104,6 +104,15 @@ SHEETS: dict[str, list[dict[str, str]]] = {
     ],
 }
 
+# Headings that a table's first worksheet may have as well.
+OPTIONAL_HEADINGS = {
+    "runs": {"run_id": "Run ID", "submitted_at": "Submitted At"},
+    "origins": {"in_eca": "In ECA"},
+    "pollutants": {"elf": "Low Load Multiplier"},
+}
+
+_COPIES_AT_ONCE = 10_000
+
 
 class _Folder:
     """The worksheets in a folder. A large one may itself be a folder of files."""
@@ -129,20 +138,49 @@ class _Folder:
                 f"{self._path} needs one {named or table} worksheet with the headings"
                 f" {list(sheet.values())}, but has {matches or 'none'}"
             )
+        headings, optional = self._headings[matches[0]], OPTIONAL_HEADINGS.get(table, {})
+        sheet = sheet | {key: title for key, title in optional.items() if title.lower() in headings}
         columns = {column: TABLES[table][column] for column in sheet}
         if table == "emission_factors":
-            headings = self._headings[matches[0]]
             columns |= {label: "double" for key, label in headings.items() if key not in wanted}
         return read_csv(self._spark, f"{self._path}/{matches[0]}", columns, sheet)
 
 
+def _completed_runs(runs: DataFrame) -> DataFrame:
+    """Runs with a time, if only a null one, and with an id.
+
+    A missing id is a hash of what the line says and of its number among equal lines. So it is the
+    same in every delivery, and a new line is not mistaken for one that was there before.
+    """
+    if "submitted_at" not in runs.columns:
+        runs = runs.withColumn("submitted_at", F.lit(None).cast("timestamp"))
+    if "run_id" in runs.columns:
+        return runs
+    copies = (
+        runs.groupBy(runs.columns)
+        .count()
+        .selectExpr("*", f"explode(sequence(1L, count, {_COPIES_AT_ONCE})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_AT_ONCE - 1}, count)))")
+    )
+    line = F.to_json(F.struct(*SCENARIO, F.unix_micros("submitted_at").alias("time"), "col"))
+    return copies.select(*runs.columns, F.shiftrightunsigned(F.xxhash64(line), 1).alias("run_id"))
+
+
+def _flagged_origins(origins: DataFrame, runs: DataFrame, eca_origins: Sequence[str]) -> DataFrame:
+    """Flag the listed origins. One that has no port hours is added only if a run uses it."""
+    listed = F.col("origin").isin(list(eca_origins))
+    unmentioned = runs.where(listed).select("origin").subtract(origins.select("origin"))
+    return origins.unionByName(unmentioned, allowMissingColumns=True).withColumn("in_eca", listed)
+
+
 def read_worksheets(
     spark: SparkSession, folder: str, eca_origins: Sequence[str] = ECA_ORIGINS
 ) -> Inputs:
     """Put the input tables together from a folder of worksheets.
 
-    Runs get ids from their place in the files, and no time. Templates and entities are no
-    worksheets, and are read from the folder as ``Inputs.from_folder`` does.
+    Ids, times and control-area flags are taken from the ``OPTIONAL_HEADINGS``. Without them, runs
+    get an id and no time, and ``eca_origins`` says which origins lie in a control area. The other
+    tables are no worksheets, and are read from the folder as ``Inputs.from_folder`` does.
     """
     sheets, others = _Folder(spark, folder), Inputs.from_folder(spark, folder)
 
@@ -156,13 +194,11 @@ def read_worksheets(
 
         first, *rest = (sheets.read(table, sheet) for sheet in SHEETS[table])
         if table == "runs":
-            numbered = first.withColumn("run_id", F.monotonically_increasing_id() + 1)
-            return numbered.withColumn("submitted_at", F.lit(None).cast("timestamp"))
+            return _completed_runs(first)
         if table == "pollutants":
             return first.unionByName(*rest, allowMissingColumns=True)
-        if table == "origins":
-            listed = F.explode(F.lit(sorted(set(eca_origins))).cast("array<string>"))
-            rest = [spark.range(1).select(listed.alias("origin"), F.lit(True).alias("in_eca"))]
+        if table == "origins" and "in_eca" not in first.columns:
+            return _flagged_origins(first, inputs.runs, eca_origins)
         return reduce(lambda left, right: left.join(right, first.columns[0], "full"), rest, first)
 
     def open_table(name: str) -> DataFrame:
@@ -172,4 +208,5 @@ def read_worksheets(
         further = (f"`{column}`" for column in table.columns if column not in TABLES[name])
         return table.select(*TABLES[name], *further)
 
-    return Inputs(open_table)
+    inputs = Inputs(open_table)
+    return inputs
