@@ -4,37 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wakeledger.operators.entities import newest, with_document
-from wakeledger.operators.scaling import join_lookup
+from wakeledger.operators.entities import with_document
 from wakeledger.sources.inputs import Source
+from wakeledger.sources.scratch import materialize
 from wakeledger.sources.store import Store
 from wakeledger.streaming.feeds import catch_up, to_store
 from wakeledger.vocabulary import ENTITY, EXPORT
 
 
-def _newer_than_stored(arrivals: DataFrame, batch: DataFrame, store: Store) -> DataFrame:
-    """The arrivals that beat every stored export of their entity. No stored text is read."""
-    stored, arriving = store.history("catalog").select(EXPORT), batch.select(ENTITY).distinct()
-    rivals = join_lookup(stored, arriving, ENTITY, "left_semi")
-    holders = newest(rivals).toDF(*ENTITY, "held_by", "held_since")
-    wins = "coalesce(exported_at > held_since OR exported_at = held_since AND repo < held_by, true)"
-    return arrivals.join(holders, ENTITY, "left").where(wins).select(arrivals.columns)
-
-
 def keep_catalog(exports: DataFrame, out: str) -> DataStreamWriter:
-    """Keep each entity's current document in ``catalog``, and unreadable rows in ``quarantine``."""
-
-    def changes(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
-        checked = with_document(batch, {"name": "string", "version": "string"})
-        usable = checked.where("fault IS NULL")
-        arrivals = newest(usable.select(*EXPORT, "doc.name", "doc.version", "doc_json"))
-        if "catalog" in store:
-            arrivals = _newer_than_stored(arrivals, batch, store)
-        broken = checked.where("fault IS NOT NULL")
-        reason = F.col("fault").alias("reason")
-        return {"catalog": arrivals, "quarantine": broken.select(*batch.columns, reason)}
-
-    return to_store(exports, out, {"catalog": ENTITY}, changes)
+    """Keep each entity's current document in ``catalog``, and unreadable rows in ``quarantine``.
+
+    The stream's state holds the newest readable export of each entity, so a batch costs the same
+    however long the history is. Each unreadable export is a key of its own, and is kept once.
+    """
+    checked = with_document(exports, {"name": "string", "version": "string"})
+    broken = F.expr("if(fault IS NULL, NULL, struct(repo, exported_at)) AS broken")
+    newest_first = F.expr(
+        "struct(-unix_micros(exported_at), repo,"
+        " exported_at, doc.name, doc.version, doc_json, fault)"
+    )
+    latest = checked.groupBy(*ENTITY, broken).agg(F.min(newest_first).alias("export"))
+    content = ("repo", "exported_at", "name", "version", "doc_json", "fault")
+
+    def changes(batch: DataFrame, _: Store) -> dict[str, DataFrame]:
+        rows = materialize(batch, "exports")
+        set_aside = rows.where("fault IS NOT NULL").selectExpr(*exports.columns, "fault AS reason")
+        return {"catalog": rows.where("fault IS NULL").drop("fault"), "quarantine": set_aside}
+
+    updates = latest.select(*ENTITY, *(f"export.{name}" for name in content))
+    return to_store(updates, out, {"catalog": ENTITY, "quarantine": EXPORT}, changes)
 
 
 def stream_library_sync(
