@@ -21,6 +21,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
 }
 
 CONTEXTS = [f"{zone}/{leg}" for zone in ZONES for leg in LEGS]
@@ -32,6 +33,10 @@ SCENARIO_FIELDS = {
     "subtype": "Large",
 }
 
+# The energy and the CO2 of ``one_voyage``, worked out by hand.
+VOYAGE_KWH = 6602160.841 + 625735.194 + 36705.378
+VOYAGE_CO2_KG = VOYAGE_KWH * 0.6072
+
 
 def write_rows(path: Path, table: str, rows: list) -> None:
     """Write rows of an input table, as tuples in column order or as dicts, to a Parquet file."""
@@ -148,6 +153,10 @@ def factors(fuel: str, engines=ENGINES, **values) -> list[dict]:
     ]
 
 
+def unit(name: str, factor: float | None, measures: str, *synonyms: str) -> tuple:
+    return f"unit-{name}", name, list(synonyms), factor, measures, None, measures, measures.title()
+
+
 def one_voyage() -> dict[str, list]:
     """Complete inputs for a single ocean crossing, whose results were worked out by hand."""
     return {
@@ -206,6 +215,15 @@ def one_voyage() -> dict[str, list]:
             entity("dq_systems", "grid", name="Flow grid"),
             entity("locations", "world", name="World", code="GLO"),
         ],
+        "units": [
+            unit("kg", 1.0, "mass"),
+            unit("g", 0.001, "mass"),
+            unit("sack", None, "mass"),
+            unit("m3", 1.0, "volume"),
+            unit("l", 0.001, "volume", "Litre"),
+            unit("dm3", 0.001, "volume", "Litre", "Litre", "g"),
+            unit("t*km", 1.0, "freight"),
+        ],
     }
 
 

@@ -14,6 +14,8 @@ from tests.awkward_tables import awkward_rows
 from tests.builders import (
     buys,
     entity,
+    factors,
+    name_id,
     one_voyage,
     process,
     process_id,
@@ -22,8 +24,8 @@ from tests.builders import (
     voyage_folder,
     write_tables,
 )
-from wakeledger import Model, Publishing, Settings, publish_dataset, published_folder
-from wakeledger.plans import exports, inventory, packaging, release
+from wakeledger import Inputs, Model, Publishing, Settings, publish_dataset, published_folder
+from wakeledger.plans import exports, inventory, packaging, publishing, release
 from wakeledger.sources.schemas import TABLES, ddl
 
 
@@ -146,6 +148,9 @@ def test_one_unused_library_flow_blocks_every_replacement(spark, tmp_path, caplo
 
 def test_a_package_refers_to_nothing_outside_itself(spark, sample_folder, tmp_path):
     listed = packaging.importable_release(spark, sample_folder, out=str(tmp_path)).collect()
+    units = spark.read.parquet(f"{sample_folder}/units.parquet").collect()
+    database = {("Unit", unit.unit_id) for unit in units}
+    database |= {("FlowProperty", unit.property_id) for unit in units}
     documents = {}
     for path in sorted(Path(published_folder(spark, str(tmp_path))).glob("*.zip")):
         with zipfile.ZipFile(path) as archive:
@@ -153,8 +158,9 @@ def test_a_package_refers_to_nothing_outside_itself(spark, sample_folder, tmp_pa
         assert packed.pop("olca-schema.json") == {"version": 2}
         documents |= {(entry["@type"], entry["@id"]): entry for entry in packed.values()}
         for part in parts_of(packed):
-            if isinstance(part, dict) and "@id" in part and part["@type"] != "FlowProperty":
-                assert (part["@type"], part["@id"]) in documents
+            if isinstance(part, dict) and "@type" in part:
+                target = part["@type"], part["@id"]
+                assert target in documents or target in database
 
     for document in (d for (kind, _), d in documents.items() if kind == "Process"):
         assert sum(exchange["isQuantitativeReference"] for exchange in document["exchanges"]) == 1
@@ -168,6 +174,88 @@ def test_a_package_refers_to_nothing_outside_itself(spark, sample_folder, tmp_pa
     assert not any(row.n_unresolved for row in listed)
 
 
+def test_a_package_reports_what_an_importer_should_know(spark, tmp_path):
+    tables = one_voyage()
+    tables["runs"] += [run(2, origin="Nowhere"), run(3, fuel=None)]
+    tables["units"] = [row for row in tables["units"] if row[1] != "t*km"]
+    cited = {"@id": "lost", "name": "Lost paper"}
+    tables["entities"].append(entity("dq_systems", "grid", on=1, name="Flow grid", source=cited))
+    source = write_tables(tmp_path / "in", tables)
+    packaging.importable_release(spark, source, out=f"{tmp_path}/out")
+
+    def report(name: str, *columns: str) -> set:
+        folder = published_folder(spark, f"{tmp_path}/out")
+        return set(spark.read.parquet(f"{folder}/reports/{name}").select(*columns).collect())
+
+    adrift = process_id(origin="Nowhere")
+    assert report("violations", "*") == {(adrift, "undefined_amount", 7)}
+    assert report("incomplete_runs", "run_id") == {(3,)}
+    assert report("stubbed_sources", "*") == {("lost", "Lost paper")}
+    assert report("suspect_processes", "entity_id", "n_burdens") == {(adrift, 0)}
+    assert report("unresolved_references", "kind", "target_kind") == {
+        ("processes", "units"),
+        ("flows", "flow_properties"),
+    }
+
+
+@pytest.fixture
+def bridged(tmp_path):
+    mapping = ("Heavy oil", "kg", "~", 1.0526, "main", "Oil, at depot", "Litre", "Refining", True)
+    return voyage_folder(tmp_path / "in", fuel_map=[(*mapping, "Oil, bunkered")])
+
+
+def test_a_bridge_makes_one_unit_out_of_the_library_product(spark, bridged):
+    sides = release.bridge_processes(spark, bridged).drop("fuel", "process_id", "flow_type")
+    assert sorted(sides.collect()) == [
+        (False, name_id("Oil, bunkered"), "Oil, bunkered", None, "kg", 1.0, None),
+        (True, "oil", "Oil, at depot", "Fuels", "Litre", 1.0526, "refining"),
+    ]
+
+
+def test_only_a_ship_type_that_burns_every_fuel_has_its_flows_replaced(spark, tmp_path):
+    tables = one_voyage()
+    tables["runs"] += [run(2, fuel="Gas"), run(3, origin="Inner"), run(4, ship_type="Ferry")]
+    tables["emission_factors"] += factors("Gas")
+    tables["fuel_map"].append(("Gas", "kg", "=", 1.0, "main", "Gas", "kg"))
+    tables["entities"].append(entity("flows", "gas", name="Gas"))
+    assert sorted(release.catalog_consistency(spark, write_tables(tmp_path, tables)).collect()) == [
+        ("Box Ship", "gas", 1, True, True),
+        ("Box Ship", "oil", 2, True, True),
+        ("Ferry", "gas", 0, False, False),
+        ("Ferry", "oil", 1, True, False),
+    ]
+
+
+def test_bridge_documents_can_be_written_again(spark, bridged, tmp_path):
+    out = f"{tmp_path}/out"
+    (row,) = publishing.bridge_documents(spark, bridged, out=out).collect()
+    bunkered = name_id("Oil, bunkered")
+    assert row[3:] == (2, bunkered, "unit-kg", "oil", "unit-dm3", 1.0526, "refining")
+    documents = read_documents(published_folder(spark, out))
+    flows = {("flows", "oil"), ("flows", bunkered)}
+    assert documents.keys() == {("processes", row.process_id), *flows}
+    made, used = documents["processes", row.process_id]["exchanges"]
+    assert made["isQuantitativeReference"] and used["flowProperty"]["@id"] == "volume"
+
+    before = snapshot(tmp_path)
+    assert publishing.bridge_documents(spark, bridged, out=out).collect() == [row]
+    assert snapshot(tmp_path) == before
+    assert publishing.bridge_documents(spark, voyage_folder(tmp_path / "plain")).collect() == []
+
+
+def test_bridges_join_a_release_on_request_and_change_nothing_else(spark, bridged, tmp_path):
+    with_bridges = Settings(publishing=Publishing(bridges=True))
+    releases = []
+    for settings in (Settings(), with_bridges):
+        publish_dataset(spark, bridged, settings, f"{tmp_path}/out")
+        releases.append(read_documents(published_folder(spark, f"{tmp_path}/out")))
+    (added,) = releases[1].keys() - releases[0].keys()
+    assert releases[1].pop(added)["name"] == "Bridge; Heavy oil" and releases[1] == releases[0]
+
+    packed = packaging.importable_release(spark, bridged, with_bridges).collect()
+    assert added in {row[1:3] for row in packed} and not any(row.n_unresolved for row in packed)
+
+
 def test_a_package_mixes_the_scenarios_of_a_process_evenly(spark, tmp_path):
     tables = one_voyage()
     tables["runs"].append(run(2, subtype="Twice"))
@@ -182,12 +270,18 @@ def test_a_package_mixes_the_scenarios_of_a_process_evenly(spark, tmp_path):
     assert co2_kg == [0.002127, 0.001063]
 
 
-def test_the_reference_check_counts_what_is_absent(spark):
-    rows = [process("mill", product(), buys("mill"), buys("gone")), entity("flows", "gone")]
+def test_the_reference_check_counts_what_is_absent(spark, tmp_path):
+    made = product() | {"unit": {"@id": "unit-kg"}}
+    rows = [process("mill", made, buys("mill"), buys("gone")), entity("flows", "gone")]
     documents = spark.createDataFrame(rows, ddl(TABLES["entities"]))
-    checked = packaging.check_references(documents.withColumn("archive", F.lit("all.zip")))
+    checked, unresolved = packaging.inspect_package(
+        documents.withColumn("archive", F.lit("all.zip")),
+        Model(spark, voyage_folder(tmp_path)).units,
+    )
     counts = checked.select("entity_id", "n_refs", "n_unresolved")
-    assert set(counts.collect()) == {("mill", 3, 2), ("gone", 0, 0)}
+    assert set(counts.collect()) == {("mill", 6, 4), ("gone", 0, 0)}
+    absent = {"flows": "goods", "measures": "goods", "processes": "gone", "units": ""}
+    assert dict(unresolved.select("target_kind", "target_id").collect()) == absent
 
 
 def test_exported_csv_keeps_every_value(spark, awkward_folder, tmp_path):
@@ -214,6 +308,10 @@ def test_a_stopped_export_redoes_no_work(spark, awkward_folder, published, tmp_p
         exports.exported_folders(spark, out)
     with pytest.raises(ValueError, match="other settings"):
         exports.resume_publish(spark, awkward_folder, Settings(ch4_weight=30.0), out)
+    inputs = Inputs.from_folder(spark, awkward_folder)
+    revised = inputs.replace(emission_factors=inputs.emission_factors.fillna({"co2": 1.0}))
+    with pytest.raises(ValueError, match="other lookups"):
+        exports.resume_publish(spark, revised, out=out)
 
     at_the_stop = snapshot(tmp_path)
     listed = exports.resume_publish(spark, awkward_folder, out=out)

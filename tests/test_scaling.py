@@ -7,13 +7,12 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import configured
+from tests.builders import configured, one_voyage, voyage_folder
 from tests.comparison import assert_same_rows, run_sql
 from wakeledger import Model
 from wakeledger.definitions import definitions
 from wakeledger.jobs import JOBS
 from wakeledger.operators import scaling
-from wakeledger.operators.documents import gathering_in_order
 from wakeledger.operators.ranking import exact_medians
 from wakeledger.plans.release import Release
 
@@ -91,11 +90,28 @@ def test_medians_are_exact_in_groups_that_span_many_tasks(spark, large_tables):
     assert set(found.collect()) == {(key, len(xs), median(xs)) for key, xs in groups.items()}
 
 
-def test_too_many_options_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(scaling, "MAX_OPTIONS", 3)
-    assert scaling.for_each_option(spark.range(2), spark.range(3).toDF("option")).count() == 6
-    with pytest.raises(Exception, match="more than 3 options"):
-        scaling.for_each_option(spark.range(2), spark.range(4).toDF("option")).collect()
+def test_options_too_many_to_broadcast_all_meet_every_row(spark, large_tables):
+    pairs = scaling.for_each_option(spark.range(3), spark.range(400_000).toDF("option"))
+    assert pairs.agg(F.count("*"), F.count_distinct("id", "option")).first() == (1_200_000,) * 2
+
+
+def test_ship_descriptions_are_a_lookup_of_any_size(spark, tmp_path):
+    others = [(f"type_{number}", "ship_description", "Unused.") for number in range(20_000)]
+    folder = voyage_folder(tmp_path, templates=one_voyage()["templates"] + others)
+    texts = dict(JOBS["process_metadata"](spark, folder).drop("process_id").collect())
+    assert texts["technology_description"] == "A Box Ship carries boxes. Large, 65.0% full."
+
+
+def test_long_rows_are_pinned_in_the_shared_folder(spark):
+    rows = spark.range(3).selectExpr("id", "array(repeat('x', int(id) * 100000)) AS texts")
+    assert scaling.pin(rows).inputFiles() and not scaling.pin(rows.where("id = 0")).inputFiles()
+    assert sorted(scaling.pin(rows).collect()) == rows.collect()
+
+
+def test_a_very_large_table_fans_out_in_more_tasks_than_the_session_sets(spark, plan_of):
+    rows = spark.range(2**31)
+    n_tasks = re.search(r"hashpartitioning\(.*, (\d+)\)", plan_of(scaling.spread(rows, "id", rows)))
+    assert 1024 <= int(n_tasks[1]) < 2048
 
 
 @pytest.mark.parametrize(
@@ -117,12 +133,10 @@ def test_nothing_is_shuffled_after_the_fan_out(spark, sample_folder, plan_of, na
 
 
 def test_documents_are_gathered_without_sorting_their_exchanges(spark, sample_folder, plan_of):
-    before = spark.conf.getAll
-    with gathering_in_order(spark):
-        plan = plan_of(Release(Model(spark, sample_folder)).processes())
-    after_the_fan_out = plan.partition("BroadcastHashJoin")[0]
+    plan = plan_of(Release(Model(spark, sample_folder)).processes())
+    # The first join brings the ship description to the gathered process; the second fans out.
+    after_the_fan_out = "".join(plan.split("BroadcastHashJoin")[:2])
     assert re.findall(r"\w*Aggregate|Sort |Exchange ", after_the_fan_out) == ["SortAggregate"]
-    assert spark.conf.getAll == before
 
 
 @pytest.mark.parametrize(

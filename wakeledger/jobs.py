@@ -20,6 +20,7 @@ from wakeledger.plans import (
     planning,
     publishing,
     release,
+    repairs,
     reports,
     what_if,
 )
@@ -40,6 +41,7 @@ _MODULES = (
     reports,
     planning,
     library,
+    repairs,
     networks,
     estimation,
     mapping,

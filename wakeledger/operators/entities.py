@@ -4,17 +4,21 @@ Parsing JSON is the main cost here, so callers name the fields they need and eac
 once. Versions are compared after parsing, which keeps the texts themselves out of the shuffle.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeledger.operators.scaling import broadcast_if_small, join_lookup, pin
-from wakeledger.sources.document_schemas import ID, list_of
+from wakeledger.operators.scaling import broadcast_if_small, is_small, join_lookup, join_small, pin
+from wakeledger.sources.document_schemas import ID, list_of, struct_of
+from wakeledger.sources.scratch import materialize
 from wakeledger.vocabulary import ENTITY
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end of document"
+
+# A marker that no exported text can hold.
+_END = uuid.uuid4().hex
 
 
 def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
@@ -33,9 +37,23 @@ def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
     return F.transform(F.array(parsed), only_item)
 
 
+def _exchanges_one_by_one(list_type: str) -> Column:
+    """The exchanges of a list that cannot be parsed whole. An item that is no object is blank."""
+    items = F.from_json("doc_json", struct_of({"exchanges": "array<string>"})).exchanges
+    item_type = list_type.removeprefix("array<").removesuffix(">")
+    parsed = F.transform(items, lambda item: F.from_json(item, item_type, _STRICT_JSON))
+    return F.when(F.col("doc_json").contains('"exchanges"'), parsed)
+
+
 def with_document(entities: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add the parsed fields as ``doc``, and ``fault``: why the row is unreadable, else null."""
-    parsed = entities.withColumn("doc", F.explode(parse_object("doc_json", fields)))
+    docs = parse_object("doc_json", fields)
+    if "exchanges" in fields:
+        rescued = _exchanges_one_by_one(fields["exchanges"])
+        docs = F.transform(
+            docs, lambda doc: doc.withField("exchanges", F.coalesce(doc.exchanges, rescued))
+        )
+    parsed = entities.withColumn("doc", F.explode(docs))
     fault = (
         F.when(F.col("doc")["@id"] == F.col("entity_id"), None)
         .when(F.col("doc").isNotNull(), "id_mismatch")
@@ -68,6 +86,22 @@ def current(
     return newest(versions.select("entity_id", "repo", "exported_at", *columns)).drop("exported_at")
 
 
+def current_texts(entities: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The current rows of all entities, with ``doc`` and with their texts.
+
+    While the entities that were exported more than once are few, only their texts are shuffled.
+    """
+    exports = entities.groupBy(ENTITY).count()
+    contested = materialize(exports.where("count > 1").select(ENTITY), "contested")
+    if not is_small(contested):
+        return newest(readable(entities, fields))
+    single, several = (
+        readable(join_small(entities, contested, ENTITY, how), fields)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(newest(several))
+
+
 def version_summary(versions: DataFrame) -> DataFrame:
     """Like ``newest``, but adds ``n_versions``, the entity's number of distinct export times."""
     content = [name for name in versions.columns if name not in (*ENTITY, "exported_at")]

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.functions.identifiers import name_uuid
+from wakeledger.functions.text import below_top_category
 from wakeledger.operators.entities import current
 from wakeledger.operators.links import link_citations
 from wakeledger.sources.document_schemas import ID, fields_of, list_of, struct_of
@@ -96,6 +98,13 @@ def flat_flow_properties(entities: DataFrame) -> DataFrame:
     )
 
 
+def standard_flow_id() -> Column:
+    """The id that follows from a parsed elementary flow's name and context; null for others."""
+    context = below_top_category(F.col("doc.category"))
+    checkable = F.expr(f"doc.flowType = '{ELEMENTARY_FLOW}' AND doc.name IS NOT NULL")
+    return F.when(checkable & context.isNotNull(), name_uuid("doc.name", context, F.lit("kg")))
+
+
 def flow_usage(entities: DataFrame) -> DataFrame:
     """How many exchanges and how many current processes use each flow."""
     flow_ids = F.col("doc.exchanges.flow.`@id`").alias("flow_ids")
@@ -123,14 +132,17 @@ def referred_ids() -> Column:
 def flow_quality_scale(templates: DataFrame, entities: DataFrame) -> DataFrame:
     """The indicators of the cited flow quality system by position, with names and ``scores``.
 
-    Of indicators that claim the same position, the first listed counts.
+    Of indicators that claim the same position, the first listed counts. ``has_uncertainties`` says
+    whether the system vouches for the uncertainty factors of its scores.
     """
     cited = templates.where("field_group = 'dq_systems' AND field_name = 'flow_dq_system'")
     system = link_citations(cited, entities.where("kind = 'dq_systems'"))
-    parsed = F.from_json("doc_json", struct_of(fields_of("dq_systems", "indicators")))
+    fields = fields_of("dq_systems", "indicators", "hasUncertainties")
+    parsed = F.from_json("doc_json", struct_of(fields))
+    listed = F.posexplode(parsed.indicators).alias("place", "entry")
     return (
-        system.select(F.posexplode(parsed.indicators).alias("place", "entry"))
-        .groupBy(F.col("entry.position").alias("indicator"))
+        system.select(listed, parsed.hasUncertainties.eqNullSafe(True).alias("has_uncertainties"))
+        .groupBy(F.col("entry.position").alias("indicator"), "has_uncertainties")
         .agg(F.min_by("entry", "place").alias("entry"))
-        .selectExpr("indicator", "entry.name AS indicator_name", "entry.scores")
+        .selectExpr("* EXCEPT (entry)", "entry.name AS indicator_name", "entry.scores")
     )

@@ -12,34 +12,30 @@ from wakeledger.operators.scaling import join_small
 from wakeledger.settings import Settings
 from wakeledger.vocabulary import SCENARIO
 
-MAX_DOCUMENT_FIELDS = 10_000
-
 
 class Prose(NamedTuple):
-    """The bodies of the templates by field name, for each group that holds prose."""
+    """The bodies of the text and review templates by field name, and the ship descriptions."""
 
     text: dict[str, str | None]
-    ship_description: dict[str, str | None]
     review: dict[str, str | None]
+    ship_descriptions: DataFrame
 
 
 def document_fields(rows: DataFrame) -> list[Row]:
-    """Fetch template rows that become fields of every document, and so shape the plan itself."""
-    fetched = rows.limit(MAX_DOCUMENT_FIELDS + 1).collect()
-    if len(fetched) > MAX_DOCUMENT_FIELDS:
-        raise ValueError(f"a document cannot hold more than {MAX_DOCUMENT_FIELDS} template fields")
-    return sorted(fetched, key=lambda row: row.field_name)
+    """Fetch template rows that shape the plan. They all become fields of every single document."""
+    return sorted(rows.collect(), key=lambda row: row.field_name)
 
 
 def load_prose(templates: DataFrame) -> Prose:
     """Fetch the prose. Ship descriptions go inside other texts, so they lose trailing space."""
-    inserted = F.col("field_group") == "ship_description"
-    body = F.when(inserted, strip_trailing_space("body")).otherwise(F.col("body"))
-    groups = {group: {} for group in Prose._fields}
-    for row in document_fields(templates.withColumn("body", body)):
-        if row.field_group in groups:
-            groups[row.field_group][row.field_name] = row.body
-    return Prose(**groups)
+    groups = {"text": {}, "review": {}}
+    for row in document_fields(templates.where(F.col("field_group").isin(*groups))):
+        groups[row.field_group][row.field_name] = row.body
+    descriptions = templates.where("field_group = 'ship_description'").select(
+        F.col("field_name").alias("ship_slug"),
+        strip_trailing_space("body").alias("ship_description"),
+    )
+    return Prose(**groups, ship_descriptions=descriptions)
 
 
 def with_exchange_counts(scenarios: DataFrame, rates: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def _text_map(entries: Mapping[str, Column | str | None]) -> Column:
     return F.create_map(*parts).cast("map<string, string>")
 
 
-def token_values(prose: Prose, settings: Settings) -> dict[str, Column | str]:
+def token_values(settings: Settings) -> dict[str, Column | str]:
     """What each template token stands for: a process attribute or a fixed text.
 
     Tokens are replaced in this order. The ship description comes first because it may hold tokens
@@ -76,7 +72,7 @@ def token_values(prose: Prose, settings: Settings) -> dict[str, Column | str]:
     """
     sailing = settings.sailing
     return {
-        "[SHIP DESCRIPTION]": _text_map(prose.ship_description)[slug("ship_type")],
+        "[SHIP DESCRIPTION]": F.col("ship_description"),
         "[SHIP_TYPE]": title_case("ship_type"),
         "[FUEL]": F.col("fuel"),
         "[PORT]": F.col("origin"),
@@ -109,10 +105,12 @@ def with_rendered_texts(attributes: DataFrame, prose: Prose, settings: Settings)
 
     A token without a value stays in the text, where ``unresolved_tokens`` finds it.
     """
-    values, columns = token_values(prose, settings), {}
+    values, columns = token_values(settings), {}
     for index, (token, value) in enumerate(values.items()):
         if isinstance(value, Column):
             columns[f"token_{index}"] = F.coalesce(value, F.lit(token))
             values[token] = F.col(f"token_{index}")
     texts = _text_map({name: _render(body, values) for name, body in prose.text.items()})
-    return attributes.withColumns(columns).withColumn("texts", texts).drop(*columns)
+    named = attributes.withColumn("ship_slug", slug("ship_type"))
+    described = join_small(named, prose.ship_descriptions, ["ship_slug"], "left")
+    return described.withColumns(columns).select(*attributes.columns, texts.alias("texts"))

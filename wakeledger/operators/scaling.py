@@ -8,15 +8,17 @@ import math
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.sources.scratch import materialize
 
 SMALL_LOOKUP_BYTES = 4 << 20
-PINNED_ROWS = 20_000
-MAX_OPTIONS = 100_000
-FAN_OUT_TASK_BYTES = 1 << 20
+PINNED_ROWS, PINNED_ROW_BYTES = 20_000, 2_000
+
+# The stored bytes that a task fans out: by choice, and at most.
+FAN_OUT_TASK_BYTES, MOST_FAN_OUT_TASK_BYTES = 1 << 20, 16 << 20
 
 # A key can be hot from one in this many rows on. It is cut into pieces of a fraction of an even
 # partition each.
@@ -29,6 +31,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _largest_scan(table: DataFrame) -> int:
+    """The bytes of the largest source of known size. Unlike a join's estimate, this is a fact."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return max((size for size in sizes if size < _setting(table, "defaultSizeInBytes")), default=0)
+
+
 def _setting(table: DataFrame, name: str) -> int:
     """A numeric setting of the session. Sizes such as ``10MB`` come back in bytes."""
     value = table.sparkSession.conf.get(f"spark.sql.{name}").strip().lower()
@@ -44,10 +53,13 @@ def spread(rows: DataFrame, key: Column | str, sized_like: DataFrame) -> DataFra
     """Share rows out evenly before each of them fans out to dozens of others.
 
     Spark sizes partitions by the bytes that enter a stage, which are a tiny part of what leaves
-    this one. So the cluster is always filled, and a large table gets all shuffle partitions.
+    this one. So the cluster is always filled, a large table gets all shuffle partitions, and a very
+    large one as many more as it needs.
     """
-    by_size = estimated_bytes(sized_like) // FAN_OUT_TASK_BYTES
-    waves = math.ceil(min(by_size + 1, _setting(rows, "shuffle.partitions")) / _cores(rows))
+    size, n_tasks = estimated_bytes(sized_like), _setting(rows, "shuffle.partitions")
+    if size > n_tasks * MOST_FAN_OUT_TASK_BYTES:
+        n_tasks = max(n_tasks, _largest_scan(sized_like) // MOST_FAN_OUT_TASK_BYTES)
+    waves = math.ceil(min(size // FAN_OUT_TASK_BYTES + 1, n_tasks) / _cores(rows))
     return rows.repartition(waves * _cores(rows), key)
 
 
@@ -62,9 +74,13 @@ def fill_cluster(scan: DataFrame, key: str) -> DataFrame:
     return scan
 
 
+def is_small(lookup: DataFrame) -> bool:
+    return estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a hand-kept lookup for broadcast, unless it has grown large enough to be shuffled."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def pin(lookup: DataFrame) -> DataFrame:
@@ -72,12 +88,20 @@ def pin(lookup: DataFrame) -> DataFrame:
 
     Spark estimates a join as the product of its sides, and would shuffle the facts to meet a
     lookup of a hundred rows. A small result is kept in the plan itself; any other is written to
-    the shared folder instead.
+    the shared folder instead. Rows are measured where they lie, and a long one is never fetched.
+    For a table that grows with the data, call ``materialize`` at once.
     """
-    head = lookup.limit(PINNED_ROWS + 1).toArrow()
-    if head.num_rows > PINNED_ROWS or head.nbytes > SMALL_LOOKUP_BYTES:
+    sizes = (
+        f"nvl(octet_length(string(`{name}`)), 0)"
+        for name, data_type in lookup.dtypes
+        if data_type.startswith(("string", "binary", "array", "map", "struct"))
+    )
+    short = f"if({' + '.join(sizes) or 0} <= {PINNED_ROW_BYTES}, array(struct(*)), NULL) AS row"
+    head = lookup.limit(PINNED_ROWS + 1).selectExpr(short).toArrow()["row"]
+    if len(head) > PINNED_ROWS or head.null_count or head.nbytes > SMALL_LOOKUP_BYTES:
         return materialize(lookup, "lookup")
-    return lookup.sparkSession.createDataFrame(head, lookup.schema)
+    rows = pa.Table.from_struct_array(head.combine_chunks().flatten())
+    return lookup.sparkSession.createDataFrame(rows, lookup.schema)
 
 
 def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
@@ -143,23 +167,22 @@ def join_small(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join facts to a hand-kept lookup: by broadcast while it is small, else as ``join_lookup``."""
-    if estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES:
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_lookup(facts, lookup, keys, how)
 
 
 def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:
-    """Repeat each row, where it lies, for every row of a short list of options.
+    """Repeat each row for every row of a list of options.
 
-    The result grows by the length of the list, so a list beyond ``MAX_OPTIONS`` is refused.
+    A short list is broadcast, and the rows stay where they lie. A long one is cut into blocks, each
+    of which meets the rows in tasks of its own.
     """
-    listed = options.limit(MAX_OPTIONS + 1).agg(F.collect_list(F.struct("*")).alias("options"))
-    checked = listed.select(
-        F.when(F.size("options") <= MAX_OPTIONS, F.col("options")).otherwise(
-            F.raise_error(f"cannot repeat every row for more than {MAX_OPTIONS} options")
-        )
-    )
-    return rows.select("*", F.inline(checked.scalar()))
+    options = pin(options)
+    n_blocks = estimated_bytes(options) // FAN_OUT_TASK_BYTES + 1
+    blocks = options.withColumn("block", F.pmod(F.hash(*options.columns), F.lit(n_blocks)))
+    copies = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return join_small(copies, blocks, ["block"]).drop("block")
 
 
 def computed_once(rows: DataFrame, *passed: str) -> DataFrame:

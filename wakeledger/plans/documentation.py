@@ -49,11 +49,10 @@ def unresolved_tokens(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The tokens that would be published unreplaced, by field, with the processes affected."""
-    inputs = open_inputs(spark, source)
-    tokens = token_values(load_prose(inputs.templates), settings)
+    tokens = token_values(settings)
     present = ", ".join(f"if(contains(rendered, '{token}'), '{token}', NULL)" for token in tokens)
     return (
-        process_metadata(spark, inputs, settings)
+        process_metadata(spark, source, settings)
         .where(F.col("rendered").contains("["))
         .withColumn("token", F.expr(f"explode(array({present}))"))
         .where(F.col("token").isNotNull())

@@ -1,6 +1,6 @@
 """Other ways to hand a release over: flat CSV, and a long export that can be resumed."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,20 @@ from wakeledger.sources.scratch import scratch_folder
 from wakeledger.sources.store import Manifest
 from wakeledger.vocabulary import SCENARIO
 
+# What a spreadsheet can open. It also bounds the share of the task that reads a file back.
+ROWS_PER_CSV_FILE = 1_000_000
+
+# The inputs that every attempt at an export reads anew. The others are stored by the first.
+_LIVE_TABLES = (
+    "vessels",
+    "ship_types",
+    "service_loads",
+    "emission_factors",
+    "pollutants",
+    "crosswalk",
+    "templates",
+)
+
 
 def write_exchange_csv(model: Model, folder: str) -> DataFrame:
     """Write the exchange table as CSV, one folder per ship type, and return a scan of the files.
@@ -32,7 +46,8 @@ def write_exchange_csv(model: Model, folder: str) -> DataFrame:
     """
     name = F.concat_ws("-", F.left(slug("ship_type"), F.lit(60)), F.hex(F.xxhash64("ship_type")))
     rows = model.fan_out(model.spread_activities(model.scenarios).withColumn("ship", name))
-    csv_writer(rows.select(*EXCHANGE_COLUMNS, "ship")).partitionBy("ship").save(folder)
+    writer = csv_writer(rows.select(*EXCHANGE_COLUMNS, "ship")).partitionBy("ship")
+    writer.save(folder, maxRecordsPerFile=ROWS_PER_CSV_FILE)
 
     reader = model.spark.read.schema(rows.select(EXCHANGE_COLUMNS).schema).options(**DIALECT)
     return reader.csv(folder, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
@@ -62,8 +77,8 @@ class ResumableExport:
     """One attempt at writing the process documents in units, continuing any earlier attempt.
 
     The first attempt divides the scenarios into ranges of process ids and stores them under
-    ``out``, so that each unit reads only its own. A unit counts once the manifest names it. All
-    attempts at one folder must have the same inputs and settings.
+    ``out``, so that each unit reads only its own. A unit counts once the manifest names it. An
+    attempt with other settings or lookups is refused, since it would mix two releases.
     """
 
     def __init__(self, model: Model, out: str, n_units: int = 16):
@@ -73,14 +88,28 @@ class ResumableExport:
         if state.get("settings", repr(model.settings)) != repr(model.settings):
             raise ValueError(f"the export in {out} was started with other settings")
         self.attempt = state.get("attempts", 0) + 1
-        prepare = partial(self._release.prepare, "citations", "prose")
         if not state:
-            together(model.spark, partial(self._plan, n_units), prepare)
+            plan = partial(self._plan, n_units)
+            planned, checksums = together(model.spark, plan, self._checksums)
+            self._manifest.commit(**planned, checksums=checksums)
         elif not state["complete"]:
+            checksums = self._checksums()
+            if state.get("checksums", checksums) != checksums:
+                raise ValueError(f"the export in {out} was started with other lookups")
             self._manifest.commit(attempts=self.attempt)
-            prepare()
 
-    def _plan(self, n_units: int) -> None:
+    def _checksums(self) -> dict[str, str]:
+        release = self._release.prepare("citations", "prose")
+        tables = {name: release.model.inputs[name] for name in _LIVE_TABLES}
+        tables |= {"fuel_links": release.model.fuel_links, "citations": release.citations}
+        hashes = (
+            table.selectExpr(f"'{name}' AS name", "xxhash64(to_json(struct(*))) AS hash")
+            for name, table in tables.items()
+        )
+        total = F.sum(F.col("hash").cast("decimal(20)")).cast("string")
+        return dict(reduce(DataFrame.union, hashes).groupBy("name").agg(total).collect())
+
+    def _plan(self, n_units: int) -> dict:
         model, manifest = self._release.model, self._manifest
         position = F.expr("bigint(conv(right(process_id, 12), 16, 10))")
         low, high = with_process_id(model.runs).agg(F.min(position), F.max(position)).first()
@@ -88,14 +117,14 @@ class ResumableExport:
         folder = manifest.new_folder("scenarios-")
         divided = self._release.located.withColumn("unit", unit)
         divided.write.mode("append").partitionBy("unit").parquet(manifest.path(folder))
-        manifest.commit(
-            settings=repr(model.settings),
-            attempts=self.attempt,
-            scenarios=folder,
-            units=files.list_names(model.spark, manifest.path(folder)),
-            finished={},
-            complete=False,
-        )
+        return {
+            "settings": repr(model.settings),
+            "attempts": self.attempt,
+            "scenarios": folder,
+            "units": files.list_names(model.spark, manifest.path(folder)),
+            "finished": {},
+            "complete": False,
+        }
 
     @property
     def pending(self) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.functions.identifiers import TRANSPORT_PREFIX, name_uuid
+from wakeledger.functions.identifiers import TRANSPORT_PREFIX
 from wakeledger.functions.quality import parse_scores
 from wakeledger.functions.text import below_top_category
 from wakeledger.operators.entities import current, current_among, newest, with_document
@@ -17,6 +17,7 @@ from wakeledger.operators.library import (
     is_weighed_emission,
     provider_ids,
     referred_ids,
+    standard_flow_id,
 )
 from wakeledger.operators.scaling import broadcast_if_small, computed_once, join_lookup, pin
 from wakeledger.operators.scenarios import with_process_id
@@ -95,18 +96,10 @@ def flow_id_audit(spark: SparkSession, source: Source) -> DataFrame:
     ``is_duplicate`` says that the library also has a flow under the expected id.
     """
     entities = open_inputs(spark, source).entities
-    context = below_top_category(F.col("doc.category"))
-    checkable = F.expr(f"doc.flowType = '{ELEMENTARY_FLOW}' AND doc.name IS NOT NULL")
-    flows = current(
-        entities,
-        "flows",
-        fields_of("flows", "name", "category", "flowType"),
-        "doc.name",
-        (checkable & context.isNotNull()).alias("checkable"),
-        name_uuid("doc.name", context, F.lit("kg")).alias("expected_id"),
-    )
+    fields = fields_of("flows", "name", "category", "flowType")
+    flows = current(entities, "flows", fields, "doc.name", standard_flow_id().alias("expected_id"))
     flows = materialize(flows, "flows")
-    strays = flows.where("checkable AND entity_id != expected_id").selectExpr(
+    strays = flows.where("entity_id != expected_id").selectExpr(
         "entity_id AS flow_uuid", "name", "expected_id"
     )
     standard = flows.selectExpr("entity_id AS expected_id", "true AS is_duplicate")

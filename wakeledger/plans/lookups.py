@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from wakeledger.operators import exchanges, factors
 from wakeledger.operators.links import link_fuels
 from wakeledger.operators.scaling import pin
+from wakeledger.operators.units import unit_spellings
 from wakeledger.operators.vessels import vessel_figures
 from wakeledger.session import in_parallel
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
+from wakeledger.sources.schemas import TABLES, ddl
 
 
 class Lookups:
@@ -60,6 +62,15 @@ class Lookups:
     def fuel_links(self) -> DataFrame:
         return pin(link_fuels(self.inputs.fuel_map, self.inputs.entities))
 
+    @cached_property
+    def units(self) -> DataFrame:
+        """The target database's units by spelling; none if the inputs do not list them."""
+        try:
+            listed = self.inputs.units
+        except FileNotFoundError:
+            listed = self.spark.createDataFrame([], ddl(TABLES["units"])).limit(0)
+        return pin(unit_spellings(listed))
+
     @cached_property
     def elementary_terms(self) -> DataFrame:
         return exchanges.elementary_terms(self.cell_factors, self.inputs.crosswalk, self.settings)

@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.operators.documents import gathering_in_order
-from wakeledger.operators.entities import newest, readable
+from wakeledger.operators.entities import current_texts
 from wakeledger.operators.exchanges import elementary_grams
-from wakeledger.operators.scaling import join_lookup, pin
+from wakeledger.operators.scaling import join_lookup
 from wakeledger.operators.scenarios import complete_runs, distinct_scenarios, with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
@@ -71,14 +70,12 @@ class ExchangeLedger:
         """Merge the runs that are complete and not yet registered, in one commit."""
         fresh = relevant = with_process_id(complete_runs(runs)).drop("process_name")
         if "runs" in self._store:
-            delivered = materialize(fresh, "delivered")
-            touched = delivered.select("process_id").distinct()
-            earlier = join_lookup(self.runs(), touched, ["process_id"], "left_semi")
-            earlier = materialize(earlier, "earlier")
-            fresh = delivered.join(earlier, "run_id", "left_anti")
+            fresh = materialize(fresh.join(self.runs(), "run_id", "left_anti"), "fresh")
             if fresh.isEmpty():
                 return
-            relevant = earlier.unionByName(fresh)
+            touched = fresh.select("process_id").distinct()
+            earlier = join_lookup(self.runs(), touched, ["process_id"], "left_semi")
+            relevant = materialize(earlier, "earlier").unionByName(fresh)
         self._store.write(
             {"runs": fresh, "exchanges": model.exchanges(distinct_scenarios(relevant))}
         )
@@ -94,7 +91,7 @@ class ExchangeLedger:
 
         def users(name: str) -> DataFrame:
             changed = changed_keys(model.inputs[name], revised[name], REVISABLE[name])
-            return join_lookup(runs, pin(changed), REVISABLE[name], "left_semi")
+            return join_lookup(runs, materialize(changed, "changed"), REVISABLE[name], "left_semi")
 
         affected = reduce(DataFrame.unionByName, in_parallel(model.spark, users, revised))
         affected = materialize(affected.select("process_id").distinct(), "affected")
@@ -164,15 +161,13 @@ def merge_into_library(
 
     def start_library() -> None:
         if "documents" not in library:
-            versions = readable(model.inputs.entities, {"name": "string", **EXCHANGE_COUNT})
+            current = current_texts(model.inputs.entities, {"name": "string", **EXCHANGE_COUNT})
             size = "bigint(coalesce(array_size(doc.exchanges), 0)) AS n_exchanges"
-            current = newest(versions).selectExpr(*ENTITY, "doc.name", size, "doc_json")
-            library.write({"documents": current})
+            library.write({"documents": current.selectExpr(*ENTITY, "doc.name", size, "doc_json")})
 
     documents, _ = together(spark, Release(model, shared=True).documents, start_library)
     before = library.version
-    with gathering_in_order(spark):
-        library.write({"documents": documents})
+    library.write({"documents": documents})
 
     described = (F.max(name).alias(name) for name in ("name", "n_exchanges"))
     listed = library.summarize("documents", *described, since=before)

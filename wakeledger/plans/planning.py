@@ -7,10 +7,9 @@ from wakeledger.functions.dates import utc_date
 from wakeledger.functions.quality import parse_scores
 from wakeledger.operators.library import flow_quality_scale
 from wakeledger.operators.ranking import first_in_group
-from wakeledger.operators.scaling import broadcast_if_small, join_lookup, pin
+from wakeledger.operators.scaling import join_lookup, join_small, pin
 from wakeledger.operators.scenarios import is_complete, with_process_id
 from wakeledger.plans.model import Model
-from wakeledger.plans.release import Release
 from wakeledger.session import together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
@@ -22,9 +21,6 @@ QUANTILE_ACCURACY = 2_000
 # Sketches have 2^16 registers, for a standard error of about 0.4%.
 SKETCH_BITS = 16
 
-# Standard deviations on either side of the mean that hold 95% of a normal distribution.
-Z_95 = 1.96
-
 
 def intensity_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
@@ -45,42 +41,50 @@ def exchange_uncertainty(
 ) -> DataFrame:
     """A 95% range for each process's amount of each flow, from the quality scores behind it.
 
-    By the pedigree method an exchange is lognormal, and the squared logarithms of its scores'
-    uncertainty factors add up to its log variance. The exchanges of one flow are taken as
-    independent, and their sum as the lognormal of the same variance. There is no range where the
-    cited quality system gives no factors, or the amount is not positive.
+    By the pedigree method an exchange is lognormal. Each score has an uncertainty factor ``U``, and
+    ``exp(sqrt(sum of ln(U)^2))`` is the *square* of the geometric standard deviation: the factor by
+    which the 95% range reaches below and above the amount. The exchanges of one flow rest on the
+    same energy, so they err together and the ends of their ranges add up.
+
+    There is no range if the cited quality system has no uncertainties, if any score behind the flow
+    lacks a factor of 1 or more, or if the amount is not positive.
     """
     model = Model(spark, source, settings)
     exchanges, scale = together(
         spark,
-        lambda: model.fan_out(Release(model).prepare("by_process").by_process),
+        lambda: model.exchanges(model.scenarios),
         lambda: flow_quality_scale(model.inputs.templates, model.inputs.entities),
     )
-    factor = F.expr("get(filter(scores, s -> s.position = score), 0).uncertainty")
+    factor = "get(filter(scores, s -> s.position = score), 0).uncertainty"
+    combined = "if(bool_and((factor >= 1) IS TRUE), exp(sqrt(sum(pow(ln(factor), 2)))), NULL)"
     spreads = (
         model.exchange_rates.select("dqi")
         .distinct()
         .select("dqi", F.posexplode(parse_scores(F.col("dqi"))).alias("place", "score"))
-        .join(scale, F.expr("indicator = place + 1"))
+        .join(scale.where("has_uncertainties"), F.expr("indicator = place + 1"), "left")
+        .withColumn("factor", F.expr(factor))
         .groupBy("dqi")
-        .agg(F.expm1(F.sum(F.log(factor) ** 2)).alias("relative_variance"))
+        .agg(F.expr(f"{combined} AS spread"))
+    )
+    ranged = "count(spread) = count(*) AND sum(amount) > 0"
+    ends = (
+        F.expr(f"if({ranged}, sum({pick}(amount / spread, amount * spread)), NULL) AS {end}")
+        for end, pick in (("low", "least"), ("high", "greatest"))
     )
-    flows = (
-        exchanges.where("NOT is_reference")
-        .join(broadcast_if_small(pin(spreads)), "dqi", "left")
+    return (
+        join_small(exchanges.where("NOT is_reference"), pin(spreads), ["dqi"], "left")
         .groupBy("process_id", "flow_uuid", "unit")
-        .agg(
-            F.expr("sum(amount) AS amount"),
-            F.expr("sum(amount * amount * relative_variance) AS variance"),
-            F.expr("bool_and(relative_variance IS NOT NULL) AS all_scored"),
+        .agg(F.sum("amount").alias("total"), *ends)
+        .selectExpr(
+            "process_id",
+            "flow_uuid",
+            "unit",
+            "total AS amount",
+            "if(low > 0, pow(high / low, 0.25), NULL) AS geometric_sd",
+            "low",
+            "high",
         )
     )
-    spread = "if(all_scored AND amount > 0, exp(sqrt(log1p(variance / amount / amount))), NULL)"
-    return flows.withColumn("geometric_sd", F.expr(spread)).selectExpr(
-        "* EXCEPT (variance, all_scored)",
-        f"amount / pow(geometric_sd, {Z_95}) AS low",
-        f"amount * pow(geometric_sd, {Z_95}) AS high",
-    )
 
 
 def coverage_estimates(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,6 +21,9 @@ from wakeledger.sources.document_schemas import (
 from wakeledger.sources.schemas import ddl
 from wakeledger.vocabulary import KINDS
 
+# A compressed file is read by one task, so it must not grow with the release.
+DOCUMENTS_PER_FILE = 20_000
+
 
 def write_schema_marker(spark: SparkSession, folder: str) -> None:
     files.create_text(spark, f"{folder}/{SCHEMA_MARKER_NAME}", SCHEMA_MARKER_TEXT)
@@ -32,6 +35,7 @@ def write_nested(documents: DataFrame, folder: str, compression: str) -> None:
     Process documents repeat so much that even the fastest gzip level shrinks them twentyfold.
     """
     writer = documents.write.option("zlib.compress.level", "BEST_SPEED")
+    writer = writer.option("maxRecordsPerFile", DOCUMENTS_PER_FILE)
     writer.json(folder, compression=compression, ignoreNullFields=True)
 
 

@@ -27,7 +27,7 @@ def _read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Inputs:
-    """The twelve input tables. Each is opened on first use, so a job needs only those it reads."""
+    """The input tables. Each is opened on first use, so a job needs only those it reads."""
 
     runs = _on_first_use("runs")
     routes = _on_first_use("routes")
@@ -41,6 +41,7 @@ class Inputs:
     fuel_map = _on_first_use("fuel_map")
     templates = _on_first_use("templates")
     entities = _on_first_use("entities")
+    units = _on_first_use("units")
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
@@ -73,6 +74,8 @@ class Inputs:
         """Take the tables from a database in Spark's catalog, cast to the declared types."""
 
         def open_table(name: str) -> DataFrame:
+            if not spark.catalog.tableExists(f"{database}.{name}"):
+                raise FileNotFoundError(f"the catalog has no table {database}.{name}")
             declared = (F.col(column).cast(kind) for column, kind in TABLES[name].items())
             return spark.table(f"{database}.{name}").select(*declared)
 

@@ -109,6 +109,16 @@ TABLES: dict[str, dict[str, str]] = {
         "exported_at": "timestamp",
         "doc_json": "string",
     },
+    "units": {
+        "unit_id": "string",
+        "name": "string",
+        "synonyms": "array<string>",
+        "factor": "double",
+        "group_id": "string",
+        "group_name": "string",
+        "property_id": "string",
+        "property_name": "string",
+    },
 }
 
 
