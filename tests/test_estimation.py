@@ -13,7 +13,7 @@ from tests.builders import by_key, entity, mapped, one_voyage, write_tables
 from tests.comparison import defined_rows, run_sql
 from wakeledger import Inputs
 from wakeledger.operators.learning import predict_within_groups
-from wakeledger.plans import estimation, mapping, planning
+from wakeledger.plans import estimation, labels, mapping, planning
 
 
 def test_quantiles_lie_at_their_ranks(spark, larger_folder):
@@ -140,6 +140,9 @@ def test_route_groups_are_about_as_tight_as_the_best_of_many_fits(spark, larger_
     to_mean = ((points - points.groupby(table.group_id).transform("mean")) ** 2).sum(axis=1)
     assert list(table.sq_distance) == approx(list(to_mean))
     assert to_mean.sum() < 1.1 * least_k_means_cost(points.to_numpy(), 8)
+    means = points.groupby(table.group_id).mean().to_numpy()
+    nearest = ((points.to_numpy()[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert list(nearest) == list(table.group_id), "a further step would still move a route"
     chosen = table[table.is_representative].sort_values("group_id")
     assert list(chosen.group_id) == list(range(8))
     assert list(chosen.sq_distance) == list(table.groupby("group_id").sq_distance.min())
@@ -188,3 +191,30 @@ def test_suggestions_come_from_synonyms_registry_numbers_and_near_spellings(spar
     expected = {"CH4": "methane", "Benzene": "ring", "Nickel": "nickel", "Heavy oil": "oil"}
     assert {name: flow_id for name, flow_id in found.items() if flow_id} == expected
     assert "CO2" not in found and found["VOC"] is None
+
+
+def test_labels_are_mapped_by_name_code_synonym_and_near_spelling(spark, tmp_path):
+    flows = [
+        ("ortho-air", "o-Madeupene", "air", "12345-67-8", None, ["Solvent 9"]),
+        ("para-air", "p-Madeupene", "air", "n.a.", None, None),
+        ("para-sea", "p-Madeupene", "sea", "n.a.", None, []),
+    ]
+    curated = [("Thinner", None, None, "K1", "para-air"), ("Thinner", None, None, "K2", "para-sea")]
+    expected = {
+        ("MADEUPENE, ortho- ", None, None, "K1"): "ortho-air",
+        ("para-Madeuppene", "n.a.", None, "K2"): "para-sea",
+        (None, "0012345678", None, "K1"): "ortho-air",
+        ("solvent-9", "0", None, "K1"): "ortho-air",
+        ("thinner", None, None, "K2"): "para-sea",
+        ("o-Madeupene", None, None, "K2"): None,
+        ("Unheard of", "n.a.", None, "K1"): None,
+    }
+    rows = [(number, *row) for number, row in enumerate([*expected, *curated * 10])]
+    folder = write_tables(tmp_path, {"flow_list": flows, "source_labels": rows})
+    found = sorted(labels.map_source_labels(spark, folder).where("role = 'open'").collect())
+    assert [row.flow_uuid for row in found] == list(expected.values())
+
+
+def test_most_held_out_labels_get_the_curators_flow(spark, larger_folder):
+    held = labels.map_source_labels(spark, larger_folder).where("role = 'test'").collect()
+    assert mean(row.disagrees is False for row in held) > 0.9

@@ -50,3 +50,9 @@ def strip_trailing_space(text: Column | str) -> Column:
 def plain_form(text: Column | str) -> Column:
     """Lower-case letters and digits only, so that case, spaces and punctuation do not count."""
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]", "")
+
+
+def registry_number(code: Column | str) -> Column:
+    """A CAS number without dashes and leading zeros; null for any other code."""
+    digits = F.regexp_extract(F.translate(code, "-", ""), r"\A0*([1-9]\d{4,})\z", 1)
+    return F.when(digits != "", digits)

@@ -12,6 +12,7 @@ from wakeledger.plans import (
     exports,
     ingest,
     inventory,
+    labels,
     library,
     maintenance,
     mapping,
@@ -45,6 +46,7 @@ _MODULES = (
     networks,
     estimation,
     mapping,
+    labels,
     run_streams,
     library_streams,
 )

@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeledger.functions.text import below_top_category, plain_form, strip_zone_tag
+from wakeledger.functions.text import (
+    below_top_category,
+    plain_form,
+    registry_number,
+    strip_zone_tag,
+)
 from wakeledger.operators.entities import current
 from wakeledger.operators.exchanges import crosswalk_entries, emitted_cells
 from wakeledger.operators.ranking import first_in_group
@@ -37,9 +42,9 @@ def _trigrams(name: str) -> Column:
 
 
 def _registry_number(code: str) -> Column:
-    """A CAS number without dashes and leading zeros, as a single token; null for other codes."""
-    digits = F.regexp_extract(F.translate(code, "-", ""), r"\A0*([1-9]\d{4,})\z", 1)
-    return F.when(digits != "", F.array(F.concat(F.lit("CAS "), digits)))
+    """A CAS number as a single token; null for other codes."""
+    digits = registry_number(code)
+    return F.when(digits.isNotNull(), F.array(F.concat(F.lit("CAS "), digits)))
 
 
 def _formula(text: str) -> Column:

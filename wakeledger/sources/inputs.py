@@ -42,6 +42,8 @@ class Inputs:
     templates = _on_first_use("templates")
     entities = _on_first_use("entities")
     units = _on_first_use("units")
+    flow_list = _on_first_use("flow_list")
+    source_labels = _on_first_use("source_labels")
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table

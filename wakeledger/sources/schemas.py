@@ -119,6 +119,22 @@ TABLES: dict[str, dict[str, str]] = {
         "property_id": "string",
         "property_name": "string",
     },
+    "flow_list": {
+        "flow_uuid": "string",
+        "name": "string",
+        "context": "string",
+        "cas": "string",
+        "formula": "string",
+        "synonyms": "array<string>",
+    },
+    "source_labels": {
+        "label_id": "bigint",
+        "name": "string",
+        "code": "string",
+        "formula": "string",
+        "context": "string",
+        "mapped_uuid": "string",
+    },
 }
 
 
