@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wakeledger.llm.components import component_roots
 from wakeledger.llm.metric_join import join_regions
-from wakeledger.llm.tables import KEY_TYPE, keyed_texts, packed, row_key, staged
+from wakeledger.llm.tables import KEY_TYPE, keyed_texts, packed, row_key, staged, with_texts
 from wakeledger.llm.words import Words, bounds_of, combined, lists, sliding
 from wakeledger.operators.ranking import first_in_group
 from wakeledger.operators.scaling import join_lookup
@@ -149,7 +149,7 @@ def _classes(texts: DataFrame, n_words: int, threshold: float, capacity: int) ->
         copies.agg(F.min("node").alias("node"), F.count("*").alias("weight"), first), "distinct"
     )
 
-    chosen = texts.join(distinct.select("first.key", "node", "weight"), "key")
+    chosen = with_texts(distinct.select("first.key", "node", "weight"), texts)
     sets = _one_per_key(chosen, F.col("node")).mapInArrow(
         partial(_elements, n_words=n_words), "node bigint, weight bigint, elements array<bigint>"
     )

@@ -15,6 +15,8 @@ KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 # A task's working arrays take some twenty times the text of a batch.
 BATCH_BYTES = "8m"
 
+_FILTER_WORDS = 1 << 20
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, dots and all."""
@@ -52,6 +54,19 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return in_small_batches(docs).select(row_key(id_col, text_col), column(text_col).alias("text"))
 
 
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join some rows to their texts by ``key``, turning most other texts away before the shuffle.
+
+    The keys are hashed into a bitmap of fixed size, which is broadcast. Beyond some tens of millions
+    of keys it fills up and lets all texts pass, which costs a shuffle but changes no result.
+    """
+    word = F.pmod(F.xxhash64("key"), F.lit(_FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, pmod(hash(key), 64))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return texts.join(F.broadcast(bitmap), marked, "left_semi").join(wanted, "key")
+
+
 def packed(rows: DataFrame, *working: Column) -> DataFrame:
     """All the caller's columns in one struct, ``row``, out of the way of the working columns."""
     return rows.select(F.struct("*").alias("row"), *working)
