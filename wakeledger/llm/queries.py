@@ -39,8 +39,7 @@ def _text() -> Column:
 def sentence_pieces(spark: SparkSession, folder: str, model_file: str = PIECE_MODEL) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = unigram.UnigramModel.from_file(model_file)
-    encoded = unigram.encode(read_documents(spark, folder), model)
-    return unigram.decode(encoded, model, text_col="decoded").select(
+    return unigram.round_trip(read_documents(spark, folder), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from wakeledger.llm.tables import column, in_small_batches, tokenizer_file
+from wakeledger.llm.tables import column, in_small_batches, packed, tokenizer_file, unpacked
 from wakeledger.llm.trie import DoubleArrayTrie
 from wakeledger.llm.words import Memo, lists, owners, raw_bytes
 
@@ -179,3 +179,15 @@ def decode(
 
     text = F.arrow_udf(spelled, "string")(column(ids_col))
     return in_small_batches(rows).withColumn(text_col, text)
+
+
+def round_trip(docs: DataFrame, model: UnigramModel, text_col: str = "text") -> DataFrame:
+    """Add ``ids`` and the ``decoded`` text, like ``encode`` and then ``decode`` in one worker."""
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in model.encode(batches):
+            yield pa.StructArray.from_arrays([ids, model.decode(ids)], ["ids", "decoded"])
+
+    trip = F.arrow_udf(both, "ids array<int>, decoded string")(column(text_col))
+    rows = packed(in_small_batches(docs), trip.alias("trip"))
+    return unpacked(rows, {name: F.col("trip")[name] for name in ("ids", "decoded")})
