@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import defined, documents, edited, odd_rows, prose, words
+from wakeledger.llm import metric_join
 from wakeledger.llm.components import component_roots
 from wakeledger.llm.jaccard import drop_near_duplicates, similarity_classes
 from wakeledger.llm.metric_join import join_regions
@@ -74,9 +75,39 @@ def test_classes_equal_brute_force(spark, n_words, threshold, capacity):
     texts += [prose(seed, 80) for seed in range(200, 220)]
     texts += ["Short text", "short\nTEXT", "short text too", "É", "é"]
     random.Random(0).shuffle(texts)
-    found = similarity_classes(documents(spark, texts), n_words, threshold, region_shingles=capacity)
+    docs = documents(spark, texts)
+    found = similarity_classes(docs, n_words, threshold, region_shingles=capacity)
     expected = brute_force([shingles(text, n_words) for text in texts], Fraction(str(threshold)))
     assert [row[1:] for row in sorted(found.collect())] == expected
+    kept = drop_near_duplicates(docs, n_words, threshold, region_shingles=capacity)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in expected})
+
+
+@pytest.mark.parametrize(("n_changed", "count_links"), [(4, True), (10, False)])
+def test_a_crowd_around_one_original_is_linked_without_comparing_pairs(
+    spark, monkeypatch, n_changed, count_links
+):
+    def refuse(region, radius):
+        raise AssertionError(f"{len(region)} sets were compared")
+
+    monkeypatch.setattr(metric_join, "join_region", refuse)
+    changed = f"if(id > 0 AND pmod(at - id, 100) < {n_changed}, 100 * id + at, at)"
+    members = spark.range(20_000).selectExpr(
+        "0L AS region",
+        "id AS node",
+        "1L AS weight",
+        "CAST(array() AS array<bigint>) AS marks",
+        f"transform(sequence(0L, 99L), at -> {changed}) AS elements",
+    )
+    links = join_regions(members, Fraction(1, 5), 1_000_000, count_links)
+    assert sorted(links.collect()) == [(node, 0, 19_999) for node in range(20_000)]
+
+
+def test_near_copies_that_each_outweigh_a_region(spark):
+    texts = [edited(prose(0, 9_000), seed, 60 * seed) for seed in range(4)]
+    found = similarity_classes(documents(spark, texts), region_shingles=4_000)
+    expected = brute_force([shingles(text, 5) for text in texts], Fraction(4, 5))
+    assert [row[1:] for row in sorted(found.collect())] == expected
 
 
 def test_a_similarity_at_the_threshold_links(spark):
@@ -94,7 +125,7 @@ def test_components_of_a_long_shuffled_path(spark):
 def test_odd_rows(spark):
     rows = [*odd_rows(), (9, prose(1, 60), "en", "a")]
     docs = documents(spark, rows, clashing=True)
-    found = Counter((r.doc_id, r.component_id, r.n_links) for r in similarity_classes(docs).collect())
+    found = Counter(similarity_classes(docs).drop("n_shingles").collect())
     alone = [(doc_id, doc_id, 0) for doc_id in (1, 2, 3, None, 5, 5, 6, 7, -8)]
     assert found == Counter([*alone, (4, 4, 1), (4, 4, 1), (None, 9, 1), (9, 9, 1)])
 

@@ -32,7 +32,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
     cuts = np.cumsum(counts)[:-1]
     found = np.split(best_labels(scores, counts, 3.0), cuts)
     for own, labels in zip(np.split(scores, cuts, axis=1), found):
-        assert worth(own, labels) == max(worth(own, c) for c in product(range(3), repeat=len(labels)))
+        labellings = product(range(3), repeat=len(labels))
+        assert worth(own, labels) == max(worth(own, other) for other in labellings)
 
 
 def test_mixed_text_is_cut_into_spans(spark, model):

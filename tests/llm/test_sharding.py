@@ -9,7 +9,7 @@ from wakeledger.llm.sharding import hilbert_index, hilbert_shards, write_shards
 
 
 def by_shard(sharded):
-    """The rows of each shard in order, after checking that slots are gapless and follow the curve."""
+    """Each shard's rows in order, after checking that slots are gapless and follow the curve."""
     rows, shards = sharded.orderBy("shard", "slot").collect(), defaultdict(list)
     for row in rows:
         assert row.slot == len(shards[row.shard])

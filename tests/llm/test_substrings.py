@@ -16,7 +16,7 @@ from wakeledger.llm.words import bounds_of
 
 def kept_by_brute_force(texts, window):
     split = [words(text) for text in texts]
-    starts = [[tuple(own[at : at + window]) for at in range(len(own) - window + 1)] for own in split]
+    starts = [list(zip(*(own[skip:] for skip in range(window)))) for own in split]
     seen = Counter(passage for own in starts for passage in own)
     for own, passages in zip(split, starts):
         gone = {at + step for at, p in enumerate(passages) if seen[p] > 1 for step in range(window)}
@@ -47,7 +47,8 @@ def test_matching_statistics_equal_a_plain_search(texts, times):
         for query in queries
         for at in range(len(query))
     ]
-    found = FMIndex(*coded(texts)).matching_statistics(*coded(queries), np.full(len(queries), times))
+    index = FMIndex(*coded(texts))
+    found = index.matching_statistics(*coded(queries), np.full(len(queries), times))
     assert found.tolist() == expected
 
 

@@ -13,7 +13,7 @@ Pattern = tuple[tuple[int, int], ...]
 
 
 def _dominant_company(others: np.ndarray, room: int) -> list[int] | None:
-    """The items that some optimal packing puts beside one that leaves ``room``, if that is provable.
+    """The items that some optimal packing puts beside one that leaves ``room``; None if unproven.
 
     A set dominates another if the other's items can be grouped to fit into the places of its own
     (Martello and Toth, "Lower Bounds and Reduction Procedures for the Bin Packing Problem", 1990).
@@ -64,7 +64,7 @@ def reduce_by_dominance(counts: np.ndarray) -> tuple[Counter[Pattern], np.ndarra
 
 
 def best_fit_decreasing(counts: np.ndarray) -> Counter[Pattern]:
-    """Put each item, largest first, into the fullest bin that takes it. Equal bins fill together."""
+    """Put each item, largest first, in the fullest bin that takes it. Equal bins fill together."""
     capacity = len(counts) - 1
     bins: list[tuple[int, Pattern, int]] = [(capacity, (), int(counts.sum()))]
     for size in np.flatnonzero(counts)[::-1].tolist():

@@ -80,7 +80,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     A message whose parent is null or missing is a root. One without a tree or id, or whose
     ancestors form a loop, is on no path. A null or NaN score counts as 0. Of messages that share an
     id, the best scored stands. Further columns are ignored, and an empty table gives an empty one.
-    Only ids and scores are joined, once for each doubling of the depth; texts meet chosen paths only.
+    Only ids and scores are joined, once for each doubling of the depth.
     """
     named = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL").selectExpr(
         "tree_id",
@@ -93,7 +93,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     order = [F.desc("total"), "parent_id", "role", "text"]
     nodes = materialize(first_in_group(named, _NODE, order, 1, "copy"), "messages")
     parents = nodes.selectExpr("tree_id", "node AS parent_id", "node AS above")
-    links = join_lookup(nodes.select(*_NODE, "parent_id", "total"), parents, ["tree_id", "parent_id"])
+    narrow = nodes.select(*_NODE, "parent_id", "total")
+    links = join_lookup(narrow, parents, ["tree_id", "parent_id"])
     rooted, jumps = _climb(links.select(*_NODE, "above", "total"))
 
     answered = nodes.selectExpr("tree_id", "parent_id AS node").distinct()

@@ -54,7 +54,7 @@ def distinct_count(own: Column, k: int = SKETCH_SIZE) -> Column:
 
 
 def resemblance(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:
-    """The Jaccard similarity: the share of the union's sketch that both hold. 1 for two empty sets."""
+    """The Jaccard similarity: the share of the union's sketch that both hold; 1 if it is empty."""
     both = F.array_intersect(_or_empty(first), _or_empty(second))
     return _given(merge(first, second, k), lambda union: _share(union, both))
 
@@ -68,7 +68,8 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     reach = F.coalesce(F.get(whole, k - 1), F.lit(2**63 - 1))
     judged = _given(reach, lambda limit: F.filter(part, lambda value: value <= limit))
     return _given(
-        judged, lambda known: F.when((F.size(known) > 0) | (F.size(part) == 0), _share(known, whole))
+        judged,
+        lambda known: F.when((F.size(known) > 0) | (F.size(part) == 0), _share(known, whole)),
     )
 
 

@@ -14,7 +14,7 @@ class BitVector:
 
     def __init__(self, bits: np.ndarray):
         packed = np.packbits(bits, bitorder="little")
-        self._blocks = np.concatenate([packed, np.zeros(16 - len(packed) % 8, np.uint8)]).view("<u8")
+        self._blocks = np.pad(packed, (0, 16 - len(packed) % 8)).view("<u8")
         self._ones = bounds_of(np.bitwise_count(self._blocks))
 
     def ones_before(self, positions: np.ndarray) -> np.ndarray:
@@ -72,7 +72,7 @@ class WaveletTree:
 def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, by prefix doubling, and the common prefix of each two neighbours in it.
 
-    Each 0 ends a sequence and equals no other, so the rounds depend on the longest sequence only.
+    Each 0 ends a sequence and equals no other, so the steps depend on the longest sequence only.
     """
     n, is_end = len(text), text == 0
     rank = np.where(is_end, np.cumsum(is_end), text + is_end.sum()).astype(np.int32) - 1

@@ -137,7 +137,9 @@ def _first_regions(sets: DataFrame, radius: Fraction) -> DataFrame:
 
 
 @staged
-def _classes(texts: DataFrame, n_words: int, threshold: float, capacity: int) -> DataFrame:
+def _classes(
+    texts: DataFrame, n_words: int, threshold: float, capacity: int, count_links: bool
+) -> DataFrame:
     """Each row's ``key``, ``n_shingles`` and ``n_links``, and the key of its class's ``leader``."""
     if not 0 < threshold <= 1 or n_words < 1:
         raise ValueError("the threshold lies above 0 and at most at 1, and a shingle has words")
@@ -154,7 +156,8 @@ def _classes(texts: DataFrame, n_words: int, threshold: float, capacity: int) ->
         partial(_elements, n_words=n_words), "node bigint, weight bigint, elements array<bigint>"
     )
     sets = materialize(sets, "sets")
-    links = join_regions(_first_regions(sets, radius).join(sets, "node"), radius, capacity)
+    members = _first_regions(sets, radius).join(sets, "node")
+    links = join_regions(members, radius, capacity, count_links)
 
     partners = links.groupBy("node").agg(F.sum("n_links").alias("partners"))
     linked = (
@@ -196,7 +199,7 @@ def similarity_classes(
     table gives an empty one.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    return _classes(texts, shingle_words, threshold, region_shingles).selectExpr(
+    return _classes(texts, shingle_words, threshold, region_shingles, count_links=True).selectExpr(
         "key.doc_id", "n_shingles", "leader.doc_id AS component_id", "n_links"
     )
 
@@ -207,13 +210,16 @@ def drop_near_duplicates(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    region_shingles: int = REGION_SHINGLES,
 ) -> DataFrame:
     """Keep, unchanged, the row with the least id of each of the ``similarity_classes``.
 
     Null ids come last. Of rows that agree in id and text one stays, even if the text has no words.
+    Links are not counted, so all the near copies of one original cost one comparison each.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    dropped = _classes(texts, shingle_words, threshold, REGION_SHINGLES).where("key != leader")
+    classes = _classes(texts, shingle_words, threshold, region_shingles, count_links=False)
+    dropped = classes.where("key != leader")
     kept = packed(docs, row_key(id_col, text_col)).join(dropped, "key", "left_anti")
     others = [F.col("row")[name] for name in docs.columns if name != text_col]
     return _one_per_key(kept, F.struct(*others).cast("string")).select("row.*")

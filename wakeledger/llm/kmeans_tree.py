@@ -23,7 +23,7 @@ def _kmeans(points: np.ndarray, k: int, chance: np.random.Generator) -> tuple[np
 
 
 class KMeansTree:
-    """Splits a sample ``branching`` ways until a leaf holds ``leaf_size`` distinct points or fewer."""
+    """Splits a sample ``branching`` ways until no leaf holds over ``leaf_size`` distinct points."""
 
     def __init__(self, sample: np.ndarray, branching: int, leaf_size: int):
         chance = np.random.default_rng(0)
@@ -39,7 +39,7 @@ class KMeansTree:
                 self._leaves[node] = len(self._leaves)
                 continue
             self._inner[node] = (n_nodes, centres)
-            pending += [(n_nodes + child, points[nearest == child]) for child in range(len(centres))]
+            pending += enumerate((points[nearest == own] for own in range(len(centres))), n_nodes)
             n_nodes += len(centres)
 
     @property
@@ -60,7 +60,7 @@ class KMeansTree:
         return leaves
 
     def best_bins(self, query: np.ndarray, n_visits: int) -> list[int]:
-        """The first leaves of a search that always opens the unopened node with the nearest centre."""
+        """The first leaves of a search that always opens the waiting node of the nearest centre."""
         queue, visited = [(0.0, 0)], []
         while queue and len(visited) < n_visits:
             _, node = heapq.heappop(queue)

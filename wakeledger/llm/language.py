@@ -1,8 +1,8 @@
 """Identify the languages of texts, span by span.
 
 A word's script narrows its languages to those that are written in it. Each of those scores the
-word by its character n-grams (naive Bayes), and a Viterbi search labels the words so that the sum of
-their scores, less a penalty for every switch of language, is greatest.
+word by its character n-grams (naive Bayes), and a Viterbi search labels the words so that the sum
+of their scores, less a penalty for every switch of language, is greatest.
 """
 
 from collections.abc import Iterator
@@ -78,7 +78,8 @@ def _features(words: pa.Array) -> tuple[np.ndarray, ...]:
     for size in range(1, _LONGEST_GRAM + 1):
         last = slice(size - 1, None)
         first = slice(len(points[last]))
-        grams, has_letter = combined(grams[first], points[last]), has_letter[first] | is_letter[last]
+        grams = combined(grams[first], points[last])
+        has_letter = has_letter[first] | is_letter[last]
         whole = has_letter & (word[first] == word[last])
         holders.append(word[first][whole])
         buckets.append(grams[whole] & (_N_BUCKETS - 1))
@@ -243,7 +244,7 @@ def identify_languages(
     """Add each whole text's ``spans`` of one language, its main language and a score from 0 to 1.
 
     ``lang_pred`` is the language whose spans hold most letters, the first by name on ties.
-    ``score`` is their share of all letters, times the probability of that language over those spans.
+    ``score`` is their share of all letters, times that language's probability over those spans.
     A span has a ``start`` and exclusive ``end`` in code points, and a ``lang``. The three columns
     replace any of the same names.
 

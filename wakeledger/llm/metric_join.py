@@ -23,14 +23,16 @@ LEAST_LOAD = 1_000
 _MEMBER = ["region", "node", "weight", "load", "marks", "elements"]
 _PLACED = (
     "region bigint, node bigint, weight bigint, load bigint, marks array<bigint>,"
-    " elements array<bigint>, home bigint, cells array<bigint>, central boolean"
+    " elements array<bigint>, home bigint, cells array<bigint>, off_centre double"
 )
 
 
 def _placed(members: DataFrame, large: DataFrame, radius: Fraction) -> DataFrame:
     """Measure the members of large regions against their pivots, a task's worth at a time."""
     members = join_lookup(members, large, ["region"], "inner")
-    drawn = first_in_group(members, ["region"], [F.xxhash64("region", "node")], N_PIVOTS, "draw")
+    chance = F.xxhash64("region", "node")
+    thinned = members.where(F.pmod(chance, "n_members") < 8 * N_PIVOTS)
+    drawn = first_in_group(thinned, ["region"], [chance], N_PIVOTS, "draw")
     pivots = drawn.selectExpr(
         "region", "explode(sequence(0L, n_parts - 1)) AS part", "draw", "elements"
     )
@@ -42,6 +44,20 @@ def _placed(members: DataFrame, large: DataFrame, radius: Fraction) -> DataFrame
     )
 
 
+def _with_core(placed: DataFrame, radius: Fraction, count_links: bool) -> DataFrame:
+    """Call ``central`` the members that need no comparing with each other in their region.
+
+    By the triangle inequality, all within half the radius of the centre are linked pairwise. If
+    links are not counted, it is enough to be linked with the member that is nearest the centre.
+    """
+    if count_links:
+        central = (F.col("off_centre") <= float(radius) / 2) & (F.size("marks") == 0)
+        return placed.withColumn("central", central)
+    nearest = placed.groupBy("region").agg(F.min("off_centre").alias("nearest"))
+    placed = join_lookup(placed, materialize(nearest, "nearest"), ["region"])
+    return placed.withColumn("central", F.col("off_centre") + F.col("nearest") <= float(radius))
+
+
 def _outlook(placed: DataFrame, capacity: int) -> DataFrame:
     """For each large region, whether its split is ``worthwhile``, and else how to tile it."""
     cells = (
@@ -86,27 +102,35 @@ def _tiles(placed: DataFrame) -> DataFrame:
 
 
 @staged
-def join_regions(members: DataFrame, radius: Fraction, capacity: int) -> DataFrame:
+def join_regions(
+    members: DataFrame, radius: Fraction, capacity: int, count_links: bool = True
+) -> DataFrame:
     """Link the sets of each ``region`` that are at most ``radius`` apart and share no ``marks``.
 
-    A member is a ``node`` with its distinct ``elements`` and a ``weight``. Returns rows of ``node``,
-    ``other`` and ``n_links``. The first two connect exactly the nodes that links connect, and a
-    node's ``n_links`` add up to the weight of its partners. A task holds about ``capacity`` elements.
+    A member is a ``node`` with its distinct ``elements`` and a ``weight``. Returns rows of
+    ``node``, ``other`` and ``n_links``. The first two connect exactly the nodes that links connect,
+    and with ``count_links`` a node's ``n_links`` add up to the weight of its partners. A task holds
+    about ``capacity`` elements.
     """
     load = F.greatest(F.size("elements"), F.lit(LEAST_LOAD)).cast("long")
     members = materialize(members.withColumn("load", load).select(_MEMBER), "members")
     fitting, cores = [], []
     while True:
-        sizes = members.groupBy("region").agg(F.ceil(F.sum("load") / capacity).alias("n_parts"))
+        sizes = members.groupBy("region").agg(
+            F.count("*").alias("n_members"), F.ceil(F.sum("load") / capacity).alias("n_parts")
+        )
         large = materialize(sizes.where("n_parts > 1"), "large")
         fitting.append(join_lookup(members, large, ["region"], "left_anti"))
         if large.isEmpty():
             break
-        placed = materialize(_placed(members, large, radius), "placed")
-        placed = join_lookup(placed, materialize(_outlook(placed, capacity), "outlook"), ["region"])
+        stored = materialize(_placed(members, large, radius), "placed")
+        placed = _with_core(stored, radius, count_links)
+        outlook = materialize(_outlook(placed, capacity), "outlook")
+        placed = join_lookup(placed, outlook, ["region"], keys_from=stored)
         crowds = placed.where("NOT worthwhile")
         fitting.append(_tiles(crowds))
-        cores.append(crowds.where("central").selectExpr("node", "core_node", "core_weight - weight"))
+        core = crowds.where("central")
+        cores.append(core.selectExpr("node", "core_node", "core_weight - weight"))
         members = _cells(placed.where("worthwhile"))
 
     compared = (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.llm.kmeans_tree import KMeansTree, squared_distances
-from wakeledger.llm.tables import column, in_small_batches
+from wakeledger.llm.tables import column, in_small_batches, shuffle_partitions
 from wakeledger.llm.words import bounds_of, lists, ranges
 from wakeledger.operators.ranking import first_in_group
 from wakeledger.sources.scratch import materialize
@@ -44,11 +44,10 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def _probes(
-    batches: Batches, tree: KMeansTree, blocks: np.ndarray, n_visits: int, batch_rows: int = 256
-) -> Batches:
+def _probes(batches: Batches, tree: KMeansTree, blocks: np.ndarray, n_visits: int) -> Batches:
     """Send each query to each block that it needs, with the ``leaves`` that it visits there."""
     for batch in batches:
+        batch_rows = max(1, BLOCK_COMPONENTS // (blocks[1].sum() * len(batch["vector"][0])))
         for at in range(0, len(batch), batch_rows):
             queries = batch.slice(at, batch_rows)
             visits = np.array([tree.best_bins(q, n_visits) for q in _matrix(queries["vector"])])
@@ -157,13 +156,14 @@ class VectorIndex:
         sizes = np.zeros(tree.n_leaves, np.int64)
         for leaf, size in rows.groupBy("leaf").count().collect():
             sizes[leaf] = size
-        even_share = math.ceil(sizes.sum() / (8 * rows.sparkSession.sparkContext.defaultParallelism))
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        even_share = math.ceil(sizes.sum() / (8 * n_cores))
         block_rows = min(BLOCK_COMPONENTS // dimension + 1, even_share)
         return cls(rows, dimension, tree, _block_layout(sizes, block_rows))
 
     def _nearest(self, queries: DataFrame, k: int, n_visits: int, skip_own: bool) -> DataFrame:
         n_groups = queries.count() // QUERIES_PER_TASK + 1
-        probes = queries.mapInArrow(
+        probes = queries.repartition(shuffle_partitions(queries), "id").mapInArrow(
             partial(_probes, tree=self.tree, blocks=self.blocks, n_visits=n_visits),
             f"id bigint, vector {dict(queries.dtypes)['vector']}, block bigint, leaves array<int>",
         ).withColumn("group", F.pmod(F.xxhash64("id"), F.lit(n_groups)))

@@ -59,7 +59,7 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _byte_alphabet() -> np.ndarray:
-    """The character that stands for each byte in byte-level BPE: its own if printable, else a spare."""
+    """The character for each byte in byte-level BPE: its own if printable, else the next spare."""
     printable = np.array([chr(byte).isprintable() and byte != 32 for byte in range(256)])
     return np.where(printable, np.arange(256), 255 + np.cumsum(~printable)).astype("<u4")
 
@@ -86,7 +86,8 @@ def _pieces(batches: Batches, definition: str, by_word: bool, length: int, end_i
     memo = Memo(partial(_chunk_ids, tokenizer=tokenizer, by_word=by_word))
     for batch in batches:
         data, edges = raw_bytes(batch["text"])
-        ids = memo.token_ids(data, edges, _word_cuts(data) if by_word else np.zeros(len(data), bool))
+        cuts = _word_cuts(data) if by_word else np.zeros(len(data), bool)
+        ids = memo.token_ids(data, edges, cuts)
         bounds = ids.offsets.to_numpy().astype(np.int64)
         stream = np.insert(ids.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
 

@@ -105,7 +105,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(those(field, *values)).cast("long").alias(f"n_{name}")
 
     def spans(kinds: list[str]) -> Column:
-        each = F.transform(those("kind", *kinds), lambda x: F.concat_ws(":", x.kind, x.start, x.end))
+        chosen = those("kind", *kinds)
+        each = F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
     return docs.join(found, "doc_id", "left").select(
@@ -122,7 +123,8 @@ def packed_documents(
     spark: SparkSession, folder: str, tokenizer: str = PACKING_TOKENIZER
 ) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    pieces = token_pieces(read_documents(spark, folder), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    docs = read_documents(spark, folder)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

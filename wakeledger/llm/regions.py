@@ -2,8 +2,8 @@
 
 The Jaccard distance, one minus the similarity, obeys the triangle inequality. Each set is at *home*
 with its nearest pivot. Two sets within ``radius`` of each other may have different homes, but then
-each is at most twice the radius farther from the other's pivot than from its own. So a set is copied
-as a *guest* into the earlier regions for which that holds, and no link is lost.
+each is at most twice the radius farther from the other's pivot than from its own. So a set is
+copied as a *guest* into the earlier regions for which that holds, and no link is lost.
 
 A pair may meet in several regions but counts in one. Copies carry *marks*, and two that share a
 mark, such as two guests, are left to another region.
@@ -94,8 +94,8 @@ def voronoi(
 def place_members(members: pa.Table, pivots: pa.Table, radius: Fraction) -> pa.Table:
     """Add to some members of a large region their ``home`` and all their ``cells`` within it.
 
-    ``central`` ones have no marks and lie within half the radius of the elements that most pivots
-    hold. Any two of them are linked, by the triangle inequality.
+    ``off_centre`` is a member's distance from the set of the elements that most pivots hold,
+    rounded up. In a crowd of near copies, that set is their original.
     """
     offered = pivots.sort_by("draw")["elements"].combine_chunks()
     values, holders = np.unique(offered.flatten(), return_counts=True)
@@ -104,13 +104,11 @@ def place_members(members: pa.Table, pivots: pa.Table, radius: Fraction) -> pa.T
     own, drawn, middle = np.split(np.arange(len(sets.sizes)), [len(members), -1])
 
     home, belongs = voronoi(sets, own, drawn, radius)
-    unmarked = members["marks"].combine_chunks().value_lengths().to_numpy() == 0
-    central = sets.within(own, middle, radius / 2)[:, 0] & unmarked
     return (
         members.drop_columns("part")
         .append_column("home", pa.array(home))
         .append_column("cells", lists(np.nonzero(belongs)[1], bounds_of(belongs.sum(axis=1))))
-        .append_column("central", pa.array(central))
+        .append_column("off_centre", pa.array(sets.distances(own, middle)[:, 0] + _ROUNDING))
     )
 
 

@@ -44,7 +44,11 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("prefixed", r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza)[\w-]{20,}", 1, True),
+    Rule(
+        "prefixed",
+        r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza)[\w-]{20,}",
+        tentative=True,
+    ),
     Rule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", tentative=True),
     Rule("bearer", r"\bBearer +([\w.~+/=-]{20,})", tentative=True),
     Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)@", least=8, tentative=True),

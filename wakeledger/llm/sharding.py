@@ -118,6 +118,7 @@ def write_shards(
         F.struct(*(extreme(column(name)).alias(name) for name in dimensions))
         for extreme in (F.min, F.max)
     )
-    return written.groupBy(written.metadataColumn("_metadata").file_path.alias("file"), "shard").agg(
+    file = written.metadataColumn("_metadata").file_path.alias("file")
+    return written.groupBy(file, "shard").agg(
         F.count("*").alias("n_rows"), least.alias("least"), greatest.alias("greatest")
     )

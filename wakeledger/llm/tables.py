@@ -57,8 +57,8 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Join some rows to their texts by ``key``, turning most other texts away before the shuffle.
 
-    The keys are hashed into a bitmap of fixed size, which is broadcast. Beyond some tens of millions
-    of keys it fills up and lets all texts pass, which costs a shuffle but changes no result.
+    The keys are hashed into a bitmap of fixed size, which is broadcast. Beyond tens of millions of
+    keys it fills up and lets all texts pass, which costs a shuffle but changes no result.
     """
     word = F.pmod(F.xxhash64("key"), F.lit(_FILTER_WORDS))
     bit = F.expr("shiftleft(1L, pmod(hash(key), 64))")
