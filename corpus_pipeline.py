@@ -35,7 +35,7 @@ def _aside(docs: DataFrame) -> DataFrame:
 
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` again, with the present text. ``n_chars`` follows a changed length."""
+    """The columns of ``docs`` again, with the present text. ``n_chars`` follows a new length."""
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
