@@ -231,7 +231,7 @@ def remove_repeats(
     window: int = 35,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_words: int = 1_000_000,
+    shard_words: int = 500_000,
 ) -> DataFrame:
     """Remove every word within ``window`` consecutive words that also start anywhere else.
 
@@ -248,10 +248,12 @@ def remove_repeats(
         raise ValueError("a window has one word at least")
     repeats = _repeats(keyed_texts(docs, id_col, text_col), window, shard_words)
     text = F.col("row")[text_col]
+    # Marked so that Spark does not copy the call into a later filter and cut each text twice.
+    cutting = F.arrow_udf(_cut, _CUT_TYPE).asNondeterministic()
     cut = (
         packed(docs, row_key(id_col, text_col))
         .join(repeats, "key", "left")
-        .select("row", F.arrow_udf(_cut, _CUT_TYPE)(text, "repeats").alias("cut"))
+        .select("row", cutting(text, "repeats").alias("cut"))
     )
     counts = {name: F.col(f"cut.{name}") for name in ("n_words", "n_removed", "removed")}
     return unpacked(cut, {text_col: F.when(text.isNotNull(), F.col("cut.text")), **counts})

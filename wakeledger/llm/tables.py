@@ -13,7 +13,7 @@ from wakeledger.sources.scratch import scratch_folder, scratch_scope, write_tabl
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 # A task's working arrays take some twenty times the text of a batch.
-BATCH_BYTES = "8m"
+BATCH_BYTES = "4m"
 
 _FILTER_WORDS = 1 << 20
 

@@ -118,7 +118,7 @@ class Memo:
     batch, up to about ``max_bytes``.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 12 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._known = pa.array([], pa.large_binary())
         self._values = compute(self._known)
@@ -131,7 +131,10 @@ class Memo:
         values = pa.concat_arrays([self._values, *computed])
         n_kept = len(values) * self._max_bytes // (coded.dictionary.nbytes + values.nbytes + 1)
         self._known, self._values = coded.dictionary[:n_kept], values[:n_kept]
-        return values.take(coded.indices[n_known:])
+        found = values.take(coded.indices[n_known:])
+        # Arrow would hold on to the room of its hash table while NumPy needs room of its own.
+        pa.default_memory_pool().release_unused()
+        return found
 
     def token_ids(self, data: np.ndarray, edges: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
         """Tokenize texts chunk by chunk, given the bytes ``cuts`` at which a token must start."""
