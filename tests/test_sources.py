@@ -98,6 +98,7 @@ def test_csv_as_a_spreadsheet_saves_it(spark, tmp_path):
         ("name,share,flag,at\na,1e999,TRUE,\n", "cannot read '1e999' as double"),
         ("name,share,flag,at\na,1,TRUE,12:00\n", "cannot read '12:00' as timestamp"),
         ("name,share,flag,at\na,1,TRUE,,surplus\n", "MALFORMED"),
+        ("name,share,flag,at,unwanted\na,1,TRUE,,x,surplus\n", "MALFORMED"),
         ('name,share,flag,at\n"a\nb",1,TRUE,,surplus\n', "MALFORMED"),
         ('name,share,flag,at\n"never closed,1,TRUE,\nb,1,TRUE,\n', "MALFORMED"),
     ],
@@ -125,6 +126,11 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, line_end, breaks)
     assert len({row.task for row in found}) >= 8
 
 
+def test_blank_lines_count_only_between_quotes(spark, tmp_path):
+    (tmp_path / "table.csv").write_bytes(b'\nname,note\n\n"a\n\nb",c\n\n')
+    assert read_csv(spark, f"{tmp_path}/table.csv", {"name": "string"}).collect() == [("a\n\nb",)]
+
+
 def test_files_of_one_table_must_share_their_headings(spark, tmp_path):
     csv_file(tmp_path, 'name,note\n"a\nb",c\n', "first")
     csv_file(tmp_path, "note,name\nc,a\n", "second")

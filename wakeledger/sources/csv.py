@@ -21,7 +21,8 @@ DIALECT = {
 
 LIST_SEPARATOR = ";"
 
-_STRICT = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False}
+# A parser that skips the unwanted columns would not notice a ragged row.
+_STRICT = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
 _WITHOUT_TIME_ZONE = r"\A\s*\d{4}-\d\d?-\d\d?([ T][\d:.]*)?\s*\z"
 
 # Spark's casts also take "1d", "NaN" or a bare hour, which in a hand-kept table are slips.
@@ -49,13 +50,14 @@ def _records(lines: DataFrame) -> DataFrame:
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
         f"{_TOGGLES} AS toggles",
+        r"value NOT IN ('', '\r') AS filled",
         "value",
     )
     in_block = "OVER (PARTITION BY file, block ORDER BY line)"
     lines = lines.selectExpr("*", f"(sum(toggles) {in_block} - toggles) % 2 AS parity")
     # Which parity lies outside quotes depends on the earlier blocks, so both are counted.
-    starts = f"array(sum(1 - parity) {in_block}, sum(parity) {in_block}) AS starts"
-    lines = materialize(lines.selectExpr("*", starts), "lines")
+    starts = ", ".join(f"count_if(filled AND parity = {outside}) {in_block}" for outside in (0, 1))
+    lines = materialize(lines.selectExpr("*", f"array({starts}) AS starts"), "lines")
 
     in_file = "OVER (PARTITION BY file ORDER BY block)"
     blocks = (
@@ -72,6 +74,7 @@ def _records(lines: DataFrame) -> DataFrame:
     joined = F.expr(r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')")
     return (
         lines.join(blocks, ["file", "block"])
+        .where("filled OR parity != outside")
         .groupBy("file", F.expr("before + starts[outside] AS number"))
         .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
     )
@@ -92,7 +95,7 @@ def _cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
 
     options = {name: str(value) for name, value in {**_STRICT, "header": False}.items()}
     cells = F.from_csv("record", ", ".join(f"{name} string" for name in names), options)
-    parsed = _records(lines).where("record != ''").select("file", "number", cells.alias("cells"))
+    parsed = _records(lines).select("file", "number", cells.alias("cells"))
     given = (F.coalesce(f"cells.{name}", F.lit(heading)) for name, heading in zip(names, headings))
     complaint = F.raise_error(F.concat("file", F.lit(" has other headings than the first file")))
     is_data = (
