@@ -188,7 +188,7 @@ def test_long_chains_are_followed_to_their_end(spark, tmp_path):
     assert all(closure[f"p{n}"][2:] == (200 - n, 200 - n, False) for n in range(201))
 
 
-def test_the_closure_round_a_hub_holds_no_row_per_pair(spark, written):
+def test_the_closure_around_a_hub_holds_no_row_per_pair(spark, written):
     closure = reach_of_each(two_way_hub(spark, 20_000, 1.0)).drop("node")
     hub, spoke = (20_000, 20_000, 1, True), (1, 20_000, 2, True)
     assert Counter(closure.collect()) == {hub: 1, spoke: 20_000}
