@@ -8,6 +8,7 @@ one out again restores the text exactly, and all other text is left as it is.
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from wakeledger.llm.tables import staged
 from wakeledger.operators.ranking import first_in_group
 from wakeledger.operators.scaling import join_lookup
 from wakeledger.sources.scratch import materialize
@@ -69,6 +70,7 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     return state.where("above IS NULL"), jumps
 
 
+@staged
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on each tree's best ``branches`` paths from a root to a leaf, or on all of them.
 
@@ -118,8 +120,8 @@ def format_paths(steps: DataFrame, trained_role: str = "assistant") -> DataFrame
     ``loss_mask`` lists the ``start`` and exclusive ``end``, in code points, of each text of the
     trained role. A null role or text is written as an empty one.
     """
-    path = ["tree_id", "branch", "leaf_id", "path_score"]
-    said = steps.select(*path, "turn", "role", escape(F.col("text")).alias("body"))
+    path, about = ["tree_id", "branch"], ["leaf_id", "path_score"]
+    said = steps.select(*path, *about, "turn", "role", escape(F.col("text")).alias("body"))
     block = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY), "body", F.lit(CLOSE))
     end = F.sum(F.length("block")).over(Window.partitionBy(path).orderBy("turn")) - len(CLOSE)
     span = F.struct((F.col("end") - F.col("n_chars")).alias("start"), "end")
@@ -128,9 +130,13 @@ def format_paths(steps: DataFrame, trained_role: str = "assistant") -> DataFrame
         said.withColumns({"block": block, "n_chars": F.length("body")})
         .withColumn("end", end)
         .groupBy(path)
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(
+            *(F.max(name).alias(name) for name in about),
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+        )
         .select(
             *path,
+            *about,
             F.size("turns").alias("n_turns"),
             F.array_join("turns.block", "").alias("formatted"),
             F.array_compact("turns.span").alias("loss_mask"),
