@@ -138,6 +138,13 @@ def test_a_tangle_too_dense_to_eliminate_is_added_up(spark):
     assert totals_from_first_node(as_links(spark, matrix)) == approx(dict(enumerate(exact)), 1e-9)
 
 
+def test_slow_loops_that_adding_up_cannot_finish_are_eliminated(spark, monkeypatch):
+    monkeypatch.setattr(graph, "DOUBLING_ALLOWANCE", 0)
+    matrix = 0.4995 * (np.roll(np.eye(10), 1, axis=1) + np.roll(np.eye(10), -1, axis=1))
+    exact = np.linalg.solve(np.eye(10) - matrix, np.eye(10)[0])
+    assert totals_from_first_node(as_links(spark, matrix)) == approx(dict(enumerate(exact)), 1e-9)
+
+
 def test_credits_decide_whether_a_strong_loop_has_a_limit(spark):
     damped = totals_from_first_node(as_links(spark, [[0.6, 0.6], [-0.6, 0.6]]))
     assert damped == approx({0: 0.4 / 0.52, 1: -0.6 / 0.52}, rel=1e-9)

@@ -9,8 +9,12 @@ The equations are one table of *terms*: links to a ``via``, and amounts of an ``
 ``weight`` a link has the ``gross`` weight of its chains without their signs, and their ``length``
 if they all have the same. A loop is summed only if its gross weight is below 1, for then the order
 of its chains cannot matter. Whatever is left at the end is added up by length (see ``graph``).
+
+Most loops settle fast. So when eliminating stops halving the terms, adding up is tried once, for as
+many passes as eliminating the rest would take. That choice affects the time, never the result.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -111,6 +115,29 @@ def _refuse_lossless_loops(core: DataFrame) -> None:
         raise NoLimitError(f"the total of {found.item} at {found.node} has no limit")
 
 
+def _added_up(terms: Table, patience: float = math.inf) -> DataFrame | None:
+    amounts = terms.rows.where("via IS NULL").selectExpr("node", "item", "weight AS direct")
+    if not terms.counts["links"]:
+        return amounts.withColumnRenamed("direct", "total")
+    links = terms.rows.where("via IS NOT NULL").select("node", "via", "weight")
+    return sums_by_length(links, amounts, patience)
+
+
+def _substituted_back(eliminated: list[Table], core: DataFrame) -> DataFrame:
+    """The totals of all nodes, from those of the core and the equations of the eliminated ones."""
+    totals = [core]
+    for solved in reversed(eliminated):
+        supplied = follow(solved.rows.drop("item"), reduce(DataFrame.union, totals))
+        own = solved.rows.where("via IS NULL").selectExpr("node", "item", "weight AS total")
+        parts = own.union(supplied.selectExpr("node", "item", "weight * total"))
+        summed = parts.groupBy("node", "item").agg(F.sum("total").alias("total"))
+        found = solved.replaced_by(summed, overflowed=~is_finite("total"))
+        if found.counts["overflowed"]:
+            raise NoLimitError(f"{found.counts['overflowed']} totals are too large to be stated")
+        totals.append(found.rows)
+    return reduce(DataFrame.union, totals)
+
+
 def chain_sums(links: DataFrame, direct: DataFrame) -> DataFrame:
     """Solve ``total = direct + sum of weight * total of via`` for each ``node`` and ``item``.
 
@@ -123,26 +150,19 @@ def chain_sums(links: DataFrame, direct: DataFrame) -> DataFrame:
     is_link = F.col("via").isNotNull()
     counted = {"links": is_link, "signed": is_link & F.expr(f"weight < gross * (1 - {LEAST_LOSS})")}
     terms, eliminated = Table(netted.where("weight != 0"), **counted), []
+    tried_adding_up = False
     while terms.counts["links"] and (pivots := Table(_pivots(terms.rows, len(eliminated)))).size:
+        n_before = terms.size
         eliminated.append(solved := Table(_solved_for(terms.rows, pivots.rows)))
         terms = terms.replaced_by(_substituted(terms.rows, pivots.rows, solved.rows), **counted)
-
-    totals = [terms.rows.where("via IS NULL").selectExpr("node", "item", "weight AS total")]
-    if terms.counts["links"]:
-        _refuse_lossless_loops(terms.rows)
-        if terms.counts["signed"]:
-            # Gains and credits offset each other only if chains are taken by their true length.
-            return sums_by_length(links, direct)
-        core = terms.rows.where("via IS NOT NULL").select("node", "via", "weight")
-        totals = [sums_by_length(core, totals[0].withColumnRenamed("total", "direct"))]
-
-    for solved in reversed(eliminated):
-        supplied = follow(solved.rows.drop("item"), reduce(DataFrame.union, totals))
-        own = solved.rows.where("via IS NULL").selectExpr("node", "item", "weight AS total")
-        parts = own.union(supplied.selectExpr("node", "item", "weight * total"))
-        summed = parts.groupBy("node", "item").agg(F.sum("total").alias("total"))
-        found = solved.replaced_by(summed, overflowed=~is_finite("total"))
-        if found.counts["overflowed"]:
-            raise NoLimitError(f"{found.counts['overflowed']} totals are too large to be stated")
-        totals.append(found.rows)
-    return reduce(DataFrame.union, totals)
+        if 2 * terms.size > n_before and not (tried_adding_up or terms.counts["signed"]):
+            tried_adding_up = True
+            core = _added_up(terms, patience=2 * math.log2(terms.counts["links"] or 1))
+            if core is not None:
+                return _substituted_back(eliminated, core)
+
+    _refuse_lossless_loops(terms.rows)
+    if terms.counts["signed"]:
+        # Gains and credits offset each other only if chains are taken by their true length.
+        return sums_by_length(links, direct)
+    return _substituted_back(eliminated, _added_up(terms))

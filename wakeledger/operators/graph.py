@@ -10,6 +10,7 @@ links. Sparse graphs then need a logarithmic number of passes, while the links a
 alone.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -142,11 +143,14 @@ def least_costs(links: DataFrame, sources: DataFrame) -> DataFrame:
     return state.rows.select("node", "source", "cost")
 
 
-def sums_by_length(links: DataFrame, direct: DataFrame) -> DataFrame:
+def sums_by_length(
+    links: DataFrame, direct: DataFrame, patience: float = math.inf
+) -> DataFrame | None:
     """Add up each ``node``'s ``total`` of each ``item`` over ever longer chains, until it settles.
 
     Raises ``NoLimitError`` on evidence alone: a total overflows, swings, or still moves after
-    chains so long that the least measurable loss would have left nothing of it.
+    chains so long that the least measurable loss would have left nothing of it. A caller that has
+    another way may give a ``patience``, and gets None if that many passes are not enough.
     """
 
     def matters(term: str) -> Column:
@@ -170,7 +174,9 @@ def sums_by_length(links: DataFrame, direct: DataFrame) -> DataFrame:
         while state.counts["moving"] and not state.counts["overflowed"]:
             if (1 - LEAST_LOSS) ** steps.stride < TOLERANCE**4:
                 raise NoLimitError(f"{state.counts['moving']} totals lie on loops without loss")
-            state = steps.take(advance)
+            if patience < 1:
+                return None
+            state, patience = steps.take(advance), patience - 1
     _check_balance(links, state.rows)
     return state.rows.select("node", "item", "total")
 
