@@ -3,7 +3,15 @@
 import pytest
 from pytest import approx
 
-from tests.builders import one_voyage, process_id, run, voyage_folder, write_tables
+from tests.builders import (
+    VOYAGE_CO2_KG,
+    day,
+    one_voyage,
+    process_id,
+    run,
+    voyage_folder,
+    write_tables,
+)
 from wakeledger.jobs import JOBS
 
 PASSAGE_H = 7179 / (25.1 * 0.74)
@@ -28,6 +36,12 @@ EXPECTED = {
         "engine = 'Main' AND parent = 'PM25 ECA'",
         ("secondary", "", "Nickel", 0.588 * 0.000687, 1),
     ),
+    # Five flows, and PM10, PM25, CO, N2O, HC, VOC and CH4 unmapped in each zone and leg.
+    "mapped_emissions": (
+        5 + 7 * 8,
+        "flow_uuid = 'co2'",
+        ("CO2", "emission/air", "kg", VOYAGE_CO2_KG, 4.25347628e-3),
+    ),
     "fuel_links": (1, "true", ("oil", "Oil, at depot", "Fuels", "kg", 1, "refining")),
     "fuel_inputs": (1, "true", ("kg", "refining", 0.001389)),
     "elementary_exchanges": (6, "name = 'Benzene'", ("emission/air", "", "(3;4;2;2;1)", 2.029e-5)),
@@ -51,6 +65,17 @@ def test_stage_of_the_worked_voyage(spark, tmp_path, name):
     assert [row[-len(figures) :] for row in rows if row[0]] == [about]
 
 
+@pytest.mark.parametrize(
+    ("name", "written"),
+    [("Oil", r"\u004fil"), ("Oil/gas", r"Oil\/gas"), ('"Oil"', r"\"Oil\""), ("A\tB", r"A\tB")],
+)
+def test_a_fuel_is_linked_however_its_name_is_escaped(spark, tmp_path, name, written):
+    flow = ("oil", "flows", "main", day(0), f'{{"@id": "oil", "name": "{written}"}}')
+    fuel = {"source_name": "Heavy oil", "target_repo": "main", "target_name": name}
+    links = JOBS["fuel_links"](spark, voyage_folder(tmp_path, entities=[flow], fuel_map=[fuel]))
+    assert [row.flow_uuid for row in links.collect()] == ["oil"]
+
+
 def test_a_capacity_ten_times_too_high_makes_an_outlier(spark, tmp_path):
     tables = one_voyage()
     tables["runs"] += [run(2), run(3, subtype="Slip")]

@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pytest import approx
 
 from tests.awkward_tables import awkward_rows
-from tests.builders import day, entity, run, voyage_folder, write_rows
+from tests.builders import VOYAGE_CO2_KG, day, entity, run, voyage_folder, write_rows
 from tests.comparison import assert_same_rows, run_sql
 from wakeledger.definitions import definitions
 from wakeledger.jobs import JOBS
@@ -40,6 +41,34 @@ def test_a_batch_that_comes_again_counts_once(spark, awkward_folder, tmp_path, n
         assert_same_rows(store.read("exchanges"), inventory.exchange_table(spark, awkward_folder))
 
 
+def fed_in_turn(spark, tmp_path, job, *deliveries):
+    """The result of a stream of runs of the worked voyage, after the last of some deliveries."""
+    source = voyage_folder(tmp_path / "in")
+    for number, rows in enumerate(deliveries):
+        write_rows(tmp_path / "feed" / f"{number}.parquet", "runs", rows)
+        result = job(spark, source, out=f"{tmp_path}/out", feed=f"{tmp_path}/feed")
+    return result
+
+
+def test_a_resubmitted_scenario_doubles_its_stored_amounts(spark, tmp_path):
+    totals = fed_in_turn(spark, tmp_path, runs.stream_exchange_updates, [run(1)], [run(2)])
+    (found,) = totals.collect()
+    grams = [8.507, 0.2017, 4.656e-4, 0.03877, 4.058e-5, 1.244e-5]
+    assert found.n_exchanges == 2 + len(grams)
+    assert found.fuel_amount == approx(2 * 0.001389, rel=5e-4)
+    assert found.elementary_g == approx(sum(grams), rel=1e-5)
+
+
+def test_a_late_run_counts_on_the_day_of_its_submission(spark, tmp_path):
+    on_time = [run(1, submitted_at=day(0)), run(2, submitted_at=day(60))]
+    late = [run(3, submitted_at=day(0.99)), run(4, submitted_at=None), run(5, fuel=None)]
+    totals = fed_in_turn(spark, tmp_path, runs.stream_daily_emissions, on_time, late)
+    assert sorted(map(tuple, totals.where("pollutant = 'CO2'").collect())) == [
+        (day(0).date(), "Heavy oil", "CO2", 2, approx(2 * VOYAGE_CO2_KG)),
+        (day(60).date(), "Heavy oil", "CO2", 1, approx(VOYAGE_CO2_KG)),
+    ]
+
+
 def test_late_and_broken_exports_replace_nothing(spark, tmp_path):
     out, feed = f"{tmp_path}/out", tmp_path / "feed"
     deliveries = [

@@ -17,6 +17,9 @@ from wakeledger.vocabulary import ENTITY
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The characters that JSON can also write as a backslash and one more.
+_SHORT_ESCAPED = r'["\\/\x08\f\n\r\t]'
+
 # A marker that no exported text can hold.
 _END = uuid.uuid4().hex
 
@@ -119,11 +122,17 @@ def version_summary(versions: DataFrame) -> DataFrame:
 def ids_once_named(entities: DataFrame, wanted: DataFrame) -> DataFrame:
     """The entities of which some version has a wanted ``kind``, ``name`` and, if given, ``repo``.
 
-    Only rows of the wanted kinds and repositories are parsed.
+    Only rows of the wanted kinds and repositories are parsed, and of those only the texts that
+    hold the name as it is, or an escape that could stand for one of its characters.
     """
     wanted = broadcast_if_small(wanted)
-    envelope = [name for name in wanted.columns if name != "name"]
-    plausible = readable(entities.join(wanted, envelope, "left_semi"), {"name": "string"})
+    sought = wanted.select(F.struct("*").alias("sought"))
+    envelope = [F.col(name) == F.col("sought")[name] for name in wanted.columns if name != "name"]
+    text, name = F.col("doc_json"), F.col("sought.name")
+    escape = F.when(name.rlike(_SHORT_ESCAPED), "\\").otherwise("\\u")
+    may_hold = text.contains(name) | text.contains(escape)
+    candidates = entities.join(sought, [*envelope, may_hold], "left_semi")
+    plausible = readable(candidates, {"name": "string"})
     named = plausible.withColumn("name", F.col("doc.name"))
     return named.join(wanted, wanted.columns, "left_semi").select(ENTITY).distinct()
 
