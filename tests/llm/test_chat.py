@@ -2,28 +2,36 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import configured
 from wakeledger.llm.chat import (
+    TASK_TREE_ROWS,
     best_paths,
     format_paths,
     parse_turns,
+    reply_links,
     texts_under_mask,
-    turns_as_replies,
+    turn_links,
 )
 
 MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string, score double"
 TURNS = "conv_id int, turn int, role string, text string"
 
 
-def read_back(messages, branches=1):
+def read_back(messages, branches=1, links=reply_links, **options):
     formatted = F.col("formatted")
-    rows = format_paths(best_paths(messages, branches)).withColumns(
+    rows = format_paths(best_paths(links(messages), branches), messages, **options).withColumns(
         {"turns": parse_turns(formatted), "loss": texts_under_mask(formatted, F.col("loss_mask"))}
     )
     return {(row.tree_id, row.branch): row for row in rows.collect()}
 
 
+def read_back_turns(turns):
+    return read_back(turns, links=turn_links, tree_col="conv_id")
+
+
 def test_the_best_branch_becomes_the_conversation(spark):
     rows = [(1, 1, None, "user", "Hi", 0.0), (1, 2, 1, "assistant", "No", 1.0)]
     rows += [(1, 3, 1, "assistant", "Hé </turn>", 5.0)]
@@ -32,7 +40,8 @@ def test_the_best_branch_becomes_the_conversation(spark):
     assert (found.leaf_id, found.path_score, found.loss_mask) == (3, 2.5, [(46, 57)])
 
 
-def test_all_paths_of_random_trees_in_order_of_score(spark):
+@pytest.mark.parametrize("tree_rows", [TASK_TREE_ROWS, 150])
+def test_all_paths_of_random_trees_in_order_of_score(spark, tree_rows):
     chance, rows, paths = random.Random(0), [], {}
     for tree, reach in enumerate([1, 2, 5, 70]):
         for node in range(70):
@@ -45,7 +54,7 @@ def test_all_paths_of_random_trees_in_order_of_score(spark):
         own = [paths[leaf] for leaf in leaves if leaf[0] == tree]
         own.sort(key=lambda path: (-sum(row[5] for row in path) / len(path), -len(path), path[-1]))
         expected |= {(tree, rank): [row[4] for row in path] for rank, path in enumerate(own, 1)}
-    found = read_back(spark.createDataFrame(rows, MESSAGES), branches=None)
+    found = read_back(spark.createDataFrame(rows, MESSAGES), branches=None, tree_rows=tree_rows)
     assert {key: [turn.text for turn in row.turns] for key, row in found.items()} == expected
 
 
@@ -54,7 +63,7 @@ def test_control_strings_survive_in_roles_and_texts(spark):
     parts = ["<turn>", "<text>", "</turn>", "<", "\\", "turn>", "/turn>", "$1", "\n", "\U0001f600"]
     tangles = ["".join(chance.choices(parts, k=chance.randrange(7))) for _ in range(300)]
     rows = [(n // 3, n, "assistant" if n % 2 else tangles[-n], t) for n, t in enumerate(tangles)]
-    found = read_back(turns_as_replies(spark.createDataFrame(rows, TURNS)))
+    found = read_back_turns(spark.createDataFrame(rows, TURNS))
     assert len(found) == 100
     for (conv_id, _), row in found.items():
         said = [turn[2:] for turn in rows if turn[0] == conv_id]
@@ -62,14 +71,29 @@ def test_control_strings_survive_in_roles_and_texts(spark):
         assert row.loss == [text for role, text in said if role == "assistant"]
 
 
+def test_a_question_with_very_many_answers_is_formatted_by_many_tasks(spark):
+    rows = [(1, 0, None, "user", "Why?", 0.0)]
+    rows += [(1, node, 0, "assistant", str(node % 3), float(-node)) for node in range(1, 601)]
+    messages = spark.createDataFrame(rows, MESSAGES)
+    steps = best_paths(reply_links(messages), branches=None)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        paths = format_paths(steps, messages, tree_rows=100)
+        found = paths.select("branch", "formatted", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [
+        (rank, f"<turn>user<text>Why?</turn><turn>assistant<text>{rank % 3}</turn>")
+        for rank in range(1, 601)
+    ]
+    assert len({row.task for row in found}) > 4
+
+
 def test_odd_turns(spark):
     rows = [(1, None, "user", "last"), (1, 7, "assistant", "é" * 500_000), (1, 2, None, None)]
     rows += [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 0, "user", "")]
     turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS score", "2 AS parent_id")
-    (found,) = read_back(turns_as_replies(turns)).values()
+    (found,) = read_back_turns(turns).values()
     assert [turn.text for turn in found.turns] == ["a", "a", "b", "", "é" * 500_000, "last"]
     assert found.turns[3].role == "" and found.loss == ["é" * 500_000]
-    assert read_back(turns_as_replies(turns.limit(0))) == {}
+    assert read_back_turns(turns.limit(0)) == {}
 
 
 def test_odd_trees(spark):

@@ -3,20 +3,26 @@
 A turn is written ``<turn>role<text>what was said</turn>``. Where a role or text holds one of these
 three control strings, with any number of backslashes after its ``<``, one more is put there. Taking
 one out again restores the text exactly, and all other text is left as it is.
+
+Paths are found on *links*, in which a 64-bit hash, ``content``, stands for a message's role and
+text. The texts stay where they lie until the conversations are put together.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from wakeledger.llm.tables import staged
+from wakeledger.llm.tables import column, staged
 from wakeledger.operators.ranking import first_in_group
 from wakeledger.operators.scaling import join_lookup
 from wakeledger.sources.scratch import materialize
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>"
 
+# A tree is formatted by one task if its messages and the turns of its paths are at most this many.
+TASK_TREE_ROWS = 10_000
+
 _CONTROL_TAIL = r"(\\*+(?:turn|text|/turn)>)"
-_NODE = ["tree_id", "node"]
+_NODE, _CONTENT = ["tree_id", "node"], ["tree_id", "content"]
 
 
 def escape(text: Column) -> Column:
@@ -27,21 +33,37 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _CONTROL_TAIL, "<$1")
 
 
-def turns_as_replies(turns: DataFrame) -> DataFrame:
-    """Messages from rows of ``conv_id``, ``turn``, ``role`` and ``text``: each answers the last.
+def _content() -> Column:
+    return F.expr("xxhash64(nvl(role, ''), nvl(text, '')) AS content")
+
+
+def reply_links(messages: DataFrame) -> DataFrame:
+    """The links of messages that name the one they answer.
+
+    A message has a ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+    """
+    return messages.select("tree_id", "message_id", "parent_id", "score", _content())
+
+
+def turn_links(turns: DataFrame) -> DataFrame:
+    """The links of rows of ``conv_id``, ``turn``, ``role`` and ``text``: each answers the last.
 
     Turns may skip numbers. Null turns come last, and equal ones go by role and text, so every row
-    is a message, repeated or not.
+    is a message, repeated or not. Only the texts of such ties are sorted.
     """
+    placed = turns.selectExpr("conv_id", "turn", "role", "text", "xxhash64(conv_id, turn) AS place")
+    tied = materialize(placed.groupBy("place").count().where("count > 1"), "tied")
+    narrow = join_lookup(placed, tied, ["place"]).select(
+        "conv_id", "turn", "role", _content(), F.expr("if(count > 1, text, NULL) AS text")
+    )
     order = (F.asc_nulls_last(name) for name in ("turn", "role", "text"))
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select(
+    return narrow.select(
         F.col("conv_id").alias("tree_id"),
         number.alias("message_id"),
         F.nullif(number - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
         F.lit(0.0).alias("score"),
+        "content",
     )
 
 
@@ -71,33 +93,31 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 
 @staged
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """The messages on each tree's best ``branches`` paths from a root to a leaf, or on all of them.
+def best_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
+    """The steps of each tree's best ``branches`` paths from a root to a leaf, or of all of them.
 
-    A message has a ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-    Paths are ranked by their mean score, then the longer first, then by their leaf's id. Returns
-    ``tree_id``, ``branch`` (that rank, from 1), ``leaf_id``, ``path_score``, ``turn`` (from 0),
-    ``role`` and ``text``.
+    Takes ``reply_links`` or ``turn_links``. Paths are ranked by their mean score, then the longer
+    first, then by their leaf's id. Returns ``tree_id``, ``branch`` (that rank, from 1),
+    ``leaf_id``, ``path_score``, ``turn`` (from 0) and ``content``.
 
     A message whose parent is null or missing is a root. One without a tree or id, or whose
     ancestors form a loop, is on no path. A null or NaN score counts as 0. Of messages that share an
     id, the best scored stands. Further columns are ignored, and an empty table gives an empty one.
     Only ids and scores are joined, once for each doubling of the depth.
     """
-    named = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL").selectExpr(
+    named = links.where("tree_id IS NOT NULL AND message_id IS NOT NULL").selectExpr(
         "tree_id",
         "message_id AS node",
         "parent_id",
-        "role",
-        "text",
+        "content",
         "nvl(nanvl(double(score), 0D), 0D) AS total",
     )
-    order = [F.desc("total"), "parent_id", "role", "text"]
+    order = [F.desc("total"), "parent_id", "content"]
     nodes = materialize(first_in_group(named, _NODE, order, 1, "copy"), "messages")
     parents = nodes.selectExpr("tree_id", "node AS parent_id", "node AS above")
     narrow = nodes.select(*_NODE, "parent_id", "total")
-    links = join_lookup(narrow, parents, ["tree_id", "parent_id"])
-    rooted, jumps = _climb(links.select(*_NODE, "above", "total"))
+    attached = join_lookup(narrow, parents, ["tree_id", "parent_id"])
+    rooted, jumps = _climb(attached.select(*_NODE, "above", "total"))
 
     answered = nodes.selectExpr("tree_id", "parent_id AS node").distinct()
     leaves = rooted.join(answered, _NODE, "left_anti").selectExpr(
@@ -111,17 +131,52 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     for level, jump in reversed(list(enumerate(jumps))):
         both = f"stack(2, node, turn, above, turn - {1 << level}) AS (node, turn)"
         steps = steps.join(jump, _NODE, "left").selectExpr(*path, both).where("node IS NOT NULL")
-    return steps.join(nodes, _NODE).select(*path, "turn", "role", "text")
+    return steps.join(nodes, _NODE).select(*path, "turn", "content")
+
 
+def _with_texts(steps: DataFrame, texts: DataFrame, tree_rows: int) -> DataFrame:
+    """Add what was ``said`` to each step, and leave the rows of each path in one partition.
 
-def format_paths(steps: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    The texts of a small tree are shuffled once, to where its steps go. Those of a large one are
+    first joined to its steps all over the cluster, and each of its paths is a ``part`` of its own.
+    """
+    both = steps.unionByName(texts, allowMissingColumns=True)
+    sizes = both.groupBy("tree_id").count()
+    large = materialize(sizes.where(F.col("count") > tree_rows).select("tree_id"), "large")
+    of_small = join_lookup(both, large, ["tree_id"], "left_anti").withColumn("part", F.lit(0))
+    steps, texts = (join_lookup(rows, large, ["tree_id"], "left_semi") for rows in (steps, texts))
+    of_large = join_lookup(steps, texts.distinct(), _CONTENT).withColumn("part", F.col("branch"))
+    said = F.first("said", ignorenulls=True).over(Window.partitionBy("tree_id", "part", "content"))
+    return (
+        of_small.unionByName(of_large)
+        .repartition("tree_id", "part")
+        .withColumn("said", said)
+        .where("branch IS NOT NULL")
+    )
+
+
+def format_paths(
+    steps: DataFrame,
+    messages: DataFrame,
+    trained_role: str = "assistant",
+    tree_col: str = "tree_id",
+    tree_rows: int = TASK_TREE_ROWS,
+) -> DataFrame:
     """One conversation for each of the ``best_paths``: its ``n_turns`` and ``formatted`` text.
 
-    ``loss_mask`` lists the ``start`` and exclusive ``end``, in code points, of each text of the
-    trained role. A null role or text is written as an empty one.
+    ``messages`` are the rows that the links were made of. ``loss_mask`` lists the ``start`` and
+    exclusive ``end``, in code points, of each text of the trained role. A null role or text is
+    written as an empty one. ``tree_rows`` sizes a task's tree and does not change the result.
     """
-    path, about = ["tree_id", "branch"], ["leaf_id", "path_score"]
-    said = steps.select(*path, *about, "turn", "role", escape(F.col("text")).alias("body"))
+    texts = messages.select(
+        column(tree_col).alias("tree_id"),
+        _content(),
+        F.expr("struct(nvl(role, '') AS role, nvl(text, '') AS text) AS said"),
+    ).where("tree_id IS NOT NULL")
+    path, about = ["tree_id", "part", "branch"], ["leaf_id", "path_score"]
+    said = _with_texts(steps, texts, tree_rows).select(
+        *path, *about, "turn", "said.role", escape(F.col("said.text")).alias("body")
+    )
     block = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY), "body", F.lit(CLOSE))
     end = F.sum(F.length("block")).over(Window.partitionBy(path).orderBy("turn")) - len(CLOSE)
     span = F.struct((F.col("end") - F.col("n_chars")).alias("start"), "end")
@@ -135,7 +190,8 @@ def format_paths(steps: DataFrame, trained_role: str = "assistant") -> DataFrame
             F.sort_array(F.collect_list(turn)).alias("turns"),
         )
         .select(
-            *path,
+            "tree_id",
+            "branch",
             *about,
             F.size("turns").alias("n_turns"),
             F.array_join("turns.block", "").alias("formatted"),
