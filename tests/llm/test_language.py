@@ -45,6 +45,15 @@ def test_mixed_text_is_cut_into_spans(spark, model):
     assert row.lang_pred == "de" and row.score == pytest.approx(0.5, abs=0.03)
 
 
+def test_a_flood_of_copies_teaches_no_more_than_one(spark):
+    rows = [(0, text, lang) for lang, text in SENTENCES.items()]
+    once, flooded = (
+        fit_language_model(documents(spark, rows + [(1, "click here", "de")] * copies))
+        for copies in (1, 2_000)
+    )
+    assert np.array_equal(once.log_probabilities, flooded.log_probabilities)
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*odd_rows(), (9, "12 + 3 = 15 \U0001f600")], clashing=True)
     rows = identify_languages(docs.selectExpr("*", "'old' AS score"), model).collect()

@@ -141,7 +141,8 @@ def fit_language_model(
     """Learn from the rows that have a language and a letter.
 
     A language with more than ``texts_per_language`` distinct texts is thinned to about that
-    many, by a hash of the text. The model's size depends on the number of languages alone.
+    many, by a hash of the text. A text teaches once, however many copies it has. The model's size
+    depends on the number of languages alone.
     """
     rows = in_small_batches(labelled).select(
         column(text_col).alias("text"), column(lang_col).alias("lang")
@@ -155,6 +156,7 @@ def fit_language_model(
         summed = (
             rows.select("text", number.alias("language"))
             .where(draw * F.get(F.lit(list(sizes.values())), "language") <= texts_per_language)
+            .distinct()
             .mapInArrow(_count_features, "language bigint, feature bigint, times double")
             .groupBy("language", "feature")
             .sum("times")
