@@ -19,6 +19,7 @@ from wakeledger.llm.kmeans_tree import KMeansTree, squared_distances
 from wakeledger.llm.tables import column, in_small_batches, shuffle_partitions
 from wakeledger.llm.words import bounds_of, lists, ranges
 from wakeledger.operators.ranking import first_in_group
+from wakeledger.operators.scaling import join_lookup
 from wakeledger.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -162,20 +163,23 @@ class VectorIndex:
         return cls(rows, dimension, tree, _block_layout(sizes, block_rows))
 
     def _nearest(self, queries: DataFrame, k: int, n_visits: int, skip_own: bool) -> DataFrame:
-        n_groups = queries.count() // QUERIES_PER_TASK + 1
+        """Search the visited blocks only, each in as many copies as its visitors call for."""
         probes = queries.repartition(shuffle_partitions(queries), "id").mapInArrow(
             partial(_probes, tree=self.tree, blocks=self.blocks, n_visits=n_visits),
             f"id bigint, vector {dict(queries.dtypes)['vector']}, block bigint, leaves array<int>",
-        ).withColumn("group", F.pmod(F.xxhash64("id"), F.lit(n_groups)))
-        first, n_blocks = (F.get(F.lit(values), "leaf") for values in self.blocks)
-        rows = self.rows.select(
-            "*",
-            (first + F.pmod(F.xxhash64("id"), n_blocks)).alias("block"),
-            F.expr(f"explode(sequence(0L, {n_groups - 1}L)) AS group"),
         )
+        probes = materialize(probes, "probes")
+        n_groups = F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_groups")
+        visited = materialize(probes.groupBy("block").agg(n_groups), "visited")
+        first, n_blocks = (F.get(F.lit(values), "leaf") for values in self.blocks)
+        rows = self.rows.withColumn("block", first + F.pmod(F.xxhash64("id"), n_blocks))
+        rows, probes = (join_lookup(side, visited, ["block"], "inner") for side in (rows, probes))
+        rows = rows.withColumn("group", F.expr("explode(sequence(0L, n_groups - 1))"))
+        probes = probes.withColumn("group", F.pmod(F.xxhash64("id"), "n_groups"))
         found = (
-            rows.groupBy("block", "group")
-            .cogroup(probes.groupBy("block", "group"))
+            rows.drop("n_groups")
+            .groupBy("block", "group")
+            .cogroup(probes.drop("n_groups").groupBy("block", "group"))
             .applyInArrow(
                 lambda block, visitors: _search_block(block, visitors, k, skip_own),
                 "query_id bigint, vec_id bigint, score double, leaf int",
