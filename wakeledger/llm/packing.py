@@ -5,89 +5,28 @@ histogram of lengths (see ``bin_packing``). The pieces are then numbered in orde
 each number falls into one place of the plan. The result does not depend on the partitioning.
 """
 
-import json
-import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wakeledger.llm.bin_packing import plan_bins
 from wakeledger.llm.ordering import running_totals
-from wakeledger.llm.tables import column, in_small_batches, packed, tokenizer_file, unpacked
-from wakeledger.llm.words import Memo, bounds_of, byte_strings, lists, owners, ranges, raw_bytes
+from wakeledger.llm.tables import column, in_small_batches, packed, unpacked
+from wakeledger.llm.vocabularies import JsonVocabulary, Vocabulary
+from wakeledger.llm.words import bounds_of, byte_strings, owners, ranges, raw_bytes
 from wakeledger.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
-# What a special token may hold after its opening bracket. Any other ASCII character ends a word.
-_IN_SPECIAL_TOKENS = r"[\w>|/\]]"
-_STOPS = [byte for byte in range(128) if not re.match(_IN_SPECIAL_TOKENS, chr(byte))]
 
-# The bytes with which white space can begin in UTF-8.
-_MAY_BE_SPACE = [*range(33), 0xC2, 0xE1, 0xE2, 0xE3]
-
-
-def _splits_at_words(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, whose tokens never cross ``_word_cuts``."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and all(
-            re.fullmatch(rf"[<\[]{_IN_SPECIAL_TOKENS}+", token["content"])
-            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-            for token in definition.get("added_tokens", [])
-        )
-    )
-
-
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """The last space before a word, and a stop that follows an ASCII letter."""
-    is_stop, is_word = np.zeros(256, bool), np.ones(256, bool)
-    is_stop[_STOPS], is_word[_MAY_BE_SPACE] = True, False
-    follows_letter = (np.roll(data, 1) | 32) - np.uint8(ord("a")) < 26
-    return (data == 32) & is_word[np.roll(data, -1)] | follows_letter & is_stop[data]
-
-
-def _byte_alphabet() -> np.ndarray:
-    """The character for each byte in byte-level BPE: its own if printable, else the next spare."""
-    printable = np.array([chr(byte).isprintable() and byte != 32 for byte in range(256)])
-    return np.where(printable, np.arange(256), 255 + np.cumsum(~printable)).astype("<u4")
-
-
-def _chunk_ids(chunks: pa.Array, tokenizer: Tokenizer, by_word: bool) -> pa.Array:
-    """The ids of each chunk. One plain word needs no splitting, and goes straight to the model."""
-    data, bounds = raw_bytes(chunks)
-    spelled = _byte_alphabet()[data].tobytes().decode("utf-32-le")
-    merged, ids, ends = tokenizer.model.tokenize, [], [0]
-    texts = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    for text, (start, end) in zip(texts, pairwise(bounds.tolist())):
-        if by_word and text.removeprefix(" ").isalpha():
-            ids += [token.id for token in merged(spelled[start:end])]
-        else:
-            ids += tokenizer.encode(text, add_special_tokens=False).ids
-        ends.append(len(ids))
-    return lists(np.array(ids, np.uint32), ends)
-
-
-def _pieces(batches: Batches, definition: str, by_word: bool, length: int, end_id: int) -> Batches:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    memo = Memo(partial(_chunk_ids, tokenizer=tokenizer, by_word=by_word))
+def _pieces(batches: Batches, vocabulary: Vocabulary, length: int, end_id: int) -> Batches:
+    encode = vocabulary.encoder()
     for batch in batches:
-        data, edges = raw_bytes(batch["text"])
-        cuts = _word_cuts(data) if by_word else np.zeros(len(data), bool)
-        ids = memo.token_ids(data, edges, cuts)
+        ids = encode(*raw_bytes(batch["text"]))
         bounds = ids.offsets.to_numpy().astype(np.int64)
         stream = np.insert(ids.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
 
@@ -124,13 +63,11 @@ def token_pieces(
     A null or empty text is the end id alone. Every row is a document, whether or not its id is null
     or taken. Further columns are ignored, and an empty table gives an empty one.
     """
-    definition = Path(tokenizer_file(tokenizer)).read_text(encoding="utf-8")
-    by_word = _splits_at_words(json.loads(definition))
     texts = in_small_batches(docs).select(
         column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text")
     )
     return texts.mapInArrow(
-        partial(_pieces, definition=definition, by_word=by_word, length=length, end_id=end_id),
+        partial(_pieces, vocabulary=JsonVocabulary(tokenizer), length=length, end_id=end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 
