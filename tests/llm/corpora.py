@@ -58,11 +58,19 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def as_folder(path, **tables) -> str:
+    """Write some tables under their names, as the reports expect them."""
+    for name, table in tables.items():
+        table.write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
 def sample_rows(folder: str, table: str = "documents") -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
 def defined(name: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for table in ("documents", "labels"):
+            connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
         return connection.sql(definition(name)).to_arrow_table()

@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.llm import unigram
+from wakeledger.llm import filter_audit, unigram
+from wakeledger.llm.alignment import align_tokens, score_links
+from wakeledger.llm.harmonic import pack_by_class, snug_pieces
 from wakeledger.llm.jaccard import similarity_classes
 from wakeledger.llm.language import fit_language_model, identify_languages
 from wakeledger.llm.neighbours import VectorIndex
@@ -17,6 +19,7 @@ from wakeledger.llm.secret_scan import RULES, find_secrets
 from wakeledger.llm.sharding import hilbert_shards
 from wakeledger.llm.substrings import remove_repeats
 from wakeledger.llm.tables import words_of
+from wakeledger.llm.vocabularies import JsonVocabulary, PieceVocabulary
 from wakeledger.sources.scratch import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -136,3 +139,60 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).select(
         "doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans")
     )
+
+
+def token_alignments(
+    spark: SparkSession,
+    folder: str,
+    tokenizer: str = PACKING_TOKENIZER,
+    model_file: str = PIECE_MODEL,
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual its links are.
+
+    Every row is reported, and one without tokens with zeros and an empty digest.
+    """
+    vocabularies = JsonVocabulary(tokenizer, plain=True), PieceVocabulary(model_file)
+    aligned = align_tokens(read_documents(spark, folder), *vocabularies).selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "bigint(size(a_cuts)) AS n_groups",
+        "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+        "links",
+    )
+    return score_links(aligned).selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
+
+
+def harmonic_sequences(
+    spark: SparkSession, folder: str, tokenizer: str = PACKING_TOKENIZER
+) -> DataFrame:
+    """Where each piece lies in sequences of 1,024 tokens that are packed class by class.
+
+    Every row is a document that ends in id 0, and a null text is an empty one.
+    """
+    docs, vocabulary = read_documents(spark, folder), JsonVocabulary(tokenizer)
+    pieces = snug_pieces(docs, vocabulary, SEQUENCE_TOKENS, end_id=0).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+    )
+    return pack_by_class(pieces, SEQUENCE_TOKENS)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in each of their 120 orders.
+
+    Every row counts. A null text or source is an empty one, and a row without a label is neither
+    good nor toxic.
+    """
+    failures = {
+        "A": filter_audit.too_short(_text()),
+        "B": filter_audit.too_repetitive(_text()),
+        "C": filter_audit.too_many_capitals(_text()),
+        "D": filter_audit.has_symbols(_text()),
+    }
+    verdicts = filter_audit.with_labels(
+        filter_audit.judge_documents(read_documents(spark, folder), failures, copy_filter="E"),
+        spark.read.parquet(f"{folder}/labels.parquet"),
+        good=F.col("quality") == 1,
+        toxic=F.col("toxic") == 1,
+    )
+    return filter_audit.audit_orders(verdicts, [*failures, "E"], ["good", "toxic"])
