@@ -1,37 +1,72 @@
-"""Zip archives of ``<kind>/<id>.json`` files, the form in which life-cycle software trades data."""
+"""Zip archives of ``<kind>/<id>.json`` files, the form in which life-cycle software trades data.
 
-from collections.abc import Iterator
+An archive of any size is read by many tasks. Its directory is read in blocks and becomes a table of
+members. That table is filtered and dealt out by position, and each task fetches only the byte
+ranges of its own members.
+"""
+
+import sys
+import uuid
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wakeledger.sources.document_schemas import SCHEMA_MARKER_NAME, SCHEMA_MARKER_TEXT
 from wakeledger.sources.documents import arrow_uri, document_path
+from wakeledger.sources.scratch import materialize
+from wakeledger.sources.zip_ranges import (
+    Directory,
+    Member,
+    MemberReader,
+    find_directory,
+    read_block,
+    walk_directory,
+)
 from wakeledger.vocabulary import KINDS
 
-DOCUMENTS_PER_ARCHIVE = 50_000
-_DOCUMENTS_PER_BATCH = 1_000
+# This code travels with the tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A written archive is closed when it reaches either of these.
+DOCUMENTS_PER_ARCHIVE, BYTES_PER_ARCHIVE = 50_000, 256 << 20
+
+# The stretch of a directory, or of the packed members, that goes to one task in one piece.
+RANGE_BYTES = 2 << 20
+
+_BATCH_ROWS, _BATCH_BYTES = 10_000, 8 << 20
+_ARCHIVE = ["archive", "exported_at"]
+_DIRECTORY = ", ".join(f"{name} bigint" for name in Directory._fields)
+_MEMBER = ", ".join(["path string", *(f"{name} bigint" for name in Member._fields[1:])])
+_TEXT = "path string, doc_json string, damage string"
+
+Step = Callable[[pa.NativeFile, Iterable[dict]], Iterable[tuple]]
 
 
 def write_archives(
-    documents: DataFrame, folder: str, label: str, per_archive: int = DOCUMENTS_PER_ARCHIVE
+    documents: DataFrame,
+    folder: str,
+    label: str,
+    per_archive: int = DOCUMENTS_PER_ARCHIVE,
+    archive_bytes: int = BYTES_PER_ARCHIVE,
 ) -> None:
     """Pack rows of ``kind``, ``entity_id`` and ``doc_json`` into ``<label>-*.zip`` archives.
 
-    Each task streams its own rows into archives that carry the schema marker. They are named after
-    the partition and renamed into place, so a retried task replaces its own work.
+    Each task streams its own rows into archives that carry the schema marker, and starts another
+    after ``per_archive`` documents or ``archive_bytes``. They are named after the partition and
+    renamed into place, so a retried task replaces its own work.
     """
     target = arrow_uri(documents.sparkSession, folder)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import itertools
-        import uuid
-        import zipfile
-
-        from pyarrow.fs import FileSystem
-        from pyspark import TaskContext
-
         system, root = FileSystem.from_uri(target)
         system.create_dir(root)
         entries = (entry for batch in batches for entry in zip(batch["path"], batch["doc_json"]))
@@ -42,9 +77,10 @@ def write_archives(
                 zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
             ):
                 archive.writestr(SCHEMA_MARKER_NAME, SCHEMA_MARKER_TEXT)
-                rest = itertools.islice(entries, per_archive - 1)
-                for path, text in itertools.chain([first], rest):
+                for count, (path, text) in enumerate(chain([first], entries), 1):
                     archive.writestr(path.as_py(), text.as_buffer().to_pybytes())
+                    if count >= per_archive or stream.tell() >= archive_bytes:
+                        break
             name = f"{label}-{TaskContext.get().partitionId():05d}-{number:04d}.zip"
             system.move(draft, f"{root}/{name}")
             yield pa.record_batch({"archive": [name]})
@@ -53,35 +89,159 @@ def write_archives(
     named.mapInArrow(pack, "archive string").write.format("noop").mode("append").save()
 
 
-def read_archives(spark: SparkSession, folder: str, repo: str) -> DataFrame:
-    """Read a folder's archives into rows of the entities table, with the ``archive`` of each."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zipfile
-
-        for batch in batches:
-            labels = batch.drop_columns("content")
-            for row, content in enumerate(batch["content"]):
-                archive = zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
-                members = [name for name in archive.namelist() if name.endswith(".json")]
-                for start in range(0, len(members), _DOCUMENTS_PER_BATCH):
-                    names = members[start : start + _DOCUMENTS_PER_BATCH]
-                    texts = [archive.read(name).decode("utf-8-sig", "replace") for name in names]
-                    repeated = labels.take([row] * len(names))
-                    yield repeated.append_column("path", pa.array(names)).append_column(
-                        "doc_json", pa.array(texts)
-                    )
-
-    packed = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.zip")
-    members = packed.selectExpr(
-        "substring_index(path, '/', -1) AS archive", "modificationTime AS exported_at", "content"
-    ).mapInArrow(unpack, "archive string, exported_at timestamp, path string, doc_json string")
-    stem = F.regexp_extract("path", r"([^/]*)\.json\z", 1)
-    return members.select(
-        F.coalesce(F.try_url_decode(stem), stem).alias("entity_id"),
-        F.split_part("path", F.lit("/"), F.lit(-2)).alias("kind"),
-        F.lit(repo).alias("repo"),
-        "exported_at",
-        "doc_json",
-        "archive",
-    ).where(F.col("kind").isin(*KINDS))
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        n_bytes += sum(len(value) for value in row if isinstance(value, str))
+        if len(held) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
+            yield pa.record_batch(list(map(list, zip(*held))), schema)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.record_batch(list(map(list, zip(*held))), schema)
+
+
+def _per_archive(rows: DataFrame, folder: str, step: Step, fields: str) -> DataFrame:
+    """Open each archive once per task, and let a step turn its rows there into others."""
+    source = arrow_uri(rows.sparkSession, folder)
+    schema = StructType.fromDDL(f"archive string, exported_at timestamp, {fields}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def opened(row: dict) -> pa.NativeFile:
+        if "content" in row:
+            return pa.BufferReader(row["content"])
+        system, root = FileSystem.from_uri(source)
+        return system.open_input_file(f"{root}/{row['archive']}")
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        given = (row for batch in batches for row in batch.to_pylist())
+        for archive, own in groupby(given, itemgetter(*_ARCHIVE)):
+            first = next(own)
+            try:
+                with opened(first) as file:
+                    yield from ((*archive, *row) for row in step(file, chain([first], own)))
+            except zipfile.BadZipFile as error:
+                raise zipfile.BadZipFile(f"{folder}/{first['archive']}: {error}") from None
+
+    return rows.mapInArrow(lambda batches: _batches(results(batches), arrow_schema), schema)
+
+
+def _dealt(rows: DataFrame, position: str, range_bytes: int) -> DataFrame:
+    """Share out rows that each stand for many bytes, which Spark would take for a small table."""
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_partitions, spark.sparkContext.defaultParallelism)
+    task = F.expr(f"int(pmod(hash(archive) + {position} div {range_bytes}, {n_tasks}))")
+    return rows.repartitionById(n_tasks, task).sortWithinPartitions("archive", position)
+
+
+def _archives(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    listed = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.zip")
+    return listed.selectExpr(
+        "substring_index(path, '/', -1) AS archive", "modificationTime AS exported_at", *columns
+    )
+
+
+def _documents(members: DataFrame) -> DataFrame:
+    """The members that are ``<kind>/<id>.json`` in any folder, with that kind and id."""
+    parts = (F.regexp_extract("path", r"([^/\\]*)[/\\]([^/\\]*)\.json\z", n) for n in (1, 2))
+    kind, stem = parts
+    named = {"entity_id": F.coalesce(F.try_url_decode(stem), stem), "kind": kind}
+    return members.withColumns(named).where(F.col("kind").isin(*KINDS))
+
+
+def _entries(spark: SparkSession, folder: str, range_bytes: int) -> DataFrame:
+    """The entries of all directories, each read in blocks by many tasks."""
+
+    def guessed(file: pa.NativeFile, blocks: Iterable[dict]) -> Iterator[Member]:
+        for block in blocks:
+            directory = Directory(*map(block.get, Directory._fields))
+            yield from read_block(file, directory, block["block"], range_bytes)
+
+    def walked(file: pa.NativeFile, _) -> Iterator[Member]:
+        return chain.from_iterable(walk_directory(file, range_bytes))
+
+    directories = _per_archive(
+        _archives(spark, folder), folder, lambda file, _: [find_directory(file)], _DIRECTORY
+    )
+    directories = materialize(directories.where("start < end"), "directories")
+    starts = F.expr(f"explode(sequence(start, end - 1, {range_bytes}))")
+    blocks = _dealt(directories.withColumn("block", starts), "block", range_bytes)
+    entries = materialize(_per_archive(blocks, folder, guessed, _MEMBER), "entries")
+
+    # If the entries join up, all their ends cancel in pairs but the directory's own two.
+    seams = F.expr("bit_xor(xxhash64(entry) ^ xxhash64(next_entry)) AS seams")
+    doubtful = directories.join(entries.groupBy("archive").agg(seams), "archive", "left")
+    doubtful = doubtful.where("NOT seams <=> xxhash64(start) ^ xxhash64(end)").select(_ARCHIVE)
+    if doubtful.isEmpty():
+        return entries
+    again = materialize(_per_archive(doubtful, folder, walked, _MEMBER), "entries")
+    return entries.join(doubtful, "archive", "left_anti").unionByName(again)
+
+
+def list_members(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The documents in a folder's archives, from their directories alone.
+
+    Each has its ``archive``, ``kind``, ``entity_id``, ``size`` and what ``read_members`` needs. Of
+    members of one name in one archive the last counts, as when a file was added again. An archive
+    without a sound directory fails the job. ``range_bytes`` does not change the result.
+    """
+    entries = _entries(spark, folder, range_bytes)
+    latest = F.max_by(F.struct(*Member._fields[1:]), "entry").alias("latest")
+    distinct = entries.groupBy(*_ARCHIVE, "path").agg(latest)
+    return _documents(distinct.select(*_ARCHIVE, "path", "latest.*"))
+
+
+def _texts(file: pa.NativeFile, members: Iterable[Member]) -> Iterator[tuple]:
+    reader = MemberReader(file)
+    for member in members:
+        try:
+            yield member.path, reader.content(member).decode("utf-8-sig", "replace"), None
+        except zipfile.BadZipFile as damage:
+            yield member.path, None, str(damage)
+
+
+def read_members(members: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Fetch the ``doc_json`` of some rows of ``list_members``, leaving all other members packed.
+
+    A member that cannot be unpacked has a null text, and ``damage`` says why.
+    """
+
+    def unpack(file: pa.NativeFile, rows: Iterable[dict]) -> Iterator[tuple]:
+        return _texts(file, (Member(*map(row.get, Member._fields)) for row in rows))
+
+    dealt = _dealt(members.select(*_ARCHIVE, *Member._fields), "offset", range_bytes)
+    return _documents(_per_archive(dealt, folder, unpack, _TEXT))
+
+
+def _read_whole(spark: SparkSession, folder: str) -> DataFrame:
+    def unpack(file: pa.NativeFile, _) -> Iterator[tuple]:
+        members = chain.from_iterable(walk_directory(file, RANGE_BYTES))
+        return _texts(file, {member.path: member for member in members}.values())
+
+    return _documents(_per_archive(_archives(spark, folder, "content"), folder, unpack, _TEXT))
+
+
+def _has_byte_ranges(spark: SparkSession, folder: str) -> bool:
+    try:
+        FileSystem.from_uri(arrow_uri(spark, folder))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def read_archives(
+    spark: SparkSession, folder: str, repo: str, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Read a folder's archives into rows of the entities table, with ``archive`` and ``damage``.
+
+    An archive's modification time is the export time of its documents. Byte ranges need a file
+    system that PyArrow can open too. From any other, Spark hands each archive whole to one task,
+    and refuses one of over 2 GB.
+    """
+    if _has_byte_ranges(spark, folder):
+        texts = read_members(list_members(spark, folder, range_bytes), folder, range_bytes)
+    else:
+        texts = _read_whole(spark, folder)
+    columns = ("entity_id", "kind", "repo", "exported_at", "doc_json", "archive", "damage")
+    return texts.withColumn("repo", F.lit(repo)).select(*columns)

@@ -6,6 +6,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeledger.session import in_parallel
 from wakeledger.sources import files
 from wakeledger.sources.archives import read_archives
 from wakeledger.sources.csv import read_csv
@@ -18,12 +19,13 @@ def _on_first_use(name: str) -> cached_property:
 
 
 def _read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    parts = (
-        read(spark, f"{folder}/{repo}", repo).select(*TABLES["entities"])
-        for repo in files.list_names(spark, folder)
-        for read in (read_library_folder, read_archives)
-    )
-    return reduce(DataFrame.unionByName, parts)
+    def read(repo: str) -> DataFrame:
+        tree = read_library_folder(spark, f"{folder}/{repo}", repo)
+        if not any(name.endswith(".zip") for name in files.list_names(spark, f"{folder}/{repo}")):
+            return tree
+        return tree.union(read_archives(spark, f"{folder}/{repo}", repo).select(tree.columns))
+
+    return reduce(DataFrame.union, in_parallel(spark, read, files.list_names(spark, folder)))
 
 
 class Inputs:
