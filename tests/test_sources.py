@@ -1,6 +1,7 @@
 """Reading and writing: CSV, worksheets, folders and archives of documents, and scratch space."""
 
 import csv
+import io
 import json
 import random
 from datetime import UTC, datetime
@@ -126,6 +127,45 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, line_end, breaks)
     assert len({row.task for row in found}) >= 8
 
 
+@pytest.mark.parametrize("last_cell", ["one line", "two\nlines"])
+def test_a_quote_opens_a_cell_only_at_its_start(spark, tmp_path, last_cell):
+    lines = ['name,depth in "', 'Pier 40" berth,1', 'a""b,12"', ' "x,y"', f'5" pipe,"{last_cell}"']
+    columns = {"name": "string", "depth": "string"}
+    table = read_csv(spark, csv_file(tmp_path, "\r\n".join(lines)), columns, {"depth": 'depth in "'})
+    assert sorted(table.collect()) == [
+        (' "x', 'y"'),
+        ('5" pipe', last_cell),
+        ('Pier 40" berth', "1"),
+        ('a""b', '12"'),
+    ]
+
+
+@pytest.mark.parametrize("block_bytes", ["300", "5k"])
+def test_bare_quotes_and_quoted_line_breaks_across_blocks(spark, tmp_path, block_bytes):
+    """Many of these lines would be records of their own if their block began outside quotes."""
+    draw = random.Random(1)
+
+    def cell() -> str:
+        if draw.random() < 0.5:
+            return "b" + "".join(draw.choices('a" ', k=draw.randrange(5)))
+        parts = ["a", '""', ",", "\n", "\r\n", ',""']
+        return '"q' + "".join(draw.choices(parts, k=draw.choice([0, 2, 5, 9]))) + '"'
+
+    n_rows = 300 if block_bytes == "300" else 3_000
+    text = "n,left,right\n" + "".join(f"{n},{cell()},{cell()}\n" for n in range(n_rows))
+    expected = list(csv.reader(io.StringIO(text, newline="")))[1:]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        columns = dict.fromkeys(["n", "left", "right"], "string")
+        table = read_csv(spark, csv_file(tmp_path, text), columns)
+    assert sorted(map(list, table.collect())) == sorted(expected) and len(expected) == n_rows
+
+
+def test_a_quote_that_is_never_closed_names_its_record(spark, tmp_path):
+    text = 'name,note\na,"fine\nhere"\nb,"swallows the rest\nc,d\n'
+    with pytest.raises(ValueError, match="table.csv: a quote in record 3 is never closed"):
+        read_csv(spark, csv_file(tmp_path, text), {"name": "string"})
+
+
 def test_blank_lines_count_only_between_quotes(spark, tmp_path):
     (tmp_path / "table.csv").write_bytes(b'\nname,note\n\n"a\n\nb",c\n\n')
     assert read_csv(spark, f"{tmp_path}/table.csv", {"name": "string"}).collect() == [("a\n\nb",)]

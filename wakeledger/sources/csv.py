@@ -31,62 +31,94 @@ _SPELLINGS = {
     "timestamp": r"\A\s*\d{4}-\d\d?-\d\d?",
 }
 
-# 1 for a line that opens a quoted cell and leaves it open, or closes one of an earlier line.
-_TOGGLES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+# A quote opens a cell only as its first character, and within it only a doubled one stays open.
+# Any other quote is an ordinary character, such as an inch mark.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_QUOTED_RETURN = r'(?:\A|[,\r])"(?:[^"\r]++|"")*+\r(?!\z)'
 
 
 def read_headings(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_STRICT).csv(path, multiLine=True).columns
 
 
+def _step(line: Column) -> Column:
+    """The parser's state after a line, for either state before it: 1 within quotes, 0 outside."""
+    resumed = (line, F.concat(F.lit('"'), line))
+    states = F.array(*(text.rlike(_ENDS_IN_QUOTES).cast("int") for text in resumed))
+    return F.when(line.contains('"'), states).otherwise(F.lit([0, 1]))
+
+
+def _with_states(steps: DataFrame, over: str) -> DataFrame:
+    """Chain the ``step`` of each row in a window, for either state in which the window may begin.
+
+    Adds the states ``before`` and ``after`` the row. A step keeps the state, flips it or sets it, so
+    the state is the one last set, flipped as often as has happened since.
+    """
+    last_set = f"last(if(step[0] = step[1], step[0] + flips, NULL), true) {over}"
+    return (
+        steps.withColumn("flips", F.expr(f"count_if(step[0] > step[1]) {over}"))
+        .withColumn("base", F.expr(last_set))
+        .withColumn("after", F.array(*(F.expr(f"int((nvl(base, {s}) + flips) % 2)") for s in "01")))
+        .withColumn("before", F.expr(f"lag(after, 1, array(0, 1)) {over}"))
+        .drop("step", "flips", "base")
+    )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """The ``state`` in which each block of a file begins, and how many records start ``earlier``."""
+    last = F.expr("max_by(struct(after AS step, starts), line) AS last")
+    blocks = lines.groupBy("file", "block").agg(last).select("file", "block", "last.*")
+    in_file = "OVER (PARTITION BY file ORDER BY block)"
+    blocks = _with_states(blocks, in_file).selectExpr(
+        "file",
+        "block",
+        "before[0] AS state",
+        f"sum(starts[before[0]]) {in_file} - starts[before[0]] AS earlier",
+        f"after[0] = 1 AND lead(block) {in_file} IS NULL AS unclosed",
+        "starts[before[0]] AS n_records",
+    )
+    blocks = materialize(blocks, "blocks")
+    if end := blocks.where("unclosed").first():
+        number = end.earlier + end.n_records
+        raise ValueError(f"MALFORMED {end.file}: a quote in record {number} is never closed")
+    return blocks.select("file", "block", "state", "earlier")
+
+
 def _records(lines: DataFrame) -> DataFrame:
     """Join the lines of CSV files into a ``record`` each, with its ``number`` in its file from 1.
 
-    A line starts a record if an even number of quotes precede it. Tasks count them in their own
-    blocks of a file, and one row per block carries the counts on, so no task needs a whole file.
+    Whether a line starts a record depends on all before it. So each block of a file is followed
+    from both states in which it could begin, and one row per block then carries the true state on.
+    No task needs a whole file, and only the records of several lines are brought together.
     """
     lines = lines.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
-        f"{_TOGGLES} AS toggles",
         r"value NOT IN ('', '\r') AS filled",
         "value",
     )
     in_block = "OVER (PARTITION BY file, block ORDER BY line)"
-    lines = lines.selectExpr("*", f"(sum(toggles) {in_block} - toggles) % 2 AS parity")
-    # Which parity lies outside quotes depends on the earlier blocks, so both are counted.
-    starts = ", ".join(f"count_if(filled AND parity = {outside}) {in_block}" for outside in (0, 1))
-    lines = materialize(lines.selectExpr("*", f"array({starts}) AS starts"), "lines")
+    lines = _with_states(lines.withColumn("step", _step(F.col("value"))), in_block)
+    starts = (F.expr(f"count_if(filled AND before[{state}] = 0) {in_block}") for state in (0, 1))
+    lines = materialize(lines.withColumn("starts", F.array(*starts)), "lines")
 
-    in_file = "OVER (PARTITION BY file ORDER BY block)"
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("toggles").alias("toggles"), F.max("starts").alias("starts"))
-        .selectExpr("*", f"int((sum(toggles) {in_file} - toggles) % 2) AS outside")
-        .selectExpr(
-            "file",
-            "block",
-            "outside",
-            f"sum(starts[outside]) {in_file} - starts[outside] AS before",
-        )
+    numbered = lines.join(_blocks(lines), ["file", "block"]).selectExpr(
+        "*", "earlier + starts[state] AS number", "before[state] + after[state] = 0 AS whole"
     )
     joined = F.expr(r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')")
-    return (
-        lines.join(blocks, ["file", "block"])
-        .where("filled OR parity != outside")
-        .groupBy("file", F.expr("before + starts[outside] AS number"))
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
-    )
+    short = numbered.where("whole AND filled").select("file", "number", "value")
+    records = short.union(numbered.where("NOT whole").groupBy("file", "number").agg(joined))
+    return records.select("file", "number", F.regexp_replace("value", r"\r\z", "").alias("record"))
 
 
 def _cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """The headings, and all rows as text in the columns ``cell_0``, ``cell_1`` and so on."""
-    lines = spark.read.text(path, lineSep="\n")
+    lines, line = spark.read.text(path, lineSep="\n"), F.col("value")
+    breaks_a_cell = line.contains('"') & (line.rlike(_ENDS_IN_QUOTES) | line.rlike(_QUOTED_RETURN))
     headings, one_line_each = together(
-        spark,
-        lambda: read_headings(spark, path),
-        lines.where(F.expr(f"{_TOGGLES} = 1") | F.col("value").rlike(r'"[^\r]*\r(?!\z)')).isEmpty,
+        spark, lambda: read_headings(spark, path), lines.where(breaks_a_cell).isEmpty
     )
     names = [f"cell_{index}" for index in range(len(headings))]
     if one_line_each:
@@ -116,11 +148,12 @@ def read_csv(
 
     Columns are found by heading, in any order and regardless of case; ``headings`` gives those
     that differ from the column's name. Further columns are ignored. Blank cells become null,
-    text is kept as it is, lists are split at semicolons, and times without a zone are UTC.
+    text is kept as it is, lists are split at semicolons, and times without a zone are UTC. A quote
+    that does not begin its cell, as in ``Pier 40" berth``, is part of the text.
 
-    A missing column raises ``ValueError`` at once. A ragged row or an unreadable value fails the
-    job that reads it. A large file is read by many tasks, even if its cells hold line breaks.
-    Spark's parser drops NUL characters between quotes.
+    A missing column or a quoted cell that never ends raises ``ValueError`` at once. A ragged row or
+    an unreadable value fails the job that reads it. A large file is read by many tasks, even if its
+    cells hold line breaks. Spark's parser drops NUL characters between quotes.
     """
     found, cells = _cells(spark, path)
     position = {heading.strip().lower(): index for index, heading in enumerate(found)}
