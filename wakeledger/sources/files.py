@@ -1,9 +1,15 @@
 """Small file operations on any file system that Spark can reach."""
 
+import os
 import uuid
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Hadoop's name for creating an object only if there is none, as both an option and a capability.
+_CONDITIONAL_PUT = "fs.option.create.conditional.overwrite"
+
 _own_folders: set[str] = set()
 
 
@@ -41,17 +47,64 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that readers see whole or not at all. An existing file is never replaced."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
+def _write(stream, text: str) -> None:
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+
+
+def _link_into_place(folder: str, name: str, text: str) -> None:
+    """A POSIX rename replaces its target, but a hard link refuses one that exists."""
+    draft = Path(folder, f"_{name}.{uuid.uuid4().hex}")
+    with draft.open("xb") as stream:
+        stream.write(text.encode())
+        stream.flush()
+        os.fsync(stream)
+    try:
+        os.link(draft, draft.with_name(name))
+    finally:
+        draft.unlink()
+
+
+def _put_if_absent(spark: SparkSession, path: str, text: str) -> None:
+    """An object appears whole, and the store itself refuses the request if its name is taken."""
+    system, location = _locate(spark, path)
+    try:
+        _write(system.createFile(location).must(_CONDITIONAL_PUT, True).build(), text)
+    except Py4JJavaError as error:
+        if system.exists(location):
+            raise FileExistsError(path) from error
+        raise
+
+
+def _rename_into_place(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """A rename in HDFS, and in file systems that keep its contract, refuses a target that exists."""
+    system, draft = _locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
+    _write(system.create(draft, False), text)
+    path = f"{folder}/{name}"
+    if not system.rename(draft, _locate(spark, path)[1]):
+        system.delete(draft, False)
+        raise FileExistsError(path) if exists(spark, path) else OSError(f"could not create {path}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see whole or not at all. An existing file is never replaced.
+
+    The name is claimed in a single step of the file system. Of writers that race for it, in one
+    application or several, exactly one succeeds and the others get ``FileExistsError``.
+    """
+    system, location = _locate(spark, path)
+    system.mkdirs(location.getParent())
+    # What counts is the file system behind any mount table.
+    folder, name = system.resolvePath(location.getParent()), location.getName()
+    system, _ = _locate(spark, folder.toString())
+    if folder.toUri().getScheme() == "file":
+        _link_into_place(folder.toUri().getPath(), name, text)
+    elif system.hasPathCapability(folder, _CONDITIONAL_PUT):
+        _put_if_absent(spark, f"{folder.toString()}/{name}", text)
+    else:
+        _rename_into_place(spark, folder.toString(), name, text)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
