@@ -16,7 +16,7 @@ from wakeledger.jobs import JOBS
 from wakeledger.session import preferring
 from wakeledger.settings import Settings
 from wakeledger.sources import files
-from wakeledger.sources.inputs import Inputs
+from wakeledger.sources.inputs import Inputs, open_inputs
 from wakeledger.sources.worksheets import read_worksheets
 
 # Prefixes of a source that is not a folder of tables, as in "catalog:shipping".
@@ -62,6 +62,8 @@ def _add_job(commands, name: str, job: Callable) -> None:
     )
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         _add_option(command, parameter)
+    if inspect.signature(job).parameters["source"].annotation is not str:
+        command.add_argument("--library", help="what scan_entities wrote, in place of the entities")
     command.add_argument("--result", help="a new folder for the returned table, as Parquet")
 
 
@@ -85,6 +87,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     prefix, _, place = source.partition(":")
     if prefix in _OPENERS and place:
         source = _OPENERS[prefix](spark, place)
+    if library := options.pop("library", None):
+        source = open_inputs(spark, source).with_library(spark, library)
     if "settings" in options:
         options["settings"] = Settings.from_toml(files.read_text(spark, options["settings"]))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from wakeledger.plans import (
     audits,
+    background,
     documentation,
     estimation,
     exports,
@@ -35,6 +36,7 @@ _MODULES = (
     documentation,
     release,
     packaging,
+    background,
     exports,
     maintenance,
     audits,

@@ -7,6 +7,7 @@ from wakeledger.functions.identifiers import name_uuid
 from wakeledger.functions.text import below_top_category
 from wakeledger.operators.entities import current
 from wakeledger.operators.links import link_citations
+from wakeledger.operators.lookup import Library
 from wakeledger.sources.document_schemas import ID, fields_of, list_of, struct_of
 from wakeledger.vocabulary import ELEMENTARY_FLOW
 
@@ -129,14 +130,14 @@ def referred_ids() -> Column:
     )
 
 
-def flow_quality_scale(templates: DataFrame, entities: DataFrame) -> DataFrame:
+def flow_quality_scale(templates: DataFrame, library: Library) -> DataFrame:
     """The indicators of the cited flow quality system by position, with names and ``scores``.
 
     Of indicators that claim the same position, the first listed counts. ``has_uncertainties`` says
     whether the system vouches for the uncertainty factors of its scores.
     """
     cited = templates.where("field_group = 'dq_systems' AND field_name = 'flow_dq_system'")
-    system = link_citations(cited, entities.where("kind = 'dq_systems'"))
+    system = link_citations(cited, library)
     fields = fields_of("dq_systems", "indicators", "hasUncertainties")
     parsed = F.from_json("doc_json", struct_of(fields))
     listed = F.posexplode(parsed.indicators).alias("place", "entry")

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.functions.numbers import or_one
-from wakeledger.operators.entities import current_among, ids_once_named, newest, readable
+from wakeledger.operators.lookup import Library
 from wakeledger.operators.scaling import broadcast_if_small
-from wakeledger.vocabulary import EXPORT
+from wakeledger.session import together
 
 # Template groups whose body is the name of an entity of that kind or, for a location, its id.
-_CITABLE = ("sources", "actors", "dq_systems", "locations")
-_CITED_BY_ID = "locations"
+_CITED_BY_NAME, _CITED_BY_ID = ("sources", "actors", "dq_systems"), ("locations",)
 
 
-def link_fuels(fuel_map: DataFrame, entities: DataFrame) -> DataFrame:
+def link_fuels(fuel_map: DataFrame, library: Library) -> DataFrame:
     """Find each mapped fuel's product flow and its supplier in the mapping's target repository.
 
     Only current names count. Among namesakes the least id wins; without a match the id is null.
@@ -23,9 +22,8 @@ def link_fuels(fuel_map: DataFrame, entities: DataFrame) -> DataFrame:
         "target_repo AS repo",
         "stack(2, 'flows', target_name, 'processes', provider) AS (kind, name)",
     )
-    ids = ids_once_named(entities, wanted.drop("source_name"))
     found = (
-        current_among(entities, ids, {"name": "string", "category": "string"})
+        library.named(wanted.drop("source_name"), ["flows", "processes"], {"category": "string"})
         .select("kind", "entity_id", "repo", "doc.name", "doc.category")
         .join(broadcast_if_small(wanted), ["kind", "repo", "name"])
     )
@@ -46,31 +44,29 @@ def link_fuels(fuel_map: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def link_citations(templates: DataFrame, entities: DataFrame) -> DataFrame:
+def link_citations(templates: DataFrame, library: Library) -> DataFrame:
     """Find the entity, and its ``doc_json``, behind each citation in the templates.
 
     ``n_matches`` counts the candidates in all repositories, of which the least id wins. A
     citation without a match stays, with nulls.
     """
-    cited = templates.where(F.col("field_group").isin(*_CITABLE)).selectExpr(
-        "field_group AS kind", "field_name", "body"
+    cited = templates.selectExpr("field_group AS kind", "field_name", "body")
+    by_name, by_id = (F.col("kind").isin(*kinds) for kinds in (_CITED_BY_NAME, _CITED_BY_ID))
+    names = cited.where(by_name).selectExpr("kind", "body AS name")
+    ids = cited.where(by_id).selectExpr("kind", "body AS entity_id")
+    fields = {"name": "string", "@type": "string", "version": "string"}
+    named, identified = together(
+        templates.sparkSession,
+        lambda: library.named(names, _CITED_BY_NAME, fields),
+        lambda: library.among(ids, _CITED_BY_ID, fields),
     )
-    citable = entities.where(F.col("kind").isin(*_CITABLE))
-    key = F.when(F.col("kind") == _CITED_BY_ID, F.col("entity_id")).otherwise(F.col("doc.name"))
-    wanted = cited.select("kind", "body", F.lit(True).alias("is_cited")).distinct()
+    body = F.when(by_id, F.col("entity_id")).otherwise(F.col("doc.name")).alias("body")
     entity_type = F.col("doc")["@type"].alias("entity_type")
     details = F.struct("entity_id", entity_type, "doc.name", "doc.version", "doc_json")
-    # All versions compete to be current, but only the cited ones take their text along.
-    versions = (
-        readable(citable, {"@type": "string", "name": "string", "version": "string"})
-        .withColumn("body", key)
-        .join(broadcast_if_small(wanted), ["kind", "body"], "left")
-        .select(*EXPORT, "body", F.when(F.col("is_cited"), details).alias("entity"))
-    )
-    candidates = newest(versions).where("entity IS NOT NULL")
-    chosen = candidates.groupBy("kind", "body").agg(
-        F.count("*").alias("n_matches"), F.min_by("entity", "entity_id").alias("entity")
-    )
-    return cited.join(chosen, ["kind", "body"], "left").selectExpr(
-        "kind", "field_name", "coalesce(n_matches, 0) AS n_matches", "entity.*"
+    chosen = (
+        named.union(identified)
+        .groupBy("kind", body)
+        .agg(F.count("*").alias("n_matches"), F.min_by(details, "entity_id").alias("entity"))
     )
+    found = cited.where(by_name | by_id).join(chosen, ["kind", "body"], "left")
+    return found.selectExpr("kind", "field_name", "nvl(n_matches, 0) AS n_matches", "entity.*")

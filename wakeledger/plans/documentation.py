@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeledger.operators.links import link_citations
+from wakeledger.operators.lookup import library_of
 from wakeledger.operators.metadata import (
     constant_attributes,
     load_prose,
@@ -64,4 +65,4 @@ def unresolved_tokens(
 def resolve_references(spark: SparkSession, source: Source) -> DataFrame:
     """The library entity behind each source, actor, quality system and location that is cited."""
     inputs = open_inputs(spark, source)
-    return link_citations(inputs.templates, inputs.entities).drop("doc_json")
+    return link_citations(inputs.templates, library_of(inputs)).drop("doc_json")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeledger.operators.entities import newest, version_summary, with_document
-from wakeledger.session import in_parallel
+from wakeledger.session import in_parallel, together
+from wakeledger.sources.catalogs import Catalogs
 from wakeledger.sources.document_schemas import fields_of
 from wakeledger.sources.inputs import Source, open_inputs
 from wakeledger.sources.scratch import materialize, scratch_folder, write_table
@@ -95,27 +96,36 @@ def load_worksheets(
     return load_csv_inputs(spark, read_worksheets(spark, source, eca_origins), out)
 
 
+def parse_exports(entities: DataFrame) -> DataFrame:
+    """Read and parse every text once, into a table with the fields of all kinds and a ``fault``."""
+    checked = with_document(entities, ChainMap(*map(fields_of, KINDS)))
+    return materialize(checked.select(*EXPORT, "fault", "doc_json", "doc.*"), "parsed")
+
+
+def store_library(parsed: DataFrame, folder: str) -> Catalogs:
+    """Write each entity's latest readable version to the catalog of its kind."""
+
+    def catalog(kind: str) -> DataFrame:
+        versions = parsed.where(F.col("fault").isNull() & (F.col("kind") == kind))
+        return newest(versions.select(*EXPORT, *fields_of(kind), "doc_json"))
+
+    return Catalogs.write(parsed.sparkSession, folder, {kind: catalog(kind) for kind in KINDS})
+
+
 def scan_entities(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Sort an exported library into typed catalogs, and list its current entities.
 
-    Under ``out``, ``catalog/<kind>`` gets each entity's latest readable version in that kind's
-    declared schema, and ``quarantine`` the unreadable rows with a reason. Every text is read and
-    parsed once; each output then reads only its own columns of the result.
+    Under ``out``, ``catalog/<kind>`` gets each entity's latest readable version, as its text and in
+    that kind's declared schema, and ``quarantine`` the unreadable rows with a reason. Other jobs
+    take ``out`` as their library, and then look names and ids up without parsing any export.
     """
     out = out or scratch_folder(spark, "entities")
-    declared = {kind: fields_of(kind) for kind in KINDS}
-    checked = with_document(open_inputs(spark, source).entities, ChainMap(*declared.values()))
-    evidence = F.expr("if(fault IS NULL, NULL, doc_json) AS doc_json")
-    parsed = materialize(checked.select(*EXPORT, "fault", evidence, "doc.*"), "parsed")
-    usable = parsed.where("fault IS NULL")
-
-    outputs = {
-        f"catalog/{kind}": newest(usable.where(F.col("kind") == kind).select(*EXPORT, *fields))
-        for kind, fields in declared.items()
-    }
-    broken = parsed.where("fault IS NOT NULL")
-    outputs["quarantine"] = broken.selectExpr(*EXPORT, "doc_json", "fault AS reason")
-    in_parallel(spark, lambda name: outputs[name].write.parquet(f"{out}/{name}"), outputs)
+    parsed = parse_exports(open_inputs(spark, source).entities)
+    broken = parsed.where("fault IS NOT NULL").selectExpr(*EXPORT, "doc_json", "fault AS reason")
+    together(
+        spark, lambda: store_library(parsed, out), lambda: broken.write.parquet(f"{out}/quarantine")
+    )
 
+    usable = parsed.where("fault IS NULL")
     current = version_summary(usable.select(*EXPORT, *_HEADLINES).withColumnsRenamed(_HEADLINES))
     return current.select(*EXPORT, *_HEADLINES.values(), "n_versions")

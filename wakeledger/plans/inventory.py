@@ -8,6 +8,7 @@ from wakeledger.operators.emissions import short_tons
 from wakeledger.operators.exchanges import amount_per_tkm, exchange_rates, mapped_cells
 from wakeledger.operators.factors import kg_per_kwh, pivot_rates
 from wakeledger.operators.links import link_fuels
+from wakeledger.operators.lookup import library_of
 from wakeledger.operators.scaling import join_small, pin
 from wakeledger.operators.scenarios import with_identity
 from wakeledger.operators.vessels import power_rows, vessels_in_use
@@ -130,7 +131,7 @@ def process_identities(
 def fuel_links(spark: SparkSession, source: Source) -> DataFrame:
     """The library's product flow and supplying process for each mapped fuel."""
     inputs = open_inputs(spark, source)
-    return link_fuels(inputs.fuel_map, inputs.entities)
+    return link_fuels(inputs.fuel_map, library_of(inputs))
 
 
 def _unrounded_amounts(model: Model, energy: DataFrame, terms: DataFrame) -> DataFrame:

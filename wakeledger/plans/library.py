@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeledger.functions.identifiers import TRANSPORT_PREFIX
 from wakeledger.functions.quality import parse_scores
 from wakeledger.functions.text import below_top_category
-from wakeledger.operators.entities import current, current_among, newest, with_document
+from wakeledger.operators.entities import current, newest, with_document
 from wakeledger.operators.library import (
     REFERRING_FIELDS,
     exchange_fields,
@@ -19,6 +19,7 @@ from wakeledger.operators.library import (
     referred_ids,
     standard_flow_id,
 )
+from wakeledger.operators.lookup import library_of
 from wakeledger.operators.scaling import broadcast_if_small, computed_once, join_lookup, pin
 from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
@@ -53,7 +54,7 @@ def exchange_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("repo", F.expr("pos + 1 AS indicator"), F.expr("col AS score"))
         .agg(F.count("*").alias("n_exchanges"), F.count_distinct("entity_id").alias("n_processes"))
     )
-    scale = pin(flow_quality_scale(inputs.templates, inputs.entities))
+    scale = pin(flow_quality_scale(inputs.templates, library_of(inputs)))
     return counts.join(broadcast_if_small(scale), "indicator", "left").selectExpr(
         "repo",
         "indicator",
@@ -116,7 +117,7 @@ def crosswalk_audit(spark: SparkSession, source: Source) -> DataFrame:
     inputs = open_inputs(spark, source)
     targets = inputs.crosswalk.dropna(subset="target_uuid")
     ids = targets.selectExpr("'flows' AS kind", "target_uuid AS entity_id")
-    flows = current_among(inputs.entities, ids, fields_of("flows", "name", "category")).select(
+    flows = library_of(inputs).among(ids, ["flows"], fields_of("flows", "name", "category")).select(
         F.col("entity_id").alias("target_uuid"),
         F.lit(True).alias("found"),
         F.col("doc.name").alias("library_name"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeledger.operators import exchanges, factors
 from wakeledger.operators.links import link_fuels
+from wakeledger.operators.lookup import Library, library_of
 from wakeledger.operators.scaling import pin
 from wakeledger.operators.units import unit_spellings
 from wakeledger.operators.vessels import vessel_figures
@@ -58,9 +59,13 @@ class Lookups:
         )
         return pin(rates)
 
+    @cached_property
+    def library(self) -> Library:
+        return library_of(self.inputs)
+
     @cached_property
     def fuel_links(self) -> DataFrame:
-        return pin(link_fuels(self.inputs.fuel_map, self.inputs.entities))
+        return pin(link_fuels(self.inputs.fuel_map, self.library))
 
     @cached_property
     def units(self) -> DataFrame:

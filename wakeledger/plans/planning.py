@@ -53,7 +53,7 @@ def exchange_uncertainty(
     exchanges, scale = together(
         spark,
         lambda: model.exchanges(model.scenarios),
-        lambda: flow_quality_scale(model.inputs.templates, model.inputs.entities),
+        lambda: flow_quality_scale(model.inputs.templates, model.library),
     )
     factor = "get(filter(scores, s -> s.position = score), 0).uncertainty"
     combined = "if(bool_and((factor >= 1) IS TRUE), exp(sqrt(sum(pow(ln(factor), 2)))), NULL)"

@@ -1,22 +1,7 @@
--- uses: library_exchanges
-WITH processes AS (
-    SELECT entity_id AS process_id, doc FROM current_entities WHERE kind = 'processes'
-), refs AS (
-    SELECT process_id, 'flows' AS kind, flow_uuid AS entity_id FROM library_exchanges
-    UNION ALL
-    SELECT process_id, 'processes', provider_id FROM library_exchanges
-    UNION ALL
-    SELECT process_id, 'locations', doc ->> '$.location."@id"' FROM processes
-    UNION ALL
-    SELECT process_id, 'actors', doc ->> '$.processDocumentation.dataDocumentor."@id"'
-    FROM processes
-    UNION ALL
-    SELECT process_id, 'sources', unnest(doc ->> '$.processDocumentation.sources[*]."@id"')
-    FROM processes
-)
+-- uses: process_references
 SELECT process_id, kind AS target_kind, entity_id AS target_id, count(*) AS n_refs,
        if(received IS NULL, 'absent', 'unreadable') AS reason
-FROM refs
+FROM process_references
 ANTI JOIN current_entities USING (kind, entity_id)
 LEFT JOIN (SELECT DISTINCT kind, entity_id, 1 AS received FROM entities) USING (kind, entity_id)
 WHERE entity_id IS NOT NULL

@@ -106,14 +106,18 @@ def _kind_of_file() -> Column:
     return F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
 
 
+def read_headers(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
+    """The ``kind``, ``entity_id`` and some declared fields of every document in a written folder."""
+    present = [f"{folder}/{kind}" for kind in files.list_names(spark, folder) if kind in KINDS]
+    return read_nested(spark, present, fields).select(
+        _kind_of_file().alias("kind"), F.col("`@id`").alias("entity_id"), *fields
+    )
+
+
 def list_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The kind, id, name and number of exchanges of every document in a written folder."""
-    present = [f"{folder}/{kind}" for kind in files.list_names(spark, folder) if kind in KINDS]
-    return read_nested(spark, present, {"name": "string", **EXCHANGE_COUNT}).select(
-        _kind_of_file().alias("kind"),
-        F.col("`@id`").alias("entity_id"),
-        "name",
-        F.expr("bigint(coalesce(array_size(exchanges), 0)) AS n_exchanges"),
+    return read_headers(spark, folder, {"name": "string", **EXCHANGE_COUNT}).selectExpr(
+        "kind", "entity_id", "name", "bigint(coalesce(array_size(exchanges), 0)) AS n_exchanges"
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wakeledger.session import in_parallel
 from wakeledger.sources import files
 from wakeledger.sources.archives import read_archives
+from wakeledger.sources.catalogs import Catalogs
 from wakeledger.sources.csv import read_csv
 from wakeledger.sources.documents import read_library_folder
 from wakeledger.sources.schemas import TABLES, ddl
@@ -29,7 +30,10 @@ def _read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Inputs:
-    """The input tables. Each is opened on first use, so a job needs only those it reads."""
+    """The input tables. Each is opened on first use, so a job needs only those it reads.
+
+    ``catalogs`` is the stored library that stands for the entities, if there is one.
+    """
 
     runs = _on_first_use("runs")
     routes = _on_first_use("routes")
@@ -47,8 +51,8 @@ class Inputs:
     flow_list = _on_first_use("flow_list")
     source_labels = _on_first_use("source_labels")
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
+    def __init__(self, open_table: Callable[[str], DataFrame], catalogs: Catalogs | None = None):
+        self._open_table, self.catalogs = open_table, catalogs
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -58,7 +62,8 @@ class Inputs:
         """Take each table from ``<table>.parquet`` or, failing that, from ``<table>.csv``.
 
         The entities may also be the exports themselves, under ``entities/<repository>/``: trees of
-        ``<kind>/<id>.json`` files, or zip archives of such trees.
+        ``<kind>/<id>.json`` files, or zip archives of such trees. Failing all these, they may be
+        the ``catalog`` folder that ``scan_entities`` writes.
         """
 
         def open_table(name: str) -> DataFrame:
@@ -71,7 +76,9 @@ class Inputs:
                 return _read_exports(spark, f"{folder}/entities")
             raise FileNotFoundError(f"found neither {parquet} nor {csv}")
 
-        return cls(open_table)
+        is_stored = Catalogs.exist_in(spark, folder) and "entities" not in tables_in(spark, folder)
+        inputs = cls(open_table)
+        return inputs.with_library(spark, folder) if is_stored else inputs
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Inputs":
@@ -90,7 +97,13 @@ class Inputs:
         unknown = sorted(tables.keys() - TABLES.keys())
         if unknown:
             raise ValueError(f"unknown input tables: {unknown}")
-        return Inputs(lambda name: tables[name] if name in tables else self[name])
+        catalogs = None if "entities" in tables else self.catalogs
+        return Inputs(lambda name: tables[name] if name in tables else self[name], catalogs)
+
+    def with_library(self, spark: SparkSession, folder: str) -> "Inputs":
+        """The same inputs, with what ``scan_entities`` wrote to a folder in place of the exports."""
+        stored = Catalogs(spark, folder)
+        return Inputs(lambda name: stored.entities() if name == "entities" else self[name], stored)
 
 
 Source = str | Inputs
