@@ -133,13 +133,13 @@ def _aligned(batches: Batches, sides: Sequence[tuple[Vocabulary, pa.Array]]) ->
     written = (f"{number}{separator}" for number in range(n_ids) for separator in _SEPARATORS)
     entries = pa.array(written, pa.large_binary())
     for batch in batches:
-        for some in portions(batch["text"]):
-            data, edges = raw_bytes(batch["text"][some])
-            filled = np.diff(edges) > 0
-            data, edges = np.insert(data, edges[:-1][filled], 32), edges + bounds_of(filled)
-            a, b = (Tokens(encode(data, edges), surfaces) for encode, surfaces in encoders)
-            spaced = byte_strings(data, edges)
-            faithful = np.array(pc.and_(pc.equal(a.spelled, spaced), pc.equal(b.spelled, spaced)))
+        data, edges = raw_bytes(batch["text"])
+        filled = np.diff(edges) > 0
+        data, edges = np.insert(data, edges[:-1][filled], 32), edges + bounds_of(filled)
+        encoded = [(encode(data, edges), surfaces) for encode, surfaces in encoders]
+        for some in portions(spaced := byte_strings(data, edges)):
+            a, b = (Tokens(ids[some], surfaces) for ids, surfaces in encoded)
+            faithful = np.array(pc.and_(*(pc.equal(own.spelled, spaced[some]) for own in (a, b))))
             if not faithful.all():
                 a.keep(faithful)
                 b.keep(faithful)
