@@ -20,7 +20,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparison import defined_rows, run_sql
-from wakeledger.operators import elimination, graph
+from wakeledger.operators import elimination, graph, reach
 from wakeledger.operators.reach import reach_of_each
 from wakeledger.plans import networks
 
@@ -78,12 +78,12 @@ def test_results_do_not_depend_on_when_links_are_doubled(spark, monkeypatch, all
     assert totals == approx({node: exact[node] for node in best}, rel=1e-9, abs=0)
 
     hops = {node: dict.fromkeys(matrix[node].nonzero()[0].tolist(), 1) for node in range(40)}
-    reach = {node: dijkstra(hops, node) for node in hops}
+    far = {node: dijkstra(hops, node) for node in hops}
     assert set(reach_of_each(links).collect()) == {
-        (n, len(own.keys() - {n}), len(reach[n]) - 1, max(reach[n].values()), in_loop)
+        (n, len(own.keys() - {n}), len(far[n]) - 1, max(far[n].values()), in_loop)
         for n, own in hops.items()
         if own
-        for in_loop in [any(n in reach[via] for via in own)]
+        for in_loop in [any(n in far[via] for via in own)]
     }
 
 
@@ -257,3 +257,26 @@ def test_itineraries_are_the_cheapest(spark, request, tables):
     assert found.pop(start).previous_port is None
     for port, _, previous in found.values():
         assert least[previous] + links[previous][port] == approx(least[port], rel=1e-9)
+
+
+def test_searches_that_all_reach_far_run_in_waves_within_the_budget(spark, monkeypatch):
+    monkeypatch.setattr(reach, "ROWS_PER_LINK", 8)
+    monkeypatch.setattr(reach, "LEAST_BUDGET", 0)
+    stored, scan = [], graph.Table.scan
+
+    def noting(tables):
+        stored.append(sum(table.size for table in tables[1:]))
+        return scan(tables)
+
+    monkeypatch.setattr(graph.Table, "scan", noting)
+    draw = random.Random(0)
+    hops = {node: dict.fromkeys(draw.sample(range(640), 3), 1) for node in range(640)}
+    rows = [(node, via) for node, own in hops.items() for via in own]
+    found = reach_of_each(spark.createDataFrame(rows, "node int, via int").coalesce(1)).collect()
+    far = {node: dijkstra(hops, node) for node in hops}
+    assert sorted(found) == [
+        (n, len(own.keys() - {n}), len(far[n]) - 1, max(far[n].values()), in_loop)
+        for n, own in hops.items()
+        for in_loop in [any(n in far[via] for via in own)]
+    ]
+    assert max(stored) <= 8 * len(rows) and stored.count(0) > 1

@@ -81,6 +81,10 @@ class Steps:
         self._n_followed, self._n_chains = 0, None
         self.stride, self.just_doubled = 1, False
 
+    @property
+    def links(self) -> DataFrame:
+        return self._table.rows
+
     def take(self, one_pass: Callable[[DataFrame], Table]) -> Table:
         """Run a pass over the links, and meanwhile double them for the next if that is cheap."""
         links = self._table.rows

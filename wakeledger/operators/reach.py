@@ -3,17 +3,31 @@
 Nodes with the same links share one breadth-first search, so all the spokes of a hub cost as much as
 one. The searches run 64 to a row, as the bits of a ``mask``, and a pass writes only what is newly
 reached.
+
+Where many different searches each reach much of the graph, even that grows with its square. They
+then run in *waves* that each keep within a budget in proportion to the links, and only a wave's
+counts outlive it. The budget affects the number of passes, never the result.
 """
 
+from collections.abc import Iterator
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeledger.operators.graph import Steps, Table, follow
 from wakeledger.operators.scaling import join_lookup
+from wakeledger.session import in_parallel
 from wakeledger.sources.scratch import materialize
 
+# A wave may store this many rows for each link, and any wave may store the second number.
+ROWS_PER_LINK, LEAST_BUDGET = 32, 500_000
+
 _BITS = 64
 
+# Words are hashed into this many lanes, and a wave takes a range of them.
+_LANES = 1 << 48
+
 
 def _searches(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each node's search, as a ``word`` and a ``bit``, and what the searches reach in one link."""
@@ -36,46 +50,92 @@ def _searches(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return join_lookup(nodes, numbered.drop("vias"), ["digest"], "inner"), first
 
 
-def _reached(links: DataFrame, first: DataFrame) -> DataFrame:
+def _newly_reached(chains: DataFrame, reached: DataFrame, frontier: DataFrame) -> DataFrame:
     """For each ``node`` and ``word``, the ``mask`` of searches that first meet it at a ``cost``."""
+    arrivals = follow(chains, frontier).selectExpr("node", "word", "cost + weight", "mask")
+    running = reached.join(frontier.select("word").distinct(), "word", "left_semi")
+    nearer = Window.partitionBy("node", "word").orderBy("cost")
+    met = F.bit_or("mask").over(nearer.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        running.selectExpr("node", "word", "0 AS cost", "mask")
+        .union(arrivals)
+        .groupBy("node", "word", "cost")
+        .agg(F.bit_or("mask").alias("mask"))
+        .withColumn("met", met)
+        .selectExpr("node", "word", "cost", "mask & ~nvl(met, 0L) AS mask")
+        .where("cost > 0 AND mask != 0")
+    )
 
-    def advance(chains: DataFrame) -> Table:
-        frontier = reached.where(F.col("cost") > depth - steps.stride)
-        arrivals = follow(chains, frontier).selectExpr("node", "word", "cost + weight", "mask")
-        running = reached.join(frontier.select("word").distinct(), "word", "left_semi")
-        nearer = Window.partitionBy("node", "word").orderBy("cost")
-        met = F.bit_or("mask").over(nearer.rowsBetween(Window.unboundedPreceding, -1))
-        return Table(
-            running.selectExpr("node", "word", "0 AS cost", "mask")
-            .union(arrivals)
-            .groupBy("node", "word", "cost")
-            .agg(F.bit_or("mask").alias("mask"))
-            .withColumn("met", met)
-            .selectExpr("node", "word", "cost", "mask & ~nvl(met, 0L) AS mask")
-            .where("cost > 0 AND mask != 0")
-        )
 
-    tables, depth = [Table(first)], 1
-    onward = links.selectExpr("via AS node", "node AS via", "1 AS weight")
-    with Steps(onward, F.expr("min(weight + onward)")) as steps:
-        while True:
-            reached = Table.scan(tables)
-            if not tables[-1].size:
-                return reached
-            stride = steps.stride
-            tables.append(steps.take(advance))
-            depth += stride
+def _most_new_rows(chains: DataFrame, frontier: DataFrame, per_node: int) -> int:
+    """What the next pass can write at most, from counts alone."""
+    arriving = follow(chains, frontier.groupBy("node").count()).groupBy("node").sum("count")
+    return arriving.agg(F.sum(F.least("sum(count)", F.lit(per_node)))).first()[0] or 0
 
 
-def reach_of_each(links: DataFrame) -> DataFrame:
-    """For each ``node`` that links to some ``via``, what it reaches through chains of any length.
+class _Wave:
+    """The searches of a range of lanes, and the ``tables`` of what they reach beyond one link."""
 
-    ``n_direct`` and ``n_upstream`` count the other nodes at one link and at any distance, ``depth``
-    is the distance of the farthest, and ``in_loop`` says whether a chain leads back to the node.
-    """
-    links = materialize(links.select("node", "via"), "links")
-    nodes, first = _searches(links)
-    reached = _reached(links, first)
+    def __init__(self, first: Table, start: int, width: int):
+        self._first, self.start, self.tables = first, start, []
+        self._take(width)
+
+    def _take(self, width: int) -> None:
+        self.width = max(width, 1)
+        lane = F.pmod(F.xxhash64("word"), F.lit(_LANES))
+        self._is_own = lane.between(self.start, self.start + self.width - 1)
+        counts = (F.count_distinct(own) for own in (F.when(self._is_own, F.col("word")), "node"))
+        self._n_words, self._n_nodes = self._first.rows.agg(*counts).first()
+
+    @property
+    def size(self) -> int:
+        return sum(table.size for table in self.tables)
+
+    def reached(self) -> DataFrame:
+        return Table.scan([self._first, *self.tables]).where(self._is_own)
+
+    def discard(self) -> None:
+        while self.tables:
+            self.tables.pop().discard()
+
+    def run(self, onward: DataFrame, budget: int) -> None:
+        """Search to the end. If a pass could break the budget, the last lanes are given up first."""
+
+        def advance(chains: DataFrame) -> Table:
+            return Table(_newly_reached(chains, reached, frontier))
+
+        depth, is_running = 1, True
+        with Steps(onward, F.expr("min(weight + onward)")) as steps:
+            while is_running and self._n_words:
+                reached, load, per_node = self.reached(), self.size, self._n_words * steps.stride
+                frontier = reached.where(F.col("cost") > depth - steps.stride)
+                if self._n_words > 1 and load + self._n_nodes * per_node > budget:
+                    load += _most_new_rows(steps.links, frontier, per_node)
+                if self._n_words > 1 and load > budget:
+                    self._take(self.width * budget // (2 * load))
+                    kept = Table(self.reached().where("cost > 1"))
+                    self.discard()
+                    self.tables.append(kept)
+                else:
+                    depth += steps.stride
+                    self.tables.append(steps.take(advance))
+                    is_running = self.tables[-1].size > 0
+
+
+def _waves(links: DataFrame, first: Table) -> Iterator[DataFrame]:
+    """What each wave reaches, until the next is asked for. The first tries to take all lanes."""
+    onward = links.selectExpr("via AS node", "node AS via", "1 AS weight")
+    budget, start, width = max(ROWS_PER_LINK * links.count(), LEAST_BUDGET), 0, _LANES
+    while start < _LANES:
+        wave = _Wave(first, start, width)
+        wave.run(onward, budget)
+        yield wave.reached()
+        start, width = start + wave.width, int(wave.width * min(0.7 * budget / (wave.size + 1), 4))
+        wave.discard()
+
+
+def _counted(nodes: DataFrame, reached: DataFrame) -> list[DataFrame]:
+    """How many nodes each search met and which it met last, and when it came back to its own."""
     per_bit = F.array(*(F.expr(f"sum(getbit(mask, {bit}))") for bit in range(_BITS)))
     searches = (
         reached.groupBy("word", "cost")
@@ -90,8 +150,21 @@ def reach_of_each(links: DataFrame) -> DataFrame:
         .where("getbit(mask, bit) = 1")
         .selectExpr("node", "cost AS round_trip")
     )
+    return in_parallel(nodes.sparkSession, partial(materialize, label="reach"), [searches, returns])
+
+
+def reach_of_each(links: DataFrame) -> DataFrame:
+    """For each ``node`` that links to some ``via``, what it reaches through chains of any length.
+
+    ``n_direct`` and ``n_upstream`` count the other nodes at one link and at any distance, ``depth``
+    is the distance of the farthest, and ``in_loop`` says whether a chain leads back to the node.
+    """
+    links = materialize(links.select("node", "via"), "links")
+    nodes, first = _searches(links)
+    counts = [_counted(nodes, reached) for reached in _waves(links, Table(first))]
+    searches, returns = (reduce(DataFrame.union, parts) for parts in zip(*counts))
     return (
-        join_lookup(nodes, materialize(searches, "reach"), ["word", "bit"], "inner")
+        join_lookup(nodes, searches, ["word", "bit"], "inner")
         .join(returns, "node", "left")
         .selectExpr(
             "node",
