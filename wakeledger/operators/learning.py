@@ -14,6 +14,9 @@ from wakeledger.operators.scaling import broadcast_if_small
 
 _HOLDOUT_BUCKETS = 1000
 
+# Reweighted least squares settles within a few dozen steps. After this many it is going in circles.
+_ENDLESS = 1_000
+
 # Just enough shrinkage to keep constant or collinear features solvable: on standardized features,
 # and on plain sums of squares within groups.
 _RIDGE, _GROUP_RIDGE = 1e-6, 1e-2
@@ -43,6 +46,7 @@ def with_linear_fit(
     Features must not be null. Text features are categories, and one that no training row has adds
     nothing to the fit. Without training rows ``fitted`` is null. A target that ``is_share``, from 0
     to 1 inclusive, gets a complementary log-log link instead: a power law that levels off at 1.
+    That fit goes on until its coefficients settle, and raises ``ArithmeticError`` if they never do.
     """
     terms = {f"term_{name}": feature for name, feature in features.items()}
     table = rows.withColumns({**terms, "target": F.when(is_training, target)})
@@ -53,10 +57,13 @@ def with_linear_fit(
     encoder = formula.fit(table.dropna(subset="target"))
     if is_share:
         regression = GeneralizedLinearRegression(family="binomial", link="cloglog")
+        regression.setMaxIter(_ENDLESS)
     else:
         regression = LinearRegression(solver="normal")
     regression.setPredictionCol("fitted").setRegParam(_RIDGE)
     model = regression.fit(encoder.transform(table.dropna(subset="target")))
+    if is_share and model.summary.numIterations >= _ENDLESS:
+        raise ArithmeticError(f"the fit of {target} does not settle")
     return model.transform(encoder.transform(table)).select(*rows.columns, "fitted")
 
 
