@@ -42,6 +42,16 @@ EXPECTED = {
         "flow_uuid = 'co2'",
         ("CO2", "emission/air", "kg", VOYAGE_CO2_KG, 4.25347628e-3),
     ),
+    "process_identities": (
+        1,
+        "n_runs = 1",
+        (
+            "Transport, box ship; heavy oil powered; Southport to Northport",
+            "bf78e68e-2243-33a4-95e7-1f647f66d5f7",
+            "Transport, box ship; heavy oil powered",
+            "bad706a4-4157-384e-9a0c-586d7a0030fe",
+        ),
+    ),
     "fuel_links": (1, "true", ("oil", "Oil, at depot", "Fuels", "kg", 1, "refining")),
     "fuel_inputs": (1, "true", ("kg", "refining", 0.001389)),
     "elementary_exchanges": (6, "name = 'Benzene'", ("emission/air", "", "(3;4;2;2;1)", 2.029e-5)),

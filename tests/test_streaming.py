@@ -107,3 +107,10 @@ def test_a_backfill_can_be_started_again_and_quarantines_whole_runs(spark, tmp_p
     (held,) = store.read("quarantine").collect()
     assert held[:4] == (2, "Northport", "Southport", None)
     assert held.problems == "incomplete"
+
+
+def test_the_register_dates_a_scenario_by_its_earliest_run_however_late_it_comes(spark, tmp_path):
+    deliveries = [run(5), run(6, fuel=None)], [run(2), run(1, submitted_at=None)]
+    (found,) = fed_in_turn(spark, tmp_path, runs.stream_distinct_scenarios, *deliveries).collect()
+    assert found[:7] == ("Northport", "Southport", "Heavy oil", "Box Ship", "Large", 3, 2)
+    assert [moment.timestamp() for moment in found[7:]] == [day(2).timestamp(), day(5).timestamp()]
