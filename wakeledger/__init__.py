@@ -2,18 +2,27 @@
 
 from wakeledger.plans.model import Model
 from wakeledger.plans.publishing import publish_dataset, published_folder
-from wakeledger.settings import Corrections, Publishing, Sailing, Settings
+from wakeledger.settings import (
+    BridgeTexts,
+    Corrections,
+    Publishing,
+    Sailing,
+    SailingRanges,
+    Settings,
+)
 from wakeledger.sources.inputs import Inputs
 from wakeledger.sources.store import CommitConflict
 from wakeledger.sources.worksheets import read_worksheets
 
 __all__ = [
+    "BridgeTexts",
     "CommitConflict",
     "Corrections",
     "Inputs",
     "Model",
     "Publishing",
     "Sailing",
+    "SailingRanges",
     "Settings",
     "publish_dataset",
     "published_folder",

@@ -24,6 +24,7 @@ from wakeledger.plans import (
     release,
     repairs,
     reports,
+    simulation,
     what_if,
 )
 from wakeledger.streaming import library as library_streams
@@ -41,6 +42,7 @@ _MODULES = (
     maintenance,
     audits,
     what_if,
+    simulation,
     reports,
     planning,
     library,

@@ -1,7 +1,7 @@
 """Everything that a user may tune, as frozen objects that can be loaded from a TOML file."""
 
 import tomllib
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, is_dataclass
 
 # The industry classification under which sea freight is filed in life-cycle libraries.
 SEA_FREIGHT_CATEGORY = (
@@ -26,6 +26,17 @@ class Sailing:
     origin_maneuver_speed: float = 5.5
 
 
+@dataclass(frozen=True)
+class SailingRanges:
+    """The least and the greatest value that each uncertain sailing assumption may take."""
+
+    open_sea_margin: tuple[float, float] = (1.1, 1.15)
+    coastal_margin: tuple[float, float] = (1.1, 1.15)
+    anchorage_share: tuple[float, float] = (0.04, 0.09)
+    dest_maneuver_speed: tuple[float, float] = (3.0, 8.0)
+    origin_maneuver_speed: tuple[float, float] = (3.0, 8.0)
+
+
 @dataclass(frozen=True)
 class Corrections:
     """Departures from the established method. All are off, so releases stay comparable.
@@ -62,6 +73,25 @@ class Publishing:
     bridges: bool = False
 
 
+@dataclass(frozen=True)
+class BridgeTexts:
+    """The documentation of the linking processes, which share none with the transport processes.
+
+    These tokens are filled in: ``[FUEL]``; ``[OUTPUT]`` and ``[OUTPUT_UNIT]`` for the bridge flow;
+    ``[INPUT]``, ``[INPUT_UNIT]`` and ``[INPUT_AMOUNT]`` for the library's product; and ``[YEAR]``.
+    One without a value stays in the text, and an empty text is left out.
+    """
+
+    category: str = "Bridge Processes"
+    description: str = "Supplies [OUTPUT], the flow for the fuel [FUEL], from [INPUT]."
+    technology_description: str = (
+        "One [OUTPUT_UNIT] is taken to be [INPUT_AMOUNT] [INPUT_UNIT] of the library's product."
+        " Nothing else is used or emitted."
+    )
+    intended_application: str = ""
+    use_advice: str = "To model another supply of this fuel, change the input of this process only."
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings of a job.
@@ -71,8 +101,10 @@ class Settings:
     """
 
     sailing: Sailing = Sailing()
+    ranges: SailingRanges = SailingRanges()
     corrections: Corrections = Corrections()
     publishing: Publishing = Publishing()
+    bridge_texts: BridgeTexts = BridgeTexts()
     fuel_pollutant: str = "BSFC"
     ch4_weight: float = 28.0
     n2o_weight: float = 265.0
@@ -81,7 +113,7 @@ class Settings:
     def from_toml(cls, text: str) -> "Settings":
         """Parse settings. Whatever is left out keeps its default; an unknown name is an error."""
         values = tomllib.loads(text)
-        sections = {"sailing": Sailing, "corrections": Corrections, "publishing": Publishing}
+        sections = {field.name: field.type for field in fields(cls) if is_dataclass(field.type)}
         for name, section in sections.items():
             given = values.get(name, {})
             values[name] = section(
