@@ -1,4 +1,4 @@
-"""Zip archives read by byte range, against Python's own reader. Damaged ones are made on purpose."""
+"""Zip archives read by byte range, against Python's own reader. Some are damaged on purpose."""
 
 import json
 import random
@@ -114,7 +114,7 @@ def test_documents_among_other_members(spark, tmp_path, monkeypatch, by_range):
         for name in ("olca-schema.json", "flows/notes.txt", "bin/logo.json"):
             archive.writestr(name, "no document")
         archive.writestr("flows/f0.json", "added again")
-        archive.writestr("export/actors/marked.json", "﻿é")
+        archive.writestr("export/actors/marked.json", "\ufeffé")
         archive.writestr("sources\\backslash.json", "")
     others = {"f0": "added again", "marked": "é", "backslash": ""}
     assert read_texts(spark, tmp_path) == texts | others
@@ -131,7 +131,8 @@ def test_a_damaged_member_is_set_aside_and_the_others_load(spark, tmp_path):
     (folder / "all.zip").write_bytes(data)
 
     found = read_archives(spark, str(folder), "main").where("doc_json IS NULL")
-    reasons = dict.fromkeys(["f0", "f1"], "its content is damaged") | {"f2": "its header is damaged"}
+    parts = {"f0": "content", "f1": "content", "f2": "header"}
+    reasons = {key: f"its {part} is damaged" for key, part in parts.items()}
     assert dict(found.select("entity_id", "damage").collect()) == reasons
     current = scan_entities(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert sorted(row.entity_id for row in current.collect()) == ["f3", "f4"]

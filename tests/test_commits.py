@@ -38,7 +38,7 @@ def test_one_of_many_writers_gets_a_name(spark, tmp_path, mounted):
     assert len(list((tmp_path / "new folder").iterdir())) == 25
 
 
-def test_of_two_racing_publishers_one_wins_and_the_other_can_try_again(spark, tmp_path, monkeypatch):
+def test_of_two_racing_publishers_one_wins_and_the_other_can_retry(spark, tmp_path, monkeypatch):
     out, both_ready, create = tmp_path / "out", Barrier(2), files.create_text
     sources = [voyage_folder(tmp_path / f"{h}", origins=[("Southport", h)]) for h in (18.2, 500.0)]
 

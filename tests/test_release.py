@@ -5,14 +5,15 @@ import gzip
 import json
 import zipfile
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_rows
 from tests.builders import (
     buys,
+    by_key,
     entity,
     factors,
     name_id,
@@ -26,6 +27,8 @@ from tests.builders import (
 )
 from wakeledger import Inputs, Model, Publishing, Settings, publish_dataset, published_folder
 from wakeledger.plans import exports, inventory, packaging, publishing, release
+from wakeledger.plans.background import extract_background_library
+from wakeledger.session import together
 from wakeledger.sources.schemas import TABLES, ddl
 
 
@@ -146,32 +149,48 @@ def test_one_unused_library_flow_blocks_every_replacement(spark, tmp_path, caplo
     assert ("no flow is replaced" in caplog.text) == unused_fuel
 
 
-def test_a_package_refers_to_nothing_outside_itself(spark, sample_folder, tmp_path):
-    listed = packaging.importable_release(spark, sample_folder, out=str(tmp_path)).collect()
+def unpacked(folder: str) -> Iterator[list[dict]]:
+    """The documents of each archive, in the order of import."""
+    for path in sorted(Path(folder).glob("*.zip")):
+        with zipfile.ZipFile(path) as archive:
+            packed = {name: json.loads(archive.read(name)) for name in archive.namelist()}
+        assert packed.pop("olca-schema.json") == {"version": 2}
+        yield list(packed.values())
+
+
+def test_a_package_needs_nothing_but_units_and_its_background(spark, sample_folder, tmp_path):
+    listed, _ = together(
+        spark,
+        lambda: packaging.importable_release(spark, sample_folder, out=f"{tmp_path}/own").collect(),
+        lambda: extract_background_library(spark, sample_folder, f"{tmp_path}/needed"),
+    )
+    own, needed = (published_folder(spark, f"{tmp_path}/{name}") for name in ("own", "needed"))
+    background = read_documents(needed)
     units = spark.read.parquet(f"{sample_folder}/units.parquet").collect()
     database = {("Unit", unit.unit_id) for unit in units}
     database |= {("FlowProperty", unit.property_id) for unit in units}
+    for key in spark.read.parquet(f"{own}/reports/needed_background").collect():
+        database.add((background[key]["@type"], key.target_id))
     documents = {}
-    for path in sorted(Path(published_folder(spark, str(tmp_path))).glob("*.zip")):
-        with zipfile.ZipFile(path) as archive:
-            packed = {name: json.loads(archive.read(name)) for name in archive.namelist()}
-        assert packed.pop("olca-schema.json") == {"version": 2}
-        documents |= {(entry["@type"], entry["@id"]): entry for entry in packed.values()}
+    for packed in unpacked(own):
+        documents |= {(entry["@type"], entry["@id"]): entry for entry in packed}
         for part in parts_of(packed):
             if isinstance(part, dict) and "@type" in part:
                 target = part["@type"], part["@id"]
                 assert target in documents or target in database
 
+    property_of = {unit.unit_id: unit.property_id for unit in units}
     for document in (d for (kind, _), d in documents.items() if kind == "Process"):
         assert sum(exchange["isQuantitativeReference"] for exchange in document["exchanges"]) == 1
         for exchange in document["exchanges"]:
             measures = documents["Flow", exchange["flow"]["@id"]]["flowProperties"]
-            units = {m["flowProperty"]["@id"]: m["flowProperty"]["refUnit"] for m in measures}
-            assert units[exchange["flowProperty"]["@id"]] == exchange["unit"]["name"]
+            measured = exchange["flowProperty"]["@id"]
+            assert measured == property_of[exchange["unit"]["@id"]]
+            assert measured in [measure["flowProperty"]["@id"] for measure in measures]
     measures = [p for p in parts_of(documents) if isinstance(p, dict) and "refUnit" in p]
     assert len({m["@id"] for m in measures}) == len({m["refUnit"] for m in measures})
     assert len(listed) == len(documents)
-    assert not any(row.n_unresolved for row in listed)
+    assert spark.read.parquet(f"{own}/reports/unresolved_references").isEmpty()
 
 
 def test_a_package_reports_what_an_importer_should_know(spark, tmp_path):
@@ -190,18 +209,23 @@ def test_a_package_reports_what_an_importer_should_know(spark, tmp_path):
     adrift = process_id(origin="Nowhere")
     assert report("violations", "*") == {(adrift, "undefined_amount", 7)}
     assert report("incomplete_runs", "run_id") == {(3,)}
-    assert report("stubbed_sources", "*") == {("lost", "Lost paper")}
-    assert report("suspect_processes", "entity_id", "n_burdens") == {(adrift, 0)}
-    assert report("unresolved_references", "kind", "target_kind") == {
-        ("processes", "units"),
-        ("flows", "flow_properties"),
+    assert report("unresolved_units", "unit", "n_exchanges") == {("t*km", 2)}
+    assert report("needed_background", "*") == {("sources", "lost"), ("processes", "refining")}
+    assert report("suspect_processes", "entity_id", "has_burden") == {(adrift, False)}
+    assert report("unresolved_references", "kind", "target_kind", "target_id") == {
+        ("processes", "units", "t*km"),
+        ("processes", "measures", "oil by mass"),
+        ("flows", "flow_properties", ""),
     }
 
 
 @pytest.fixture
 def bridged(tmp_path):
     mapping = ("Heavy oil", "kg", "~", 1.0526, "main", "Oil, at depot", "Litre", "Refining", True)
-    return voyage_folder(tmp_path / "in", fuel_map=[(*mapping, "Oil, bunkered")])
+    by_volume = {"category": "Fuels", "flowProperties": [{"flowProperty": {"@id": "volume"}}]}
+    tables = one_voyage() | {"fuel_map": [(*mapping, "Oil, bunkered")]}
+    tables["entities"].append(entity("flows", "oil", on=1, name="Oil, at depot", **by_volume))
+    return write_tables(tmp_path / "in", tables)
 
 
 def test_a_bridge_makes_one_unit_out_of_the_library_product(spark, bridged):
@@ -252,8 +276,28 @@ def test_bridges_join_a_release_on_request_and_change_nothing_else(spark, bridge
     (added,) = releases[1].keys() - releases[0].keys()
     assert releases[1].pop(added)["name"] == "Bridge; Heavy oil" and releases[1] == releases[0]
 
-    packed = packaging.importable_release(spark, bridged, with_bridges).collect()
-    assert added in {row[1:3] for row in packed} and not any(row.n_unresolved for row in packed)
+    packed = packaging.importable_release(spark, bridged, with_bridges, f"{tmp_path}/zips")
+    assert by_key(packed, "kind", "entity_id")[added][3:7] == (2, 1, 0, "unit-dm3,unit-kg")
+    reports = f"{published_folder(spark, f'{tmp_path}/zips')}/reports"
+    assert spark.read.parquet(f"{reports}/unresolved_references").isEmpty()
+
+
+def test_a_bridge_has_documentation_of_its_own(spark, bridged, tmp_path):
+    texts = 'category = "Links"\nuse_advice = ""\nintended_application = "[FUEL] in [YEAR] [sic]"'
+    settings = Settings.from_toml(f"[bridge_texts]\n{texts}")
+    (row,) = publishing.bridge_documents(spark, bridged, settings, f"{tmp_path}/out").collect()
+    document = read_documents(published_folder(spark, f"{tmp_path}/out"))["processes", row[1]]
+    assert document["category"] == "Links" and not {"dqEntry", "location"} & document.keys()
+    assert document["description"] == (
+        "Supplies Oil, bunkered, the flow for the fuel Heavy oil, from Oil, at depot."
+    )
+    assert document["processDocumentation"] == {
+        "validFrom": "2023-01-01",
+        "validUntil": "2023-12-31",
+        "technologyDescription": "One kg is taken to be 1.0526 dm3 of the library's product."
+        " Nothing else is used or emitted.",
+        "intendedApplication": "Heavy oil in 2023 [sic]",
+    }
 
 
 def test_a_package_mixes_the_scenarios_of_a_process_evenly(spark, tmp_path):
@@ -262,26 +306,28 @@ def test_a_package_mixes_the_scenarios_of_a_process_evenly(spark, tmp_path):
     tables["vessels"].append(("Box Ship", "Twice", *tables["vessels"][0][2:-1], 240000.0))
     tables["service_loads"] += [("Box Ship", "Twice", *row[2:]) for row in tables["service_loads"]]
     source = write_tables(tmp_path / "in", tables)
-    packaging.importable_release(spark, source, out=f"{tmp_path}/out")
+    listed = packaging.importable_release(spark, source, out=f"{tmp_path}/out")
 
     (path,) = (tmp_path / "out").glob("*/2-processes-*.zip")
     document = json.loads(zipfile.Path(path, f"processes/{process_id()}.json").read_bytes())
-    co2_kg = [e["amount"] for e in document["exchanges"] if e["flow"]["@id"] == "co2"]
-    assert co2_kg == [0.002127, 0.001063]
+    assert [e["amount"] for e in document["exchanges"] if e["isQuantitativeReference"]] == [2]
+    co2_g = [e["amount"] for e in document["exchanges"] if e["flow"]["@id"] == "co2"]
+    assert co2_g == [4.253, 2.127]
+    listed = by_key(listed.drop("elementary_g"), "entity_id")
+    ids = ("unit-g,unit-kg,unit-t*km", "refining", "freight,mass")
+    assert listed[process_id()][3:] == (15, 2, *ids)
+    assert [listed[key][3:] for key in ("co2", "oil", "grid")] == [
+        (None, None, None, None, properties) for properties in ("mass", "", None)
+    ]
 
 
-def test_the_reference_check_counts_what_is_absent(spark, tmp_path):
-    made = product() | {"unit": {"@id": "unit-kg"}}
+def test_the_reference_check_finds_what_is_absent(spark, tmp_path):
+    made = product() | {"unit": {"@id": "unit-kg"}, "flowProperty": {"@id": "mass"}}
     rows = [process("mill", made, buys("mill"), buys("gone")), entity("flows", "gone")]
     documents = spark.createDataFrame(rows, ddl(TABLES["entities"]))
-    checked, unresolved = packaging.inspect_package(
-        documents.withColumn("archive", F.lit("all.zip")),
-        Model(spark, voyage_folder(tmp_path)).units,
-    )
-    counts = checked.select("entity_id", "n_refs", "n_unresolved")
-    assert set(counts.collect()) == {("mill", 6, 4), ("gone", 0, 0)}
-    absent = {"flows": "goods", "measures": "goods", "processes": "gone", "units": ""}
-    assert dict(unresolved.select("target_kind", "target_id").collect()) == absent
+    _, outward = packaging.inspect_package(documents, Model(spark, voyage_folder(tmp_path)).units)
+    absent = {"flows": "goods", "measures": "goods by mass", "processes": "gone", "units": ""}
+    assert sorted(outward.collect()) == [("processes", "mill", *ref) for ref in absent.items()]
 
 
 def test_exported_csv_keeps_every_value(spark, awkward_folder, tmp_path):

@@ -130,8 +130,8 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, line_end, breaks)
 @pytest.mark.parametrize("last_cell", ["one line", "two\nlines"])
 def test_a_quote_opens_a_cell_only_at_its_start(spark, tmp_path, last_cell):
     lines = ['name,depth in "', 'Pier 40" berth,1', 'a""b,12"', ' "x,y"', f'5" pipe,"{last_cell}"']
-    columns = {"name": "string", "depth": "string"}
-    table = read_csv(spark, csv_file(tmp_path, "\r\n".join(lines)), columns, {"depth": 'depth in "'})
+    columns, headings = {"name": "string", "depth": "string"}, {"depth": 'depth in "'}
+    table = read_csv(spark, csv_file(tmp_path, "\r\n".join(lines)), columns, headings)
     assert sorted(table.collect()) == [
         (' "x', 'y"'),
         ('5" pipe', last_cell),

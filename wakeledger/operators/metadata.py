@@ -89,7 +89,7 @@ def token_values(settings: Settings) -> dict[str, Column | str]:
     }
 
 
-def _render(text: Column | str | None, values: Mapping[str, Column | str]) -> Column | str | None:
+def render(text: Column | str | None, values: Mapping[str, Column | str]) -> Column | str | None:
     """Replace the tokens in turn. A text stays a constant until a process's own value enters it."""
     for token, value in values.items():
         if isinstance(text, Column) or (text and token in text):
@@ -110,7 +110,7 @@ def with_rendered_texts(attributes: DataFrame, prose: Prose, settings: Settings)
         if isinstance(value, Column):
             columns[f"token_{index}"] = F.coalesce(value, F.lit(token))
             values[token] = F.col(f"token_{index}")
-    texts = _text_map({name: _render(body, values) for name, body in prose.text.items()})
+    texts = _text_map({name: render(body, values) for name, body in prose.text.items()})
     named = attributes.withColumn("ship_slug", slug("ship_type"))
     described = join_small(named, prose.ship_descriptions, ["ship_slug"], "left")
     return described.withColumns(columns).select(*attributes.columns, texts.alias("texts"))

@@ -28,9 +28,15 @@ def properties_of(spellings: DataFrame, needed: DataFrame) -> Properties:
     return {row.unit: FlowProperty(row.property_id, row.property_name) for row in known}
 
 
-def with_unit_refs(exchanges: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Add ``unit_ref``, a reference to each row's ``unit``. It has no id if the unit is unknown."""
-    ref = "named_struct('@type', 'Unit', '@id', unit_id, 'name', nvl(unit_name, unit))"
-    return join_small(exchanges, spellings, ["unit"], "left").select(
-        *exchanges.columns, F.expr(f"if(unit IS NULL, NULL, {ref}) AS unit_ref")
+def with_measures(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Add ``unit_ref`` and ``flow_property``, references to what each row's ``unit`` stands for.
+
+    An unknown unit is referred to by its spelling alone, and has no flow property.
+    """
+    unit = "named_struct('@type', 'Unit', '@id', unit_id, 'name', nvl(unit_name, unit))"
+    quantity = "named_struct('@type', 'FlowProperty', '@id', property_id, 'name', property_name)"
+    return join_small(rows, spellings, ["unit"], "left").select(
+        *rows.columns,
+        F.expr(f"if(unit IS NULL, NULL, {unit}) AS unit_ref"),
+        F.expr(f"if(unit_id IS NULL, NULL, {quantity}) AS flow_property"),
     )

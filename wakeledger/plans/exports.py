@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.text import slug
 from wakeledger.operators.exchanges import EXCHANGE_COLUMNS
-from wakeledger.operators.scaling import spread
 from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
@@ -135,8 +134,8 @@ class ResumableExport:
     def documents(self, unit: str) -> DataFrame:
         model, manifest = self._release.model, self._manifest
         located = model.spark.read.parquet(manifest.path(f"{manifest.state['scenarios']}/{unit}"))
-        by_process = spread(located, "process_id", located.select(SCENARIO))
-        return self._release.processes(model.activities(by_process))
+        layout = self._release.lay_out(located, located.select(SCENARIO), located)
+        return self._release.processes(layout)
 
     def stage(self, unit: str, documents: DataFrame) -> str:
         """Write a unit's documents where no reader looks yet, and return that folder's name."""

@@ -1,6 +1,6 @@
 """The emission model wired to one set of inputs and settings."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -140,12 +140,15 @@ class Model(Lookups):
         """Scenarios with their places and process: the narrow form to shuffle or store them in."""
         return with_process_id(self.with_places(scenarios))
 
-    def activities(self, located: DataFrame) -> DataFrame:
-        """Located scenarios with all that their exchanges need: product, vessel and energy."""
+    def activities(self, located: DataFrame, keys: Sequence[str] = ("process_id",)) -> DataFrame:
+        """Located scenarios with all that their exchanges need: product, vessel and energy.
+
+        They keep some ``keys``, among them the process, and any partitioning by those.
+        """
         sailed = with_product(with_energy(self.with_vessel(located)), self.settings.publishing)
-        identity = ("process_id", "process_name", "product_uuid", "product_name")
+        identity = (*keys, "process_name", "product_uuid", "product_name")
         figures = ("n_runs", "known_vessel", "capacity_t", "utilization", "tkm", *KWH)
-        return computed_once(sailed.select(*SCENARIO, *identity, *figures), "process_id")
+        return computed_once(sailed.select(*SCENARIO, *identity, *figures), *keys)
 
     def fan_out(self, activities: DataFrame) -> DataFrame:
         """The exchange rows of some activities, with all their columns. Nothing is shuffled."""

@@ -52,8 +52,8 @@ def _step(line: Column) -> Column:
 def _with_states(steps: DataFrame, over: str) -> DataFrame:
     """Chain the ``step`` of each row in a window, for either state in which the window may begin.
 
-    Adds the states ``before`` and ``after`` the row. A step keeps the state, flips it or sets it, so
-    the state is the one last set, flipped as often as has happened since.
+    Adds the states ``before`` and ``after`` the row. A step keeps the state, flips it or sets it,
+    so the state is the one last set, flipped as often as has happened since.
     """
     last_set = f"last(if(step[0] = step[1], step[0] + flips, NULL), true) {over}"
     return (
@@ -66,7 +66,7 @@ def _with_states(steps: DataFrame, over: str) -> DataFrame:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """The ``state`` in which each block of a file begins, and how many records start ``earlier``."""
+    """The ``state`` in which each block begins, and how many records start ``earlier``."""
     last = F.expr("max_by(struct(after AS step, starts), line) AS last")
     blocks = lines.groupBy("file", "block").agg(last).select("file", "block", "last.*")
     in_file = "OVER (PARTITION BY file ORDER BY block)"

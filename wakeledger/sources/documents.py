@@ -107,7 +107,7 @@ def _kind_of_file() -> Column:
 
 
 def read_headers(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
-    """The ``kind``, ``entity_id`` and some declared fields of every document in a written folder."""
+    """The ``kind``, ``entity_id`` and some declared fields of each written document."""
     present = [f"{folder}/{kind}" for kind in files.list_names(spark, folder) if kind in KINDS]
     return read_nested(spark, present, fields).select(
         _kind_of_file().alias("kind"), F.col("`@id`").alias("entity_id"), *fields

@@ -79,7 +79,7 @@ def _put_if_absent(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _rename_into_place(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """A rename in HDFS, and in file systems that keep its contract, refuses a target that exists."""
+    """A rename in HDFS, and in file systems that keep its contract, refuses a taken name."""
     system, draft = _locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
     _write(system.create(draft, False), text)
     path = f"{folder}/{name}"

@@ -101,7 +101,7 @@ class Inputs:
         return Inputs(lambda name: tables[name] if name in tables else self[name], catalogs)
 
     def with_library(self, spark: SparkSession, folder: str) -> "Inputs":
-        """The same inputs, with what ``scan_entities`` wrote to a folder in place of the exports."""
+        """The same inputs, with what ``scan_entities`` wrote there in place of the exports."""
         stored = Catalogs(spark, folder)
         return Inputs(lambda name: stored.entities() if name == "entities" else self[name], stored)
 

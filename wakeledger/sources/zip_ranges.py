@@ -43,7 +43,7 @@ _ENTRY = _Record(b"PK\1\2", "<8x2H4x3L3H8xL")
 _HEADER = _Record(b"PK\3\4", "<26x2H")
 _ENCRYPTED, _UTF8_NAME = 0x1, 0x800
 
-# A name, an extra field and a comment each have a 16-bit length. A full 32-bit field has overflowed.
+# A name, an extra field and a comment have 16-bit lengths. A full 32-bit field has overflowed.
 _LONGEST_FIELD, _OVERFLOWED = 0xFFFF, 0xFFFFFFFF
 
 READ_AHEAD_BYTES = 1 << 20
