@@ -152,6 +152,20 @@ def test_credits_decide_whether_a_strong_loop_has_a_limit(spark):
         totals_from_first_node(as_links(spark, [[0.5, 1.0], [-1.0, 1.2]]))
 
 
+def test_only_the_suppliers_of_a_loop_with_credits_are_added_up_by_length(spark, monkeypatch):
+    def counting(links, direct):
+        n_links.append(links.count())
+        return graph.sums_by_length(links, direct)
+
+    n_links, matrix = [], np.zeros((40, 40))
+    matrix[1:3, :3] = [[0.5, 0.6, 0.6], [0, -0.6, 0.6]]
+    matrix[3:, 1] = np.arange(1, 38)
+    monkeypatch.setattr(elimination, "sums_by_length", counting)
+    exact = np.linalg.solve(np.eye(40) - matrix, np.eye(40)[0])
+    assert totals_from_first_node(as_links(spark, matrix)) == approx(dict(enumerate(exact)), 1e-9)
+    assert n_links == [5]
+
+
 def test_a_loop_that_carries_nothing_may_gain(spark):
     assert totals_from_first_node(as_links(spark, [[0, 1, 0], [0, 0, 2], [0, 2, 0]])) == {0: 1}
 

@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.functions.numbers import is_finite
-from wakeledger.operators.graph import LEAST_LOSS, NoLimitError, Table, follow, sums_by_length
+from wakeledger.operators.graph import (
+    LEAST_LOSS,
+    NoLimitError,
+    Table,
+    follow,
+    least_costs,
+    sums_by_length,
+)
 from wakeledger.operators.scaling import join_lookup
 
 # A node is eliminated only if that makes at most this many links for each that it removes.
@@ -123,6 +130,18 @@ def _added_up(terms: Table, patience: float = math.inf) -> DataFrame | None:
     return sums_by_length(links, amounts, patience)
 
 
+def _by_true_length(core: Table, links: DataFrame, direct: DataFrame) -> DataFrame:
+    """The totals of a core with credits, which offset gains only if chains keep their true length.
+
+    So the given links are added up again, but just among the nodes that the core depends on.
+    """
+    members = Table(core.rows.select("node").distinct()).rows
+    demand = links.selectExpr("via AS node", "node AS via", "1 AS weight").distinct()
+    needed = least_costs(demand, members.selectExpr("node", "0 AS source", "0 AS cost"))
+    system = (join_lookup(rows, needed, ["node"], "left_semi") for rows in (links, direct))
+    return join_lookup(sums_by_length(*system), members, ["node"], "left_semi")
+
+
 def _substituted_back(eliminated: list[Table], core: DataFrame) -> DataFrame:
     """The totals of all nodes, from those of the core and the equations of the eliminated ones."""
     totals = [core]
@@ -162,7 +181,5 @@ def chain_sums(links: DataFrame, direct: DataFrame) -> DataFrame:
                 return _substituted_back(eliminated, core)
 
     _refuse_lossless_loops(terms.rows)
-    if terms.counts["signed"]:
-        # Gains and credits offset each other only if chains are taken by their true length.
-        return sums_by_length(links, direct)
-    return _substituted_back(eliminated, _added_up(terms))
+    core = _by_true_length(terms, links, direct) if terms.counts["signed"] else _added_up(terms)
+    return _substituted_back(eliminated, core)

@@ -99,7 +99,7 @@ class _Wave:
             self.tables.pop().discard()
 
     def run(self, onward: DataFrame, budget: int) -> None:
-        """Search to the end. If a pass could break the budget, the last lanes are given up first."""
+        """Search to the end. If a pass could break the budget, the last lanes are given up."""
 
         def advance(chains: DataFrame) -> Table:
             return Table(_newly_reached(chains, reached, frontier))
