@@ -10,9 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeledger.operators.scaling import broadcast_if_small, is_small, join_lookup, join_small, pin
+from wakeledger.operators.scaling import broadcast_if_small, join_lookup, pin, sift
 from wakeledger.sources.document_schemas import ID, list_of, struct_of
-from wakeledger.sources.scratch import materialize
 from wakeledger.vocabulary import ENTITY
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -92,17 +91,11 @@ def current(
 def current_texts(entities: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """The current rows of all entities, with ``doc`` and with their texts.
 
-    While the entities that were exported more than once are few, only their texts are shuffled.
+    Which entities were exported more than once is found from the ids, and only their texts are
+    shuffled to compete.
     """
-    exports = entities.groupBy(ENTITY).count()
-    contested = materialize(exports.where("count > 1").select(ENTITY), "contested")
-    if not is_small(contested):
-        return newest(readable(entities, fields))
-    single, several = (
-        readable(join_small(entities, contested, ENTITY, how), fields)
-        for how in ("left_anti", "left_semi")
-    )
-    return single.unionByName(newest(several))
+    single, several = sift(entities, entities.groupBy(ENTITY).count().where("count > 1"), ENTITY)
+    return readable(single, fields).unionByName(newest(readable(several, fields)))
 
 
 def version_summary(versions: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from wakeledger.sources.scratch import materialize
 SMALL_LOOKUP_BYTES = 4 << 20
 PINNED_ROWS, PINNED_ROW_BYTES = 20_000, 2_000
 
+# The 64-bit words of a bitmap of keys, and so the most rows that it broadcasts.
+SIEVE_WORDS = 1 << 21
+
 # The stored bytes that a task fans out: by choice, and at most.
 FAN_OUT_TASK_BYTES, MOST_FAN_OUT_TASK_BYTES = 1 << 20, 16 << 20
 
@@ -172,6 +175,20 @@ def join_small(
     return join_lookup(facts, lookup, keys, how)
 
 
+def sift(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not listed, and all others. Neither is shuffled.
+
+    The listed keys are hashed into a bitmap of fixed size, which is broadcast. As it fills up, from
+    tens of millions of keys on, ever more unlisted rows land among the others.
+    """
+    word = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*keys), F.lit(64)))
+    bitmap = listed.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    bitmap = F.broadcast(materialize(bitmap, "sieve"))
+    marked = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, marked, "left_anti"), rows.join(bitmap, marked, "left_semi")
+
+
 def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:
     """Repeat each row for every row of a list of options.
 
