@@ -166,6 +166,26 @@ def test_a_quote_that_is_never_closed_names_its_record(spark, tmp_path):
         read_csv(spark, csv_file(tmp_path, text), {"name": "string"})
 
 
+def test_an_audit_lists_every_slip_with_its_record(spark, tmp_path):
+    # These files are damaged on purpose.
+    lines = ['Pier 40" berth,1,TRUE', '"Two\nlines",1d,maybe', "", "Short,2", "Fine, 3,", "a,1,,b"]
+    csv_file(tmp_path, "\n".join(["origin,dwell_hours,in_eca", *lines]), "origins")
+    csv_file(tmp_path, 'field_name,field_group,body\na,text,"open\nb,text,c', "templates")
+    csv_file(tmp_path / "ship_types.csv", "ship_type,speed_ratio,utilization\nTug,1,1", "first")
+    csv_file(tmp_path / "ship_types.csv", "ship_type,speed_ratio,utilization\nBarge,1,½", "second")
+    faults = ingest.audit_csv_inputs(spark, str(tmp_path)).collect()
+    assert {(Path(row.file).stem, *row[2:]) for row in faults} == {
+        ("origins", 3, "unreadable_value", "dwell_hours", "1d"),
+        ("origins", 3, "unreadable_value", "in_eca", "maybe"),
+        ("origins", 4, "ragged_row", None, "Short,2"),
+        ("origins", 6, "ragged_row", None, "a,1,,b"),
+        ("templates", 2, "unclosed_quote", None, None),
+        ("first", 1, "missing_column", "dest_dwell_hours", None),
+        ("second", 1, "missing_column", "dest_dwell_hours", None),
+        ("second", 2, "unreadable_value", "utilization", "½"),
+    }
+
+
 def test_blank_lines_count_only_between_quotes(spark, tmp_path):
     (tmp_path / "table.csv").write_bytes(b'\nname,note\n\n"a\n\nb",c\n\n')
     assert read_csv(spark, f"{tmp_path}/table.csv", {"name": "string"}).collect() == [("a\n\nb",)]

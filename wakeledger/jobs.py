@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from wakeledger.plans import (
     audits,
     background,
+    deliveries,
     documentation,
     estimation,
     exports,
@@ -33,6 +34,7 @@ from wakeledger.streaming import runs as run_streams
 _MODULES = (
     publishing,
     ingest,
+    deliveries,
     inventory,
     documentation,
     release,

@@ -8,7 +8,7 @@ from wakeledger.operators.library import REFERRING_FIELDS, exchange_fields, refe
 from wakeledger.operators.links import link_citations, link_fuels
 from wakeledger.operators.lookup import Library, StoredLibrary
 from wakeledger.operators.scaling import join_lookup, pin
-from wakeledger.plans.ingest import parse_exports, store_library
+from wakeledger.plans.ingest import catalogs_of
 from wakeledger.plans.publishing import Draft
 from wakeledger.session import together
 from wakeledger.sources.document_schemas import fields_of
@@ -19,7 +19,7 @@ from wakeledger.sources.documents import (
     write_texts,
 )
 from wakeledger.sources.inputs import Inputs, Source, open_inputs
-from wakeledger.sources.scratch import materialize, scratch_folder
+from wakeledger.sources.scratch import materialize
 from wakeledger.vocabulary import ENTITY, KINDS
 
 
@@ -81,10 +81,7 @@ def extract_background_library(
     reads them once; run ``scan_entities`` yourself to keep that work for other jobs.
     """
     inputs = open_inputs(spark, source)
-    library = StoredLibrary(
-        inputs.catalogs
-        or store_library(parse_exports(inputs.entities), scratch_folder(spark, "library"))
-    )
+    library = StoredLibrary(catalogs_of(inputs))
     needed = materialize(dependencies(named_by_release(inputs, library), library), "needed")
 
     draft = Draft(spark, out, "background")

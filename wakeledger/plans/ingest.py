@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from wakeledger.operators.entities import newest, version_summary, with_document
 from wakeledger.session import in_parallel, together
+from wakeledger.sources import files
 from wakeledger.sources.catalogs import Catalogs
+from wakeledger.sources.csv import csv_faults
 from wakeledger.sources.document_schemas import fields_of
-from wakeledger.sources.inputs import Source, open_inputs
+from wakeledger.sources.inputs import Inputs, Source, open_inputs
+from wakeledger.sources.schemas import TABLES
 from wakeledger.sources.scratch import materialize, scratch_folder, write_table
 from wakeledger.sources.worksheets import ECA_ORIGINS, SHEETS, read_worksheets
 from wakeledger.vocabulary import EXPORT, KINDS
@@ -83,6 +86,24 @@ def load_csv_inputs(
     return column_profile(dict(zip(tables, loaded)))
 
 
+def audit_csv_inputs(spark: SparkSession, source: str) -> DataFrame:
+    """List every slip in a folder's CSV tables at once, where loading them stops at the first.
+
+    Each has its table, its ``file``, the number of its ``record`` there with the headings as 1, and
+    its ``fault``: a ``missing_column``, ``other_headings``, a ``ragged_row``, an
+    ``unreadable_value`` or an ``unclosed_quote``. Tables without any slip will load.
+    """
+    names = [name for name in TABLES if files.exists(spark, f"{source}/{name}.csv")]
+    if not names:
+        raise FileNotFoundError(f"{source} holds no input table as CSV")
+
+    def faults(name: str) -> DataFrame:
+        found = csv_faults(spark, f"{source}/{name}.csv", TABLES[name])
+        return found.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, faults, names))
+
+
 def load_worksheets(
     spark: SparkSession,
     source: str,
@@ -99,7 +120,7 @@ def load_worksheets(
 def parse_exports(entities: DataFrame) -> DataFrame:
     """Read and parse every text once, into a table with the fields of all kinds and a ``fault``."""
     checked = with_document(entities, ChainMap(*map(fields_of, KINDS)))
-    return materialize(checked.select(*EXPORT, "fault", "doc_json", "doc.*"), "parsed")
+    return materialize(checked.select(*entities.columns, "fault", "doc.*"), "parsed")
 
 
 def store_library(parsed: DataFrame, folder: str) -> Catalogs:
@@ -112,6 +133,14 @@ def store_library(parsed: DataFrame, folder: str) -> Catalogs:
     return Catalogs.write(parsed.sparkSession, folder, {kind: catalog(kind) for kind in KINDS})
 
 
+def catalogs_of(inputs: Inputs) -> Catalogs:
+    """The inputs' stored catalogs or, if they have none, their exports stored for this run."""
+    if inputs.catalogs:
+        return inputs.catalogs
+    parsed = parse_exports(inputs.entities)
+    return store_library(parsed, scratch_folder(parsed.sparkSession, "library"))
+
+
 def scan_entities(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Sort an exported library into typed catalogs, and list its current entities.
 

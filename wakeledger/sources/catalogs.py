@@ -50,6 +50,10 @@ class Catalogs:
         reader = self._spark.read.schema(ddl({**TABLES["entities"], **fields_of(kind)}))
         return reader.parquet(f"{self._folder}/catalog/{kind}")
 
+    def select(self, *columns: str) -> DataFrame:
+        """Some columns that all kinds have, for every entity."""
+        return reduce(DataFrame.union, (self[kind].select(*columns) for kind in KINDS))
+
     def entities(self) -> DataFrame:
         """The library as an entities table, in which each entity was exported once."""
-        return reduce(DataFrame.union, (self[kind].select(*TABLES["entities"]) for kind in KINDS))
+        return self.select(*TABLES["entities"])

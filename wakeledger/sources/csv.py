@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wakeledger.functions.numbers import is_finite
 from wakeledger.session import together
-from wakeledger.sources.scratch import materialize
+from wakeledger.sources.csv_records import UnclosedQuote, has_line_breaks_in_cells, read_records
 
 # Inner quotes are doubled, and spaces around text belong to the value.
 DIALECT = {
@@ -31,111 +31,56 @@ _SPELLINGS = {
     "timestamp": r"\A\s*\d{4}-\d\d?-\d\d?",
 }
 
-# A quote opens a cell only as its first character, and within it only a doubled one stays open.
-# Any other quote is an ordinary character, such as an inch mark.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
-_QUOTED_RETURN = r'(?:\A|[,\r])"(?:[^"\r]++|"")*+\r(?!\z)'
+_FAULTS = "file string, record bigint, fault string, column_name string, value string"
 
 
 def read_headings(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_STRICT).csv(path, multiLine=True).columns
 
 
-def _step(line: Column) -> Column:
-    """The parser's state after a line, for either state before it: 1 within quotes, 0 outside."""
-    resumed = (line, F.concat(F.lit('"'), line))
-    states = F.array(*(text.rlike(_ENDS_IN_QUOTES).cast("int") for text in resumed))
-    return F.when(line.contains('"'), states).otherwise(F.lit([0, 1]))
-
-
-def _with_states(steps: DataFrame, over: str) -> DataFrame:
-    """Chain the ``step`` of each row in a window, for either state in which the window may begin.
-
-    Adds the states ``before`` and ``after`` the row. A step keeps the state, flips it or sets it,
-    so the state is the one last set, flipped as often as has happened since.
-    """
-    last_set = f"last(if(step[0] = step[1], step[0] + flips, NULL), true) {over}"
+def _split_records(spark: SparkSession, path: str, headings: list[str]) -> DataFrame:
+    """Each record's ``cells`` as a list, and whether it ``is_ragged`` or ``is_heading``."""
+    names = [f"cell_{index}" for index in range(len(headings))]
+    options = {**_STRICT, "header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "odd"}
+    schema = ", ".join(f"{name} string" for name in [*names, "odd"])
+    parsed = F.from_csv("record", schema, {name: str(value) for name, value in options.items()})
+    given = (F.lower(F.coalesce(name, F.lit(heading))) for name, heading in zip(names, headings))
     return (
-        steps.withColumn("flips", F.expr(f"count_if(step[0] > step[1]) {over}"))
-        .withColumn("base", F.expr(last_set))
-        .withColumn("after", F.array(*(F.expr(f"int((nvl(base, {s}) + flips) % 2)") for s in "01")))
-        .withColumn("before", F.expr(f"lag(after, 1, array(0, 1)) {over}"))
-        .drop("step", "flips", "base")
-    )
-
-
-def _blocks(lines: DataFrame) -> DataFrame:
-    """The ``state`` in which each block begins, and how many records start ``earlier``."""
-    last = F.expr("max_by(struct(after AS step, starts), line) AS last")
-    blocks = lines.groupBy("file", "block").agg(last).select("file", "block", "last.*")
-    in_file = "OVER (PARTITION BY file ORDER BY block)"
-    blocks = _with_states(blocks, in_file).selectExpr(
-        "file",
-        "block",
-        "before[0] AS state",
-        f"sum(starts[before[0]]) {in_file} - starts[before[0]] AS earlier",
-        f"after[0] = 1 AND lead(block) {in_file} IS NULL AS unclosed",
-        "starts[before[0]] AS n_records",
-    )
-    blocks = materialize(blocks, "blocks")
-    if end := blocks.where("unclosed").first():
-        number = end.earlier + end.n_records
-        raise ValueError(f"MALFORMED {end.file}: a quote in record {number} is never closed")
-    return blocks.select("file", "block", "state", "earlier")
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of CSV files into a ``record`` each, with its ``number`` in its file from 1.
-
-    Whether a line starts a record depends on all before it. So each block of a file is followed
-    from both states in which it could begin, and one row per block then carries the true state on.
-    No task needs a whole file, and only the records of several lines are brought together.
-    """
-    lines = lines.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        r"value NOT IN ('', '\r') AS filled",
-        "value",
-    )
-    in_block = "OVER (PARTITION BY file, block ORDER BY line)"
-    lines = _with_states(lines.withColumn("step", _step(F.col("value"))), in_block)
-    starts = (F.expr(f"count_if(filled AND before[{state}] = 0) {in_block}") for state in (0, 1))
-    lines = materialize(lines.withColumn("starts", F.array(*starts)), "lines")
-
-    numbered = lines.join(_blocks(lines), ["file", "block"]).selectExpr(
-        "*", "earlier + starts[state] AS number", "before[state] + after[state] = 0 AS whole"
+        read_records(spark, path)
+        .select("*", F.inline(F.array(parsed)))
+        .select(
+            "file",
+            "number",
+            "record",
+            F.array(*names).cast("array<string>").alias("cells"),
+            F.col("odd").isNotNull().alias("is_ragged"),
+            (F.array(*given) == F.lit(list(map(str.lower, headings)))).alias("is_heading"),
+        )
     )
-    joined = F.expr(r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')")
-    short = numbered.where("whole AND filled").select("file", "number", "value")
-    records = short.union(numbered.where("NOT whole").groupBy("file", "number").agg(joined))
-    return records.select("file", "number", F.regexp_replace("value", r"\r\z", "").alias("record"))
 
 
 def _cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The headings, and all rows as text in the columns ``cell_0``, ``cell_1`` and so on."""
-    lines, line = spark.read.text(path, lineSep="\n"), F.col("value")
-    breaks_a_cell = line.contains('"') & (line.rlike(_ENDS_IN_QUOTES) | line.rlike(_QUOTED_RETURN))
-    headings, one_line_each = together(
-        spark, lambda: read_headings(spark, path), lines.where(breaks_a_cell).isEmpty
+    """The headings, and all rows as text in as many columns."""
+    headings, has_breaks = together(
+        spark, lambda: read_headings(spark, path), lambda: has_line_breaks_in_cells(spark, path)
     )
     names = [f"cell_{index}" for index in range(len(headings))]
-    if one_line_each:
+    if not has_breaks:
         as_text = StructType([StructField(heading, StringType()) for heading in headings])
         return headings, spark.read.options(**_STRICT).schema(as_text).csv(path).toDF(*names)
 
-    options = {name: str(value) for name, value in {**_STRICT, "header": False}.items()}
-    cells = F.from_csv("record", ", ".join(f"{name} string" for name in names), options)
-    parsed = _records(lines).select("file", "number", cells.alias("cells"))
-    given = (F.coalesce(f"cells.{name}", F.lit(heading)) for name, heading in zip(names, headings))
-    complaint = F.raise_error(F.concat("file", F.lit(" has other headings than the first file")))
-    is_data = (
-        F.when(F.col("number") > 1, True)
-        .when(F.array(*map(F.lower, given)) == F.lit(list(map(str.lower, headings))), False)
-        .otherwise(complaint)
-    )
-    return headings, parsed.where(is_data).select("cells.*")
+    is_data = """CASE
+        WHEN number = 1 AND (is_ragged OR NOT is_heading)
+        THEN raise_error(file || ' has other headings than the first file')
+        WHEN is_ragged THEN raise_error(printf('MALFORMED %s: record %d is ragged', file, number))
+        ELSE number > 1
+    END"""
+    rows = _split_records(spark, path, headings).where(is_data)
+    return headings, rows.select(*(F.get("cells", at).alias(name) for at, name in enumerate(names)))
+
+
+def _positions(headings: list[str]) -> dict[str, int]:
+    return {heading.strip().lower(): index for index, heading in enumerate(headings)}
 
 
 def read_csv(
@@ -156,7 +101,7 @@ def read_csv(
     cells hold line breaks. Spark's parser drops NUL characters between quotes.
     """
     found, cells = _cells(spark, path)
-    position = {heading.strip().lower(): index for index, heading in enumerate(found)}
+    position = _positions(found)
     wanted = {name: (headings or {}).get(name, name) for name in columns}
     missing = [heading for heading in wanted.values() if heading.lower() not in position]
     if missing:
@@ -171,7 +116,43 @@ def read_csv(
     )
 
 
-def _typed(cell: Column, data_type: str, place: str) -> Column:
+def csv_faults(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """One row for each thing that ``read_csv`` would refuse, with its place and the text there.
+
+    Behind a quote that is never closed nothing can be told, so that is then the only row.
+    """
+    headings = read_headings(spark, path)
+    position = _positions(headings)
+    try:
+        records = _split_records(spark, path, headings)
+    except UnclosedQuote as end:
+        only = (end.file, end.number, "unclosed_quote", None, None)
+        return spark.createDataFrame([only], _FAULTS)
+
+    def fault(is_met: Column, name: str, column: str | None, value: Column | None) -> Column:
+        parts = {"fault": name, "column_name": column, "value": value}
+        named = (F.lit(part).cast("string").alias(key) for key, part in parts.items())
+        return F.when(is_met, F.struct(*named))
+
+    is_first, is_ragged, record = F.col("number") == 1, F.col("is_ragged"), F.col("record")
+    faults = [
+        fault(is_first & (is_ragged | ~F.col("is_heading")), "other_headings", None, record),
+        fault(~is_first & is_ragged, "ragged_row", None, record),
+    ]
+    for name, data_type in columns.items():
+        if name.lower() in position:
+            cell = F.get("cells", position[name.lower()])
+            is_filled = ~is_first & ~is_ragged & (F.trim(cell) != "")
+            is_unreadable = is_filled & _value(cell, data_type).isNull()
+            faults.append(fault(is_unreadable, "unreadable_value", name, cell))
+        else:
+            faults.append(fault(is_first, "missing_column", name, None))
+    listed = F.inline(F.array_compact(F.array(*faults)))
+    return records.select("file", F.col("number").alias("record"), listed)
+
+
+def _value(cell: Column, data_type: str) -> Column:
+    """A cell in its type, or null if it is not spelled like one."""
     if data_type == "string":
         return cell
     if data_type == "array<string>":
@@ -184,6 +165,13 @@ def _typed(cell: Column, data_type: str, place: str) -> Column:
         value = F.when(cell.rlike(_SPELLINGS[data_type]), value)
     if data_type == "double":
         value = F.when(is_finite(cell.try_cast(data_type)), value)
+    return value
+
+
+def _typed(cell: Column, data_type: str, place: str) -> Column:
+    value = _value(cell, data_type)
+    if "string" in data_type:
+        return value
     complaint = F.concat(F.lit(f"{place}: cannot read '"), cell, F.lit(f"' as {data_type}"))
     return F.when(F.trim(cell) != "", F.coalesce(value, F.raise_error(complaint)))
 

@@ -208,5 +208,5 @@ def read_worksheets(
         further = (f"`{column}`" for column in table.columns if column not in TABLES[name])
         return table.select(*TABLES[name], *further)
 
-    inputs = Inputs(open_table)
+    inputs = Inputs(open_table, others.catalogs)
     return inputs
