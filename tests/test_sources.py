@@ -191,6 +191,12 @@ def test_blank_lines_count_only_between_quotes(spark, tmp_path):
     assert read_csv(spark, f"{tmp_path}/table.csv", {"name": "string"}).collect() == [("a\n\nb",)]
 
 
+def test_a_filter_on_a_column_does_not_upset_the_check_of_its_heading(spark, tmp_path):
+    path = csv_file(tmp_path, 'name,note\n"a\nb",c\nd,e\n')
+    table = read_csv(spark, path, {"name": "string", "note": "string"})
+    assert table.where("note = 'e'").collect() == [("d", "e")]
+
+
 def test_files_of_one_table_must_share_their_headings(spark, tmp_path):
     csv_file(tmp_path, 'name,note\n"a\nb",c\n', "first")
     csv_file(tmp_path, "note,name\nc,a\n", "second")

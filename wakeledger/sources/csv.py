@@ -44,19 +44,18 @@ def _split_records(spark: SparkSession, path: str, headings: list[str]) -> DataF
     options = {**_STRICT, "header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "odd"}
     schema = ", ".join(f"{name} string" for name in [*names, "odd"])
     parsed = F.from_csv("record", schema, {name: str(value) for name, value in options.items()})
-    given = (F.lower(F.coalesce(name, F.lit(heading))) for name, heading in zip(names, headings))
-    return (
-        read_records(spark, path)
-        .select("*", F.inline(F.array(parsed)))
-        .select(
-            "file",
-            "number",
-            "record",
-            F.array(*names).cast("array<string>").alias("cells"),
-            F.col("odd").isNotNull().alias("is_ragged"),
+
+    def described(row: Column) -> Column:
+        given = (F.lower(F.nvl(row[name], F.lit(own))) for name, own in zip(names, headings))
+        return F.struct(
+            F.array(*(row[name] for name in names)).cast("array<string>").alias("cells"),
+            row["odd"].isNotNull().alias("is_ragged"),
             (F.array(*given) == F.lit(list(map(str.lower, headings)))).alias("is_heading"),
         )
-    )
+
+    # A generator parses once, and keeps Spark from putting a later filter's values into the tests.
+    split = F.inline(F.transform(F.array(parsed), described))
+    return read_records(spark, path).select("*", split)
 
 
 def _cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
