@@ -2,6 +2,9 @@
 
 Nothing else in the library imports this subpackage. Its code travels to the executors with the
 tasks, so it need only be installed where the application starts.
+
+Ids are integers or null, unless an operator says otherwise. Any other id fails the job with a
+message that names it.
 """
 
 import sys

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeledger.llm.bin_packing import plan_bins
 from wakeledger.llm.ordering import running_totals
-from wakeledger.llm.tables import column, in_small_batches, packed, unpacked
+from wakeledger.llm.tables import column, in_small_batches, integer_id, packed, unpacked
 from wakeledger.llm.vocabularies import JsonVocabulary, Vocabulary
 from wakeledger.llm.words import bounds_of, byte_strings, owners, ranges, raw_bytes
 from wakeledger.sources.scratch import materialize
@@ -64,7 +64,7 @@ def token_pieces(
     or taken. Further columns are ignored, and an empty table gives an empty one.
     """
     texts = in_small_batches(docs).select(
-        column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text")
+        integer_id(id_col).alias("doc_id"), column(text_col).alias("text")
     )
     return texts.mapInArrow(
         partial(_pieces, vocabulary=JsonVocabulary(tokenizer), length=length, end_id=end_id),

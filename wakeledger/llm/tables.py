@@ -43,9 +43,16 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def integer_id(id_col: str) -> Column:
+    """An id as a long. One that is neither null nor an integer fails the job, and says so."""
+    given = column(id_col)
+    complaint = F.concat(F.lit(f"{id_col} must hold integers, not "), given.cast("string"))
+    return F.coalesce(given.try_cast("long"), F.when(given.isNotNull(), F.raise_error(complaint)))
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """What ties a finding to its row, even where ids are null or repeated."""
-    doc_id = column(id_col).cast("long").alias("doc_id")
+    doc_id = integer_id(id_col).alias("doc_id")
     return F.struct(doc_id, F.xxhash64(column(text_col)).alias("text_hash")).alias("key")
 
 

@@ -87,7 +87,7 @@ def _chunk_ids(chunks: pa.Array, tokenizer: Tokenizer, by_word: bool) -> pa.Arra
 
 
 class JsonVocabulary:
-    """A ``tokenizers`` file. With ``plain``, a special token's string in a text is ordinary text."""
+    """A ``tokenizers`` file. With ``plain``, a special token's string is ordinary text."""
 
     def __init__(self, path: str, plain: bool = False):
         self._definition = Path(tokenizer_file(path)).read_text(encoding="utf-8")
