@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import defined, documents, edited, odd_rows, prose, words
-from wakeledger.llm import metric_join
+from tests.llm.corpora import defined, documents, edited, odd_rows, prose, sample_rows, words
+from wakeledger.llm import metric_join, regions
 from wakeledger.llm.components import component_roots
 from wakeledger.llm.jaccard import drop_near_duplicates, similarity_classes
 from wakeledger.llm.metric_join import join_regions
@@ -42,9 +42,9 @@ def drifting_sets():
 def test_windows_bring_each_linked_pair_together_exactly_once():
     sets, radius = Sets(pa.array(drifting_sets())), Fraction(1, 5)
     everyone = np.arange(len(sets.sizes))
-    home, belongs = voronoi(sets, everyone, everyone[:120:5], radius)
+    home, belongs, _ = voronoi(sets, everyone, everyone[:120:5], radius)
     assert 1 < belongs.sum(axis=1).mean() < 2 and belongs.shape[1] > 5
-    for one, other in zip(*np.nonzero(sets.within(everyone, everyone, radius))):
+    for one, other in zip(*np.nonzero(sets.distances(everyone, everyone) <= 0.2)):
         homes = {home[one], home[other]}
         assert sum(belongs[one, region] and belongs[other, region] for region in homes) == 1
 
@@ -76,7 +76,7 @@ def test_classes_equal_brute_force(spark, n_words, threshold, capacity):
     texts += ["Short text", "short\nTEXT", "short text too", "É", "é"]
     random.Random(0).shuffle(texts)
     docs = documents(spark, texts)
-    found = similarity_classes(docs, n_words, threshold, region_shingles=capacity)
+    found = similarity_classes(docs, n_words, threshold, region_shingles=capacity, count_links=True)
     expected = brute_force([shingles(text, n_words) for text in texts], Fraction(str(threshold)))
     assert [row[1:] for row in sorted(found.collect())] == expected
     kept = drop_near_duplicates(docs, n_words, threshold, region_shingles=capacity)
@@ -105,7 +105,7 @@ def test_a_crowd_around_one_original_is_linked_without_comparing_pairs(
 
 def test_near_copies_that_each_outweigh_a_region(spark):
     texts = [edited(prose(0, 9_000), seed, 60 * seed) for seed in range(4)]
-    found = similarity_classes(documents(spark, texts), region_shingles=4_000)
+    found = similarity_classes(documents(spark, texts), region_shingles=4_000, count_links=True)
     expected = brute_force([shingles(text, 5) for text in texts], Fraction(4, 5))
     assert [row[1:] for row in sorted(found.collect())] == expected
 
@@ -125,7 +125,7 @@ def test_components_of_a_long_shuffled_path(spark):
 def test_odd_rows(spark):
     rows = [*odd_rows(), (9, prose(1, 60), "en", "a")]
     docs = documents(spark, rows, clashing=True)
-    found = Counter(similarity_classes(docs).drop("n_shingles").collect())
+    found = Counter(similarity_classes(docs, count_links=True).drop("n_shingles").collect())
     alone = [(doc_id, doc_id, 0) for doc_id in (1, 2, 3, None, 5, 5, 6, 7, -8)]
     assert found == Counter([*alone, (4, 4, 1), (4, 4, 1), (None, 9, 1), (9, 9, 1)])
 
@@ -141,3 +141,36 @@ def test_empty_table(spark):
 def test_report_matches_its_sql(spark, larger_folder):
     expected = defined("similar_documents", larger_folder)
     assert_same_rows(similar_documents(spark, larger_folder), expected)
+
+
+def test_near_copies_in_the_report_are_linked_by_pivots_alone(spark, larger_folder, monkeypatch):
+    def blind(*arguments):
+        split = voronoi(*arguments)
+        return split._replace(near=np.zeros_like(split.near))
+
+    monkeypatch.setattr(regions, "voronoi", blind)
+    n_classes = similar_documents(spark, larger_folder).select("component_id").distinct().count()
+    assert n_classes == len({frozenset(shingles(r["text"], 4)) for r in sample_rows(larger_folder)})
+    assert n_classes > len(defined("similar_documents", larger_folder)["component_id"].unique())
+
+
+def test_windows_keep_the_links_that_borders_cut_and_spare_most_pairs(monkeypatch):
+    sets, n_measured = drifting_sets(), []
+    marks = pa.array([[]] * len(sets), pa.list_(pa.int64()))
+    region = pa.table({"node": range(len(sets)), "weight": [1] * len(sets), "marks": marks})
+    region = region.append_column("elements", pa.array(sets))
+    n_links = sum(row[2] for row in brute_force([set(own) for own in sets], Fraction(4, 5)))
+
+    def counted(sets, members, pivots, radius):
+        n_measured.append(len(members) * len(pivots))
+        return voronoi(sets, members, pivots, radius)
+
+    def without_guests(*arguments):
+        split = voronoi(*arguments)
+        return split._replace(belongs=split.home[:, None] == np.arange(split.belongs.shape[1]))
+
+    for split, is_whole in ((counted, True), (without_guests, False)):
+        monkeypatch.setattr(regions, "voronoi", split)
+        found = regions.join_region(region, Fraction(1, 5))["n_links"].to_numpy().sum()
+        assert (found == n_links) == is_whole
+    assert sum(n_measured) < len(sets) ** 2 / 8

@@ -3,7 +3,7 @@
 Unrelated texts are all at distance 1 from one another, so no handful of pivots can divide a whole
 corpus. The first regions therefore come from the shingles. Two linked sets must share one of their
 rarest few, so each set joins the regions of the documents that first hold those. The metric-space
-join then decides every link, splitting these regions by pivots as far as it pays.
+join then decides every link, by pivots that split these regions recursively.
 
 Sets that provably have no partner, and copies of a set, stay out of the regions. No link is lost;
 shingles are compared by their 64-bit hashes.
@@ -186,22 +186,27 @@ def similarity_classes(
     id_col: str = "doc_id",
     text_col: str = "text",
     region_shingles: int = REGION_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    Returns for each row its ``doc_id``, ``n_shingles``, ``component_id`` (the least id that its
-    links lead to) and ``n_links``. Words are split at ASCII white space, with A to Z lower-cased.
+    Returns for each row its ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its
+    links lead to. Words are split at ASCII white space, with A to Z lower-cased.
     ``region_shingles`` sizes a task's region and does not change the result.
 
+    ``count_links`` adds ``n_links``. Classes need one comparison for each near copy of an original,
+    but counts need the copies that are far from it compared pair by pair.
+
     A text shorter than a shingle is one shingle. A null or blank text has none and links with
     nothing. Every row is a document, so repeated rows link with each other. A null id is the
     ``component_id`` only of a class that has no other. Further columns are ignored, and an empty
     table gives an empty one.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    return _classes(texts, shingle_words, threshold, region_shingles, count_links=True).selectExpr(
+    classes = _classes(texts, shingle_words, threshold, region_shingles, count_links).selectExpr(
         "key.doc_id", "n_shingles", "leader.doc_id AS component_id", "n_links"
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(

@@ -9,7 +9,9 @@ A pair may meet in several regions but counts in one. Copies carry *marks*, and
 mark, such as two guests, are left to another region.
 """
 
+import math
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,8 @@ from wakeledger.llm.words import bounds_of, lists, owners, ranges
 
 N_PIVOTS = 16
 
-# A split must cut the pairs to compare to this share. Below this many sets none is tried.
+# A split must cut the pairs to compare to this share.
 WORTHWHILE_SHARE = 0.75
-_LEAF_SETS = 16
 
 _MATRIX_CELLS = 1 << 22
 _ROUNDING = 1e-9
@@ -67,28 +68,31 @@ class Sets:
         common, union = self.compare(left, right)
         return 1 - common / union
 
-    def within(self, left: np.ndarray, right: np.ndarray, radius: Fraction) -> np.ndarray:
-        """Which pairs are at most ``radius`` apart, in exact arithmetic."""
-        common, union = self.compare(left, right)
-        return (union - common) * radius.denominator <= union * radius.numerator
+
+class Split(NamedTuple):
+    """Each member's ``home``, the regions that it ``belongs`` to and the pivots ``near`` it."""
+
+    home: np.ndarray
+    belongs: np.ndarray
+    near: np.ndarray
 
 
-def voronoi(
-    sets: Sets, members: np.ndarray, offered: np.ndarray, radius: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each member's home region, and a matrix of the regions that it is in, as a guest or at home.
+def voronoi(sets: Sets, members: np.ndarray, offered: np.ndarray, radius: Fraction) -> Split:
+    """Measure members against pivots. Who is within the radius of one is decided exactly.
 
-    Offered pivots too near an earlier one to separate anything are passed over. Unrelated texts
-    are equally far from all pivots and would be guests everywhere, so a last region takes those
-    that are over halfway from each. Its border is a fixed distance and needs half the window.
+    Offered pivots too near an earlier one to separate anything get no region. Unrelated texts are
+    equally far from all pivots and would be guests everywhere, so a last region takes those that
+    are over halfway from each. Its border is a fixed distance and needs half the window.
     """
+    common, union = sets.compare(np.append(members, offered), offered)
+    near = ((union - common) * radius.denominator <= union * radius.numerator)[: len(members)]
+    distances, between = np.split(1 - common / union, [len(members)])
     reach = float(radius) + _ROUNDING
-    apart = ~np.tril(sets.distances(offered, offered) <= 2 * reach, -1).any(axis=1)
-    distances = sets.distances(members, offered[apart])
-    distances = np.column_stack([distances, np.full(len(members), 0.5)])
+    apart = ~np.tril(between <= 2 * reach, -1).any(axis=1)
+    distances = np.column_stack([distances[:, apart], np.full(len(members), 0.5)])
     home, regions = distances.argmin(axis=1), np.arange(distances.shape[1])
     window = distances.min(axis=1) + np.where(home == regions[-1], reach, 2 * reach)
-    return home, (distances <= window[:, None]) & (regions <= home[:, None])
+    return Split(home, (distances <= window[:, None]) & (regions <= home[:, None]), near)
 
 
 def place_members(members: pa.Table, pivots: pa.Table, radius: Fraction) -> pa.Table:
@@ -103,7 +107,7 @@ def place_members(members: pa.Table, pivots: pa.Table, radius: Fraction) -> pa.T
     sets = Sets(pa.concat_arrays([*members["elements"].cast(offered.type).chunks, offered, centre]))
     own, drawn, middle = np.split(np.arange(len(sets.sizes)), [len(members), -1])
 
-    home, belongs = voronoi(sets, own, drawn, radius)
+    home, belongs, _ = voronoi(sets, own, drawn, radius)
     return (
         members.drop_columns("part")
         .append_column("home", pa.array(home))
@@ -123,7 +127,11 @@ def _least_reachable(linked: np.ndarray) -> np.ndarray:
 
 
 def join_region(region: pa.Table, radius: Fraction) -> pa.Table:
-    """Join a region with itself, splitting it again for as long as that saves comparisons.
+    """Join a region with itself, by pivots all the way down.
+
+    A pivot's distances settle its own links, so it drops out, and the others go on in their Voronoi
+    regions. Where the windows overlap too much for that to pay, they stay together and draw more
+    pivots. Sets are never compared in any other way.
 
     No pairs leave the task: each linked ``node`` comes back once, with the weight of its partners
     here and one ``other`` node that stands for all that it reaches here.
@@ -131,16 +139,23 @@ def join_region(region: pa.Table, radius: Fraction) -> pa.Table:
     sets, marks = (Sets(region[name].combine_chunks()) for name in ("elements", "marks"))
     everyone = np.arange(len(region))
     linked = np.zeros((len(region), len(region)), bool)
-    pending, chance = [everyone], np.random.default_rng(0)
+    pending, chance = [(everyone, 0)], np.random.default_rng(0)
     while pending:
-        members = pending.pop()
-        if len(members) > _LEAF_SETS:
-            _, belongs = voronoi(sets, members, chance.permutation(members)[:N_PIVOTS], radius)
-            if (belongs.sum(axis=0) ** 2).sum() <= WORTHWHILE_SHARE * len(members) ** 2:
-                pending += [members[inside] for inside in belongs.T if inside.sum() > 1]
-                continue
-        linked[np.ix_(members, members)] = sets.within(members, members, radius)
-
+        members, n_failed = pending.pop()
+        if len(members) < 2:
+            continue
+        members = chance.permutation(members)
+        n_pivots = 4 * n_failed or min(math.isqrt(len(members)), N_PIVOTS)
+        pivots, rest = np.split(members, [n_pivots])
+        split = voronoi(sets, members, pivots, radius)
+        linked[np.ix_(members, pivots)] = split.near
+        cells = split.belongs[n_pivots:].T
+        if (cells.sum(axis=1) ** 2).sum() <= WORTHWHILE_SHARE * len(rest) ** 2:
+            pending += [(rest[inside], 0) for inside in cells]
+        else:
+            pending.append((rest, n_pivots))
+
+    linked |= linked.T
     linked &= marks.compare(everyone, everyone)[0] == 0
     np.fill_diagonal(linked, False)
     nodes, n_links = region["node"].to_numpy(), linked @ region["weight"].to_numpy()

@@ -29,6 +29,5 @@ WITH RECURSIVE texts AS (
 SELECT
     doc_id,
     n_shingles,
-    (SELECT min(origin) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    (SELECT min(origin) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
