@@ -1,11 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import sample_rows
 from wakeledger.llm import neighbours
 from wakeledger.llm.kmeans_tree import KMeansTree
-from wakeledger.llm.neighbours import VectorIndex
+from wakeledger.llm.neighbours import VectorIndex, nearest_neighbours
 from wakeledger.llm.queries import nearest_embeddings
+from wakeledger.llm.vector_blocks import grow_block, meetings
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -32,7 +34,7 @@ def clustered(n_points):
 
 def test_a_few_best_bins_hold_most_neighbours():
     points = clustered(4_000)
-    tree = KMeansTree(points, branching=8, leaf_size=20)
+    tree = KMeansTree.fit(points, branching=8, leaf_size=20)
     leaves, n_visits = tree.leaves_of(points), tree.n_leaves // 10
     nearest = (np.argsort(np.linalg.norm(points - query, axis=1))[:10] for query in points[:50])
     held = [np.isin(leaves[own], tree.best_bins(q, n_visits)) for own, q in zip(nearest, points)]
@@ -56,13 +58,36 @@ def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (3, [0.0, 1.0]), (2, [0.0, -1.0]), (2, [0.0, -1.0]), (1, [9.0, 9.0])]
     rows += [(1, [1.0, 0.0]), (None, [1.0, 0.0]), (4, None), (5, []), (6, [0.0, 0.0])]
     rows += [(7, [1.0, None]), (8, [1.0, np.nan]), (9, [-np.inf, 1.0]), (10, [1.0, 0.0, 0.0])]
+    rows += [(11, [1.0, 0.0, 2.0]), (12, [1.0])]
     table = spark.createDataFrame(rows, EMBEDDINGS).selectExpr("*", "1 AS id", "2 AS leaf")
-    index = VectorIndex.build(table)
-    found = sorted(index.search(table).collect())
-    assert {row.query_id for row in found} == {0, 1, 2, 3}
-    assert [tuple(row) for row in found[:3]] == [(0, 1, 1, 0), (0, 2, 2, 2**0.5), (0, 3, 3, 2**0.5)]
-    assert index.search(table.limit(0)).collect() == []
-    assert VectorIndex.build(table.limit(0)).search(table).collect() == []
+    found = sorted(nearest_neighbours(table, table).collect())
+    assert {row.query_id for row in found} == {0, 1, 2, 3, 10, 11}
+    assert found[:3] == [(0, 1, 1, 0), (0, 2, 2, 2**0.5), (0, 3, 3, 2**0.5)]
+    assert found[-2:] == [(10, 1, 11, 2), (11, 1, 10, 2)]
+    assert nearest_neighbours(table, table.limit(0)).collect() == []
+    assert nearest_neighbours(table.limit(0), table).collect() == []
+    with pytest.raises(ValueError, match="one length"):
+        VectorIndex.build(table)
+
+
+def test_every_centre_is_the_mean_of_the_points_that_it_draws():
+    points = np.random.default_rng(0).random((3_000, 8))
+    tree = KMeansTree.fit(points, branching=8, leaf_size=600)
+    leaves = tree.leaves_of(points)
+    means = [points[leaves == leaf].mean(axis=0) for leaf in range(tree.n_leaves)]
+    np.testing.assert_allclose(tree.centres[np.diff(tree.children) == 0], means)
+
+
+def test_a_tenfold_leaf_costs_a_query_no_more_rows():
+    def rows_met(n_rows: int) -> float:
+        points = clustered(n_rows)
+        rows = pa.table({"id": range(n_rows), "vector": list(points), "leaf": [0] * n_rows})
+        first = [[0]] * 100
+        probes = pa.table({"vector": list(points[:100]), "leaves": first, "turns": first})
+        met = meetings(grow_block(rows, branching=16, leaf_size=48), probes, n_bins=8)
+        return sum(len(here) * len(visitors) for here, visitors in met) / 100
+
+    assert rows_met(20_000) < 1.3 * rows_met(2_000) < 1.3 * 8 * 48
 
 
 def test_sample_embeddings(spark, larger_folder):

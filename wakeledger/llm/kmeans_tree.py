@@ -5,47 +5,63 @@ from collections import deque
 
 import numpy as np
 
-_LLOYD_STEPS = 10
-
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Of every left row to every right one, up to a rounding error in proportion to their norms."""
     return (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) / 2 - points @ centres.T).argmin(axis=1)
+
+
 def _kmeans(points: np.ndarray, k: int, chance: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """Up to ``k`` centres and each point's. A tree needs good splits, not converged ones."""
-    centres = points[chance.permutation(len(points))[:k]]
-    for _ in range(_LLOYD_STEPS):
-        used, nearest = np.unique(squared_distances(points, centres).argmin(1), return_inverse=True)
-        centres = np.stack([points[nearest == group].mean(axis=0) for group in range(len(used))])
-    return centres, nearest
+    """Up to ``k`` centres, each the nearest of some point, and each point's.
+
+    Lloyd's steps go on until an assignment comes up again. But for rounding, that is the last one.
+    """
+    centres, seen = points[chance.permutation(len(points))[:k]], set()
+    while True:
+        nearest = _nearest(points, centres)
+        used = np.flatnonzero(np.bincount(nearest))
+        if (assignment := hash(nearest.tobytes())) in seen:
+            return centres[used], np.searchsorted(used, nearest)
+        seen.add(assignment)
+        belongs = (nearest == used[:, None]).astype(points.dtype)
+        centres = belongs @ points / belongs.sum(axis=1, keepdims=True)
 
 
 class KMeansTree:
-    """Splits a sample ``branching`` ways until no leaf holds over ``leaf_size`` distinct points."""
-
-    def __init__(self, sample: np.ndarray, branching: int, leaf_size: int):
-        chance = np.random.default_rng(0)
-        # Inner nodes map to their first child and their children's centres; leaves to their number.
-        self._inner: dict[int, tuple[int, np.ndarray]] = {}
-        self._leaves: dict[int, int] = {}
-        pending, n_nodes = deque([(0, np.unique(sample, axis=0))]), 1
+    """Nodes in breadth-first order. The children of node ``n`` run from ``children[n]`` on."""
+
+    def __init__(self, centres: np.ndarray, children: np.ndarray):
+        self.centres, self.children = centres, children
+        childless = np.flatnonzero(np.diff(children) == 0).tolist()
+        self._leaves = {node: number for number, node in enumerate(childless)}
+
+    @classmethod
+    def fit(cls, points: np.ndarray, branching: int, leaf_size: int) -> "KMeansTree":
+        """Split points ``branching`` ways until no leaf holds over ``leaf_size`` distinct ones."""
+        chance, centres, children = np.random.default_rng(0), [points.mean(axis=0)], [1]
+        pending = deque([np.unique(points, axis=0)])
         while pending:
-            node, points = pending.popleft()
-            k = min(branching, -(-len(points) // leaf_size))
-            centres, nearest = _kmeans(points, k, chance) if k > 1 else ((), None)
-            if len(centres) < 2:
-                self._leaves[node] = len(self._leaves)
-                continue
-            self._inner[node] = (n_nodes, centres)
-            pending += enumerate((points[nearest == own] for own in range(len(centres))), n_nodes)
-            n_nodes += len(centres)
+            own = pending.popleft()
+            k = min(branching, -(-len(own) // leaf_size))
+            found, nearest = _kmeans(own, k, chance) if k > 1 else ((), None)
+            if len(found) > 1:
+                centres.extend(found)
+                pending.extend(own[nearest == child] for child in range(len(found)))
+            children.append(len(centres))
+        return cls(np.array(centres), np.array(children, np.int32))
 
     @property
     def n_leaves(self) -> int:
         return len(self._leaves)
 
+    def _below(self, node: int) -> tuple[int, np.ndarray]:
+        first, end = self.children[node : node + 2].tolist()
+        return first, self.centres[first:end]
+
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest child."""
         leaves, pending = np.zeros(len(points), np.int32), [(0, np.arange(len(points)))]
@@ -54,8 +70,8 @@ class KMeansTree:
             if node in self._leaves:
                 leaves[rows] = self._leaves[node]
                 continue
-            first, centres = self._inner[node]
-            nearest = squared_distances(points[rows], centres).argmin(axis=1)
+            first, centres = self._below(node)
+            nearest = _nearest(points[rows], centres)
             pending += [(first + child, rows[nearest == child]) for child in set(nearest.tolist())]
         return leaves
 
@@ -67,7 +83,7 @@ class KMeansTree:
             if node in self._leaves:
                 visited.append(self._leaves[node])
                 continue
-            first, centres = self._inner[node]
+            first, centres = self._below(node)
             for child, distance in enumerate(((centres - query) ** 2).sum(axis=1).tolist(), first):
                 heapq.heappush(queue, (distance, child))
         return visited

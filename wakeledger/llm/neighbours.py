@@ -1,22 +1,26 @@
 """Approximate nearest neighbours by Euclidean distance, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every row is filed under its leaf. Neighbouring leaves
-are stored together in blocks of a task's size, and a crowded leaf is spread over several. A query
-travels only to the blocks that hold the leaves it visits, and is compared with those leaves only.
+The top of the tree is fitted on a bounded sample, and every row is filed under its leaf.
+Neighbouring leaves are stored together in blocks of a task's size, and a crowded leaf is spread
+over several. Within the blocks the tree grows on from all rows (see ``vector_blocks``), so its bins
+stay small however large the table is. A query travels only to the blocks that hold the leaves it
+visits, and is compared only with their best bins.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeledger.llm.kmeans_tree import KMeansTree, squared_distances
-from wakeledger.llm.tables import column, in_small_batches, shuffle_partitions
+from wakeledger.llm.kmeans_tree import KMeansTree
+from wakeledger.llm.tables import column, in_small_batches, integer_id, shuffle_partitions
+from wakeledger.llm.vector_blocks import FOUND, GROWN, grow_block, matrix, quota, search_block
 from wakeledger.llm.words import bounds_of, lists, ranges
 from wakeledger.operators.ranking import first_in_group
 from wakeledger.operators.scaling import join_lookup
@@ -28,102 +32,83 @@ Batches = Iterator[pa.RecordBatch]
 BLOCK_COMPONENTS = 1 << 22
 QUERIES_PER_TASK = 8_192
 
-_MATRIX_CELLS = 1 << 21
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
 
+class Breadth(NamedTuple):
+    """How many leaves a query visits, and the bins that it opens in the first; None is all."""
+
+    n_leaves: int
+    n_bins: int | None
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     named = in_small_batches(rows).select(
-        column(id_col).cast("long").alias("id"), column(vector_col).alias("vector")
+        integer_id(id_col).alias("id"), column(vector_col).alias("vector")
     )
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return named.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    flat = pa.chunked_array(vectors).combine_chunks().flatten()
-    return flat.to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def _lengths(vectors: DataFrame) -> list[int]:
+    return sorted(row[0] for row in vectors.select(F.size("vector")).distinct().collect())
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return first_in_group(vectors, ["id"], ["vector"], 1, "copy").drop("copy")
+
+
+def _drawn(rows: DataFrame, n_rows: int) -> DataFrame:
+    """A repeatable sample of at most ``n_rows``, thinned first so that little is sorted."""
+    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit("sample")), 1) / 2.0**63
+    return rows.where(draw * rows.count() <= 2 * n_rows).orderBy(draw, "id").limit(n_rows)
 
 
 def _probes(batches: Batches, tree: KMeansTree, blocks: np.ndarray, n_visits: int) -> Batches:
-    """Send each query to each block that it needs, with the ``leaves`` that it visits there."""
+    """Send each query to each block it needs, with its ``leaves`` there and their ``turns``."""
     for batch in batches:
         batch_rows = max(1, BLOCK_COMPONENTS // (blocks[1].sum() * len(batch["vector"][0])))
         for at in range(0, len(batch), batch_rows):
             queries = batch.slice(at, batch_rows)
-            visits = np.array([tree.best_bins(q, n_visits) for q in _matrix(queries["vector"])])
+            visits = np.array([tree.best_bins(q, n_visits) for q in matrix(queries["vector"])])
             first, n_blocks = blocks[:, np.sort(visits).ravel()]
             query = np.repeat(np.arange(visits.size) // visits.shape[1], n_blocks)
             leaf, block = np.repeat(np.sort(visits), n_blocks), ranges(first, n_blocks)
             opens = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(block, prepend=-1))
+            turn, bounds = np.repeat(np.argsort(visits), n_blocks), np.append(opens, len(leaf))
             yield (
                 queries.take(query[opens])
                 .append_column("block", pa.array(block[opens]))
-                .append_column("leaves", lists(leaf.astype(np.int32), np.append(opens, len(leaf))))
+                .append_column("leaves", lists(leaf.astype(np.int32), bounds))
+                .append_column("turns", lists(turn.astype(np.int32), bounds))
             )
 
 
-def _first_k(query: np.ndarray, row: np.ndarray, score: np.ndarray, k: int) -> list[np.ndarray]:
-    order = np.lexsort((row, score, query))
-    kept = order[ranges(0, np.bincount(query)) < k]
-    return [query[kept], row[kept], score[kept]]
-
-
-def _shortlist(asking: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that could be among each query's ``k`` nearest, whatever the rounding."""
-    rough = squared_distances(asking, points)
-    last = min(k, len(points)) - 1
-    margin = 1e-12 * ((asking**2).sum(axis=1) + (points**2).sum(axis=1).max())
-    return np.nonzero(~(rough > (np.partition(rough, last)[:, last] + margin)[:, None]))
-
-
-def _search_block(rows: pa.Table, probes: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    """Each query's ``k`` nearest rows among the leaves that it visits in one block."""
-    rows = rows.sort_by("id")
-    ids, leaves, query_ids = rows["id"].to_numpy(), rows["leaf"].to_numpy(), probes["id"].to_numpy()
-    found = [[np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]]
-    if len(rows) and len(probes):
-        points, asking = _matrix(rows["vector"]), _matrix(probes["vector"])
-        visits = probes["leaves"].combine_chunks()
-        visitor, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
-        for leaf in np.intersect1d(leaves, visited):
-            here, visitors = np.flatnonzero(leaves == leaf), visitor[visited == leaf]
-            step = max(1, _MATRIX_CELLS // points[here].size)
-            for some in np.split(visitors, range(step, len(visitors), step)):
-                left, right = _shortlist(asking[some], points[here], k + skip_own)
-                query, row = some[left], here[right]
-                if skip_own:
-                    other = query_ids[query] != ids[row]
-                    query, row = query[other], row[other]
-                score = np.sqrt(((asking[query] - points[row]) ** 2).sum(axis=1))
-                found.append(_first_k(query, row, score, k))
-            if sum(len(part[0]) for part in found) > _MATRIX_CELLS:
-                found = [_first_k(*map(np.concatenate, zip(*found)), k)]
-    query, row, score = _first_k(*map(np.concatenate, zip(*found)), k)
-    return pa.table(
-        {"query_id": query_ids[query], "vec_id": ids[row], "score": score, "leaf": leaves[row]}
-    )
-
-
 def _block_layout(leaf_sizes: np.ndarray, block_rows: int) -> np.ndarray:
     """For each leaf, its first block and the number of blocks that it is spread over."""
     first = bounds_of(leaf_sizes)[:-1] // block_rows
     return np.stack([first, np.maximum(leaf_sizes // block_rows, 1)])
 
 
-def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
-    fitting = vectors.where(F.size("vector") == dimension)
-    return first_in_group(fitting, ["id"], ["vector"], 1, "copy").drop("copy")
+def _widened(is_met: Callable[[int], np.ndarray], query: np.ndarray, recall: float) -> int:
+    """The least breadth, in steps of a tenth, at which queries surely meet enough neighbours."""
+    breadth, n_true = 1, np.bincount(query)
+    while not (met := is_met(breadth)).all():
+        recalls = np.bincount(query, met) / n_true
+        if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
+            break
+        breadth = math.ceil(1.1 * breadth)
+    return breadth
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A tree, and a table in the shared folder of every row's ``id``, ``vector`` and ``leaf``.
+    """The top of a tree, and a table in the shared folder of every row under the rest of it.
 
     Rows take no part, as candidates or as queries, if their id is null or their vector is null,
-    zero, holds a null or non-finite component, or is not of the commonest length. Of the rows that
-    share an id, the least vector stands. Further columns are ignored. An index of no rows finds
-    nothing.
+    zero, or holds a null or non-finite component. The others must have integer ids and vectors of
+    one length; ``nearest_neighbours`` takes several. Of the rows that share an id, the least vector
+    stands. Further columns are ignored. An index of no rows finds nothing.
     """
 
     rows: DataFrame
@@ -141,39 +126,45 @@ class VectorIndex:
         branching: int = 16,
         leaf_size: int = 48,
     ) -> "VectorIndex":
-        """Index all rows under a tree that is fitted on at most ``sample_rows`` of them."""
+        """Index all rows under a tree whose top is fitted on at most ``sample_rows`` of them."""
         usable = _usable(vectors, id_col, vector_col)
-        dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-        if dimension is None:
+        if not (lengths := _lengths(usable)):
             return cls(usable, 0, None, None)
-        rows = _one_per_id(usable, dimension)
-        sample = _matrix(_drawn(rows, sample_rows).toArrow()["vector"])
-        tree = KMeansTree(sample, branching, leaf_size)
+        if len(lengths) > 1:
+            raise ValueError(f"an index takes vectors of one length, not of {lengths}")
+        rows = _one_per_id(usable)
+        sample = matrix(_drawn(rows, sample_rows).toArrow()["vector"])
+        tree = KMeansTree.fit(sample, branching, leaf_size)
 
         def leaf_of(batch: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(_matrix(batch)))
+            return pa.array(tree.leaves_of(matrix(batch)))
 
-        rows = materialize(rows.withColumn("leaf", F.arrow_udf(leaf_of, "int")("vector")), "index")
+        rows = materialize(rows.withColumn("leaf", F.arrow_udf(leaf_of, "int")("vector")), "filed")
         sizes = np.zeros(tree.n_leaves, np.int64)
         for leaf, size in rows.groupBy("leaf").count().collect():
             sizes[leaf] = size
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         even_share = math.ceil(sizes.sum() / (8 * n_cores))
-        block_rows = min(BLOCK_COMPONENTS // dimension + 1, even_share)
-        return cls(rows, dimension, tree, _block_layout(sizes, block_rows))
+        blocks = _block_layout(sizes, min(BLOCK_COMPONENTS // lengths[0] + 1, even_share))
 
-    def _nearest(self, queries: DataFrame, k: int, n_visits: int, skip_own: bool) -> DataFrame:
+        first, n_blocks = (F.get(F.lit(values), "leaf") for values in blocks)
+        rows = rows.withColumn("block", first + F.pmod(F.xxhash64("id"), n_blocks))
+        grown = rows.groupBy("block").applyInArrow(
+            lambda block: grow_block(block, branching, leaf_size), f"{rows.schema.toDDL()}, {GROWN}"
+        )
+        return cls(materialize(grown, "index"), lengths[0], tree, blocks)
+
+    def _nearest(self, queries: DataFrame, k: int, breadth: Breadth, skip_own: bool) -> DataFrame:
         """Search the visited blocks only, each in as many copies as its visitors call for."""
         probes = queries.repartition(shuffle_partitions(queries), "id").mapInArrow(
-            partial(_probes, tree=self.tree, blocks=self.blocks, n_visits=n_visits),
-            f"id bigint, vector {dict(queries.dtypes)['vector']}, block bigint, leaves array<int>",
+            partial(_probes, tree=self.tree, blocks=self.blocks, n_visits=breadth.n_leaves),
+            f"{queries.schema.toDDL()}, block bigint, leaves array<int>, turns array<int>",
         )
         probes = materialize(probes, "probes")
         n_groups = F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_groups")
         visited = materialize(probes.groupBy("block").agg(n_groups), "visited")
-        first, n_blocks = (F.get(F.lit(values), "leaf") for values in self.blocks)
-        rows = self.rows.withColumn("block", first + F.pmod(F.xxhash64("id"), n_blocks))
-        rows, probes = (join_lookup(side, visited, ["block"], "inner") for side in (rows, probes))
+        sides = (self.rows, probes)
+        rows, probes = (join_lookup(side, visited, ["block"], "inner") for side in sides)
         rows = rows.withColumn("group", F.expr("explode(sequence(0L, n_groups - 1))"))
         probes = probes.withColumn("group", F.pmod(F.xxhash64("id"), "n_groups"))
         found = (
@@ -181,28 +172,28 @@ class VectorIndex:
             .groupBy("block", "group")
             .cogroup(probes.drop("n_groups").groupBy("block", "group"))
             .applyInArrow(
-                lambda block, visitors: _search_block(block, visitors, k, skip_own),
-                "query_id bigint, vec_id bigint, score double, leaf int",
+                lambda own, asking: search_block(own, asking, k, breadth.n_bins, skip_own), FOUND
             )
         )
         return first_in_group(found, ["query_id"], ["score", "vec_id"], k, "rank")
 
-    def _visits_for(self, trial: DataFrame, k: int, recall: float, skip_own: bool) -> int:
-        """Widen the search of some trial queries until it surely finds enough true neighbours."""
-        exact = self._nearest(trial, k, self.tree.n_leaves, skip_own)
-        homes = dict(exact.groupBy("query_id").agg(F.collect_list("leaf")).collect())
-        turns = []
-        for query_id, vector in trial.collect():
-            if query_id in homes:
-                order = self.tree.best_bins(np.array(vector), self.tree.n_leaves)
-                turns.append(np.argsort(order)[homes[query_id]])
-        n_visits = 1
-        while turns and n_visits < self.tree.n_leaves:
-            recalls = np.array([np.mean(own < n_visits) for own in turns])
-            if recalls.mean() - 2 * recalls.std() / math.sqrt(len(turns)) >= recall:
-                break
-            n_visits = min(math.ceil(1.1 * n_visits), self.tree.n_leaves)
-        return n_visits
+    def calibrate(self, trial: DataFrame, k: int, recall: float, skip_own: bool) -> Breadth:
+        """Widen the search of a few rows of ``id`` and ``vector`` until it finds enough neighbours.
+
+        Bins may lose half of what the recall allows, and leaves the rest.
+        """
+        exact = self._nearest(trial, k, Breadth(self.tree.n_leaves, None), skip_own).toArrow()
+        asked, query = np.unique(exact["query_id"], return_inverse=True)
+        vectors, turn = dict(trial.collect()), exact["leaf"].to_numpy().copy()
+        for number, query_id in enumerate(asked):
+            order = self.tree.best_bins(np.array(vectors[query_id]), self.tree.n_leaves)
+            turn[query == number] = np.argsort(order)[turn[query == number]]
+        bin_turn = exact["bin_turn"].to_numpy()
+        n_bins = _widened(lambda n: bin_turn < quota(n, turn), query, (1 + recall) / 2)
+        n_leaves = _widened(lambda n: (turn < n) & (bin_turn < quota(n_bins, turn)), query, recall)
+        # No bin is empty, so k + 1 leaves hold enough candidates, and so do as many bins of each.
+        least_bins = 1 if self.tree.n_leaves > k else (k + 1) * self.tree.n_leaves
+        return Breadth(max(n_leaves, k + 1), max(n_bins, least_bins))
 
     def search(
         self,
@@ -218,20 +209,34 @@ class VectorIndex:
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``; ties
         go to the smaller id. With ``skip_own``, the row of the query's id is no candidate. At most
-        ``trial_queries`` are first searched exhaustively, to learn how many leaves give ``recall``.
+        ``trial_queries`` are first searched exhaustively, to learn what breadth gives ``recall``.
         """
+        if not 0 <= recall <= 1:
+            raise ValueError("a recall lies from 0 to 1")
         if self.tree is None:
             return queries.sparkSession.createDataFrame([], _RESULT)
-        asking = _one_per_id(_usable(queries, id_col, vector_col), self.dimension)
-        asking = materialize(asking, "queries")
+        asking = materialize(_one_per_id(_usable(queries, id_col, vector_col)), "queries")
+        if others := set(_lengths(asking)) - {self.dimension}:
+            raise ValueError(f"the index holds vectors of length {self.dimension}, not {others}")
         trial = materialize(_drawn(asking, trial_queries), "trial")
-        # Every leaf holds a row of the sample, so k + 1 leaves always hold enough candidates.
-        n_visits = max(self._visits_for(trial, k, recall, skip_own), k + 1)
-        found = self._nearest(asking, k, n_visits, skip_own)
+        found = self._nearest(asking, k, self.calibrate(trial, k, recall, skip_own), skip_own)
         return found.select("query_id", "rank", "vec_id", "score")
 
 
-def _drawn(rows: DataFrame, n_rows: int) -> DataFrame:
-    """A repeatable sample of at most ``n_rows``, thinned first so that little is sorted."""
-    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit("sample")), 1) / 2.0**63
-    return rows.where(draw * rows.count() <= 2 * n_rows).orderBy(draw, "id").limit(n_rows)
+def nearest_neighbours(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    recall: float = 0.95,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """Search each query among the vectors of its own length, with a ``VectorIndex`` for each."""
+    candidates = _usable(vectors, id_col, vector_col)
+    asking = materialize(_one_per_id(_usable(queries, id_col, vector_col)), "queries")
+    found = [queries.sparkSession.createDataFrame([], _RESULT).limit(0)]
+    for length in _lengths(asking):
+        own, among = (rows.where(F.size("vector") == length) for rows in (asking, candidates))
+        index = VectorIndex.build(among, "id", "vector")
+        found.append(index.search(own, k, recall, "id", "vector"))
+    return reduce(DataFrame.union, found)
