@@ -1,6 +1,9 @@
 """Each operator applied to a folder's whole table with production settings, as a compact report.
 
 The reports carry counts and digests instead of texts, so that two runs can be compared cheaply.
+
+Unless a report says otherwise, it has a result for every row, whether its id is null or taken, and
+a null text counts as an empty one. Further columns are ignored, and an empty table gives no rows.
 """
 
 from pathlib import Path
@@ -13,12 +16,12 @@ from wakeledger.llm.alignment import align_tokens, score_links
 from wakeledger.llm.harmonic import pack_by_class, snug_pieces
 from wakeledger.llm.jaccard import similarity_classes
 from wakeledger.llm.language import fit_language_model, identify_languages
-from wakeledger.llm.neighbours import VectorIndex
+from wakeledger.llm.neighbours import nearest_neighbours
 from wakeledger.llm.packing import pack, token_pieces
-from wakeledger.llm.secret_scan import RULES, find_secrets
+from wakeledger.llm.secret_scan import LIVE, RULES, find_secrets
 from wakeledger.llm.sharding import hilbert_shards
 from wakeledger.llm.substrings import remove_repeats
-from wakeledger.llm.tables import words_of
+from wakeledger.llm.tables import row_key, words_of
 from wakeledger.llm.vocabularies import JsonVocabulary, PieceVocabulary
 from wakeledger.sources.scratch import materialize
 
@@ -86,19 +89,23 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten nearest other embeddings of each one whose id is divisible by 100."""
+    """The ten nearest other embeddings of each one whose id is divisible by 100.
+
+    Null, zero and non-finite vectors take no part, and the others meet those of their own length.
+    """
     embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
-    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets, counted by kind and by what their spread over sources says of them.
 
-    A source stands for an owner, and each of its documents for a repository.
+    A source stands for an owner, and each of its documents for a repository. Every row is reported
+    with the secrets of its own text, even if its id is null or taken, and a null text has none.
     """
     docs = read_documents(spark, folder)
     listed = F.expr("sort_array(collect_list(struct(start, rule, end, kind, verdict))) AS found")
-    found = find_secrets(docs).groupBy("doc_id").agg(listed)
+    found = find_secrets(docs).groupBy("key").agg(listed)
     base_kinds = [rule.kind for rule in RULES if not rule.tentative]
 
     def those(field: str, *values: str) -> Column:
@@ -112,12 +119,13 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         each = F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    return docs.join(found, "doc_id", "left").select(
-        "doc_id",
+    rows = docs.select(row_key("doc_id", "text")).join(found, "key", "left")
+    return rows.select(
+        "key.doc_id",
         *(counted(kind, "kind", kind) for kind in base_kinds),
         F.sha2(spans(base_kinds), 256).alias("base_sha256"),
         spans([rule.kind for rule in RULES]).alias("spans"),
-        counted("live", "verdict", "live", "spread"),
+        counted("live", "verdict", *LIVE),
         counted("example", "verdict", "example"),
     )
 

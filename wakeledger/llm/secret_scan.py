@@ -55,10 +55,16 @@ RULES = (
     Rule("private_key", r"PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{64,})-----END", tentative=True),
 )
 
+# The verdicts on what may be somebody's working credential.
+LIVE = ("live", "spread")
+
 # Below this many bits a character, a value looks made up.
 LEAST_ENTROPY = 2.5
 
 _PLACEHOLDER = re.compile(r"example|sample|dummy|changeme|placeholder|your[_-]|x{6}", re.IGNORECASE)
+_DIGEST_LABEL = re.compile(
+    r"\b(commit|revision|sha-?\d*|md5|checksum|digest)(sum)?\W{1,4}\Z", re.IGNORECASE
+)
 _FOUND = pa.schema(
     {
         "at": pa.int64(),
@@ -66,7 +72,7 @@ _FOUND = pa.schema(
         "start": pa.int32(),
         "end": pa.int32(),
         "value_hash": pa.string(),
-        "live_looking": pa.bool_(),
+        "harmless": pa.string(),
     }
 )
 
@@ -77,6 +83,14 @@ def _looks_live(value: str) -> bool:
     return entropy >= LEAST_ENTROPY and not _PLACEHOLDER.search(value)
 
 
+def _harmless(rule: Rule, match: re.Match) -> str | None:
+    """What a candidate is, if its own look or the word before it shows it to be no credential."""
+    if not _looks_live(match[match.re.groups]):
+        return "placeholder"
+    labelled = _DIGEST_LABEL.search(match.string, max(match.start() - 20, 0), match.start())
+    return "digest" if rule.kind == "hex" and labelled else None
+
+
 def _matches(texts: pa.Array) -> Iterator[tuple]:
     for number, rule in enumerate(RULES):
         pattern = re.compile(rule.pattern, re.ASCII)
@@ -85,7 +99,7 @@ def _matches(texts: pa.Array) -> Iterator[tuple]:
             for match in pattern.finditer(texts[at].as_py()):
                 if len(value := match[pattern.groups]) >= rule.least:
                     digest = hashlib.sha256(value.encode()).hexdigest()
-                    yield at, number, *match.span(pattern.groups), digest, _looks_live(value)
+                    yield at, number, *match.span(pattern.groups), digest, _harmless(rule, match)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,53 +111,74 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(places.columns + found.columns[1:], names=names)
 
 
+def _ownership(candidates: DataFrame) -> DataFrame:
+    """Who holds each value. ``n_copies`` counts the repositories beyond those of its main owner."""
+    return (
+        candidates.select("value_hash", "owner", "repository")
+        .distinct()
+        .groupBy("value_hash", "owner")
+        .count()
+        .groupBy("value_hash")
+        .agg(
+            F.sum("count").alias("n_repositories"),
+            F.count("*").alias("n_owners"),
+            (F.sum("count") - F.max("count")).alias("n_copies"),
+        )
+    )
+
+
 def find_secrets(
     docs: DataFrame,
     repository_col: str = "doc_id",
     owner_col: str = "source",
     example_owners: int = 10,
+    example_copies: int = 100,
     id_col: str = "doc_id",
     text_col: str = "text",
+    witnesses: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each match of the ``RULES``, leftmost and not overlapping within a kind.
 
     A finding has its row's ``key`` and ``doc_id``, the ``kind`` and number of its ``rule``, its
     ``start`` and exclusive ``end`` in code points, its ``value_hash``, the ``n_repositories`` and
-    ``n_owners`` that hold the value under any kind, and a ``verdict``:
+    ``n_owners`` that hold the value under any kind, and the first ``verdict`` that applies:
 
-    - ``example``: held by ``example_owners`` owners or more;
+    - ``example``: held by ``example_owners`` owners, or by three and ``example_copies``
+      repositories beyond those of its main owner;
     - ``placeholder``: too regular to be a credential;
+    - ``digest``: a bare hexadecimal run that follows a word such as "commit" or "sha256";
     - ``live``: held by one owner;
     - ``spread``: as live, but copied to a few more owners.
 
+    ``witnesses`` are further documents that count for ownership only, such as the copies that an
+    earlier step has removed.
+
     Null and empty texts have no findings. Unknown owners count together as one, and so do an
     owner's unknown repositories. Rows that agree in id and text are reported once. Further columns
     are ignored, and an empty table gives an empty one.
     """
-    texts = in_small_batches(docs).select(
-        row_key(id_col, text_col),
-        F.xxhash64(column(owner_col)).alias("owner"),
-        F.xxhash64(column(repository_col)).alias("repository"),
-        column(text_col).alias("text"),
-    )
-    schema = (
-        f"key {KEY_TYPE}, owner bigint, repository bigint, rule int, start int, end int,"
-        " value_hash string, live_looking boolean"
-    )
-    candidates = materialize(texts.mapInArrow(_candidates, schema), "candidates")
-    ownership = (
-        candidates.select("value_hash", "owner", "repository")
-        .distinct()
-        .groupBy("value_hash", "owner")
-        .count()
-        .groupBy("value_hash")
-        .agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
-    )
-    verdict = (
-        F.when(F.col("n_owners") >= example_owners, "example")
-        .when(~F.col("live_looking"), "placeholder")
-        .when(F.col("n_owners") == 1, "live")
-        .otherwise("spread")
+
+    def scanned(rows: DataFrame) -> DataFrame:
+        texts = in_small_batches(rows).select(
+            row_key(id_col, text_col),
+            F.xxhash64(column(owner_col)).alias("owner"),
+            F.xxhash64(column(repository_col)).alias("repository"),
+            column(text_col).alias("text"),
+        )
+        schema = (
+            f"key {KEY_TYPE}, owner bigint, repository bigint, rule int, start int, end int,"
+            " value_hash string, harmless string"
+        )
+        return texts.mapInArrow(_candidates, schema)
+
+    candidates = materialize(scanned(docs), "candidates")
+    held = candidates if witnesses is None else candidates.union(scanned(witnesses))
+    ownership = _ownership(held)
+    is_copied = (F.col("n_owners") >= 3) & (F.col("n_copies") >= example_copies)
+    verdict = F.coalesce(
+        F.when((F.col("n_owners") >= example_owners) | is_copied, "example"),
+        "harmless",
+        F.expr("if(n_owners = 1, 'live', 'spread')"),
     )
     kind = F.get(F.lit([rule.kind for rule in RULES]), "rule")
     tentative = F.get(F.lit([rule.tentative for rule in RULES]), "rule")
@@ -151,8 +186,8 @@ def find_secrets(
     return (
         join_lookup(once, materialize(ownership, "ownership"), ["value_hash"], "inner", candidates)
         .withColumns({"doc_id": F.col("key.doc_id"), "kind": kind, "verdict": verdict})
-        .where(~tentative | F.col("verdict").isin("live", "spread"))
-        .drop("live_looking")
+        .where(~tentative | F.col("verdict").isin(*LIVE))
+        .drop("harmless", "n_copies")
     )
 
 
