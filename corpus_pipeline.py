@@ -20,9 +20,10 @@ from wakeledger.llm.queries import (
     SEQUENCE_TOKENS,
     read_documents,
 )
-from wakeledger.llm.secret_scan import find_secrets, redact_secrets
+from wakeledger.llm.secret_scan import LIVE, find_secrets, redact_secrets
 from wakeledger.llm.substrings import remove_repeats
 from wakeledger.llm.tables import packed, staged, unpacked
+from wakeledger.sources import files
 
 # A text of two languages has one that holds half of it, and stays.
 LEAST_LANGUAGE_SCORE = 0.45
@@ -70,8 +71,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret but the examples that many sources share. No document is dropped."""
-    findings = find_secrets(docs).where("verdict != 'example'")
+    """Mask what may be a working credential. No document is dropped.
+
+    Examples that many sources share stay, and so do placeholders and labelled digests. The earlier
+    stages remove the very copies that mark an example, so the folder's raw documents count as well.
+    """
+    has_raw = files.exists(spark, f"{sf_dir}/documents.parquet")
+    findings = find_secrets(docs, witnesses=read_documents(spark, sf_dir) if has_raw else None)
+    findings = findings.where(F.col("verdict").isin(*LIVE))
     return _restored(redact_secrets(_aside(docs), findings), docs)
 
 
