@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, odd_rows, prose, words
+from tests.llm.corpora import documents, edited, odd_rows, prose, words
 from wakeledger.llm.fingerprints import (
     containment,
     distinct_count,
@@ -27,6 +28,27 @@ def test_small_sets_are_measured_exactly(spark):
     assert estimates(spark, pairs) == [(0.25, 1, 10), (1, 1, 1), (0, 0, 1), (1, 1, 0)]
 
 
+def plain_sketch(text):
+    """Spark chains XXH64 through the words of a shingle, from the seed 42."""
+    own, hashes = words(text.lower()), set()
+    for at in range(max(len(own) - 4, 1)):
+        value = 42
+        for word in own[at : at + 5]:
+            value = xxhash.xxh64_intdigest(word.encode(), value)
+        hashes.add(value - (value >> 63 << 64))
+    return sorted(hashes)[:128]
+
+
+def test_sketches_and_likeness_equal_a_plain_computation(spark):
+    pairs = [(prose(n, 3 + 70 * n, 9), edited(prose(n, 3 + 70 * n, 9), n, n)) for n in range(12)]
+    sketches = with_sketches(documents(spark, [one for one, _ in pairs])).collect()
+    assert [row.sketch for row in sketches] == [plain_sketch(one) for one, _ in pairs]
+    for texts, (likeness, *_) in zip(pairs, estimates(spark, pairs)):
+        one, other = (set(plain_sketch(text)) for text in texts)
+        union = sorted(one | other)[:128]
+        assert likeness == len(one & other & set(union)) / len(union)
+
+
 def test_large_sets_are_estimated_without_bias(spark):
     texts = [words(prose(seed, 3_004)) for seed in range(40)]
     pairs = [(" ".join(own[:2_004]), " ".join(own[1_000:])) for own in texts]

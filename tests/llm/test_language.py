@@ -1,7 +1,9 @@
 import zlib
+from collections import defaultdict
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, odd_rows, sample_rows
@@ -45,6 +47,21 @@ def test_mixed_text_is_cut_into_spans(spark, model):
     assert row.lang_pred == "de" and row.score == pytest.approx(0.5, abs=0.03)
 
 
+def test_predictions_equal_those_of_the_best_of_all_labellings(spark, model):
+    chance, vocabulary = np.random.default_rng(0), " ".join(SENTENCES.values()).split()
+    texts = [chance.choice(vocabulary, 6).tolist() for _ in range(40)]
+    docs = documents(spark, map(" ".join, texts))
+    for own, row in zip(texts, identify_languages(docs, model, switch_penalty=2.9).collect()):
+        table = model.word_scores(pa.array(own, pa.large_binary())).to_pylist()
+        outcomes = defaultdict(set)
+        for labels in product(range(3), repeat=len(own)):
+            switches = sum(one != other for one, other in pairwise(labels))
+            worth = sum(word[2 + label] for word, label in zip(table, labels)) - 2.9 * switches
+            letters = np.bincount(labels, list(map(len, own)))
+            outcomes[round(worth, 3)].add((model.languages[letters.argmax()], switches + 1))
+        assert (row.lang_pred, len(row.spans)) in outcomes[max(outcomes)]
+
+
 def test_a_flood_of_copies_teaches_no_more_than_one(spark):
     rows = [(0, text, lang) for lang, text in SENTENCES.items()]
     once, flooded = (

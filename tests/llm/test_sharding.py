@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,3 +67,19 @@ def test_sample_documents_fill_eight_equal_shards(spark, sample_folder):
     sizes = {row["doc_id"]: len(row["text"].encode()) + 1 for row in sample_rows(sample_folder)}
     assert {row.doc_id: row.size for own in shards.values() for row in own} == sizes
     assert list(shards) == list(range(8)) and np.ptp([len(own) for own in shards.values()]) <= 1
+
+
+def test_the_report_equals_a_plain_quantise_sort_and_cut(spark, sample_folder):
+    rows = sample_rows(sample_folder)
+    points = [(row["lang"], row["source"], len(row["text"].encode()) + 1) for row in rows]
+    cells = [
+        [(2 * sum(v < own for v in axis) + axis.count(own)) * 128 // len(axis) for own in axis]
+        for axis in zip(*points)
+    ]
+    on_curve = sorted(zip(hilbert_index(cells, 8), rows), key=lambda at: (at[0], at[1]["doc_id"]))
+    expected = [
+        (row["doc_id"], zlib.crc32(row["text"].encode()), (2 * place + 1) * 4 // len(rows))
+        for place, (_, row) in enumerate(on_curve)
+    ]
+    found = document_shards(spark, sample_folder).orderBy("shard", "slot")
+    assert found.select("doc_id", "text_crc32", "shard").collect() == expected

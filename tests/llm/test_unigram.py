@@ -48,6 +48,24 @@ def test_the_likeliest_path_beats_the_longest_match():
     assert [pieces[number].text for number in ids] == ["▁a", "bc", "▁", "<0xC3>", "<0xA9>"]
 
 
+@settings(max_examples=60, deadline=None, database=None)
+@given(
+    st.dictionaries(st.text("abé", min_size=2, max_size=4), st.integers(-12, -1), max_size=12),
+    st.text("abé", min_size=1, max_size=10),
+)
+def test_no_segmentation_is_likelier(longer, text):
+    def segmentations(rest):
+        starts = [piece for piece in scores if rest.startswith(piece)]
+        return [[p, *more] for p in starts for more in segmentations(rest[len(p) :])] or [[]]
+
+    scores = {"a": -4, "b": -3, "é": -5, **longer}
+    pieces = [*BYTES, *(Piece(piece, score) for piece, score in scores.items())]
+    (ids,) = ids_of(UnigramModel(pieces, leading_space=False), [text]).to_pylist()
+    found, possible = [pieces[number].text for number in ids], segmentations(text)
+    assert found in possible
+    assert sum(map(scores.get, found)) == max(sum(map(scores.get, own)) for own in possible)
+
+
 def test_ids_equal_those_of_the_sentencepiece_library_for_the_same_scores(model, sample_folder):
     proto = model_format.ModelProto.FromString(Path(tokenizer_file(PIECE_MODEL)).read_bytes())
     proto.trainer_spec.model_type = model_format.TrainerSpec.UNIGRAM
