@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Barrier
+from unittest.mock import Mock
 
 import pytest
 
@@ -19,9 +20,11 @@ def race(action, entrants) -> list:
         return [future.exception() for future in [pool.submit(action, own) for own in entrants]]
 
 
-@pytest.mark.parametrize("mounted", [False, True])
-def test_one_of_many_writers_gets_a_name(spark, tmp_path, mounted):
-    if mounted:
+@pytest.mark.parametrize("disk", ["plain", "mounted", "without links"])
+def test_one_of_many_writers_gets_a_name(spark, tmp_path, monkeypatch, disk):
+    if disk == "without links":
+        monkeypatch.setattr(files.os, "link", Mock(side_effect=PermissionError))
+    if mounted := disk == "mounted":
         link = "fs.viewfs.mounttable.racing.link./shared"
         spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
     folder, start = "viewfs://racing/shared" if mounted else tmp_path, Barrier(8)

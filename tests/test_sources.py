@@ -20,6 +20,7 @@ from wakeledger.sources import files, scratch
 from wakeledger.sources.archives import write_archives
 from wakeledger.sources.csv import csv_writer, read_csv
 from wakeledger.sources.documents import write_document_files
+from wakeledger.sources.schemas import TABLES
 
 COLUMNS = {"name": "string", "share": "double", "flag": "boolean", "at": "timestamp"}
 
@@ -173,6 +174,7 @@ def test_an_audit_lists_every_slip_with_its_record(spark, tmp_path):
     csv_file(tmp_path, 'field_name,field_group,body\na,text,"open\nb,text,c', "templates")
     csv_file(tmp_path / "ship_types.csv", "ship_type,speed_ratio,utilization\nTug,1,1", "first")
     csv_file(tmp_path / "ship_types.csv", "ship_type,speed_ratio,utilization\nBarge,1,½", "second")
+    (tmp_path / "routes.csv").touch()
     faults = ingest.audit_csv_inputs(spark, str(tmp_path)).collect()
     assert {(Path(row.file).stem, *row[2:]) for row in faults} == {
         ("origins", 3, "unreadable_value", "dwell_hours", "1d"),
@@ -180,6 +182,7 @@ def test_an_audit_lists_every_slip_with_its_record(spark, tmp_path):
         ("origins", 4, "ragged_row", None, "Short,2"),
         ("origins", 6, "ragged_row", None, "a,1,,b"),
         ("templates", 2, "unclosed_quote", None, None),
+        *(("routes", 1, "missing_column", name, None) for name in TABLES["routes"]),
         ("first", 1, "missing_column", "dest_dwell_hours", None),
         ("second", 1, "missing_column", "dest_dwell_hours", None),
         ("second", 2, "unreadable_value", "utilization", "½"),

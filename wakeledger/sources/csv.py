@@ -121,7 +121,9 @@ def csv_faults(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
     Behind a quote that is never closed nothing can be told, so that is then the only row.
     """
     headings = read_headings(spark, path)
-    position = _positions(headings)
+    if not (position := _positions(headings)):
+        absent = [(path, 1, "missing_column", name, None) for name in columns]
+        return spark.createDataFrame(absent, _FAULTS)
     try:
         records = _split_records(spark, path, headings)
     except UnclosedQuote as end:

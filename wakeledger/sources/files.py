@@ -54,15 +54,24 @@ def _write(stream, text: str) -> None:
         stream.close()
 
 
-def _link_into_place(folder: str, name: str, text: str) -> None:
-    """A POSIX rename replaces its target, but a hard link refuses one that exists."""
-    draft = Path(folder, f"_{name}.{uuid.uuid4().hex}")
-    with draft.open("xb") as stream:
+def _write_new(path: Path, text: str) -> None:
+    with path.open("xb") as stream:
         stream.write(text.encode())
         stream.flush()
         os.fsync(stream)
+
+
+def _link_into_place(folder: str, name: str, text: str) -> None:
+    """A POSIX rename replaces its target, but a hard link refuses one that exists.
+
+    A disk without hard links still creates exclusively, but shows the file empty for a moment.
+    """
+    draft = Path(folder, f"_{name}.{uuid.uuid4().hex}")
+    _write_new(draft, text)
     try:
         os.link(draft, draft.with_name(name))
+    except OSError:
+        _write_new(draft.with_name(name), text)
     finally:
         draft.unlink()
 

@@ -99,10 +99,11 @@ def find_directory(file: pa.NativeFile) -> Directory:
 
 def _widened(values: list[int], extra: bytes) -> list[int]:
     """Replace the sizes and the offset that overflowed by those of the Zip64 extra field."""
-    while _OVERFLOWED in values and len(extra) >= 4:
+    n_wide = values.count(_OVERFLOWED)
+    while n_wide and len(extra) >= 4 + 8 * n_wide:
         tag, length = struct.unpack_from("<2H", extra)
         if tag == 1:
-            wide = iter(struct.unpack_from(f"<{values.count(_OVERFLOWED)}Q", extra, 4))
+            wide = iter(struct.unpack_from(f"<{n_wide}Q", extra, 4))
             return [next(wide) if value == _OVERFLOWED else value for value in values]
         extra = extra[4 + length :]
     return values
