@@ -103,6 +103,28 @@ def test_a_crowd_around_one_original_is_linked_without_comparing_pairs(
     assert sorted(links.collect()) == [(node, 0, 19_999) for node in range(20_000)]
 
 
+def test_a_crowd_without_its_original_is_connected_before_it_is_tiled(spark, monkeypatch):
+    n_copies = spark.sparkContext.accumulator(0)
+
+    def counting(region, radius):
+        n_copies.add(len(region))
+        return regions.join_region(region, radius)
+
+    monkeypatch.setattr(metric_join, "join_region", counting)
+    chance, sets = random.Random(0), []
+    for node in range(600):
+        gaps = chance.sample(range(10), 2) if node % 50 else range(node % 7, 20, 5)
+        sets.append([at if at // 5 not in gaps else 100 * (node + 1) + at for at in range(100)])
+    members = spark.createDataFrame(
+        [(0, node, 1, [], own) for node, own in enumerate(sets)],
+        "region bigint, node bigint, weight bigint, marks array<bigint>, elements array<bigint>",
+    )
+    roots = dict(component_roots(join_regions(members, Fraction(27, 100), 60_000, False)).collect())
+    expected = [row[1] for row in brute_force(list(map(set, sets)), Fraction(73, 100))]
+    assert [roots.get(node, node) for node in range(600)] == expected and len(set(expected)) > 10
+    assert n_copies.value < 4 * 600
+
+
 def test_near_copies_that_each_outweigh_a_region(spark):
     texts = [edited(prose(0, 9_000), seed, 60 * seed) for seed in range(4)]
     found = similarity_classes(documents(spark, texts), region_shingles=4_000, count_links=True)

@@ -3,14 +3,18 @@
 A region that is too large for a task is split by pivots (see ``regions``), and so are its parts,
 until they fit. Pivots cannot split a tight crowd of near copies. Its core is linked without any
 comparison, and only its rim is compared, with itself and the core, in tiles of a task's size.
+
+Classes need no comparison of two sets that are known to be connected. So a crowd with a wide rim is
+first joined around a ring of tiles, at two copies a set, and all that this connects is its core.
 """
 
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.llm.components import component_roots
 from wakeledger.llm.regions import N_PIVOTS, WORTHWHILE_SHARE, join_region, place_members
 from wakeledger.llm.tables import staged
 from wakeledger.operators.ranking import first_in_group
@@ -20,6 +24,9 @@ from wakeledger.sources.scratch import materialize
 # A set counts as this many elements at least, which bounds the number of sets in a task too.
 LEAST_LOAD = 1_000
 
+# A rim of more blocks than this costs more in tiles than a ring does.
+WIDE_RIM = 3
+
 _MEMBER = ["region", "node", "weight", "load", "marks", "elements"]
 _PLACED = (
     "region bigint, node bigint, weight bigint, load bigint, marks array<bigint>,"
@@ -58,6 +65,14 @@ def _with_core(placed: DataFrame, radius: Fraction, count_links: bool) -> DataFr
     return placed.withColumn("central", F.col("off_centre") + F.col("nearest") <= float(radius))
 
 
+def _blocks(capacity: int) -> list[Column]:
+    """Aggregates: into how many blocks, of half a task each, a crowd's rim and core are cut."""
+    return [
+        F.expr(f"ceil(2 * sum(if(central, 0, load)) / {capacity}) AS n_rim"),
+        F.expr(f"ceil(2 * sum(if(central, load, 0)) / {capacity}) AS n_core"),
+    ]
+
+
 def _outlook(placed: DataFrame, capacity: int) -> DataFrame:
     """For each large region, whether its split is ``worthwhile``, and else how to tile it."""
     cells = (
@@ -69,8 +84,7 @@ def _outlook(placed: DataFrame, capacity: int) -> DataFrame:
     )
     whole = placed.groupBy("region").agg(
         F.expr("pow(sum(load), 2) AS whole_cost"),
-        F.expr(f"ceil(2 * sum(if(central, 0, load)) / {capacity}) AS n_rim"),
-        F.expr(f"ceil(2 * sum(if(central, load, 0)) / {capacity}) AS n_core"),
+        *_blocks(capacity),
         F.expr("sum(weight) FILTER (WHERE central) AS core_weight"),
         F.expr("min(node) FILTER (WHERE central) AS core_node"),
     )
@@ -101,6 +115,32 @@ def _tiles(placed: DataFrame) -> DataFrame:
     return _moved(copies, tile, "xxhash64(region, block)", "block = mate")
 
 
+def _compared(members: DataFrame, radius: Fraction) -> DataFrame:
+    return members.groupBy("region").applyInArrow(
+        lambda region: join_region(region, radius), "node bigint, other bigint, n_links bigint"
+    )
+
+
+def _ring(crowds: DataFrame) -> DataFrame:
+    """Deal each crowd into blocks at random, and make an unmarked region of each with the next."""
+    tile = "xxhash64(region, pmod(bigint(hash(node)) + step, n_rim + n_core))"
+    copies = crowds.withColumn("step", F.explode(F.lit([0, 1])))
+    unmarked = {"region": F.expr(tile), "marks": F.slice("marks", 1, 0)}
+    return copies.withColumns(unmarked).select(_MEMBER)
+
+
+def _with_connected_core(crowds: DataFrame, links: DataFrame, capacity: int) -> DataFrame:
+    """Make the core of each crowd the largest part of it that some links connect."""
+    rooted = crowds.select(_MEMBER).join(component_roots(links), "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
+    parts = rooted.groupBy("region", "root").agg(F.sum("load").alias("load"))
+    largest = parts.groupBy("region").agg(F.max(F.struct("load", "root")).root.alias("largest"))
+    cored = join_lookup(rooted, materialize(largest, "largest"), ["region"])
+    cored = cored.withColumn("central", F.col("root") == F.col("largest"))
+    blocks = materialize(cored.groupBy("region").agg(*_blocks(capacity)), "blocks")
+    return join_lookup(cored, blocks, ["region"], keys_from=rooted)
+
+
 @staged
 def join_regions(
     members: DataFrame, radius: Fraction, capacity: int, count_links: bool = True
@@ -114,7 +154,7 @@ def join_regions(
     """
     load = F.greatest(F.size("elements"), F.lit(LEAST_LOAD)).cast("long")
     members = materialize(members.withColumn("load", load).select(_MEMBER), "members")
-    fitting, cores = [], []
+    fitting, found = [], []
     while True:
         sizes = members.groupBy("region").agg(
             F.count("*").alias("n_members"), F.ceil(F.sum("load") / capacity).alias("n_parts")
@@ -128,16 +168,13 @@ def join_regions(
         outlook = materialize(_outlook(placed, capacity), "outlook")
         placed = join_lookup(placed, outlook, ["region"], keys_from=stored)
         crowds = placed.where("NOT worthwhile")
-        fitting.append(_tiles(crowds))
         core = crowds.where("central")
-        cores.append(core.selectExpr("node", "core_node", "core_weight - weight"))
+        found.append(core.selectExpr("node", "core_node", "core_weight - weight"))
+        is_wide = ~F.col("worthwhile") & (F.col("n_rim") > WIDE_RIM)
+        if not count_links and not outlook.where(is_wide).isEmpty():
+            wide, crowds = crowds.where(is_wide), crowds.where(~is_wide)
+            found[-1] = materialize(_compared(_ring(wide), radius).union(found[-1]), "connected")
+            fitting.append(_tiles(_with_connected_core(wide, found[-1], capacity)))
+        fitting.append(_tiles(crowds))
         members = _cells(placed.where("worthwhile"))
-
-    compared = (
-        reduce(DataFrame.unionByName, fitting)
-        .groupBy("region")
-        .applyInArrow(
-            lambda region: join_region(region, radius), "node bigint, other bigint, n_links bigint"
-        )
-    )
-    return reduce(DataFrame.union, cores, compared)
+    return reduce(DataFrame.union, found, _compared(reduce(DataFrame.unionByName, fitting), radius))
