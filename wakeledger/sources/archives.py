@@ -24,6 +24,7 @@ from wakeledger.sources.document_schemas import SCHEMA_MARKER_NAME, SCHEMA_MARKE
 from wakeledger.sources.documents import arrow_uri, document_path
 from wakeledger.sources.scratch import materialize
 from wakeledger.sources.zip_ranges import (
+    READ_AHEAD_BYTES,
     Directory,
     Member,
     MemberReader,
@@ -40,7 +41,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DOCUMENTS_PER_ARCHIVE, BYTES_PER_ARCHIVE = 50_000, 256 << 20
 
 # The stretch of a directory, or of the packed members, that goes to one task in one piece.
-RANGE_BYTES = 2 << 20
+RANGE_BYTES = READ_AHEAD_BYTES
 
 _BATCH_ROWS, _BATCH_BYTES = 10_000, 8 << 20
 _ARCHIVE = ["archive", "exported_at"]

@@ -46,7 +46,7 @@ _ENCRYPTED, _UTF8_NAME = 0x1, 0x800
 # A name, an extra field and a comment have 16-bit lengths. A full 32-bit field has overflowed.
 _LONGEST_FIELD, _OVERFLOWED = 0xFFFF, 0xFFFFFFFF
 
-READ_AHEAD_BYTES = 1 << 20
+READ_AHEAD_BYTES = 512 << 10
 LARGEST_MEMBER_BYTES = (1 << 31) - 1024
 
 _INFLATE = {
