@@ -1,6 +1,7 @@
 """Every conversation in this file is made up for the tests."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,7 @@ def test_all_paths_of_random_trees_in_order_of_score(spark, tree_rows):
 def test_control_strings_survive_in_roles_and_texts(spark):
     chance = random.Random(0)
     parts = ["<turn>", "<text>", "</turn>", "<", "\\", "turn>", "/turn>", "$1", "\n", "\U0001f600"]
+    parts += ["\ufeff", "\ufffe", "\x00"]
     tangles = ["".join(chance.choices(parts, k=chance.randrange(7))) for _ in range(300)]
     rows = [(n // 3, n, "assistant" if n % 2 else tangles[-n], t) for n, t in enumerate(tangles)]
     found = read_back_turns(spark.createDataFrame(rows, TURNS))
@@ -86,6 +88,17 @@ def test_a_question_with_very_many_answers_is_formatted_by_many_tasks(spark):
     assert len({row.task for row in found}) > 4
 
 
+def test_a_long_conversation_is_read_back_in_one_pass(spark):
+    """Walking the text from its start for each span would be a trillion steps."""
+    n_spans, started = 200_000, time.monotonic()
+    conversation = spark.range(1).selectExpr(
+        f"repeat('é' || repeat('x', 49), {n_spans} + id) AS formatted",
+        f"transform(sequence(id, {50 * n_spans - 1}, 50), n -> struct(n start, n + 2 end)) AS mask",
+    )
+    texts = conversation.select(texts_under_mask(F.col("formatted"), F.col("mask"))).first()[0]
+    assert texts == ["éx"] * n_spans and time.monotonic() - started < 120
+
+
 def test_odd_turns(spark):
     rows = [(1, None, "user", "last"), (1, 7, "assistant", "é" * 500_000), (1, 2, None, None)]
     rows += [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 0, "user", "")]

@@ -212,7 +212,18 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def texts_under_mask(formatted: Column, loss_mask: Column) -> Column:
-    """The texts that a model is trained on, as they were given."""
-    return F.transform(
-        loss_mask, lambda span: unescape(formatted.substr(span.start + 1, span.end - span.start))
-    )
+    """The texts that a model is trained on, as they were given.
+
+    UTF-8 would be walked from its start for every span. So the conversation is encoded once at four
+    bytes a character, where a span's place is known.
+    """
+
+    def spans(wide: Column) -> Column:
+        def text(span: Column) -> Column:
+            # One character more is decoded, lest the span's first be taken for a byte-order mark.
+            cut = F.substring(wide, 4 * span.start + 1, 4 * (span.end - span.start + 1))
+            return unescape(F.substr(F.decode(cut, "UTF-32"), F.lit(2)))
+
+        return F.transform(loss_mask, text)
+
+    return F.transform(F.array(F.encode(F.concat(F.lit(" "), formatted), "UTF-32")), spans)[0]
