@@ -34,3 +34,9 @@ def test_odd_clashing_and_empty_tables(spark, folders, report):
     odd, empty = in_parallel(spark, lambda folder: report(spark, folder).collect(), folders)
     firsts = (row.doc_id for row in odd if not row.asDict().get("piece"))
     assert Counter(firsts) == Counter(row[0] for row in odd_rows()) and empty == []
+
+
+def test_an_id_that_is_no_integer_is_refused_by_name(spark, tmp_path):
+    docs = spark.createDataFrame([("a-1", "some text")], "doc_id string, text string")
+    with pytest.raises(Exception, match="doc_id must hold integers, not a-1"):
+        queries.repeated_passages(spark, as_folder(tmp_path, documents=docs)).collect()
