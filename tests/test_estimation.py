@@ -91,6 +91,12 @@ def test_share_model_beats_the_median_on_held_out_routes(spark, larger_folder):
     assert all(row.filled_share == row.predicted for row in roles["fill"]) and roles["fill"]
 
 
+def test_a_fit_that_has_not_settled_is_refused(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr("wakeledger.operators.learning._ENDLESS", 2)
+    with pytest.raises(ArithmeticError, match="does not settle"):
+        estimation.impute_eca_share(spark, sample_folder)
+
+
 def test_surrogate_beats_the_median_on_held_out_routes(spark, sample_folder):
     rows = estimation.intensity_surrogate(spark, sample_folder).collect()
     sound = defined_rows("sound_runs", sample_folder)
