@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -47,3 +48,17 @@ def larger_folder():
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
+@pytest.fixture
+def mounted_folder(spark, tmp_path):
+    """The test's folder behind a mount table, through which only Spark's readers can open it."""
+    table = f"t{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/data"
+
+
+@pytest.fixture(params=["plain", "mounted"])
+def any_folder(request, tmp_path):
+    return str(tmp_path) if request.param == "plain" else request.getfixturevalue("mounted_folder")

@@ -15,9 +15,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
+from tests.builders import configured
 from wakeledger.plans.ingest import scan_entities
 from wakeledger.sources import archives, zip_ranges
-from wakeledger.sources.archives import list_members, read_archives, read_members, write_archives
+from wakeledger.sources.archives import Archives, read_archives, write_archives
 
 METHODS = [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
 
@@ -39,7 +40,7 @@ def pack(path, texts: dict[str, str], comment: bytes = b"", methods=METHODS[:2])
             archive.writestr(member, text, methods[number % len(methods)])
 
 
-def read_texts(spark, folder: Path, range_bytes: int = 4_000) -> dict[str, str]:
+def read_texts(spark, folder: Path | str, range_bytes: int = 4_000) -> dict[str, str]:
     rows = read_archives(spark, str(folder), "main", range_bytes).collect()
     assert len({row.entity_id for row in rows}) == len(rows)
     return {row.entity_id: row.doc_json for row in rows}
@@ -54,6 +55,16 @@ def test_many_tasks_share_one_archive_evenly(spark, tmp_path):
     assert len(shares) >= 8 and max(shares.values()) < 1.3 * min(shares.values())
 
 
+def test_many_tasks_share_one_archive_that_only_spark_can_open(spark, tmp_path, mounted_folder):
+    pack(tmp_path / "all.zip", texts := flows(4_000) | {"long": "ab" * 200_000})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        found = read_archives(spark, mounted_folder, "main", range_bytes=50_000)
+        rows = found.selectExpr("entity_id", "doc_json", "spark_partition_id() AS task").collect()
+    assert not archives._has_byte_ranges(spark, mounted_folder)
+    assert sorted(row[:2] for row in rows) == sorted(texts.items())
+    assert max(Counter(row.task for row in rows).values()) < len(texts) / 2
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(
     names=st.lists(st.text("aé日/ PK\x01\x02", min_size=1, max_size=80), max_size=12, unique=True),
@@ -87,26 +98,24 @@ def test_an_archive_beyond_four_gigabytes(spark, tmp_path):
     assert read_texts(spark, tmp_path) == {"near": "{}", "far": "[]"}
 
 
-def test_zip64_sizes_and_every_method(spark, tmp_path, monkeypatch):
+def test_zip64_sizes_and_every_method(spark, tmp_path, any_folder, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)
     pack(tmp_path / "all.zip", texts := flows(40), methods=METHODS)
-    assert read_texts(spark, tmp_path, 500) == texts
+    assert read_texts(spark, any_folder, 500) == texts
 
 
-def test_a_wrong_guess_at_a_blocks_first_entry_is_put_right(spark, tmp_path):
+def test_a_wrong_guess_at_a_blocks_first_entry_is_put_right(spark, tmp_path, any_folder):
     pack(tmp_path / "plain.zip", {"plain": "{}"})
     pack(tmp_path / "decoys.zip", texts := flows(100), comment=DECOY)
     with pa.OSFile(str(tmp_path / "decoys.zip")) as file:
         directory = zip_ranges.find_directory(file)
         guessed = zip_ranges.read_block(file, directory, directory.start + 500, 500)
     assert guessed[0].path == "flows/decoy.json"
-    assert read_texts(spark, tmp_path, 500) == texts | {"plain": "{}"}
+    assert read_texts(spark, any_folder, 500) == texts | {"plain": "{}"}
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
-@pytest.mark.parametrize("by_range", [True, False])
-def test_documents_among_other_members(spark, tmp_path, monkeypatch, by_range):
-    monkeypatch.setattr(archives, "_has_byte_ranges", lambda *_: by_range)
+def test_documents_among_other_members(spark, tmp_path, any_folder):
     pack(tmp_path / "empty.zip", {})
     pack(tmp_path / "a b%20.zip", texts := flows(60))
     with zipfile.ZipFile(tmp_path / "a b%20.zip", "a") as archive:
@@ -117,10 +126,10 @@ def test_documents_among_other_members(spark, tmp_path, monkeypatch, by_range):
         archive.writestr("export/actors/marked.json", "\ufeffé")
         archive.writestr("sources\\backslash.json", "")
     others = {"f0": "added again", "marked": "é", "backslash": ""}
-    assert read_texts(spark, tmp_path) == texts | others
+    assert read_texts(spark, any_folder) == texts | others
 
 
-def test_a_damaged_member_is_set_aside_and_the_others_load(spark, tmp_path):
+def test_a_damaged_member_is_set_aside_and_the_others_load(spark, tmp_path, any_folder):
     folder = tmp_path / "in/entities/main"
     folder.mkdir(parents=True)
     pack(folder / "all.zip", flows(5))
@@ -130,11 +139,11 @@ def test_a_damaged_member_is_set_aside_and_the_others_load(spark, tmp_path):
             data[member.header_offset + at] ^= 0xFF
     (folder / "all.zip").write_bytes(data)
 
-    found = read_archives(spark, str(folder), "main").where("doc_json IS NULL")
+    found = read_archives(spark, f"{any_folder}/in/entities/main", "main").where("doc_json IS NULL")
     parts = {"f0": "content", "f1": "content", "f2": "header"}
     reasons = {key: f"its {part} is damaged" for key, part in parts.items()}
     assert dict(found.select("entity_id", "damage").collect()) == reasons
-    current = scan_entities(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    current = scan_entities(spark, f"{any_folder}/in", f"{tmp_path}/out")
     assert sorted(row.entity_id for row in current.collect()) == ["f3", "f4"]
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 3
 
@@ -146,19 +155,22 @@ def test_a_damaged_member_is_set_aside_and_the_others_load(spark, tmp_path):
         (lambda data: data.replace(b"PK\1\2", b"PK\0\0", 1), "all.zip: the directory is damaged"),
     ],
 )
-def test_an_archive_without_a_sound_directory_stops_the_job(spark, tmp_path, spoil, complaint):
+def test_an_archive_without_a_sound_directory_stops_the_job(
+    spark, tmp_path, any_folder, spoil, complaint
+):
     pack(tmp_path / "all.zip", flows(50))
     (tmp_path / "all.zip").write_bytes(spoil((tmp_path / "all.zip").read_bytes()))
     with pytest.raises(Exception, match=complaint):
-        read_texts(spark, tmp_path, 500)
+        read_texts(spark, any_folder, 500)
 
 
-def test_chosen_members_are_fetched_from_the_listing(spark, tmp_path):
+def test_chosen_members_are_fetched_from_the_listing(spark, tmp_path, any_folder):
     pack(tmp_path / "all.zip", texts := flows(300))
-    members = list_members(spark, str(tmp_path))
+    delivery = Archives(spark, any_folder)
+    members = delivery.members()
     sizes = {key: len(text) for key, text in texts.items()}
     assert dict(members.select("entity_id", "size").collect()) == sizes
-    (found,) = read_members(members.where("entity_id = 'f77'"), str(tmp_path)).collect()
+    (found,) = delivery.read(members.where("entity_id = 'f77'")).collect()
     assert (found.kind, found.doc_json) == ("flows", texts["f77"])
 
 
@@ -172,6 +184,7 @@ def test_written_archives_roll_over_by_size(spark, tmp_path):
 
 
 def test_tasks_do_not_need_the_library_installed(tmp_path):
-    shipped = cloudpickle.dumps((archives._texts, archives._batches, zip_ranges.walk_directory))
+    steps = (archives._texts, archives._batches, archives._fetched, zip_ranges.walk_directory)
+    shipped = cloudpickle.dumps(steps)
     script = f"import sys, pickle; sys.modules['wakeledger'] = None; pickle.loads({shipped!r})"
     subprocess.run([sys.executable, "-"], input=script.encode(), cwd=tmp_path, check=True)

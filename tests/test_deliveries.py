@@ -59,3 +59,8 @@ def test_an_unchanged_member_is_not_even_read(spark, delivery, tmp_path, unpack_
     (tmp_path / "b.zip").write_bytes(data.replace(text, bytes(len(text))))
     listed = import_archives(spark, *delivery, unpack_all=unpack_all)
     assert by_key(listed, "entity_id")["same"].action == action
+
+
+def test_a_delivery_that_only_spark_can_open_gives_the_same(spark, delivery, mounted_folder):
+    mounted = import_archives(spark, delivery[0], mounted_folder)
+    assert sorted(mounted.collect()) == sorted(import_archives(spark, *delivery).collect())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeledger.operators.scaling import join_lookup
 from wakeledger.plans.ingest import catalogs_of, parse_exports
 from wakeledger.session import together
-from wakeledger.sources.archives import list_members, read_members
+from wakeledger.sources.archives import Archives
 from wakeledger.sources.catalogs import Catalogs
 from wakeledger.sources.inputs import Source, open_inputs
 from wakeledger.sources.scratch import materialize, scratch_folder
@@ -60,12 +60,11 @@ def import_archives(
     ``out`` gets the new catalogs and a quarantine, as from ``scan_entities``. The old ones stay.
     """
     out, inputs = out or scratch_folder(spark, "imported"), open_inputs(spark, source)
-    old, members = together(
-        spark, lambda: catalogs_of(inputs), lambda: list_members(spark, archives)
-    )
+    delivery = Archives(spark, archives)
+    old, members = together(spark, lambda: catalogs_of(inputs), delivery.members)
     trusted = F.col("is_same") & F.lit(not unpack_all)
     compared = materialize(compare_members(members, old).withColumn("is_same", trusted), "members")
-    texts = read_members(compared.where("NOT is_same"), archives).withColumn("repo", F.lit(repo))
+    texts = delivery.read(compared.where("NOT is_same")).withColumn("repo", F.lit(repo))
     parsed = parse_exports(texts)
     decided = materialize(_decisions(compared, parsed), "decisions")
     changes = materialize(decided.where("action IN ('inserted', 'overwritten')"), "changes")

@@ -9,6 +9,7 @@ import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -20,10 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakeledger.sources.byte_ranges import Excerpt, PiecedFiles
 from wakeledger.sources.document_schemas import SCHEMA_MARKER_NAME, SCHEMA_MARKER_TEXT
 from wakeledger.sources.documents import arrow_uri, document_path
 from wakeledger.sources.scratch import materialize
 from wakeledger.sources.zip_ranges import (
+    LARGEST_MEMBER_BYTES,
+    LONGEST_ENTRY,
+    LONGEST_HEADER,
+    LONGEST_TAIL,
     READ_AHEAD_BYTES,
     Directory,
     Member,
@@ -43,13 +49,18 @@ DOCUMENTS_PER_ARCHIVE, BYTES_PER_ARCHIVE = 50_000, 256 << 20
 # The stretch of a directory, or of the packed members, that goes to one task in one piece.
 RANGE_BYTES = READ_AHEAD_BYTES
 
+# The names of archives, and the two letters with which each of their records begins.
+_PATTERN, _RECORD_MARK = "*.zip", "PK"
+
 _BATCH_ROWS, _BATCH_BYTES = 10_000, 8 << 20
 _ARCHIVE = ["archive", "exported_at"]
 _DIRECTORY = ", ".join(f"{name} bigint" for name in Directory._fields)
 _MEMBER = ", ".join(["path string", *(f"{name} bigint" for name in Member._fields[1:])])
 _TEXT = "path string, doc_json string, damage string"
 
-Step = Callable[[pa.NativeFile, Iterable[dict]], Iterable[tuple]]
+File = pa.NativeFile | Excerpt
+Step = Callable[[File, Iterable[dict]], Iterable[tuple]]
+Visit = tuple[tuple, File, Iterable[dict]]
 
 
 def write_archives(
@@ -102,45 +113,24 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(map(list, zip(*held))), schema)
 
 
-def _per_archive(rows: DataFrame, folder: str, step: Step, fields: str) -> DataFrame:
-    """Open each archive once per task, and let a step turn its rows there into others."""
-    source = arrow_uri(rows.sparkSession, folder)
-    schema = StructType.fromDDL(f"archive string, exported_at timestamp, {fields}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def opened(row: dict) -> pa.NativeFile:
-        if "content" in row:
-            return pa.BufferReader(row["content"])
-        system, root = FileSystem.from_uri(source)
-        return system.open_input_file(f"{root}/{row['archive']}")
+def _opened(rows: Iterator[dict], uri: str) -> Iterator[Visit]:
+    """Open each archive once for all the rows that a task has of it."""
+    system, root = FileSystem.from_uri(uri)
+    for archive, own in groupby(rows, itemgetter(*_ARCHIVE)):
+        with system.open_input_file(f"{root}/{archive[0]}") as file:
+            yield archive, file, own
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        given = (row for batch in batches for row in batch.to_pylist())
-        for archive, own in groupby(given, itemgetter(*_ARCHIVE)):
-            first = next(own)
-            try:
-                with opened(first) as file:
-                    yield from ((*archive, *row) for row in step(file, chain([first], own)))
-            except zipfile.BadZipFile as error:
-                raise zipfile.BadZipFile(f"{folder}/{first['archive']}: {error}") from None
 
-    return rows.mapInArrow(lambda batches: _batches(results(batches), arrow_schema), schema)
+def _fetched(ranges: Iterator[dict]) -> Iterator[Visit]:
+    for row in ranges:
+        excerpt = Excerpt(row["file_size"], row["pieces"])
+        yield (row["file"], row["exported_at"]), excerpt, row["rows"]
 
 
-def _dealt(rows: DataFrame, position: str, range_bytes: int) -> DataFrame:
-    """Share out rows that each stand for many bytes, which Spark would take for a small table."""
-    spark = rows.sparkSession
+def _n_tasks(spark: SparkSession) -> int:
+    """The tasks for rows that each stand for many bytes, and so look like a small table."""
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(n_partitions, spark.sparkContext.defaultParallelism)
-    task = F.expr(f"int(pmod(hash(archive) + {position} div {range_bytes}, {n_tasks}))")
-    return rows.repartitionById(n_tasks, task).sortWithinPartitions("archive", position)
-
-
-def _archives(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    listed = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.zip")
-    return listed.selectExpr(
-        "substring_index(path, '/', -1) AS archive", "modificationTime AS exported_at", *columns
-    )
+    return max(n_partitions, spark.sparkContext.defaultParallelism)
 
 
 def _documents(members: DataFrame) -> DataFrame:
@@ -151,49 +141,7 @@ def _documents(members: DataFrame) -> DataFrame:
     return members.withColumns(named).where(F.col("kind").isin(*KINDS))
 
 
-def _entries(spark: SparkSession, folder: str, range_bytes: int) -> DataFrame:
-    """The entries of all directories, each read in blocks by many tasks."""
-
-    def guessed(file: pa.NativeFile, blocks: Iterable[dict]) -> Iterator[Member]:
-        for block in blocks:
-            directory = Directory(*map(block.get, Directory._fields))
-            yield from read_block(file, directory, block["block"], range_bytes)
-
-    def walked(file: pa.NativeFile, _) -> Iterator[Member]:
-        return chain.from_iterable(walk_directory(file, range_bytes))
-
-    directories = _per_archive(
-        _archives(spark, folder), folder, lambda file, _: [find_directory(file)], _DIRECTORY
-    )
-    directories = materialize(directories.where("start < end"), "directories")
-    starts = F.expr(f"explode(sequence(start, end - 1, {range_bytes}))")
-    blocks = _dealt(directories.withColumn("block", starts), "block", range_bytes)
-    entries = materialize(_per_archive(blocks, folder, guessed, _MEMBER), "entries")
-
-    # If the entries join up, all their ends cancel in pairs but the directory's own two.
-    seams = F.expr("bit_xor(xxhash64(entry) ^ xxhash64(next_entry)) AS seams")
-    doubtful = directories.join(entries.groupBy("archive").agg(seams), "archive", "left")
-    doubtful = doubtful.where("NOT seams <=> xxhash64(start) ^ xxhash64(end)").select(_ARCHIVE)
-    if doubtful.isEmpty():
-        return entries
-    again = materialize(_per_archive(doubtful, folder, walked, _MEMBER), "entries")
-    return entries.join(doubtful, "archive", "left_anti").unionByName(again)
-
-
-def list_members(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The documents in a folder's archives, from their directories alone.
-
-    Each has its ``archive``, ``kind``, ``entity_id``, ``size`` and what ``read_members`` needs. Of
-    members of one name in one archive the last counts, as when a file was added again. An archive
-    without a sound directory fails the job. ``range_bytes`` does not change the result.
-    """
-    entries = _entries(spark, folder, range_bytes)
-    latest = F.max_by(F.struct(*Member._fields[1:]), "entry").alias("latest")
-    distinct = entries.groupBy(*_ARCHIVE, "path").agg(latest)
-    return _documents(distinct.select(*_ARCHIVE, "path", "latest.*"))
-
-
-def _texts(file: pa.NativeFile, members: Iterable[Member]) -> Iterator[tuple]:
+def _texts(file: File, members: Iterable[Member]) -> Iterator[tuple]:
     reader = MemberReader(file)
     for member in members:
         try:
@@ -202,27 +150,6 @@ def _texts(file: pa.NativeFile, members: Iterable[Member]) -> Iterator[tuple]:
             yield member.path, None, str(damage)
 
 
-def read_members(members: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Fetch the ``doc_json`` of some rows of ``list_members``, leaving all other members packed.
-
-    A member that cannot be unpacked has a null text, and ``damage`` says why.
-    """
-
-    def unpack(file: pa.NativeFile, rows: Iterable[dict]) -> Iterator[tuple]:
-        return _texts(file, (Member(*map(row.get, Member._fields)) for row in rows))
-
-    dealt = _dealt(members.select(*_ARCHIVE, *Member._fields), "offset", range_bytes)
-    return _documents(_per_archive(dealt, folder, unpack, _TEXT))
-
-
-def _read_whole(spark: SparkSession, folder: str) -> DataFrame:
-    def unpack(file: pa.NativeFile, _) -> Iterator[tuple]:
-        members = chain.from_iterable(walk_directory(file, RANGE_BYTES))
-        return _texts(file, {member.path: member for member in members}.values())
-
-    return _documents(_per_archive(_archives(spark, folder, "content"), folder, unpack, _TEXT))
-
-
 def _has_byte_ranges(spark: SparkSession, folder: str) -> bool:
     try:
         FileSystem.from_uri(arrow_uri(spark, folder))
@@ -231,18 +158,115 @@ def _has_byte_ranges(spark: SparkSession, folder: str) -> bool:
     return True
 
 
+class Archives:
+    """The zip archives in a folder. ``range_bytes`` sizes the work and does not change a result.
+
+    Tasks fetch their own byte ranges from a file system that PyArrow can open too. From any other,
+    Spark first reads all the bytes, also in many tasks, and joins each range to those it needs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES):
+        self._spark, self._folder, self._range_bytes = spark, folder, range_bytes
+        is_open = _has_byte_ranges(spark, folder)
+        self._pieces = None if is_open else PiecedFiles(spark, folder, _PATTERN, _RECORD_MARK)
+
+    def _apply(self, step: Step, rows: DataFrame, start: str, end: str, fields: str) -> DataFrame:
+        """Let a step turn rows into others. For each it may read from ``start`` to ``end``."""
+        folder, n_tasks = self._folder, _n_tasks(self._spark)
+        schema = StructType.fromDDL(f"archive string, exported_at timestamp, {fields}")
+        arrow_schema = to_arrow_schema(schema)
+        rows = rows.selectExpr(f"greatest({start}, 0) AS position", "*")
+        near = F.expr(f"position div {self._range_bytes}")
+        if self._pieces is None:
+            visits = partial(_opened, uri=arrow_uri(self._spark, folder))
+            task = F.pmod(F.hash("archive") + near, F.lit(n_tasks)).cast("int")
+            rows = rows.repartitionById(n_tasks, task).sortWithinPartitions("archive", "position")
+        else:
+            ranges = rows.groupBy(F.col("archive").alias("file"), "exported_at", near).agg(
+                F.expr("min(position) AS start"),
+                F.expr(f"max({end}) AS end"),
+                F.sort_array(F.collect_list(F.struct(rows.columns))).alias("rows"),
+            )
+            visits, rows = _fetched, self._pieces.fetch(ranges, n_tasks)
+
+        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for archive, file, own in visits(row for batch in batches for row in batch.to_pylist()):
+                try:
+                    yield from ((*archive, *row) for row in step(file, own))
+                except zipfile.BadZipFile as error:
+                    raise zipfile.BadZipFile(f"{folder}/{archive[0]}: {error}") from None
+
+        return rows.mapInArrow(lambda batches: _batches(results(batches), arrow_schema), schema)
+
+    def _directories(self) -> DataFrame:
+        listed = self._spark.read.format("binaryFile").load(self._folder, pathGlobFilter=_PATTERN)
+        listed = listed.selectExpr(
+            "substring_index(path, '/', -1) AS archive", "modificationTime AS exported_at", "length"
+        )
+        tail = f"length - {LONGEST_TAIL}", "length"
+        found = self._apply(lambda file, _: [find_directory(file)], listed, *tail, _DIRECTORY)
+        return materialize(found.where("start < end"), "directories")
+
+    def _entries(self) -> DataFrame:
+        """The entries of all directories, each read in blocks by many tasks."""
+        range_bytes, directories = self._range_bytes, self._directories()
+
+        def guessed(file: File, blocks: Iterable[dict]) -> Iterator[Member]:
+            for block in blocks:
+                directory = Directory(*map(block.get, Directory._fields))
+                yield from read_block(file, directory, block["block"], range_bytes)
+
+        def walked(file: File, _) -> Iterator[Member]:
+            return chain.from_iterable(walk_directory(file, range_bytes))
+
+        starts = F.expr(f"explode(sequence(start, end - 1, {range_bytes}))")
+        block = "block", f"block + {range_bytes + LONGEST_ENTRY}"
+        entries = self._apply(guessed, directories.withColumn("block", starts), *block, _MEMBER)
+        entries = materialize(entries, "entries")
+
+        # If the entries join up, all their ends cancel in pairs but the directory's own two.
+        seams = F.expr("bit_xor(xxhash64(entry) ^ xxhash64(next_entry)) AS seams")
+        doubtful = directories.join(entries.groupBy("archive").agg(seams), "archive", "left")
+        doubtful = doubtful.where("NOT seams <=> xxhash64(start) ^ xxhash64(end)")
+        if doubtful.isEmpty():
+            return entries
+        whole = f"least(start, end - {LONGEST_TAIL})", f"end + {LONGEST_TAIL}"
+        again = materialize(self._apply(walked, doubtful, *whole, _MEMBER), "entries")
+        return entries.join(doubtful, "archive", "left_anti").unionByName(again)
+
+    def members(self) -> DataFrame:
+        """The documents in the archives, from their directories alone.
+
+        Each has its ``archive``, ``kind``, ``entity_id``, ``size`` and what ``read`` needs. Of
+        members of one name in one archive the last counts, as when a file was added again. An
+        archive without a sound directory fails the job.
+        """
+        latest = F.max_by(F.struct(*Member._fields[1:]), "entry").alias("latest")
+        distinct = self._entries().groupBy(*_ARCHIVE, "path").agg(latest)
+        return _documents(distinct.select(*_ARCHIVE, "path", "latest.*"))
+
+    def read(self, members: DataFrame) -> DataFrame:
+        """Fetch the ``doc_json`` of some of the ``members``, leaving all others packed.
+
+        A member that cannot be unpacked has a null text, and ``damage`` says why.
+        """
+
+        def unpack(file: File, rows: Iterable[dict]) -> Iterator[tuple]:
+            return _texts(file, (Member(*map(row.get, Member._fields)) for row in rows))
+
+        fits = f"greatest(size, packed_size) <= {LARGEST_MEMBER_BYTES}"
+        end = f"offset + {LONGEST_HEADER} + if({fits}, packed_size, 0)"
+        wanted = members.select(*_ARCHIVE, *Member._fields)
+        return _documents(self._apply(unpack, wanted, "offset", end, _TEXT))
+
+
 def read_archives(
     spark: SparkSession, folder: str, repo: str, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """Read a folder's archives into rows of the entities table, with ``archive`` and ``damage``.
 
-    An archive's modification time is the export time of its documents. Byte ranges need a file
-    system that PyArrow can open too. From any other, Spark hands each archive whole to one task,
-    and refuses one of over 2 GB.
+    An archive's modification time is the export time of its documents.
     """
-    if _has_byte_ranges(spark, folder):
-        texts = read_members(list_members(spark, folder, range_bytes), folder, range_bytes)
-    else:
-        texts = _read_whole(spark, folder)
+    archives = Archives(spark, folder, range_bytes)
     columns = ("entity_id", "kind", "repo", "exported_at", "doc_json", "archive", "damage")
-    return texts.withColumn("repo", F.lit(repo)).select(*columns)
+    return archives.read(archives.members()).withColumn("repo", F.lit(repo)).select(*columns)

@@ -46,6 +46,11 @@ _ENCRYPTED, _UTF8_NAME = 0x1, 0x800
 # A name, an extra field and a comment have 16-bit lengths. A full 32-bit field has overflowed.
 _LONGEST_FIELD, _OVERFLOWED = 0xFFFF, 0xFFFFFFFF
 
+# The most bytes that the end records with their comment, an entry and a member's header can take.
+LONGEST_TAIL = _END64.size + _END.size + _LONGEST_FIELD
+LONGEST_ENTRY = _ENTRY.size + 3 * _LONGEST_FIELD
+LONGEST_HEADER = _HEADER.size + 2 * _LONGEST_FIELD
+
 READ_AHEAD_BYTES = 512 << 10
 LARGEST_MEMBER_BYTES = (1 << 31) - 1024
 
@@ -81,7 +86,7 @@ class Member(NamedTuple):
 
 def find_directory(file: pa.NativeFile) -> Directory:
     """Read the end record, which only a comment may follow."""
-    tail_start = max(file.size() - _LONGEST_FIELD - _END.size - _END64.size, 0)
+    tail_start = max(file.size() - LONGEST_TAIL, 0)
     tail = file.read_at(file.size() - tail_start, tail_start)
     last = len(tail) - _END.size
     records = {at: _END.at(tail, at) for at in _END.places(tail, last + 1)}
@@ -136,8 +141,7 @@ def read_block(file: pa.NativeFile, directory: Directory, start: int, length: in
     chain on to the end. The guesses were right if the entries of all blocks join up without a gap.
     """
     limit = min(length, directory.end - start)
-    longest_entry = _ENTRY.size + 3 * _LONGEST_FIELD
-    data = file.read_at(min(limit + longest_entry, directory.end - start), start)
+    data = file.read_at(min(limit + LONGEST_ENTRY, directory.end - start), start)
     chains = (_chain(data, at, limit, start, directory.origin) for at in _ENTRY.places(data, limit))
     return next(filter(None, chains), [])
 
