@@ -89,6 +89,16 @@ def test_csv_as_a_spreadsheet_saves_it(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("alphabet", ['a\0", ', 'a\0", \n'])
+def test_nul_characters_stay_in_their_cells(spark, tmp_path, alphabet):
+    draw, columns = random.Random(0), dict.fromkeys(("id", "middle", "last"), "string")
+    cells = ("".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(1_000))
+    rows = [(str(number), *own) for number, own in enumerate(zip(cells, cells))]
+    with open(tmp_path / "cells.csv", "w", newline="") as file:
+        csv.writer(file).writerows([columns, *rows])
+    assert sorted(read_csv(spark, f"{tmp_path}/cells.csv", columns).collect()) == sorted(rows)
+
+
 # These files are damaged on purpose.
 @pytest.mark.parametrize(
     ("text", "complaint"),

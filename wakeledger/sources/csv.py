@@ -21,8 +21,15 @@ DIALECT = {
 
 LIST_SEPARATOR = ";"
 
-# A parser that skips the unwanted columns would not notice a ragged row.
-_STRICT = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+# A parser that skips the unwanted columns would not notice a ragged row. And unless it is told
+# what escapes an escape, it takes NUL for that and drops it from quoted cells.
+_STRICT = {
+    **DIALECT,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "columnPruning": False,
+    "charToEscapeQuoteEscaping": '"',
+}
 _WITHOUT_TIME_ZONE = r"\A\s*\d{4}-\d\d?-\d\d?([ T][\d:.]*)?\s*\z"
 
 # Spark's casts also take "1d", "NaN" or a bare hour, which in a hand-kept table are slips.
@@ -97,7 +104,7 @@ def read_csv(
 
     A missing column or a quoted cell that never ends raises ``ValueError`` at once. A ragged row or
     an unreadable value fails the job that reads it. A large file is read by many tasks, even if its
-    cells hold line breaks. Spark's parser drops NUL characters between quotes.
+    cells hold line breaks.
     """
     found, cells = _cells(spark, path)
     position = _positions(found)
