@@ -166,6 +166,18 @@ def test_only_the_suppliers_of_a_loop_with_credits_are_added_up_by_length(spark,
     assert n_links == [5]
 
 
+def test_a_large_level_meets_only_the_totals_that_it_needs(spark, monkeypatch):
+    def counting(links, totals):
+        unneeded.append(totals.select("node").subtract(links.select("via")).count())
+        return graph.follow(links, totals)
+
+    unneeded, matrix = [], np.eye(12, k=-1) / -2
+    monkeypatch.setattr(elimination, "is_small", lambda links: False)
+    monkeypatch.setattr(elimination, "follow", counting)
+    assert totals_from_first_node(as_links(spark, matrix)) == {n: (-0.5) ** n for n in range(12)}
+    assert len(unneeded) > 2 and not any(unneeded)
+
+
 def test_a_loop_that_carries_nothing_may_gain(spark):
     assert totals_from_first_node(as_links(spark, [[0, 1, 0], [0, 0, 2], [0, 2, 0]])) == {0: 1}
 

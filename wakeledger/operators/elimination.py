@@ -29,7 +29,7 @@ from wakeledger.operators.graph import (
     least_costs,
     sums_by_length,
 )
-from wakeledger.operators.scaling import join_lookup
+from wakeledger.operators.scaling import is_small, join_lookup, sift
 
 # A node is eliminated only if that makes at most this many links for each that it removes.
 FILL_ALLOWANCE = 4
@@ -142,11 +142,23 @@ def _by_true_length(core: Table, links: DataFrame, direct: DataFrame) -> DataFra
     return join_lookup(sums_by_length(*system), members, ["node"], "left_semi")
 
 
+def _supplied(links: DataFrame, totals: DataFrame) -> DataFrame:
+    """Join links to the totals of their ``via``, turning most others away before any shuffle.
+
+    A few links pick their totals in the join itself.
+    """
+    if not is_small(links):
+        wanted = links.select(F.col("via").cast(totals.schema["node"].dataType).alias("node"))
+        _, totals = sift(totals, wanted, ["node"])
+    return follow(links, totals)
+
+
 def _substituted_back(eliminated: list[Table], core: DataFrame) -> DataFrame:
     """The totals of all nodes, from those of the core and the equations of the eliminated ones."""
     totals = [core]
     for solved in reversed(eliminated):
-        supplied = follow(solved.rows.drop("item"), reduce(DataFrame.union, totals))
+        links = solved.rows.where("via IS NOT NULL").select("node", "via", "weight")
+        supplied = _supplied(links, reduce(DataFrame.union, totals))
         own = solved.rows.where("via IS NULL").selectExpr("node", "item", "weight AS total")
         parts = own.union(supplied.selectExpr("node", "item", "weight * total"))
         summed = parts.groupBy("node", "item").agg(F.sum("total").alias("total"))
