@@ -23,6 +23,13 @@ def model(spark):
     return fit_language_model(documents(spark, [*rows, (1, "123", "xx"), (2, "unlabelled", None)]))
 
 
+def test_more_labels_than_the_model_may_hold_are_refused(spark):
+    docs = documents(spark, [(0, text, lang) for lang, text in SENTENCES.items()])
+    assert fit_language_model(docs, most_languages=3).languages == list(SENTENCES)
+    with pytest.raises(ValueError, match="lang names over 2 languages"):
+        fit_language_model(docs, most_languages=2)
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     def worth(scores, labels):
         switches = sum(one != other for one, other in pairwise(labels))

@@ -137,19 +137,24 @@ def fit_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     texts_per_language: int = 10_000,
+    most_languages: int = 256,
 ) -> LanguageModel:
     """Learn from the rows that have a language and a letter.
 
     A language with more than ``texts_per_language`` distinct texts is thinned to about that
-    many, by a hash of the text. A text teaches once, however many copies it has. The model's size
-    depends on the number of languages alone.
+    many, by a hash of the text. A text teaches once, however many copies it has. The model takes
+    256 kB a language and travels with the tasks. So more than ``most_languages`` labels raise
+    ``ValueError`` before any count is fetched; none is ever left out.
     """
     rows = in_small_batches(labelled).select(
         column(text_col).alias("text"), column(lang_col).alias("lang")
     )
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(sorted(rows.groupBy("lang").agg(F.count_distinct(draw)).collect()))
+    distinct = rows.groupBy("lang").agg(F.count_distinct(draw))
+    sizes = dict(sorted(distinct.limit(most_languages + 1).collect()))
+    if len(sizes) > most_languages:
+        raise ValueError(f"{lang_col} names over {most_languages} languages; raise most_languages")
     counts = np.zeros((len(sizes), _N_BUCKETS + _N_SCRIPTS))
     if sizes:
         number = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
