@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tests.builders import configured
 from tests.llm.corpora import as_folder, documents, odd_rows, sample_rows
 from wakeledger.llm import harmonic
-from wakeledger.llm.harmonic import pack_by_class, snug_cuts, snug_pieces
+from wakeledger.llm.harmonic import pack_by_class, snug_cuts, snug_pieces, with_padding
 from wakeledger.llm.packing import sequences
 from wakeledger.llm.queries import PACKING_TOKENIZER, harmonic_sequences
 from wakeledger.llm.tables import tokenizer_file
@@ -97,6 +97,18 @@ def test_sequences_give_back_every_document(spark):
     assert restored == {doc_id: ids.tobytes() for doc_id, ids in plain_ids(rows)}
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    rows = [(n, np.arange(n, dtype="<u4").tobytes(), "old") for n in range(9)] + [(0, None, None)]
+    given = spark.createDataFrame(rows, "n int, ids binary, n_tokens string")
+    padded = with_padding(given, 8, pad_id=70_000).collect()
+    assert len(padded) == len(rows) and with_padding(given.limit(0), 8, 0).collect() == []
+    for n, ids, n_tokens in padded:
+        padding = [] if n in (1, 2, 4, 8) else [70_000] * (8 - n)
+        assert (np.frombuffer(ids, "<u4").tolist(), n_tokens) == ([*range(n), *padding], n)
+    with pytest.raises(Exception, match="over 7 tokens long"):
+        with_padding(given, 7, 0).collect()
+
+
 @pytest.mark.parametrize("length", ["0", "9", "NULL"])
 def test_a_piece_that_fits_no_class_stops_the_job(spark, length):
     with pytest.raises(Exception, match="not from 1 to 8 tokens long"):

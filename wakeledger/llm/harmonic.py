@@ -168,3 +168,21 @@ def pack_by_class(pieces: DataFrame, capacity: int) -> DataFrame:
         waiting = filled.where("offset IS NULL").select("row", "length").repartition(n_workers or 1)
     added = {name: F.col(name) for name in ("sequence_id", "offset")}
     return unpacked(reduce(DataFrame.union, sealed), added)
+
+
+def with_padding(sequences: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+    """Fill up the ``ids`` of ``packing.sequences`` with ``pad_id``, and add the real ``n_tokens``.
+
+    A sequence whose length is a power of two stays as it is, to be batched with others of that
+    length. Null ids are none at all, and more than ``capacity`` fail the job. Further columns are
+    kept, repeated rows stay, and an empty table gives an empty one.
+    """
+    ids = F.coalesce("ids", F.lit(b""))
+    n_tokens = (F.length(ids) / 4).cast("int")
+    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), capacity - n_tokens))
+    padded = (
+        F.when(n_tokens > capacity, F.raise_error(f"a sequence is over {capacity} tokens long"))
+        .when(F.bit_count(n_tokens) == 1, ids)
+        .otherwise(F.concat(ids, padding))
+    )
+    return sequences.withColumns({"ids": padded, "n_tokens": n_tokens})
