@@ -10,7 +10,7 @@ import sys
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeledger.operators.scaling import sift
 from wakeledger.sources.scratch import materialize
 
 # This code travels with the tasks, so executors need not have the library installed.
@@ -26,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Spark reads 4,096 stored rows at a time, which makes 64 MB of these.
 PIECE_BYTES = 16 << 10
 
+_BATCH_PIECES = 256
 _BLOCK, _RANGE = ["file", "file_size", "block"], ["file", "start", "end"]
 _PIECE = "file string, file_size bigint, block bigint, at bigint, n_bytes bigint, data binary"
 
@@ -59,9 +61,10 @@ def _cut(batches: Iterator[pa.RecordBatch], mark: bytes) -> Iterator[pa.RecordBa
     """The pieces of each block, each ``at`` its place within the block."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for block, own in groupby(rows, itemgetter(*_BLOCK)):
-        for number, data in enumerate(_rejoined((row["line"] for row in own), mark)):
-            piece = {"at": number * PIECE_BYTES, "n_bytes": len(data), "data": data}
-            yield pa.RecordBatch.from_pylist([dict(zip(_BLOCK, block)) | piece])
+        cut = enumerate(_rejoined((row["line"] for row in own), mark))
+        pieces = ((*block, number * PIECE_BYTES, len(data), data) for number, data in cut)
+        while some := list(islice(pieces, _BATCH_PIECES)):
+            yield pa.record_batch(list(map(list, zip(*some))), [*_BLOCK, "at", "n_bytes", "data"])
 
 
 def _placed(pieces: DataFrame, mark: bytes) -> DataFrame:
@@ -107,17 +110,18 @@ class PiecedFiles:
 
         Ranges may overlap, repeat or lie beyond their file's end. Each must fit into a row. They
         are dealt out to ``n_tasks``, and the outer join keeps their bytes from being broadcast.
+        Most pieces that no range needs are turned away before the shuffle.
         """
         first, last = (
             f"greatest(least({place}, file_size), 0) div {PIECE_BYTES}"
             for place in (f"start - {PIECE_BYTES}", "end")
         )
+        dealt = ranges.select(_RANGE).repartition(n_tasks, *_RANGE).distinct()
+        page = F.expr(f"explode(sequence({first}, {last}))")
+        pages = dealt.join(self._files, "file").withColumn("page", page)
+        _, needed = sift(self._pieces, pages, ["file", "page"])
         excerpts = (
-            ranges.select(_RANGE)
-            .distinct()
-            .join(self._files, "file")
-            .withColumn("page", F.expr(f"explode(sequence({first}, {last}))"))
-            .join(self._pieces, ["file", "page"], "left")
+            pages.join(needed, ["file", "page"], "left")
             .repartition(n_tasks, *_RANGE)
             .groupBy(_RANGE)
             .agg(
