@@ -2,11 +2,12 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeledger.functions.text import slug
 from wakeledger.operators.exchanges import EXCHANGE_COLUMNS
+from wakeledger.operators.scaling import join_small, pin
 from wakeledger.operators.scenarios import with_process_id
 from wakeledger.plans.model import Model
 from wakeledger.plans.release import Release
@@ -17,13 +18,16 @@ from wakeledger.sources.csv import DIALECT, csv_writer
 from wakeledger.sources.document_schemas import EXCHANGE_COUNT
 from wakeledger.sources.documents import read_nested
 from wakeledger.sources.inputs import Source
-from wakeledger.sources.scratch import scratch_folder
+from wakeledger.sources.scratch import materialize, scratch_folder
 from wakeledger.sources.store import Manifest
 from wakeledger.vocabulary import SCENARIO
 
 # What a spreadsheet can open. It also bounds the share of the task that reads a file back.
 ROWS_PER_CSV_FILE = 1_000_000
 
+# The flows that one task numbers.
+_FLOWS_PER_BLOCK = 100_000
+
 # The inputs that every attempt at an export reads anew. The others are stored by the first.
 _LIVE_TABLES = (
     "vessels",
@@ -36,40 +40,89 @@ _LIVE_TABLES = (
 )
 
 
+def _rows_by_folder(model: Model) -> DataFrame:
+    """The exchange table with the name of each row's folder, ``ship``, and in that order by task.
+
+    Only the scenarios are sorted. Spark drops a sort below a join unless its rows are observed, and
+    a writer would then sort, and spill, all the exchanges.
+    """
+    name = F.concat_ws("-", F.left(slug("ship_type"), F.lit(60)), F.hex(F.xxhash64("ship_type")))
+    activities = model.spread_activities(model.scenarios).withColumn("ship", name)
+    ordered = activities.sortWithinPartitions("ship").observe("scenarios", F.count(F.lit(1)))
+    return model.fan_out(ordered).select(*EXCHANGE_COLUMNS, "ship")
+
+
 def write_exchange_csv(model: Model, folder: str) -> DataFrame:
     """Write the exchange table as CSV, one folder per ship type, and return a scan of the files.
 
     A folder's name is the type's slug and a hash of its exact spelling, so that look-alikes stay
-    apart on any file system. The type itself is in the files. Each task sorts its rows by folder,
-    unless the session sets ``spark.sql.maxConcurrentOutputFileWriters``.
+    apart on any file system. The type itself is in the files. As plain text the table takes
+    hundreds of times the space of its runs, so one with more rows than a spreadsheet can open is
+    written with the settings' ``compression``.
     """
-    name = F.concat_ws("-", F.left(slug("ship_type"), F.lit(60)), F.hex(F.xxhash64("ship_type")))
-    rows = model.fan_out(model.spread_activities(model.scenarios).withColumn("ship", name))
-    writer = csv_writer(rows.select(*EXCHANGE_COLUMNS, "ship")).partitionBy("ship")
-    writer.save(folder, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    rows = _rows_by_folder(model)
+    is_large = model.count_exchanges(model.scenarios) > ROWS_PER_CSV_FILE
+    codec = model.settings.publishing.compression if is_large else "none"
+    writer = csv_writer(rows).partitionBy("ship").option("zlib.compress.level", "BEST_SPEED")
+    writer.save(folder, compression=codec, maxRecordsPerFile=ROWS_PER_CSV_FILE)
 
     reader = model.spark.read.schema(rows.select(EXCHANGE_COLUMNS).schema).options(**DIALECT)
     return reader.csv(folder, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
 
 
+def _with_flow_bits(exchanges: DataFrame, common: DataFrame) -> DataFrame:
+    """Give each row's flow a ``bit`` of its own in a ``word``, which is named by its least flow.
+
+    The flows of the ``common`` rows share their words by 64. Any other has one to itself.
+    """
+    place = F.row_number().over(Window.partitionBy("block").orderBy("flow_uuid")) - 1
+    flows = common.select("flow_uuid").dropna().distinct()
+    block = F.pmod(F.hash("flow_uuid"), F.lit(flows.count() // _FLOWS_PER_BLOCK + 1))
+    bits = flows.withColumn("block", block).withColumn("place", place)
+    bits = bits.selectExpr(
+        "flow_uuid",
+        "min(flow_uuid) OVER (PARTITION BY block, place div 64) AS word",
+        "shiftleft(1L, place % 64) AS bit",
+    )
+    return join_small(exchanges, pin(bits), ["flow_uuid"], "left").withColumns(
+        {"word": F.expr("nvl(word, flow_uuid)"), "bit": F.expr("nvl(bit, 1L)")}
+    )
+
+
+def _flow_totals(exchanges: DataFrame, common: DataFrame) -> DataFrame:
+    """Exact counts and sums by ship type and flow, in one pass. ``common`` changes no result.
+
+    A process or an origin is shuffled once with a bitmap of its flows, not once for each of them.
+    """
+    keys, shared = ["ship_type", "flow_uuid"], ["ship_type", "word"]
+    subjects = ["flow_uuid", "process_id", "origin"]
+    marked = _with_flow_bits(exchanges.fillna("", keys), common)
+    pooled = marked.groupingSets([[*shared, name] for name in subjects], *shared, *subjects).agg(
+        F.bit_or("bit").alias("bits"),
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("amount") == 0).alias("n_zero"),
+        F.sum("amount").alias("total_amount"),
+    )
+    pooled = materialize(pooled, "flow-totals")
+    users = (
+        pooled.groupBy(*shared, "bits")
+        .agg(F.count("process_id").alias("n_processes"), F.count("origin").alias("n_origins"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(bits, place) = 1")
+        .groupBy(*shared, F.expr("shiftleft(1L, place)").alias("bits"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_processes", "n_origins")))
+    )
+    totals = pooled.where("flow_uuid IS NOT NULL").join(users, [*shared, "bits"])
+    return totals.select(*keys, "n_rows", "n_processes", "n_origins", "n_zero", "total_amount")
+
+
 def export_exchange_csv(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None
 ) -> DataFrame:
     """Export the exchange table for spreadsheets, and total the files by ship type and flow."""
-    folder = f"{out or scratch_folder(spark, 'csv')}/exchanges"
-    written = write_exchange_csv(Model(spark, source, settings), folder)
-    keys = ["ship_type", "flow_uuid"]
-    return (
-        written.fillna("", keys)
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("process_id").alias("n_processes"),
-            F.count_distinct("origin").alias("n_origins"),
-            F.count_if(F.col("amount") == 0).alias("n_zero"),
-            F.sum("amount").alias("total_amount"),
-        )
-    )
+    model = Model(spark, source, settings)
+    written = write_exchange_csv(model, f"{out or scratch_folder(spark, 'csv')}/exchanges")
+    return _flow_totals(written, model.exchange_rates)
 
 
 class ResumableExport:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wakeledger.functions.cells import KWH, weighted_kwh
 from wakeledger.operators import exchanges
 from wakeledger.operators.emissions import emission_rows, with_co2_intensity
+from wakeledger.operators.metadata import with_exchange_counts
 from wakeledger.operators.scaling import (
     computed_once,
     fill_cluster,
@@ -163,6 +164,11 @@ class Model(Lookups):
         )
         return activities
 
+    def count_exchanges(self, scenarios: DataFrame) -> int:
+        """The number of rows in the exchange table of some scenarios, without building them."""
+        counted = with_exchange_counts(scenarios, self.exchange_rates)
+        return counted.agg(F.sum("n_exchanges")).first()[0] or 0
+
     def exchanges(self, scenarios: DataFrame) -> DataFrame:
         """The exchange table of some scenarios."""
         return self.fan_out(self.spread_activities(scenarios)).select(exchanges.EXCHANGE_COLUMNS)

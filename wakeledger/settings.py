@@ -57,8 +57,9 @@ class Publishing:
     """How a release is labelled and written.
 
     Quality scores run from 1 (best) to 5 (worst). ``compression`` is Spark's name of the codec for
-    bulk files of process documents; ``none`` leaves them as plain text. With ``bridges`` a release
-    also holds the linking processes, so that every bridge flow in it has a producer.
+    bulk files of process documents and for large CSV exports; ``none`` leaves them as plain text.
+    With ``bridges`` a release also holds the linking processes, so that every bridge flow in it has
+    a producer.
     """
 
     year: int = 2023
