@@ -1,6 +1,7 @@
 """Reports and studies on variants of the worked voyage, against figures worked out by hand."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -18,6 +19,8 @@ from tests.builders import (
     run,
     write_tables,
 )
+from tests.comparison import assert_same_rows
+from wakeledger.operators import gathering
 from wakeledger.plans import planning, reports, what_if
 
 TKM = 7179 * 1.852 * 120000 * 0.65
@@ -129,3 +132,19 @@ def test_a_range_worked_out_by_hand_is_no_narrower_for_a_split_flow(spark, tmp_p
 )
 def test_there_is_no_range_without_every_factor(spark, tmp_path, given, has_uncertainties):
     assert ranges(spark, tmp_path, given, has_uncertainties)["co2"][3:] == (4.253, None, None, None)
+
+
+def test_ranges_are_totalled_in_small_tasks_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    tables = one_voyage()
+    tables["runs"] += [run(number, subtype=f"Size {number}") for number in range(2, 41)]
+    monkeypatch.setattr(planning, "EXCHANGES_PER_TASK", 8)
+    planning.exchange_uncertainty(spark, write_tables(tmp_path, tables)).explain()
+    after_the_fan_out, _, before = capsys.readouterr().out.partition("BroadcastHashJoin")
+    assert "Exchange " not in after_the_fan_out
+    assert int(re.search(r"hashpartitioning\(process_id#\d+, (\d+)\)", before)[1]) >= 40
+
+
+def test_ranges_do_not_depend_on_fragments(spark, awkward_folder, monkeypatch):
+    whole = planning.exchange_uncertainty(spark, awkward_folder)
+    monkeypatch.setattr(gathering, "FRAGMENT_SCENARIOS", 1)
+    assert_same_rows(planning.exchange_uncertainty(spark, awkward_folder), whole)

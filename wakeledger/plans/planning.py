@@ -1,5 +1,7 @@
 """Figures for planning the next release: spreads, coverage, busy origins and a sample to check."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from wakeledger.operators.ranking import first_in_group
 from wakeledger.operators.scaling import join_lookup, join_small, pin
 from wakeledger.operators.scenarios import is_complete, with_process_id
 from wakeledger.plans.model import Model
+from wakeledger.plans.release import Layout, Release
 from wakeledger.session import together
 from wakeledger.settings import DEFAULTS, Settings
 from wakeledger.sources.inputs import Source, open_inputs
@@ -21,6 +24,9 @@ QUANTILE_ACCURACY = 2_000
 # Sketches have 2^16 registers, for a standard error of about 0.4%.
 SKETCH_BITS = 16
 
+# The exchanges that a task adds up by process and flow. Their sums take about 100 MB of memory.
+EXCHANGES_PER_TASK = 500_000
+
 
 def intensity_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
@@ -36,6 +42,12 @@ def intensity_quantiles(
     )
 
 
+def _by_process(model: Model) -> Layout:
+    """The activities, laid out so that each task can total its exchanges in its own memory."""
+    release, n_tasks = Release(model), model.count_exchanges(model.scenarios) // EXCHANGES_PER_TASK
+    return release.lay_out(release.located, model.scenarios, release.identities, n_tasks + 1)
+
+
 def exchange_uncertainty(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -50,14 +62,14 @@ def exchange_uncertainty(
     lacks a factor of 1 or more, or if the amount is not positive.
     """
     model = Model(spark, source, settings)
-    exchanges, scale = together(
+    layout, scale = together(
         spark,
-        lambda: model.exchanges(model.scenarios),
+        lambda: _by_process(model),
         lambda: flow_quality_scale(model.inputs.templates, model.library),
     )
     factor = "get(filter(scores, s -> s.position = score), 0).uncertainty"
     combined = "if(bool_and((factor >= 1) IS TRUE), exp(sqrt(sum(pow(ln(factor), 2)))), NULL)"
-    spreads = (
+    spreads = pin(
         model.exchange_rates.select("dqi")
         .distinct()
         .select("dqi", F.posexplode(parse_scores(F.col("dqi"))).alias("place", "score"))
@@ -67,23 +79,25 @@ def exchange_uncertainty(
         .agg(F.expr(f"{combined} AS spread"))
     )
     ranged = "count(spread) = count(*) AND sum(amount) > 0"
-    ends = (
+    ends = [
         F.expr(f"if({ranged}, sum({pick}(amount / spread, amount * spread)), NULL) AS {end}")
         for end, pick in (("low", "least"), ("high", "greatest"))
-    )
-    return (
-        join_small(exchanges.where("NOT is_reference"), pin(spreads), ["dqi"], "left")
+    ]
+    totals = (
+        join_small(model.fan_out(activities).where("NOT is_reference"), spreads, ["dqi"], "left")
         .groupBy("process_id", "flow_uuid", "unit")
         .agg(F.sum("amount").alias("total"), *ends)
-        .selectExpr(
-            "process_id",
-            "flow_uuid",
-            "unit",
-            "total AS amount",
-            "if(low > 0, pow(high / low, 0.25), NULL) AS geometric_sd",
-            "low",
-            "high",
-        )
+        for activities in layout
+        if activities is not None
+    )
+    return reduce(DataFrame.union, totals).selectExpr(
+        "process_id",
+        "flow_uuid",
+        "unit",
+        "total AS amount",
+        "if(low > 0, pow(high / low, 0.25), NULL) AS geometric_sd",
+        "low",
+        "high",
     )
 
 
