@@ -101,3 +101,12 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.write({"log": spark.range(5)})
     assert Store(spark, tmp_path).read("log").count() == 1
+
+
+def test_text_that_stored_documents_share_takes_little_space(spark, tmp_path):
+    shared = "array_join(transform(sequence(1, 400), n -> md5(string(n))), ',')"
+    documents = spark.range(0, 1000, 1, 1).selectExpr("id", f"string(id) || {shared} AS doc_json")
+    store = Store(spark, tmp_path)
+    store.write({"documents": documents})
+    assert_same_rows(store.read("documents"), documents)
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 500_000
