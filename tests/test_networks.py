@@ -306,3 +306,19 @@ def test_searches_that_all_reach_far_run_in_waves_within_the_budget(spark, monke
         for in_loop in [any(n in far[via] for via in own)]
     ]
     assert max(stored) <= 8 * len(rows) and stored.count(0) > 1
+
+
+def test_the_passes_carry_numbers_in_place_of_ids(spark, tmp_path, monkeypatch):
+    def recording(rows, path):
+        types.update(data_type for _, data_type in rows.dtypes)
+        return write_table(rows, path)
+
+    types, write_table = set(), graph.write_table
+    monkeypatch.setattr(graph, "write_table", recording)
+    assert upstream_totals(spark, loop(tmp_path, 0.5)) == {("a", "co2"): 2, ("b", "co2"): 2}
+    assert types and not any("string" in data_type for data_type in types)
+
+
+def test_a_total_without_a_limit_is_named_by_its_ids(spark, tmp_path):
+    with pytest.raises(graph.NoLimitError, match="the total of co2 at [ab] has no limit"):
+        networks.upstream_inventory(spark, loop(tmp_path, 2.0))

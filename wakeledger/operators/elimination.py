@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 from wakeledger.functions.numbers import is_finite
 from wakeledger.operators.graph import (
     LEAST_LOSS,
+    EndlessTotalError,
     NoLimitError,
+    Numbering,
     Table,
     follow,
     least_costs,
     sums_by_length,
 )
 from wakeledger.operators.scaling import is_small, join_lookup, sift
+from wakeledger.session import in_parallel
 
 # A node is eliminated only if that makes at most this many links for each that it removes.
 FILL_ALLOWANCE = 4
@@ -87,9 +90,11 @@ def _solved_for(terms: DataFrame, pivots: DataFrame) -> DataFrame:
 
 def _substituted(terms: DataFrame, pivots: DataFrame, solved: DataFrame) -> DataFrame:
     """The other nodes' equations, with each link to a pivot replaced by that pivot's terms."""
-    others = join_lookup(terms, pivots, ["node"], "left_anti")
+    links = terms.where("via IS NOT NULL")
+    others = join_lookup(links, pivots, ["node"], "left_anti")
+    amounts = join_lookup(terms.where("via IS NULL"), pivots, ["node"], "left_anti")
     onward = solved.toDF("via", "next_via", "next_item", "next_weight", "next_gross", "next_length")
-    through = join_lookup(others, onward, ["via"], "inner", keys_from=terms).selectExpr(
+    through = join_lookup(others, onward, ["via"], "inner", keys_from=links).selectExpr(
         "node",
         "next_via",
         "next_item",
@@ -98,8 +103,9 @@ def _substituted(terms: DataFrame, pivots: DataFrame, solved: DataFrame) -> Data
         "length + next_length",
     )
     gone = pivots.selectExpr("node AS via")
-    untouched = join_lookup(others, gone, ["via"], "left_anti", keys_from=terms)
-    return _merged(untouched.select(terms.columns).union(through)).where("gross != 0")
+    untouched = join_lookup(others, gone, ["via"], "left_anti", keys_from=links)
+    kept = untouched.unionByName(amounts).select(terms.columns)
+    return _merged(kept.union(through)).where("gross != 0")
 
 
 def _refuse_lossless_loops(core: DataFrame) -> None:
@@ -119,7 +125,7 @@ def _refuse_lossless_loops(core: DataFrame) -> None:
         .first()
     )
     if found:
-        raise NoLimitError(f"the total of {found.item} at {found.node} has no limit")
+        raise EndlessTotalError(found.item, found.node)
 
 
 def _added_up(terms: Table, patience: float = math.inf) -> DataFrame | None:
@@ -174,7 +180,24 @@ def chain_sums(links: DataFrame, direct: DataFrame) -> DataFrame:
 
     The total is the limit over chains of every length. Repeated links and repeated direct rows add
     up. Raises ``NoLimitError`` if, and only if, some total has no limit.
+
+    Every pass shuffles and writes the ids, so nodes and items that are texts go by numbers there.
     """
+    if dict(direct.dtypes)["node"] != "string":
+        return _totals(links, direct)
+    ends = links.selectExpr("explode(array(node, via))").union(direct.select("node"))
+    nodes, items = in_parallel(links.sparkSession, Numbering, (ends, direct.select("item")))
+    links = nodes.numbered(nodes.numbered(links, "node"), "via")
+    direct = nodes.numbered(items.numbered(direct, "item"), "node")
+    try:
+        totals = _totals(links, direct)
+    except EndlessTotalError as error:
+        item, node = error.args
+        raise EndlessTotalError(items.id_of(item), nodes.id_of(node)) from None
+    return items.named(nodes.named(totals, "node"), "item")
+
+
+def _totals(links: DataFrame, direct: DataFrame) -> DataFrame:
     amounts = direct.selectExpr("node", "item", "direct AS weight", "0L AS length")
     given = links.selectExpr("*", "1L AS length").unionByName(amounts, allowMissingColumns=True)
     netted = _merged(given.withColumn("gross", F.lit(0.0))).withColumn("gross", F.abs("weight"))

@@ -21,7 +21,7 @@ from wakeledger.functions.numbers import is_finite
 from wakeledger.operators.scaling import join_lookup
 from wakeledger.session import together
 from wakeledger.sources import files
-from wakeledger.sources.scratch import scratch_folder, write_table
+from wakeledger.sources.scratch import materialize, scratch_folder, write_table
 
 # Links are doubled only if that yields at most this many times the links followed so far. A pass
 # costs in proportion to its links, so none can cost much more than all the earlier ones together.
@@ -38,6 +38,37 @@ class NoLimitError(ArithmeticError):
     """A sum over ever longer chains does not settle, as when a loop uses up all that it makes."""
 
 
+class EndlessTotalError(NoLimitError):
+    """A ``NoLimitError`` whose ``args`` are an item and a node at which its total has no limit."""
+
+    def __str__(self) -> str:
+        return "the total of {} at {} has no limit".format(*self.args)
+
+
+class Numbering:
+    """Integers that stand in for some ids, which are far longer, while passes move them about."""
+
+    def __init__(self, ids: DataFrame):
+        distinct = ids.toDF("id").dropna().distinct()
+        numbered = distinct.withColumn("number", F.monotonically_increasing_id())
+        self._pairs = materialize(numbered, "numbering")
+
+    def _swapped(self, rows: DataFrame, column: str, old: str, new: str) -> DataFrame:
+        pairs = self._pairs.selectExpr(f"{old} AS {column}", f"{new} AS swapped")
+        joined = join_lookup(rows, pairs, [column])
+        return joined.withColumn(column, F.col("swapped")).select(rows.columns)
+
+    def numbered(self, rows: DataFrame, column: str) -> DataFrame:
+        return self._swapped(rows, column, "id", "number")
+
+    def named(self, rows: DataFrame, column: str) -> DataFrame:
+        return self._swapped(rows, column, "number", "id")
+
+    def id_of(self, number: int | None) -> object:
+        pair = self._pairs.where(F.col("number") == number).first()
+        return pair and pair.id
+
+
 class Table:
     """Rows written to the shared folder, with their ``size`` and ``counts`` taken on the way."""
 
@@ -196,4 +227,4 @@ def _check_balance(links: DataFrame, totals: DataFrame) -> None:
     )
     unsettled = balance.where(~is_finite("gap") | F.expr("gap > 1e-6 * scale + 1e-300")).first()
     if unsettled:
-        raise NoLimitError(f"the total of {unsettled.item} at {unsettled.node} has no limit")
+        raise EndlessTotalError(unsettled.item, unsettled.node)
