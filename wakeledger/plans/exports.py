@@ -188,7 +188,7 @@ class ResumableExport:
         model, manifest = self._release.model, self._manifest
         located = model.spark.read.parquet(manifest.path(f"{manifest.state['scenarios']}/{unit}"))
         layout = self._release.lay_out(located, located.select(SCENARIO), located)
-        return self._release.processes(layout)
+        return self._release.process_rows(layout)
 
     def stage(self, unit: str, documents: DataFrame) -> str:
         """Write a unit's documents where no reader looks yet, and return that folder's name."""
